@@ -1,0 +1,20 @@
+"""Join helpers: broadcast only behind a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
+
+    The bound is checked with a count over the (small, pruned) side.  Beyond it the frame
+    is returned unchanged and Spark plans a shuffle join; adaptive execution may still
+    convert that to a broadcast at run time once real sizes are known.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
