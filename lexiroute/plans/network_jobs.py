@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexiroute.operators import graph as gr
 from lexiroute.session import scratch_path
@@ -115,3 +116,60 @@ def run_route_network_job(spark: SparkSession, tables_dir: str, out_dir: str) ->
 def route_network_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per airport: degrees, transfer balance and triangles, after writing the job's tables."""
     return run_route_network_job(spark, tables_dir, scratch_path(spark, "route-network"))
+
+
+# Iterative jobs ---------------------------------------------------------------------
+
+HUB = "VQX"
+LANDMARKS = ("VQX", "JRB", "KZD")
+
+
+def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weakly connected components of the route network, labelled by smallest airport id."""
+    from lexiroute.operators import graph_iterative as gi
+
+    return gi.connected_components(route_graph(spark, tables_dir))
+
+
+def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strongly connected components along directed routes, labelled by smallest id."""
+    from lexiroute.operators import graph_iterative as gi
+
+    return gi.strongly_connected_components(route_graph(spark, tables_dir))
+
+
+def hops_from_hub(spark: SparkSession, tables_dir: str, hub: str = HUB) -> DataFrame:
+    """Fewest route legs from the hub's airports to every reachable airport."""
+    from lexiroute.operators import graph_iterative as gi
+
+    g = route_graph(spark, tables_dir)
+    return gi.hops_from(g, g.vertices.where(F.col("iata") == F.lit(hub)).select("id"))
+
+
+def hops_to_landmarks(spark: SparkSession, tables_dir: str, landmarks=LANDMARKS) -> DataFrame:
+    """Fewest route legs from every airport to each landmark hub it can reach."""
+    from lexiroute.operators import graph_iterative as gi
+
+    g = route_graph(spark, tables_dir)
+    return gi.hops_to_targets(g, gi.landmark_targets(g.vertices, landmarks))
+
+
+def route_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every airport over the directed route network, reset probability 0.15."""
+    from lexiroute.operators import graph_iterative as gi
+
+    return gi.pagerank(route_graph(spark, tables_dir))
+
+
+def route_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport communities by label propagation over routes."""
+    from lexiroute.operators import graph_iterative as gi
+
+    return gi.label_propagation(route_graph(spark, tables_dir))
+
+
+def approx_triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of triangles in the network (edge sampling beyond a budget)."""
+    from lexiroute.operators import graph_iterative as gi
+
+    return gi.approx_triangle_count(route_graph(spark, tables_dir))
