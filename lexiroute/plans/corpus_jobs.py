@@ -133,3 +133,14 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct words per collection and exam year (HyperLogLog++)."""
     toks = _tokens(spark, tables_dir, keep=("file_id", "collection", "year", "line_no"))
     return text.approx_distinct_words(toks)
+
+
+def corpus_ingest_resumable(spark: SparkSession, tables_dir: str, target: str | None = None,
+                            files_per_batch: int = 500) -> DataFrame:
+    """Load the corpus into a line table in landing order, exactly once per line,
+    resuming after the last committed batch when run again on the same target."""
+    from lexiroute.plans.incremental import load_corpus_resumable
+    from lexiroute.session import scratch_path
+
+    return load_corpus_resumable(spark, _files(spark, tables_dir), read_table(spark, tables_dir, "exam_lines"),
+                                 target or scratch_path(spark, "corpus-load"), files_per_batch)

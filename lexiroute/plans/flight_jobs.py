@@ -101,3 +101,14 @@ def flight_delay_report(spark: SparkSession, tables_dir: str, origin: str = HUB,
                         delayed_origin: str = DELAYED_ORIGIN) -> DataFrame:
     """The whole flight job: five delay questions tagged in one result, from one read."""
     return fl.flight_delay_report(_flights(spark, tables_dir), origin, stops, delayed_origin)
+
+
+def flights_current_upsert(spark: SparkSession, tables_dir: str, target: str | None = None,
+                           n_batches: int = 4) -> DataFrame:
+    """Merge the flight deliveries batch by batch, in arrival order, into an idempotent
+    upsert table and return its current rows (one per flight)."""
+    from lexiroute.plans.incremental import upsert_in_arrival_batches
+    from lexiroute.session import scratch_path
+
+    return upsert_in_arrival_batches(spark, _flights(spark, tables_dir), target or scratch_path(spark, "flights-current"),
+                                     n_batches)

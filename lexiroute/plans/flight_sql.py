@@ -71,3 +71,5 @@ UNION ALL SELECT 'legs', flight_id, source, dest, dep_delay FROM cur
 UNION ALL SELECT 'early_legs', flight_id, source, dest, dep_delay FROM cur
   WHERE ((source = 'VQX' AND dest = 'JRB') OR (source = 'JRB' AND dest = 'KZD')) AND dep_delay < -5
 UNION ALL SELECT DISTINCT 'destinations', NULL, NULL, dest, NULL FROM flights WHERE source = 'VQX'"""
+
+FLIGHTS_CURRENT_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur"
