@@ -16,17 +16,12 @@ from pyspark.sql import functions as F
 
 from lexiroute.functions.ranking import dense_rank_rows
 from lexiroute.operators.flights import FLIGHT_COLS, current_flights
+from lexiroute.session import path_exists
 from lexiroute.sources import corpus
 
 # ---------------------------------------------------------------- flight upsert
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_current(spark: SparkSession, target: str) -> DataFrame:
     """The upsert target as a table: the latest version of every flight."""
     return current_flights(spark.read.parquet(target).select(*FLIGHT_COLS))
@@ -43,7 +38,7 @@ def merge_flights(spark: SparkSession, target: str, batch: DataFrame, batch_id:
     the batch's flights are read (a semi join), not the whole target.
     """
     newest = current_flights(batch.select(*FLIGHT_COLS))
-    if _exists(spark, target):
+    if path_exists(spark, target):
         stored = (spark.read.parquet(target).select("flight_id", "loaded_at")
                        .join(newest.select("flight_id"), "flight_id", "left_semi")
                        .groupBy("flight_id").agg(F.max("loaded_at").alias("_stored")))
@@ -103,11 +98,11 @@ def load_corpus_resumable(spark: SparkSession, exam_files: DataFrame, exam_lines
 
     checkpoint_root(spark)
     lines_path, progress_path, plan_path = (os.path.join(target, p) for p in ("lines", "progress", "plan"))
-    if not _exists(spark, plan_path):
+    if not path_exists(spark, plan_path):
         plan_batches(exam_files, files_per_batch).write.mode("overwrite").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     done = set()
-    if _exists(spark, progress_path):
+    if path_exists(spark, progress_path):
         done = {r["batch_id"] for r in spark.read.parquet(progress_path).collect()}
     # The batch numbers only: one small value per batch.
     todo = [r["batch_id"] for r in plan.select("batch_id").distinct().orderBy("batch_id").collect()
@@ -120,6 +115,6 @@ def load_corpus_resumable(spark: SparkSession, exam_files: DataFrame, exam_lines
         (rows.withColumn("batch_id", F.lit(b)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(lines_path))
         spark.createDataFrame([(b,)], "batch_id bigint").write.mode("append").parquet(progress_path)
-    if not _exists(spark, lines_path):
+    if not path_exists(spark, lines_path):
         return spark.createDataFrame([], "file_id bigint, path string, collection string, year int, line_no int, text string")
     return spark.read.parquet(lines_path).select("file_id", "path", "collection", "year", "line_no", "text")
