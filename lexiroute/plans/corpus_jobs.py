@@ -144,3 +144,8 @@ def corpus_ingest_resumable(spark: SparkSession, tables_dir: str, target: str |
 
     return load_corpus_resumable(spark, _files(spark, tables_dir), read_table(spark, tables_dir, "exam_lines"),
                                  target or scratch_path(spark, "corpus-load"), files_per_batch)
+
+
+def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words above 0.1% of a collection's tokens, from bounded-memory per-task summaries."""
+    return text.approx_frequent_words(_tokens(spark, tables_dir))
