@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiroute.functions.joins import bounded_broadcast
-from lexiroute.functions.letters import LETTERS, words_of, yields_empty_token
+from lexiroute.functions.letters import LETTERS, word_pattern, yields_empty_token
 from lexiroute.functions.ranking import dense_rank_rows, top_k_per_group
 
 # Stop lists are small by nature; broadcast them only below this many entries.
@@ -24,8 +24,11 @@ STOPLIST_BROADCAST_ROWS = 1_000_000
 def tokenize(lines: DataFrame, letters: str = LETTERS, keep: Sequence[str] = ("file_id", "collection", "line_no")) -> DataFrame:
     """One row per word occurrence: a maximal run of ``letters``, lower-cased after
     extraction; ``pos`` is the 1-based order within the line.  Never an empty word."""
-    exploded = lines.select(*keep, F.posexplode(words_of(F.col("text"), letters)).alias("pos", "word"))
-    return exploded.select(*keep, (F.col("pos") + 1).cast("int").alias("pos"), "word")
+    # Lower-case each extracted run after the explode: a plain projection that stays in
+    # generated code, and the same result as lower-casing inside the array.
+    runs = F.regexp_extract_all(F.col("text"), F.lit(word_pattern(letters)), F.lit(0))
+    exploded = lines.select(*keep, F.posexplode(runs).alias("pos", "word"))
+    return exploded.select(*keep, (F.col("pos") + 1).cast("int").alias("pos"), F.lower("word").alias("word"))
 
 
 def remove_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
