@@ -13,10 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
@@ -30,44 +28,34 @@ def dense_rank_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
                     rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
     """Add a 1-based position of each row within its group in the given total order.
 
-    The order must be total (ties broken by a unique key) for the numbering to be
-    deterministic.  The numbered rows are checkpointed to the session's checkpoint folder
-    so that the per-task counts and the rows they offset come from one materialization,
-    even if a task is re-run after an executor loss.
+    Rows are range-partitioned on (group, order) and sorted within each task, so
+    ``monotonically_increasing_id`` (task index in the upper bits, row index within the
+    task below) numbers each task's rows in order.  A small table of per-(task, group)
+    row counts gives every task its offset within the group.  The numbered rows are
+    checkpointed to the session's checkpoint folder so that counts and rows come from one
+    materialization, even if a task is re-run after an executor loss.  The order must be
+    total (ties broken by a unique key) for the numbering to be deterministic.
     """
     from lexiroute.session import checkpoint_root
 
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc_nulls_last() for c in group_cols] + list(order)
-    tagged = (df.repartitionByRange(n, *keys)
-                .sortWithinPartitions(*keys)
-                .withColumn("_part", F.spark_partition_id()))
-    out_schema = T.StructType(list(tagged.schema.fields) + [T.StructField("_local", T.LongType(), False)])
     cols = list(group_cols)
-
-    def number(batches):
-        last_key, last_count = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(_local=pd.Series([], dtype="int64"))
-                continue
-            local = pdf.groupby(cols, sort=False, dropna=False).cumcount().astype("int64") + 1
-            first_key = tuple(pdf[cols].iloc[0])
-            if last_key is not None and first_key == last_key:
-                same = (pdf[cols] == pd.Series(first_key, index=cols)).all(axis=1)
-                local = local.where(~same, local + last_count)
-            last_key = tuple(pdf[cols].iloc[-1])
-            last_count = int(local.iloc[-1])
-            yield pdf.assign(_local=local.values)
-
-    numbered = tagged.mapInPandas(number, out_schema).checkpoint(eager=True)
-    counts = numbered.groupBy("_part", *cols).agg(F.max("_local").alias("_n"))
+    keys = [F.col(c).asc_nulls_last() for c in cols] + list(order)
+    mid = F.monotonically_increasing_id()
+    numbered = (df.repartitionByRange(n, *keys)
+                  .sortWithinPartitions(*keys)
+                  .withColumn("_mid", mid)
+                  .withColumn("_part", F.shiftrightunsigned("_mid", 33))
+                  .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part"), 33))
+                  .drop("_mid")
+                  .checkpoint(eager=True))
+    counts = numbered.groupBy("_part", *cols).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     prior = Window.partitionBy(*cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(prior), F.lit(0)))
-                     .select("_part", *cols, "_offset"))
+                     .select("_part", *cols, "_first", "_offset"))
     # One row per (task, group): bounded by the partition count times the group count.
     return (numbered.join(F.broadcast(offsets), ["_part", *cols], "inner")
-                    .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
-                    .drop("_part", "_local", "_offset"))
+                    .withColumn(rank_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int"))
+                    .drop("_part", "_pos", "_first", "_offset"))

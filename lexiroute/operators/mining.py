@@ -154,6 +154,31 @@ def association_rules(basket_df: DataFrame, min_support: float, min_confidence:
                          ("confidence", "double"), ("lift", "double"), ("support", "double")], "rules")
 
 
+def top_itemsets_pruned(basket_df: DataFrame, min_support: float, k: int,
+                        group_cols: Sequence[str] = ("collection",)) -> DataFrame:
+    """The first k frequent sets per group, mining only the k best single words.
+
+    In the top-k order (freq descending, size ascending, then items) every subset of a
+    set ranks ahead of it, so each single word of a top-k set is itself among the k best
+    single words.  Baskets are cut down to those words (emptied baskets stay, so N is
+    unchanged) and mined; the result equals the top k of a full mining, while the mining
+    never sees more than k words per group."""
+    check_parameters(min_support, None, k)
+    keyed = basket_df.select(*group_cols, "items")
+    n = keyed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    singles = (keyed.select(*group_cols, F.explode("items").alias("item"))
+                    .groupBy(*group_cols, "item").agg(F.count(F.lit(1)).alias("freq"))
+                    .join(n, list(group_cols))
+                    .where(F.col("freq") >= F.ceil(F.col("_n").cast("double") * F.lit(float(min_support)))))
+    best = top_k_per_group(singles, group_cols, [F.col("freq").desc(), F.col("item").asc()], k)
+    keep = best.groupBy(*group_cols).agg(F.collect_list("item").alias("_keep"))
+    # At most k words per group: a small table.
+    pruned = (keyed.join(F.broadcast(keep), list(group_cols), "left")
+                   .select(*group_cols, F.array_sort(F.array_intersect(
+                       "items", F.coalesce("_keep", F.array().cast("array<string>")))).alias("items")))
+    return top_itemsets(frequent_itemsets(pruned, min_support, group_cols), k, group_cols)
+
+
 def maximal_itemsets(itemsets: DataFrame, group_cols: Sequence[str] = ("collection",)) -> DataFrame:
     """Frequent sets that no larger frequent set of the group contains.
 
@@ -184,13 +209,11 @@ def cooccurring_pairs(basket_df: DataFrame, min_share: float, group_cols: Sequen
     words = keyed.select(*group_cols, "file_id", F.explode("items").alias("w"))
     singles = (words.groupBy(*group_cols, "w").agg(F.count(F.lit(1)).alias("n_w"))
                     .join(n, list(group_cols)).where(F.col("n_w") >= need).drop("_n"))
-    frequent = (words.join(singles.select(*group_cols, "w"), [*group_cols, "w"], "left_semi")
-                     .groupBy(*group_cols, "file_id").agg(F.array_sort(F.collect_list("w")).alias("f")))
-    pairs = frequent.select(*group_cols, F.explode(F.flatten(F.transform(
-        "f", lambda a, i: F.transform(F.slice("f", i + 2, F.size("f")), lambda b: F.struct(a.alias("word_a"), b.alias("word_b"))))
-    )).alias("p"))
-    counted = (pairs.groupBy(*group_cols, F.col("p.word_a").alias("word_a"), F.col("p.word_b").alias("word_b"))
-                    .agg(F.count(F.lit(1)).alias("n_both"))
+    frequent = words.join(singles.select(*group_cols, "w"), [*group_cols, "w"], "left_semi")
+    left = frequent.select(*group_cols, "file_id", F.col("w").alias("word_a"))
+    right = frequent.select(*group_cols, "file_id", F.col("w").alias("word_b"))
+    pairs = left.join(right, [*group_cols, "file_id"]).where(F.col("word_a") < F.col("word_b"))
+    counted = (pairs.groupBy(*group_cols, "word_a", "word_b").agg(F.count(F.lit(1)).alias("n_both"))
                     .join(n, list(group_cols)).where(F.col("n_both") >= need).drop("_n"))
     a = singles.select(*group_cols, F.col("w").alias("word_a"), F.col("n_w").alias("n_a"))
     b = singles.select(*group_cols, F.col("w").alias("word_b"), F.col("n_w").alias("n_b"))

@@ -34,7 +34,7 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float =
 def top_itemsets(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT, k: int = TOP_K) -> DataFrame:
     """The k most frequent itemsets per collection in a total order."""
     mining.check_parameters(min_support, None, k)
-    return mining.top_itemsets(mining.frequent_itemsets(_baskets(spark, tables_dir), min_support), k)
+    return mining.top_itemsets_pruned(_baskets(spark, tables_dir), min_support, k)
 
 
 def association_rules(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT,
@@ -68,5 +68,5 @@ def corpus_itemset_report(spark: SparkSession, tables_dir: str, min_support: flo
                           min_confidence: float = MIN_CONFIDENCE, k: int = TOP_K) -> DataFrame:
     """The whole itemset job: validate, build baskets, mine per collection, top k."""
     mining.check_parameters(min_support, min_confidence, k)
-    sets = mining.frequent_itemsets(_baskets(spark, tables_dir), min_support)
-    return mining.top_itemsets(sets, k).select("collection", "rank", "items", F.col("freq").cast("bigint"))
+    top = mining.top_itemsets_pruned(_baskets(spark, tables_dir), min_support, k)
+    return top.select("collection", "rank", "items", F.col("freq").cast("bigint"))
