@@ -52,12 +52,11 @@ def _group_filter(group_cols: Sequence[str], key: tuple):
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Write the baskets once to the session's checkpoint folder: every group's fit then
-    reads them back instead of re-running tokenization, and the fits' lineage stays short."""
-    from lexiroute.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Keep the baskets in memory once: every group's fit then filters them instead of
+    re-running tokenization (a lost block is recomputed from the same deterministic plan)."""
+    df = df.cache()
+    df.count()
+    return df
 
 
 def _fit(group_baskets: DataFrame, min_support: float, min_confidence: float = 0.8):
@@ -111,8 +110,12 @@ def _check_feasible(basket_df: DataFrame, group_cols, min_support: float,
 
 
 def _mine_groups(basket_df: DataFrame, group_cols, mine, extra, purpose: str) -> DataFrame:
-    """Mine every group and append its result to one table in the checkpoint folder; the
-    table is read back once, so the result has a short lineage whatever the group count."""
+    """Mine every group and write its result to its own folder of one table in the
+    checkpoint folder; the table is read back once, so the result has a short lineage
+    whatever the group count.  The groups' fits are independent Spark jobs and are
+    submitted concurrently, so small groups share the cluster instead of queueing."""
+    from concurrent.futures import ThreadPoolExecutor
+
     from lexiroute.session import scratch_path
 
     spark = basket_df.sparkSession
@@ -120,11 +123,21 @@ def _mine_groups(basket_df: DataFrame, group_cols, mine, extra, purpose: str) ->
     out = scratch_path(spark, purpose)
     schema = ", ".join([f"{c} {basket_df.schema[c].dataType.simpleString()}" for c in group_cols] +
                        [f"{c} {t}" for c, t in extra])
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(out)
-    for key in _groups(basket_df, group_cols):
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out}/group-empty")
+    keys = _groups(basket_df, group_cols)
+
+    def run(i_key):
+        i, key = i_key
         lits = [F.lit(v).cast(basket_df.schema[c].dataType).alias(c) for c, v in zip(group_cols, key)]
-        mine(basket_df.where(_group_filter(group_cols, key)), lits).write.mode("append").parquet(out)
-    return spark.read.schema(schema).parquet(out)
+        mine(basket_df.where(_group_filter(group_cols, key)), lits).write.mode("overwrite").parquet(f"{out}/group-{i:06d}")
+
+    with ThreadPoolExecutor(max_workers=max(1, min(MAX_CONCURRENT_FITS, len(keys)))) as pool:
+        list(pool.map(run, enumerate(keys)))
+    return spark.read.schema(schema).parquet(f"{out}/group-*")
+
+
+# Groups mined at the same time; each fit is itself a distributed job.
+MAX_CONCURRENT_FITS = 8
 
 
 def top_itemsets(itemsets: DataFrame, k: int, group_cols: Sequence[str] = ("collection",)) -> DataFrame:

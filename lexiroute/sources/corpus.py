@@ -73,15 +73,23 @@ def read_text_lines(spark: SparkSession, path_glob: str) -> DataFrame:
 
 
 def read_text_documents(spark: SparkSession, path_glob: str) -> DataFrame:
-    """One row per file as ``(path, text)``; zero-byte files, which the whole-text reader
-    skips, are added back from the listing with an empty text."""
-    raw = spark.read.text(path_glob, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
-    listed = spark.read.format("binaryFile").load(path_glob).select("path", "length")
+    """One row per file as ``(path, text)``.
+
+    The whole-text reader skips zero-byte files, so they are added back, with an empty
+    text, from the reader's own file listing (the listing Spark's file index already
+    holds on the driver: one path per file, no contents)."""
+    reader = spark.read.text(path_glob, wholetext=True)
+    raw = reader.select(_uri(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("text"))
+    listed = spark.createDataFrame([(p,) for p in reader.inputFiles()], "path string").select(_uri(F.col("path")).alias("path"))
     return (listed.join(raw, "path", "left")
                   .select("path", F.coalesce("text", F.lit("")).alias("text")))
 
 
+def _uri(path):
+    """One spelling per local file URI: ``file:///x`` and ``file:/x`` name the same file."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
+
+
 def read_stopwords_file(spark: SparkSession, path: str) -> DataFrame:
     """One stop word per line, verbatim."""
     return spark.read.text(path).select(F.col("value").alias("word"))
