@@ -29,3 +29,34 @@ def latest_versions(spark: SparkSession, target: str, keys: Sequence[str], value
     stored = spark.read.parquet(target)
     latest = stored.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def previous_snapshot(spark: SparkSession, path: str, batch_id: int):
+    """The full snapshot written by the latest batch before ``batch_id``, or None.
+
+    Only the partition folder names are listed; one snapshot is read."""
+    from lexiroute.session import path_exists
+
+    if not path_exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            value = int(name.split("=", 1)[1])
+            if value < batch_id:
+                ids.append(value)
+    if not ids:
+        return None
+    return spark.read.parquet(f"{path}/batch_id={max(ids)}")
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The full snapshot of the latest batch."""
+    snap = previous_snapshot(spark, path, 1 << 62)
+    if snap is None:
+        raise FileNotFoundError(path)
+    return snap

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lexiroute.operators.flights import FLIGHT_COLS
-from lexiroute.session import path_exists
-from lexiroute.streaming.common import latest_versions, run_available, write_batch_version
+from lexiroute.streaming.common import (latest_snapshot, latest_versions, previous_snapshot, run_available,
+                                         write_batch_version)
 
 FLIGHT_STRUCT = T.StructType([
     T.StructField("flight_id", T.LongType()), T.StructField("carrier", T.StringType()),
@@ -32,29 +28,33 @@ def flight_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1)
 
 # ------------------------------------------------------------------ first delivery only
 
+ARRIVED = "_arrived"
+
+
+def _tag_arrival(stream: DataFrame) -> DataFrame:
+    """Tag every record with its micro-batch time: ``current_timestamp`` is one value per
+    micro-batch, recorded in the offset log and replayed if the batch is retried."""
+    return stream.withColumn(ARRIVED, F.current_timestamp())
+
 
 def dedup_first_delivery(spark: SparkSession, landing: str, target: str, checkpoint: str) -> DataFrame:
-    """Append each flight's first delivery to ``target``; later re-deliveries and
-    corrections are dropped.  A per-flight flag in the state store remembers which
-    flights have passed; within one micro-batch the earliest ``loaded_at`` wins."""
-    # Nested so that it travels to the Python workers by value.
-    def _first_delivery(key, pdfs: Iterator[pd.DataFrame], state):
-        if state.exists:
-            for _ in pdfs:
-                pass
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
-            return
-        state.update((True,))
-        yield pdf.sort_values("loaded_at", kind="stable").head(1)
-
-    stream = flight_stream(spark, landing)
-    firsts = stream.groupBy("flight_id").applyInPandasWithState(
-        _first_delivery, FLIGHT_STRUCT, T.StructType([T.StructField("seen", T.BooleanType())]),
-        "append", GroupStateTimeout.NoTimeout)
-    run_available(firsts.writeStream.format("parquet").option("path", target)
-                        .option("checkpointLocation", checkpoint).outputMode("append"))
+    """Append each flight's first delivery to ``target`` exactly once; re-deliveries and
+    later corrections are dropped.
+
+    The state store keeps, per flight, the smallest (loaded_at, arrival) delivery and the
+    latest arrival.  A flight whose first delivery arrived in the current micro-batch is
+    appended by that batch; a batch that is retried rewrites only its own output."""
+    others = [c for c in FLIGHT_COLS if c not in ("flight_id", "loaded_at")]
+    stream = _tag_arrival(flight_stream(spark, landing))
+    firsts = stream.groupBy("flight_id").agg(
+        F.min(F.struct("loaded_at", ARRIVED, *others)).alias("f"), F.max(ARRIVED).alias("_last"))
+
+    def sink(df, batch_id):
+        new = df.where(F.col(f"f.{ARRIVED}") == F.col("_last")).select(
+            "flight_id", *[F.col(f"f.{c}").alias(c) for c in FLIGHT_COLS if c != "flight_id"])
+        write_batch_version(new.select(*FLIGHT_COLS), batch_id, target)
+
+    run_available(firsts.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("update"))
     return spark.read.parquet(target).select(*FLIGHT_COLS)
 
 
@@ -82,48 +82,42 @@ def departures_per_hour(spark: SparkSession, landing: str, target: str, checkpoi
 
 # ------------------------------------------------------------------ per-origin delay state
 
-DELTA_STRUCT = T.StructType([
-    T.StructField("source", T.StringType()), T.StructField("sign", T.LongType()),
-    T.StructField("dep_delay", T.DoubleType()), T.StructField("dep_del15", T.DoubleType()),
-])
-VERSION_STATE = T.StructType([
-    T.StructField("loaded_at", T.TimestampType()), T.StructField("source", T.StringType()),
-    T.StructField("dep_delay", T.DoubleType()), T.StructField("dep_del15", T.DoubleType()),
-])
-
 
 def origin_delay_state(spark: SparkSession, landing: str, target: str, checkpoint: str) -> DataFrame:
     """Per-origin delay statistics over the current version of every flight, kept up to
     date as records and corrections stream in.
 
-    The state store holds each flight's current version.  A newer version emits a
-    retraction of the old one and an insertion of the new one; the statistics are sums
-    of these signed rows, and the maximum delay comes from a signed multiset of
-    (origin, delay) counts, so retractions are exact.  Each micro-batch adds its deltas
-    to the stored totals and writes them under its batch number."""
-    # Nested so that it travels to the Python workers by value.
-    def _version_deltas(key, pdfs: Iterator[pd.DataFrame], state):
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
-            return
-        newest = pdf.sort_values("loaded_at", kind="stable").iloc[-1]
-        out = []
-        if state.exists:
-            loaded_at, source, delay, del15 = state.get
-            if pd.Timestamp(newest["loaded_at"]) <= pd.Timestamp(loaded_at):
-                return
-            out.append((source, -1, delay, del15))
-        out.append((newest["source"], 1, newest["dep_delay"], newest["dep_del15"]))
-        state.update((newest["loaded_at"], newest["source"], newest["dep_delay"], newest["dep_del15"]))
-        yield pd.DataFrame(out, columns=["source", "sign", "dep_delay", "dep_del15"])
-
-    stream = flight_stream(spark, landing)
-    deltas = stream.groupBy("flight_id").applyInPandasWithState(
-        _version_deltas, DELTA_STRUCT, VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
+    The state store keeps each flight's versions with their arrival times.  For the
+    flights touched by a micro-batch, the current version is the newest of all versions
+    and the replaced one the newest that arrived earlier; a change yields a retraction of
+    the replaced version and an insertion of the current one.  The statistics are sums of
+    these signed rows, and the maximum delay comes from a signed multiset of
+    (origin, delay) counts, so retractions are exact.  Each micro-batch adds its deltas to
+    the previous batch's totals and writes the new full totals (one row per origin, and
+    per origin and delay value) under its batch number, so a batch reads one snapshot
+    whatever the number of batches before it."""
+    stream = _tag_arrival(flight_stream(spark, landing))
+    versions = stream.groupBy("flight_id").agg(
+        F.collect_list(F.struct("loaded_at", ARRIVED, "source", "dep_delay", "dep_del15")).alias("v"),
+        F.max(ARRIVED).alias("_now"))
     sums_path, delays_path = f"{target}/sums", f"{target}/delays"
 
-    def sink(df, batch_id):
-        s = df.sparkSession
+    def deltas_of(df):
+        cur = F.array_max("v")
+        prev = F.array_max(F.filter("v", lambda x: x[ARRIVED] < F.col("_now")))
+        changed = df.select(cur.alias("cur"), prev.alias("prev")).where(
+            F.col("prev").isNull() | (F.col("cur.loaded_at") > F.col("prev.loaded_at")))
+        signed = F.array(
+            F.when(F.col("prev").isNotNull(), F.struct(F.col("prev.source").alias("source"), F.lit(-1).alias("sign"),
+                                                        F.col("prev.dep_delay").alias("dep_delay"),
+                                                        F.col("prev.dep_del15").alias("dep_del15"))),
+            F.struct(F.col("cur.source").alias("source"), F.lit(1).alias("sign"),
+                     F.col("cur.dep_delay").alias("dep_delay"), F.col("cur.dep_del15").alias("dep_del15")))
+        return changed.select(F.explode(F.filter(signed, lambda x: x.isNotNull())).alias("d")).select("d.*")
+
+    def sink(batch, batch_id):
+        s = batch.sparkSession
+        df = deltas_of(batch)
         known = F.col("dep_delay").isNotNull()
         sums = df.groupBy("source").agg(
             F.sum("sign").alias("n"), F.sum(F.when(known, F.col("sign")).otherwise(0)).alias("n_delay"),
@@ -133,15 +127,16 @@ def origin_delay_state(spark: SparkSession, landing: str, target: str, checkpoin
         delays = df.where(known).groupBy("source", "dep_delay").agg(F.sum("sign").alias("n"))
         for path, fresh, keys in ((sums_path, sums, ["source"]), (delays_path, delays, ["source", "dep_delay"])):
             values = [c for c in fresh.columns if c not in keys]
-            merged = fresh
-            if path_exists(s, path):
-                prior = latest_versions(s, path, keys, values).join(fresh.select(*keys), keys, "left_semi")
-                merged = prior.unionByName(fresh).groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+            prior = previous_snapshot(s, path, batch_id)
+            merged = fresh if prior is None else prior.select(*keys, *values).unionByName(fresh)
+            merged = merged.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+            if "dep_delay" in keys:
+                merged = merged.where(F.col("n") != 0)
             write_batch_version(merged, batch_id, path)
 
-    run_available(deltas.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("append"))
-    sums = latest_versions(spark, sums_path, ["source"], ["n", "n_delay", "sum_delay", "n_del15", "sum_del15"])
-    delays = latest_versions(spark, delays_path, ["source", "dep_delay"], ["n"])
+    run_available(versions.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("update"))
+    sums = latest_snapshot(spark, sums_path)
+    delays = latest_snapshot(spark, delays_path)
     max_delay = delays.where(F.col("n") > 0).groupBy("source").agg(F.max("dep_delay").alias("max_delay"))
     out = sums.where(F.col("n") > 0).join(max_delay, "source", "left")
     return out.select("source", F.col("n").cast("bigint").alias("n_flights"),
