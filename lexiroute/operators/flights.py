@@ -25,12 +25,16 @@ FLIGHT_COLS = ["flight_id", "carrier", "src", "source", "dst", "dest", "dep_dela
 PAIR_BROADCAST_ROWS = 2_000_000
 
 
-def current_flights(flights: DataFrame) -> DataFrame:
-    """One row per ``flight_id``: its latest delivery, all columns unchanged."""
-    others = [c for c in FLIGHT_COLS if c not in ("flight_id", "loaded_at")]
-    latest = flights.groupBy("flight_id").agg(F.max(F.struct("loaded_at", *others)).alias("_r"))
-    return latest.select("flight_id", *[F.col(f"_r.{c}").alias(c) for c in FLIGHT_COLS if c != "flight_id"]) \
-                 .select(*FLIGHT_COLS)
+def current_flights(flights: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``flight_id``: its latest delivery.
+
+    ``columns`` limits the carried columns to those a caller needs (``flight_id`` and
+    ``loaded_at`` always come along), so the scan and the shuffle move only them; by
+    default every column is kept unchanged."""
+    wanted = [c for c in (columns or FLIGHT_COLS) if c not in ("flight_id", "loaded_at")]
+    latest = flights.groupBy("flight_id").agg(F.max(F.struct("loaded_at", *wanted)).alias("_r"))
+    out = ["flight_id", *[c for c in FLIGHT_COLS if c in wanted or c == "loaded_at"]]
+    return latest.select("flight_id", *[F.col(f"_r.{c}").alias(c) for c in out if c != "flight_id"]).select(*out)
 
 
 def departures_by_delay(current: DataFrame, origin: str) -> DataFrame:
@@ -185,15 +189,17 @@ def unknown_flight_codes(airports: DataFrame, flights: DataFrame) -> DataFrame:
 
 def flight_delay_report(flights: DataFrame, origin: str, stops: Sequence[str], delayed_origin: str,
                         above: float = 10.0, below: float = -5.0) -> DataFrame:
-    """The five delay questions answered from one scan and one shuffle of the flights.
+    """The five delay questions answered from one scan of the flights.
 
     A single aggregate per flight keeps its current version and the destinations of any
-    of its deliveries from ``origin``; each current flight is then tagged with every
-    question it answers and the tags are exploded into rows.
+    of its deliveries from ``origin``; each flight then yields one row per question its
+    current version answers plus one row per such destination, and a final distinct
+    (over the small result) merges the destination rows.
     """
-    others = [c for c in FLIGHT_COLS if c not in ("flight_id", "loaded_at")]
+    # Only the columns the report shows ride along with the latest loaded_at, so the
+    # scan reads five of the flight columns.
     agg = flights.groupBy("flight_id").agg(
-        F.max(F.struct("loaded_at", *others)).alias("_r"),
+        F.max(F.struct("loaded_at", "source", "dest", "dep_delay")).alias("_r"),
         F.collect_set(F.when(F.col("source") == F.lit(origin), F.col("dest"))).alias("_dests"))
     cur = agg.select("flight_id", F.col("_r.source").alias("source"), F.col("_r.dest").alias("dest"),
                      F.col("_r.dep_delay").alias("dep_delay"), "_dests")
@@ -204,10 +210,13 @@ def flight_delay_report(flights: DataFrame, origin: str, stops: Sequence[str], d
         F.when(on_leg, F.lit("legs")),
         F.when(on_leg & (F.col("dep_delay") < F.lit(below)), F.lit("early_legs")),
     )
-    flight_rows = cur.select(F.explode(F.filter(tags, lambda x: x.isNotNull())).alias("query"),
-                             "flight_id", "source", "dest", "dep_delay")
-    dest_rows = (cur.select(F.explode("_dests").alias("dest")).distinct()
-                    .select(F.lit("destinations").alias("query"), F.lit(None).cast("bigint").alias("flight_id"),
-                            F.lit(None).cast("string").alias("source"), "dest",
-                            F.lit(None).cast("double").alias("dep_delay")))
-    return flight_rows.unionByName(dest_rows)
+    flight_rows = F.transform(F.filter(tags, lambda x: x.isNotNull()), lambda q: F.struct(
+        q.alias("query"), F.col("flight_id").alias("flight_id"), F.col("source").alias("source"),
+        F.col("dest").alias("dest"), F.col("dep_delay").alias("dep_delay")))
+    dest_rows = F.transform("_dests", lambda d: F.struct(
+        F.lit("destinations").alias("query"), F.lit(None).cast("bigint").alias("flight_id"),
+        F.lit(None).cast("string").alias("source"), d.alias("dest"), F.lit(None).cast("double").alias("dep_delay")))
+    rows = cur.select(F.explode(F.concat(flight_rows, dest_rows)).alias("r")).select("r.*")
+    # Flight rows are unique per (query, flight); the distinct collapses the destination
+    # rows that many flights share, after a map-side partial step.
+    return rows.distinct()

@@ -20,8 +20,8 @@ def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flights")
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fl.current_flights(_flights(spark, tables_dir))
+def _current(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    return fl.current_flights(_flights(spark, tables_dir), columns)
 
 
 def departures_by_delay(spark: SparkSession, tables_dir: str, origin: str = HUB) -> DataFrame:
@@ -32,7 +32,7 @@ def departures_by_delay(spark: SparkSession, tables_dir: str, origin: str = HUB)
 def delayed_departures(spark: SparkSession, tables_dir: str, origin: str = DELAYED_ORIGIN,
                        above: float = 10.0) -> DataFrame:
     """Current flights leaving the origin more than ``above`` minutes late."""
-    return fl.delayed_departures(_current(spark, tables_dir), origin, above)
+    return fl.delayed_departures(_current(spark, tables_dir, ["source", "dest", "dep_delay"]), origin, above)
 
 
 def itinerary_legs(spark: SparkSession, tables_dir: str, stops=ITINERARY) -> DataFrame:
@@ -53,38 +53,38 @@ def destinations(spark: SparkSession, tables_dir: str, origin: str = HUB) -> Dat
 def two_hop_paths(spark: SparkSession, tables_dir: str, stops=ITINERARY) -> DataFrame:
     """Every pair of a first-leg and a second-leg current flight, no time check."""
     a, b, c = stops
-    return fl.two_hop_paths(_current(spark, tables_dir), a, b, c)
+    return fl.two_hop_paths(_current(spark, tables_dir, ["source", "dest", "dep_delay", "dep_time"]), a, b, c)
 
 
 def feasible_connections(spark: SparkSession, tables_dir: str, origin: str = HUB,
                          destination: str = "KZD") -> DataFrame:
     """Same-carrier connections origin -> any via -> destination, 45 min to 3 h apart."""
-    return fl.feasible_connections(_current(spark, tables_dir), origin, destination)
+    return fl.feasible_connections(_current(spark, tables_dir, ["carrier", "source", "dest", "dep_time"]), origin, destination)
 
 
 def delay_stats_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per origin code: flights and delay statistics over current flights."""
-    return fl.delay_stats_by_origin(_current(spark, tables_dir))
+    return fl.delay_stats_by_origin(_current(spark, tables_dir, ["source", "dep_delay", "dep_del15"]))
 
 
 def on_time_by_carrier_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per carrier and month: flights and the share that left under 15 minutes late."""
-    return fl.on_time_by_carrier_month(_current(spark, tables_dir))
+    return fl.on_time_by_carrier_month(_current(spark, tables_dir, ["carrier", "dep_delay", "dep_time"]))
 
 
 def busiest_airport_pairs(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k directed code pairs with most current flights."""
-    return fl.busiest_airport_pairs(_current(spark, tables_dir), k)
+    return fl.busiest_airport_pairs(_current(spark, tables_dir, ["source", "dest"]), k)
 
 
 def worst_delays_per_origin_day(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Per origin code and UTC day, the k most delayed current flights."""
-    return fl.worst_delays_per_origin_day(_current(spark, tables_dir), k)
+    return fl.worst_delays_per_origin_day(_current(spark, tables_dir, ["source", "dep_delay", "dep_time"]), k)
 
 
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per origin code, approximate median, p90 and p99 delay."""
-    return fl.approx_delay_quantiles(_current(spark, tables_dir))
+    return fl.approx_delay_quantiles(_current(spark, tables_dir, ["source", "dep_delay"]))
 
 
 def approx_distinct_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
