@@ -220,3 +220,17 @@ def flight_delay_report(flights: DataFrame, origin: str, stops: Sequence[str], d
     # Flight rows are unique per (query, flight); the distinct collapses the destination
     # rows that many flights share, after a map-side partial step.
     return rows.distinct()
+
+
+def carrier_delay_summary(current: DataFrame) -> DataFrame:
+    """Per carrier over current flights: flights, flights with a known delay, share that
+    left 15 or more minutes late, mean delay, and the carrier's rank by that share
+    (most punctual first, ties by carrier)."""
+    stats = current.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.count("dep_del15").alias("n_known"),
+        F.avg("dep_del15").alias("share_del15"),
+        F.avg("dep_delay").alias("avg_delay"))
+    # One row per carrier: a small table, ranked in one task.
+    w = Window.orderBy(F.col("share_del15").asc_nulls_last(), F.col("carrier").asc())
+    return stats.withColumn("punctuality_rank", F.row_number().over(w))

@@ -250,3 +250,27 @@ def airport_report(g: PropertyGraph) -> DataFrame:
                        ratio.alias("ratio"), F.abs(ratio - F.lit(1.0)).alias("dist"),
                        F.coalesce("count", F.lit(0)).cast("bigint").alias("triangles"))
 
+
+
+def two_hop_motif(g: PropertyGraph, origin: str, via: str, dest: str, key: str = "iata") -> DataFrame:
+    """Every path a -e1-> b -e2-> c whose vertices carry the codes ``origin``, ``via`` and
+    ``dest`` in column ``key``, as structs ``a, e1, b, e2, c``.
+
+    Vertices are filtered to the three codes before any edge is joined (an unfiltered hub
+    would pair all its in-edges with all its out-edges); edges are then kept only when
+    both ends are among the matching vertices, and the two legs meet on ``b``.  Vertices
+    travel as structs so their columns cannot clash with edge columns of the same name."""
+    v = g.vertices
+
+    def pick(code):
+        return v.where(F.col(key) == F.lit(code)).select(F.col("id").alias("_id"), F.struct(*v.columns).alias("_v"))
+
+    a, b, c = pick(origin), pick(via), pick(dest)
+    e = g.edges.select(F.col("src").alias("_s"), F.col("dst").alias("_d"), F.struct(*g.edges.columns).alias("_e"))
+    leg1 = (e.join(a.select(F.col("_id").alias("_s"), F.col("_v").alias("a")), "_s")
+             .join(b.select(F.col("_id").alias("_d"), F.col("_v").alias("b")), "_d")
+             .select(F.col("_d").alias("_b"), "a", F.col("_e").alias("e1"), "b"))
+    leg2 = (e.join(b.select(F.col("_id").alias("_s")), "_s", "left_semi")
+             .join(c.select(F.col("_id").alias("_d"), F.col("_v").alias("c")), "_d")
+             .select(F.col("_s").alias("_b"), F.col("_e").alias("e2"), "c"))
+    return leg1.join(leg2, "_b").select("a", "e1", "b", "e2", "c")

@@ -184,7 +184,7 @@ def hops_to_targets(g: PropertyGraph, targets: DataFrame) -> DataFrame:
     return seen.select("id", "landmark", F.col("hops").cast("int"))
 
 
-def pagerank(g: PropertyGraph, reset_probability: float = 0.15, relative_tolerance: float = 1e-4) -> DataFrame:
+def pagerank(g: PropertyGraph, reset_probability: float = 0.15, relative_tolerance: float = 5e-4) -> DataFrame:
     """PageRank of every vertex over edges between known vertices, parallel edges adding
     weight; the rank of vertices without out-edges is spread evenly.
 

@@ -207,3 +207,14 @@ def approx_frequent_words(tokens: DataFrame, share: float = 0.001, slack: float
     return (merged.join(n, cols)
                   .where(F.col("approx_count") >= F.lit(share - slack) * F.col("_n"))
                   .select(*cols, "word", F.col("approx_count").cast("double").alias("approx_count")))
+
+
+def bigram_counts(tokens: DataFrame, group_cols: Sequence[str] = ("collection",)) -> DataFrame:
+    """Occurrences of each pair of consecutive words within a line, per group.
+
+    Consecutive tokens share (file_id, line_no) and differ by one in ``pos``; the join
+    is on that line key, so pairs never cross line or file boundaries."""
+    left = tokens.select(*group_cols, "file_id", "line_no", "pos", F.col("word").alias("first"))
+    right = tokens.select("file_id", "line_no", (F.col("pos") - 1).alias("pos"), F.col("word").alias("second"))
+    pairs = left.join(right, ["file_id", "line_no", "pos"])
+    return pairs.groupBy(*group_cols, "first", "second").agg(F.count(F.lit(1)).alias("count"))

@@ -149,3 +149,8 @@ def corpus_ingest_resumable(spark: SparkSession, tables_dir: str, target: str |
 def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words above 0.1% of a collection's tokens, from bounded-memory per-task summaries."""
     return text.approx_frequent_words(_tokens(spark, tables_dir))
+
+
+def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each pair of consecutive words within a line, per collection."""
+    return text.bigram_counts(_tokens(spark, tables_dir))

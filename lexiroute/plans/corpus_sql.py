@@ -121,3 +121,8 @@ SELECT f.file_id, f.path, f.collection, f.year, CAST(count(d.line_no) AS BIGINT)
        coalesce(string_agg(d.text, chr(10) ORDER BY d.line_no), '') AS text
 FROM exam_files f LEFT JOIN d ON d.file_id = f.file_id
 GROUP BY f.file_id, f.path, f.collection, f.year"""
+
+BIGRAM_COUNTS_SQL = f"""WITH {CORPUS_TOKENS_CTE}
+SELECT a.collection, a.word AS first, b.word AS second, count(*) AS count
+FROM tokens a JOIN tokens b ON a.file_id = b.file_id AND a.line_no = b.line_no AND b.pos = a.pos + 1
+GROUP BY ALL"""

@@ -112,3 +112,8 @@ def flights_current_upsert(spark: SparkSession, tables_dir: str, target: str | N
 
     return upsert_in_arrival_batches(spark, _flights(spark, tables_dir), target or scratch_path(spark, "flights-current"),
                                      n_batches)
+
+
+def carrier_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carrier: current flights, share delayed 15+ minutes, mean delay, punctuality rank."""
+    return fl.carrier_delay_summary(_current(spark, tables_dir, ["carrier", "dep_delay", "dep_del15"]))

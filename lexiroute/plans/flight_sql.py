@@ -73,3 +73,8 @@ UNION ALL SELECT 'early_legs', flight_id, source, dest, dep_delay FROM cur
 UNION ALL SELECT DISTINCT 'destinations', NULL, NULL, dest, NULL FROM flights WHERE source = 'VQX'"""
 
 FLIGHTS_CURRENT_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur"
+
+CARRIER_DELAY_SUMMARY_SQL = f"""WITH {CURRENT_CTE}
+, s AS (SELECT carrier, count(*) AS n_flights, count(dep_del15) AS n_known, avg(dep_del15) AS share_del15,
+               avg(dep_delay) AS avg_delay FROM cur GROUP BY carrier)
+SELECT *, CAST(row_number() OVER (ORDER BY share_del15 ASC NULLS LAST, carrier) AS INT) AS punctuality_rank FROM s"""

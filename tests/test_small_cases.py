@@ -154,3 +154,9 @@ def test_mining_small_baskets(spark):
         mining.check_parameters(1.5)
     with pytest.raises(ValueError):
         mining.check_parameters(0.5, 0.5, 0)
+
+
+def test_two_hop_motif_small_graph(spark, small_graph):
+    rows = gr.two_hop_motif(small_graph, "AAA", "BBB", "CCC").collect()
+    assert sorted((r.e1.dep_delay, r.e2.dep_delay) for r in rows) == [(-6.0, -5.0), (30.0, -5.0)]
+    assert all(r.a.iata == "AAA" and r.b.iata == "BBB" and r.c.iata == "CCC" for r in rows)
