@@ -133,6 +133,8 @@ def _mine_groups(basket_df: DataFrame, group_cols, mine, extra, purpose: str) ->
 
     with ThreadPoolExecutor(max_workers=max(1, min(MAX_CONCURRENT_FITS, len(keys)))) as pool:
         list(pool.map(run, enumerate(keys)))
+    # The result is read back from its own files, so the cached baskets can go.
+    basket_df.unpersist()
     return spark.read.schema(schema).parquet(f"{out}/group-*")
 
 

@@ -66,7 +66,11 @@ def departures_per_hour(spark: SparkSession, landing: str, target: str, checkpoi
     """Distinct departing flights per origin and UTC hour of scheduled departure, with
     records later than the watermark (greatest departure seen minus ``lateness``)
     dropped.  Counts of open windows are upserted per micro-batch, closed ones become
-    final; the result holds every window's latest count."""
+    final; the result holds every window's latest count.
+
+    Spark checks lateness against the watermark of the previous micro-batch (the one in
+    force when the batch started stateful processing), so a late record is dropped once
+    the watermark that makes it late has been committed."""
     stream = flight_stream(spark, landing).withWatermark("dep_time", lateness)
     windowed = stream.select("source", "flight_id", "dep_time", F.window("dep_time", "1 hour").alias("w"))
     once = windowed.dropDuplicates(["source", "w", "flight_id"])
