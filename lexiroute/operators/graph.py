@@ -106,6 +106,18 @@ def simple_edges(g: PropertyGraph) -> DataFrame:
     return e.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
 
 
+def materialized_simple_edges(g: PropertyGraph) -> DataFrame:
+    """:func:`simple_edges` written once to the session's checkpoint folder.
+
+    The triangle jobs read the edge set three times (degrees, oriented wedges, closing
+    edges); materializing it once keeps the scan, the filters and the distinct from being
+    planned again for each read."""
+    from lexiroute.session import checkpoint_root
+
+    checkpoint_root(g.edges.sparkSession)
+    return simple_edges(g).checkpoint(eager=True)
+
+
 def simple_degrees(edges_ab: DataFrame) -> DataFrame:
     """Neighbour count of every vertex of the simple graph."""
     return (edges_ab.select(F.explode(F.array("a", "b")).alias("id"))
@@ -136,7 +148,7 @@ def triangles(edges_ab: DataFrame) -> DataFrame:
 
 def triangle_counts(g: PropertyGraph) -> DataFrame:
     """Triangles through each vertex of the simple undirected graph; 0 when none."""
-    corners = triangles(simple_edges(g)).select(F.explode(F.array("x", "y", "z")).alias("id"))
+    corners = triangles(materialized_simple_edges(g)).select(F.explode(F.array("x", "y", "z")).alias("id"))
     counts = corners.groupBy("id").agg(F.count(F.lit(1)).alias("count"))
     return (vertex_ids(g).join(counts, "id", "left")
                          .select("id", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
@@ -144,7 +156,7 @@ def triangle_counts(g: PropertyGraph) -> DataFrame:
 
 def global_triangle_count(g: PropertyGraph) -> DataFrame:
     """Number of distinct triangles and of distinct undirected edges, one row."""
-    e = simple_edges(g)
+    e = materialized_simple_edges(g)
     tagged = (triangles(e).select(F.lit(1).alias("t"), F.lit(0).alias("m"))
               .unionByName(e.select(F.lit(0).alias("t"), F.lit(1).alias("m"))))
     return tagged.agg(F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("n_triangles"),
@@ -153,7 +165,7 @@ def global_triangle_count(g: PropertyGraph) -> DataFrame:
 
 def clustering_coefficient(g: PropertyGraph) -> DataFrame:
     """Per vertex: neighbours, triangles, and the share of neighbour pairs that are linked."""
-    e = simple_edges(g)
+    e = materialized_simple_edges(g)
     deg = simple_degrees(e)
     counts = (triangles(e).select(F.explode(F.array("x", "y", "z")).alias("id"))
               .groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))

@@ -264,8 +264,9 @@ def approx_triangle_count(g: PropertyGraph, edge_budget: int = 5_000_000, seed:
     edges exactly and divide by p^3.  p is 1 (an exact count) while the graph has at
     most ``edge_budget`` edges and shrinks in proportion beyond it, which keeps the
     expected number of sampled edges at the budget."""
-    checkpoint_root(g.vertices.sparkSession)
-    e = simple_edges(g).checkpoint(eager=True)
+    from lexiroute.operators.graph import materialized_simple_edges
+
+    e = materialized_simple_edges(g)
     m = e.count()
     p = 1.0 if m <= edge_budget else edge_budget / float(m)
     kept = e if p >= 1.0 else e.where(F.rand(seed) < F.lit(p))
