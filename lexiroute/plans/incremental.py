@@ -47,11 +47,10 @@ def merge_flights(spark: SparkSession, target: str, batch: DataFrame, batch_id:
                        .drop("_stored"))
     else:
         fresh = newest
-    fresh = fresh.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
-    added = fresh.count()
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("batch_id").parquet(target))
-    return added
+    (fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
+    # Counted from the written partition (footer metadata), not by recomputing the batch.
+    return spark.read.parquet(target).where(F.col("batch_id") == batch_id).count()
 
 
 def upsert_in_arrival_batches(spark: SparkSession, flights: DataFrame, target: str, n_batches: int = 4) -> DataFrame:

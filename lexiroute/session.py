@@ -37,15 +37,20 @@ def build_session(master: str | None = None, app_name: str = "lexiroute",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write below it, so the folder must be
-    on storage every executor can reach.  When the session names none (a local test
-    session), a fresh folder under the system temp directory is created and registered.
+    Jobs that cut lineage or keep streaming state write below it, so on a cluster it must
+    be on storage every executor can reach, and a cluster session without it is refused.
+    Only a local session (tests, a laptop) that names none gets a fresh folder under the
+    system temp directory.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or \
         spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
+        if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+            spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; jobs checkpoint and "
+                           "keep state below it")
     import tempfile
 
     local = tempfile.mkdtemp(prefix="lexiroute-ckpt-")
