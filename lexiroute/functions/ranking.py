@@ -46,16 +46,16 @@ def dense_rank_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
     mid = F.monotonically_increasing_id()
     numbered = (df.repartitionByRange(n, *keys)
                   .sortWithinPartitions(*keys)
-                  .withColumn("_mid", mid)
-                  .withColumn("_part", F.shiftrightunsigned("_mid", 33))
-                  .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part"), 33))
-                  .drop("_mid")
+                  .withColumn("_dr_mid", mid)
+                  .withColumn("_dr_part", F.shiftrightunsigned("_dr_mid", 33))
+                  .withColumn("_dr_pos", F.col("_dr_mid") - F.shiftleft(F.col("_dr_part"), 33))
+                  .drop("_dr_mid")
                   .checkpoint(eager=True))
-    counts = numbered.groupBy("_part", *cols).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    prior = Window.partitionBy(*cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(prior), F.lit(0)))
-                     .select("_part", *cols, "_first", "_offset"))
+    counts = numbered.groupBy("_dr_part", *cols).agg(F.min("_dr_pos").alias("_dr_first"), F.count(F.lit(1)).alias("_dr_n"))
+    prior = Window.partitionBy(*cols).orderBy("_dr_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.withColumn("_dr_offset", F.coalesce(F.sum("_dr_n").over(prior), F.lit(0)))
+                     .select("_dr_part", *cols, "_dr_first", "_dr_offset"))
     # One row per (task, group): bounded by the partition count times the group count.
-    return (numbered.join(F.broadcast(offsets), ["_part", *cols], "inner")
-                    .withColumn(rank_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int"))
-                    .drop("_part", "_pos", "_first", "_offset"))
+    return (numbered.join(F.broadcast(offsets), ["_dr_part", *cols], "inner")
+                    .withColumn(rank_col, (F.col("_dr_offset") + F.col("_dr_pos") - F.col("_dr_first") + 1).cast("int"))
+                    .drop("_dr_part", "_dr_pos", "_dr_first", "_dr_offset"))
