@@ -218,3 +218,21 @@ def bigram_counts(tokens: DataFrame, group_cols: Sequence[str] = ("collection",)
     right = tokens.select("file_id", "line_no", (F.col("pos") - 1).alias("pos"), F.col("word").alias("second"))
     pairs = left.join(right, ["file_id", "line_no", "pos"])
     return pairs.groupBy(*group_cols, "first", "second").agg(F.count(F.lit(1)).alias("count"))
+
+
+def word_report(counts: DataFrame, stopwords: DataFrame, k: int = 10,
+                group_cols: Sequence[str] = ("collection",)) -> DataFrame:
+    """Every word of each group with its count, 1-based rank (count descending, then word),
+    whether it equals a stop-list entry byte for byte, and ``top_rank`` 1..k for the k
+    first non-stop words in the same order (null otherwise)."""
+    stop = stopwords.select("word").where(F.col("word").isNotNull()).distinct().withColumn("_stop", F.lit(True))
+    flagged = (counts.join(bounded_broadcast(stop, STOPLIST_BROADCAST_ROWS), "word", "left")
+                     .withColumn("is_stopword", F.coalesce("_stop", F.lit(False))).drop("_stop"))
+    order = [F.col("count").desc(), F.col("word").asc()]
+    ranked = dense_rank_rows(flagged, group_cols, order, "rank")
+    top = (top_k_per_group(flagged.where(~F.col("is_stopword")), group_cols, order, k, "top_rank")
+           .select(*group_cols, "word", "top_rank"))
+    # k rows per group: a small table.
+    return (ranked.join(F.broadcast(top), [*group_cols, "word"], "left")
+                  .select(*group_cols, "word", F.col("count").cast("bigint").alias("count"), "rank",
+                          "is_stopword", F.col("top_rank").cast("int").alias("top_rank")))

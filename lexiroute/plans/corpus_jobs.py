@@ -154,3 +154,29 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each pair of consecutive words within a line, per collection."""
     return text.bigram_counts(_tokens(spark, tables_dir))
+
+
+def run_corpus_word_job(spark: SparkSession, tables_dir: str, out_dir: str, k: int = 10) -> DataFrame:
+    """The whole word-statistics job: read each collection's lines, load the stop list
+    verbatim, and write under ``out_dir`` the ranked word table (``words``), the
+    per-collection vocabulary size and token total (``sizes``) and the top k non-stop
+    words (``top_words``).  Returns the ranked word table read back."""
+    lines = _lines(spark, tables_dir)
+    counts = text.word_counts(text.tokenize(lines))
+    report = text.word_report(counts, _stop(spark, tables_dir), k)
+    report.write.mode("overwrite").parquet(f"{out_dir}/words")
+    words = spark.read.parquet(f"{out_dir}/words")
+    sizes = words.groupBy("collection").agg(F.count(F.lit(1)).alias("n_distinct"),
+                                            F.sum("count").cast("bigint").alias("n_total"))
+    sizes.write.mode("overwrite").parquet(f"{out_dir}/sizes")
+    (words.where(F.col("top_rank").isNotNull())
+          .select("collection", F.col("top_rank").alias("rank"), "word", "count")
+          .write.mode("overwrite").parquet(f"{out_dir}/top_words"))
+    return words
+
+
+def corpus_word_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection: every word ranked by count, stop-word flag and top-ten rank."""
+    from lexiroute.session import scratch_path
+
+    return run_corpus_word_job(spark, tables_dir, scratch_path(spark, "word-report"))

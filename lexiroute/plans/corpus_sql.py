@@ -126,3 +126,13 @@ BIGRAM_COUNTS_SQL = f"""WITH {CORPUS_TOKENS_CTE}
 SELECT a.collection, a.word AS first, b.word AS second, count(*) AS count
 FROM tokens a JOIN tokens b ON a.file_id = b.file_id AND a.line_no = b.line_no AND b.pos = a.pos + 1
 GROUP BY ALL"""
+
+CORPUS_WORD_REPORT_SQL = f"""WITH {CORPUS_TOKENS_CTE}
+, f AS (SELECT c.*, c.word IN (SELECT word FROM stop) AS is_stopword FROM counts c)
+, t AS (SELECT collection, word,
+               row_number() OVER (PARTITION BY collection ORDER BY count DESC, word) AS top_rank
+        FROM f WHERE NOT is_stopword)
+SELECT f.collection, f.word, f.count,
+       CAST(row_number() OVER (PARTITION BY f.collection ORDER BY f.count DESC, f.word) AS INT) AS rank,
+       f.is_stopword, CAST(CASE WHEN t.top_rank <= 10 THEN t.top_rank END AS INT) AS top_rank
+FROM f LEFT JOIN t ON t.collection = f.collection AND t.word = f.word"""

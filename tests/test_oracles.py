@@ -13,7 +13,7 @@ CORPUS = ["read_corpus_lines", "read_corpus_documents", "read_stopwords", "token
           "word_counts", "word_counts_by_year", "vocabulary_size", "total_words", "rank_words", "top_words",
           "document_frequency", "stopword_share", "top_words_per_file", "tfidf_top_terms",
           "vocabulary_growth_by_year", "collection_vocabulary_difference", "repeated_lines_across_files",
-          "bigram_counts"]
+          "bigram_counts", "corpus_word_report"]
 FLIGHTS = ["departures_by_delay", "delayed_departures", "itinerary_legs", "early_legs", "destinations",
            "two_hop_paths", "feasible_connections", "delay_stats_by_origin", "on_time_by_carrier_month",
            "busiest_airport_pairs", "worst_delays_per_origin_day", "unknown_flight_codes", "flight_delay_report",
