@@ -218,8 +218,12 @@ def cooccurring_pairs(basket_df: DataFrame, min_share: float, group_cols: Sequen
     which is at most (average basket size) / min_share; pair counts aggregate partially
     in every task before the shuffle."""
     check_parameters(min_share)
-    # Read three times below (group sizes, single counts, pairs): materialize once.
-    keyed = _materialize(basket_df.select(*group_cols, "file_id", "items"))
+    # Read three times below (group sizes, single counts, pairs): written once to the
+    # checkpoint folder, so no executor memory stays pinned after the job.
+    from lexiroute.session import checkpoint_root
+
+    checkpoint_root(basket_df.sparkSession)
+    keyed = basket_df.select(*group_cols, "file_id", "items").checkpoint(eager=True)
     n = keyed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     need = F.ceil(F.col("_n").cast("double") * F.lit(float(min_share)))
     words = keyed.select(*group_cols, "file_id", F.explode("items").alias("w"))
