@@ -8,7 +8,6 @@ words.  Letters are lower-cased after splitting, never before.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # The letters of a word: ASCII letters plus these precomposed accented letters.
 ACCENTED_LOWER = "áàâäãéèêëíìîïóòôöõúùûüýÿ"
@@ -17,24 +16,21 @@ LETTERS = "a-zA-Z" + ACCENTED_LOWER + ACCENTED_UPPER
 
 WORD_PATTERN = f"[{LETTERS}]+"
 
-# A line yields an empty token under a split on single non-letters when it is empty, when
-# a letter follows two consecutive non-letters, or when a letter follows exactly one
-# non-letter at the line start.
-EMPTY_TOKEN_PATTERN = f"^$|[^{LETTERS}]{{2}}[{LETTERS}]|^[^{LETTERS}][{LETTERS}]"
-
 
 def word_pattern(letters: str = LETTERS) -> str:
+    """A maximal run of letters."""
     return f"[{letters}]+"
 
 
-def words_of(text: Column, letters: str = LETTERS) -> Column:
-    """Array of the words of ``text``, in order, lower-cased after extraction."""
-    return F.transform(
-        F.regexp_extract_all(text, F.lit(word_pattern(letters)), F.lit(0)),
-        lambda w: F.lower(w),
-    )
+def empty_token_pattern(letters: str = LETTERS) -> str:
+    """Lines that yield an empty token under a split on single non-letters: an empty
+    line, a letter after two consecutive non-letters, or a letter after exactly one
+    non-letter at the line start."""
+    return f"^$|[^{letters}]{{2}}[{letters}]|^[^{letters}][{letters}]"
+
+
+EMPTY_TOKEN_PATTERN = empty_token_pattern()
 
 
 def yields_empty_token(text: Column, letters: str = LETTERS) -> Column:
-    pattern = f"^$|[^{letters}]{{2}}[{letters}]|^[^{letters}][{letters}]"
-    return text.rlike(pattern)
+    return text.rlike(empty_token_pattern(letters))

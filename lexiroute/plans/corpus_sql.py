@@ -4,7 +4,7 @@ They run over the same tables registered as views under their names and serve as
 test oracle for :mod:`lexiroute.plans.corpus_jobs`.
 """
 
-from lexiroute.functions.letters import LETTERS
+from lexiroute.functions.letters import EMPTY_TOKEN_PATTERN, LETTERS
 
 # Distinct corpus lines joined to their files, and their tokens with 1-based positions.
 CORPUS_TOKENS_CTE = f"""
@@ -49,7 +49,7 @@ GROUP BY c.collection"""
 VOCABULARY_SIZE_SQL = f"""WITH {CORPUS_TOKENS_CTE}
 , flags AS (
   SELECT collection,
-         max(CASE WHEN regexp_matches(text, '^$|[^{LETTERS}]{{2}}[{LETTERS}]|^[^{LETTERS}][{LETTERS}]')
+         max(CASE WHEN regexp_matches(text, '{EMPTY_TOKEN_PATTERN}')
              THEN 1 ELSE 0 END) AS e
   FROM lines GROUP BY collection
 )
