@@ -109,8 +109,16 @@ def top_words_per_file(nonstop_tokens: DataFrame, k: int = 3) -> DataFrame:
 
 
 def tfidf_top_terms(nonstop_tokens: DataFrame, files: DataFrame, k: int = 5) -> DataFrame:
-    """Per file, the k words with the highest tf * ln(N / df) within its collection."""
-    tf = nonstop_tokens.groupBy("file_id", "collection", "word").agg(F.count(F.lit(1)).alias("tf"))
+    """Per file, the k words with the highest tf * ln(N / df) within its collection.
+
+    The per-file term counts feed both the document frequencies and the scores; they are
+    written once to the checkpoint folder so the corpus is tokenized once (the two uses
+    prune the aggregate differently, so Spark would not share its shuffle)."""
+    from lexiroute.session import checkpoint_root
+
+    checkpoint_root(nonstop_tokens.sparkSession)
+    tf = (nonstop_tokens.groupBy("file_id", "collection", "word").agg(F.count(F.lit(1)).alias("tf"))
+                        .checkpoint(eager=True))
     df_ = tf.groupBy("collection", "word").agg(F.count(F.lit(1)).alias("df"))
     n_files = files.groupBy("collection").agg(F.count(F.lit(1)).alias("n"))
     idf = (df_.join(n_files, "collection", "inner")
