@@ -197,9 +197,11 @@ def approx_frequent_words(tokens: DataFrame, share: float = 0.001, slack: float
 
     def summarize(batches):
         summaries: dict = {}
+        totals: dict = {}
         for pdf in batches:
             for key, part in pdf.groupby(cols, sort=False):
                 key = key if isinstance(key, tuple) else (key,)
+                totals[key] = totals.get(key, 0) + len(part)
                 counts = summaries.setdefault(key, {})
                 for w, c in part["word"].value_counts().items():
                     counts[w] = counts.get(w, 0) + int(c)
@@ -207,25 +209,31 @@ def approx_frequent_words(tokens: DataFrame, share: float = 0.001, slack: float
                     cut = sorted(counts.values(), reverse=True)[counters]
                     summaries[key] = {w: c - cut for w, c in counts.items() if c > cut}
         rows = [(*key, w, c) for key, counts in summaries.items() for w, c in counts.items()]
+        # One row per group with a null word carries the task's token total.
+        rows += [(*key, None, n) for key, n in totals.items()]
         yield pd.DataFrame(rows, columns=[*cols, "word", "est"])
 
     partial = tokens.select(*cols, "word").mapInPandas(summarize, out_schema)
     merged = partial.groupBy(*cols, "word").agg(F.sum("est").alias("approx_count"))
-    n = tokens.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return (merged.join(n, cols)
+    n = merged.where(F.col("word").isNull()).select(*cols, F.col("approx_count").alias("_n"))
+    return (merged.where(F.col("word").isNotNull()).join(n, cols)
                   .where(F.col("approx_count") >= F.lit(share - slack) * F.col("_n"))
                   .select(*cols, "word", F.col("approx_count").cast("double").alias("approx_count")))
 
 
-def bigram_counts(tokens: DataFrame, group_cols: Sequence[str] = ("collection",)) -> DataFrame:
+def bigram_counts(lines: DataFrame, letters: str = LETTERS, group_cols: Sequence[str] = ("collection",)) -> DataFrame:
     """Occurrences of each pair of consecutive words within a line, per group.
 
-    Consecutive tokens share (file_id, line_no) and differ by one in ``pos``; the join
-    is on that line key, so pairs never cross line or file boundaries."""
-    left = tokens.select(*group_cols, "file_id", "line_no", "pos", F.col("word").alias("first"))
-    right = tokens.select("file_id", "line_no", (F.col("pos") - 1).alias("pos"), F.col("word").alias("second"))
-    pairs = left.join(right, ["file_id", "line_no", "pos"])
-    return pairs.groupBy(*group_cols, "first", "second").agg(F.count(F.lit(1)).alias("count"))
+    Each line's word array is paired with itself shifted by one, so pairs never cross a
+    line or file boundary and no join is needed; counts aggregate partially per task."""
+    words = F.transform(F.regexp_extract_all(F.col("text"), F.lit(word_pattern(letters)), F.lit(0)), lambda w: F.lower(w))
+    n = F.size("_w") - 1
+    pairs = (lines.select(*group_cols, words.alias("_w"))
+                  .where(F.size("_w") >= 2)
+                  .select(*group_cols, F.explode(F.arrays_zip(F.slice("_w", 1, n).alias("first"),
+                                                              F.slice("_w", 2, n).alias("second"))).alias("_p")))
+    return (pairs.groupBy(*group_cols, F.col("_p.first").alias("first"), F.col("_p.second").alias("second"))
+                 .agg(F.count(F.lit(1)).alias("count")))
 
 
 def word_report(counts: DataFrame, stopwords: DataFrame, k: int = 10,

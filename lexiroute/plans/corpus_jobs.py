@@ -153,7 +153,7 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each pair of consecutive words within a line, per collection."""
-    return text.bigram_counts(_tokens(spark, tables_dir))
+    return text.bigram_counts(_lines(spark, tables_dir))
 
 
 def run_corpus_word_job(spark: SparkSession, tables_dir: str, out_dir: str, k: int = 10) -> DataFrame:

@@ -131,3 +131,32 @@ def test_approx_distinct_destinations_within_five_percent(spark):
     got = {r.source: r.approx_destinations for r in flight_jobs.approx_distinct_destinations(spark, d).collect()}
     assert set(got) == set(exact) | {s for s in got if s not in exact}
     assert all(abs(got[s] - exact.get(s, 0)) <= 0.05 * exact.get(s, 0) for s in got)
+
+
+def test_approx_frequent_words_bounds(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    got = {(r.collection, r.word): r.approx_count for r in corpus_jobs.approx_frequent_words(spark, d).collect()}
+    exact = {(r.collection, r.word): r["count"] for r in corpus_jobs.word_counts(spark, d).collect()}
+    totals = {}
+    for (c, _), n in exact.items():
+        totals[c] = totals.get(c, 0) + n
+    must = {k for k, n in exact.items() if n >= 0.001 * totals[k[0]]}
+    never = {k for k, n in exact.items() if n < 0.0009 * totals[k[0]]}
+    assert must <= set(got)
+    assert not never & set(got)
+    assert all(abs(v - exact[k]) <= 0.01 * exact[k] for k, v in got.items())
+
+
+def test_misra_gries_with_few_counters(spark):
+    # Few counters force the summary to shrink; the bounds then hold with the N/(k+1) slack.
+    from pyspark.sql import functions as F
+
+    from lexiroute.operators import text
+
+    words = [("c", "a")] * 500 + [("c", "b")] * 300 + [("c", f"w{i}") for i in range(200)]
+    tokens = spark.createDataFrame(words, "collection string, word string").repartition(3)
+    got = {r.word: r.approx_count for r in text.approx_frequent_words(tokens, share=0.2, slack=0.05, counters=10).collect()}
+    n = len(words)
+    assert set(got) == {"a", "b"}
+    assert all(0 <= {"a": 500, "b": 300}[w] - c <= n / 11 for w, c in got.items())
+    assert tokens.where(F.col("word") == "a").count() == 500
