@@ -49,19 +49,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or \
         spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if conf_dir:
-        if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+        if current.isEmpty():
             spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
+    if current.isDefined():
+        return current.get().rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; jobs checkpoint and "
                            "keep state below it")
     import tempfile
 
     local = tempfile.mkdtemp(prefix="lexiroute-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
