@@ -102,6 +102,7 @@ def load_corpus_resumable(spark: SparkSession, exam_files: DataFrame, exam_lines
     plan = spark.read.parquet(plan_path)
     done = set()
     if path_exists(spark, progress_path):
+        # One row per committed batch: a short list of batch numbers.
         done = {r["batch_id"] for r in spark.read.parquet(progress_path).collect()}
     # The batch numbers only: one small value per batch.
     todo = [r["batch_id"] for r in plan.select("batch_id").distinct().orderBy("batch_id").collect()
