@@ -111,3 +111,28 @@ def test_exact_triangle_estimate_below_budget(network):
     g, _, _, _ = network
     exact = gr.global_triangle_count(g).first().n_triangles
     assert gi.approx_triangle_count(g).first().est_triangles == float(exact)
+
+
+def test_label_propagation_matches_synchronous_rounds(network):
+    g, ids, edges, _ = network
+    nbrs = {i: set() for i in ids}
+    for a, b in edges:
+        if a != b:
+            nbrs[a].add(b)
+            nbrs[b].add(a)
+    label = {i: i for i in ids}
+    for _ in range(5):
+        new = {}
+        for v in ids:
+            if not nbrs[v]:
+                new[v] = label[v]
+                continue
+            counts = {}
+            for u in nbrs[v]:
+                counts[label[u]] = counts.get(label[u], 0) + 1
+            new[v] = min(counts, key=lambda lab: (-counts[lab], lab))
+        changed = new != label
+        label = new
+        if not changed:
+            break
+    assert {r.id: r.community for r in gi.label_propagation(g).collect()} == label
