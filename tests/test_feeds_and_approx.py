@@ -160,3 +160,29 @@ def test_misra_gries_with_few_counters(spark):
     assert set(got) == {"a", "b"}
     assert all(0 <= {"a": 500, "b": 300}[w] - c <= n / 11 for w, c in got.items())
     assert tokens.where(F.col("word") == "a").count() == 500
+
+
+def test_feed_quality_report_matches_line_rules(spark, feed_rows):
+    d, rows = feed_rows
+    want = {}
+    for feed, name, no, line in rows:
+        k = want.setdefault((feed, name), [0, 0, 0, 0, 0])
+        k[0] += 1
+        if feed == "flights":
+            if no == 1:
+                k[1] += 1
+            elif line == "":
+                k[2] += 1
+            else:
+                fields = _fields(line)
+                ok = len(fields) == 7 and all(_convert(v, t)[0] for v, t in zip(fields, FLIGHT_TYPES))
+                k[4 if ok else 3] += 1
+        else:
+            types = AIRPORT_TYPES if feed == "airports" else ROUTE_TYPES
+            if line.strip() == "":
+                k[2] += 1
+            else:
+                k[4 if _strict(line, types) is not None else 3] += 1
+    got = {(r.feed, r.file_name): [r.lines, r.header_lines, r.blank_lines, r.malformed_lines, r.kept_rows]
+           for r in feed_jobs.feed_quality_report(spark, d).collect()}
+    assert got == want
