@@ -39,11 +39,6 @@ def baskets(files: DataFrame, nonstop_tokens: DataFrame, keep: Sequence[str] = (
                  .select("file_id", *keep, F.coalesce("items", empty).alias("items")))
 
 
-def _groups(df: DataFrame, group_cols: Sequence[str]) -> list[tuple]:
-    # The distinct group keys only (collections, or collection and year): a short list.
-    return [tuple(r) for r in df.select(*group_cols).distinct().orderBy(*group_cols).collect()]
-
-
 def _group_filter(group_cols: Sequence[str], key: tuple):
     cond = F.lit(True)
     for c, v in zip(group_cols, key):
@@ -93,20 +88,24 @@ def min_support_of(mine) -> float:
 
 
 def _check_feasible(basket_df: DataFrame, group_cols, min_support: float,
-                    max_items: int = MAX_FREQUENT_ITEMS) -> None:
+                    max_items: int = MAX_FREQUENT_ITEMS) -> list[tuple]:
+    """Count each group's frequent single words; refuse when a group has more than
+    ``max_items`` of them, else return the keys of the groups that have any (a group
+    without a frequent word has no frequent set and needs no fit)."""
     n = basket_df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     singles = (basket_df.select(*group_cols, F.explode("items").alias("w"))
                         .groupBy(*group_cols, "w").agg(F.count(F.lit(1)).alias("_c"))
                         .join(n, list(group_cols))
                         .where(F.col("_c") >= F.ceil(F.col("_n").cast("double") * F.lit(float(min_support))))
                         .groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_f")))
-    # One row per group at most: the group keys and their frequent-single counts.
-    worst = singles.orderBy(F.col("_f").desc()).limit(1).collect()
-    if worst and worst[0]["_f"] > max_items:
-        row = worst[0]
+    # One row per group: the group keys and their frequent-single counts.
+    rows = singles.orderBy(*group_cols).collect()
+    worst = max(rows, key=lambda r: r["_f"], default=None)
+    if worst is not None and worst["_f"] > max_items:
         raise ItemsetExplosion(
-            f"group {[row[c] for c in group_cols]} has {row['_f']} frequent single words at support "
-            f"{min_support}; its frequent sets may number 2^{row['_f']}. Raise the support or mine larger groups.")
+            f"group {[worst[c] for c in group_cols]} has {worst['_f']} frequent single words at support "
+            f"{min_support}; its frequent sets may number 2^{worst['_f']}. Raise the support or mine larger groups.")
+    return [tuple(r[c] for c in group_cols) for r in rows]
 
 
 def _mine_groups(basket_df: DataFrame, group_cols, mine, extra, purpose: str) -> DataFrame:
@@ -119,12 +118,11 @@ def _mine_groups(basket_df: DataFrame, group_cols, mine, extra, purpose: str) ->
     from lexiroute.session import scratch_path
 
     spark = basket_df.sparkSession
-    _check_feasible(basket_df, group_cols, min_support_of(mine))
+    keys = _check_feasible(basket_df, group_cols, min_support_of(mine))
     out = scratch_path(spark, purpose)
     schema = ", ".join([f"{c} {basket_df.schema[c].dataType.simpleString()}" for c in group_cols] +
                        [f"{c} {t}" for c, t in extra])
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out}/group-empty")
-    keys = _groups(basket_df, group_cols)
 
     def run(i_key):
         i, key = i_key
