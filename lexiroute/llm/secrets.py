@@ -1,0 +1,95 @@
+"""Secrets in documents, told apart by who else has them.
+
+Spans come from patterns.  The digest of each found value is then counted over the distinct
+repositories and owners of the whole corpus: a value that several owners carry is a copied
+example, one that a single owner has looks live."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lexiroute.llm.tables import stored, text_or_empty
+from lexiroute.sources.tables import read_table
+
+ASSIGN = (r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
+          r"([A-Za-z0-9+/_.=-]+)")
+#: Kinds in the order in which spans with the same start are listed.  The first three are the
+#: base kinds; the others are the fixed shapes of private keys, platform tokens and signed tokens.
+PATTERNS = {
+    "assign": ASSIGN,
+    "access": r"AKIA[A-Z0-9]{16,}",
+    "hex": r"[0-9a-f]{24,}",
+    "private": r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----",
+    "platform": r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}",
+    "signed": r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}",
+}
+BASE = ["assign", "access", "hex"]
+SHORTEST_ASSIGNED = 6
+COPIED_BY_OWNERS = 2
+
+_SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
+
+
+def find_spans(text: Column, kind: str) -> Column:
+    """The matches of one kind as an array of (start, rank, end, kind, value), in code points.
+
+    Splitting at the matches gives the lengths between them, which sum up to positions."""
+    pattern, rank = F.lit(PATTERNS[kind]), list(PATTERNS).index(kind)
+    hits = F.regexp_extract_all(text, pattern, F.lit(0))
+    pairs = F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("gap"), hits.alias("hit"))
+    start = F.aggregate(
+        pairs, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans")),
+        lambda acc, p: F.struct(
+            (acc.at + F.length(p.gap) + F.coalesce(F.length(p.hit), F.lit(0))).alias("at"),
+            F.when(p.hit.isNull(), acc.spans).otherwise(F.concat(acc.spans, F.array(F.struct(
+                (acc.at + F.length(p.gap)).alias("start"), F.lit(rank).alias("rank"),
+                (acc.at + F.length(p.gap) + F.length(p.hit)).alias("end"), F.lit(kind).alias("kind"),
+                (F.regexp_extract(p.hit, ASSIGN, 1) if kind == "assign" else p.hit).alias("value"))))).alias("spans"))).spans
+    found = F.when(text.rlike(PATTERNS[kind]), start).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    return F.filter(found, lambda s: F.length(s.value) >= SHORTEST_ASSIGNED) if kind == "assign" else found
+
+
+def secret_spans(docs: DataFrame, owner: str, repository: str) -> DataFrame:
+    """Per row of ``docs``: ``doc_id`` and ``spans``, each with ``start``, ``end``, ``kind``,
+    ``value``, ``owners`` and ``repositories`` (how many distinct ones in the corpus carry the
+    value) and ``copied``, sorted by start.
+
+    A null text counts as empty and has no spans.  A null owner or repository is one of its
+    own.  Repeated rows give repeated results."""
+    found = stored(docs.select(
+        "doc_id", F.monotonically_increasing_id().alias("row"), F.col(owner).alias("owner"),
+        F.col(repository).alias("repository"),
+        F.array_sort(F.concat(*[find_spans(text_or_empty(), k) for k in PATTERNS])).alias("found")), "secrets")
+    each = found.where(F.size("found") > 0).select("row", "owner", "repository", F.explode("found").alias("s")) \
+        .withColumn("digest", F.sha2("s.value", 256))
+    holders = each.groupBy("digest", "owner", "repository").agg(F.lit(1).alias("one"))
+    by_owner = holders.groupBy("digest", "owner").agg(F.count(F.lit(1)).alias("repositories"))
+    spread = by_owner.groupBy("digest").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
+    judged = (each.join(spread, "digest").groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
+        "s.start", "s.rank", "s.end", "s.kind", "s.value", "owners", "repositories",
+        (F.col("owners") >= COPIED_BY_OWNERS).alias("copied")))).alias("spans")))
+    return found.select("doc_id", "row").join(judged, "row", "left").select("doc_id", "spans")
+
+
+def _listed(spans: Column) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+
+
+def secrets_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: counts of the base kinds, a digest of their spans, all spans, and how many
+    values look live or copied.  A source is an owner; its documents in one language are a
+    repository."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("repository", F.struct("source", "lang"))
+    spans = F.coalesce("spans", F.array())
+    found = secret_spans(docs, "source", "repository")
+
+    def number(*kinds: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s.kind.isin(*kinds))).cast("long")
+
+    return found.select(
+        "doc_id", *[number(k).alias(f"n_{k}") for k in BASE],
+        F.sha2(_listed(F.filter(spans, lambda s: s.kind.isin(BASE))), 256).alias("base_sha256"),
+        _listed(spans).alias("spans"),
+        F.size(F.filter(spans, lambda s: ~s.copied)).cast("long").alias("n_live"),
+        F.size(F.filter(spans, lambda s: s.copied)).cast("long").alias("n_copied"))
