@@ -27,3 +27,8 @@ def text_or_empty(name: str = "text") -> Column:
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z only; every other character stays as it is."""
     return F.translate(text, UPPER, UPPER.lower())
+
+
+def in_fold(key: str, folds: int, fold: int) -> Column:
+    """Whether a row falls into one of ``folds`` parts by the checksum of its key; nulls as ''."""
+    return F.pmod(F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")), F.lit(folds)) == fold
