@@ -22,7 +22,7 @@ CHUNK, WIDTH, FILTERS = 512, 4, 12
 STEP = CHUNK - WIDTH + 1
 CHUNKS_AT_ONCE = 128
 TRAIN_PER_CLASS = 1200
-EPOCHS, BATCH, RATE = 12, 48, 0.01
+STEPS, BATCH, RATE = 600, 48, 0.01
 ACCEPT = 0.7
 
 
@@ -75,7 +75,7 @@ def probabilities(net: Network, texts: list[bytes | None]) -> np.ndarray:
 
 
 def fit(texts: list[bytes], labels: np.ndarray, seed: int = 0) -> Network:
-    """Train on whole texts with Adam; both classes weigh the same."""
+    """Train on whole texts with ``STEPS`` steps of Adam; both classes weigh the same."""
     rng = np.random.default_rng(seed)
     net = Network(rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
                   rng.normal(0, 0.3, 2 * FILTERS).astype(np.float32), np.zeros(1, np.float32))
@@ -84,7 +84,7 @@ def fit(texts: list[bytes], labels: np.ndarray, seed: int = 0) -> Network:
     share = np.maximum(np.bincount(labels, minlength=2) / len(labels), 1e-9)
     first_moment, second_moment = ([np.zeros_like(p) for p in net] for _ in range(2))
     step = 0
-    for _ in range(EPOCHS):
+    while step < STEPS:
         for batch in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // BATCH)):
             chunks, n = chunks_of([texts[i] for i in batch])
             best, where = responses(net.filters, chunks, places=True)

@@ -229,8 +229,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of 0.8 or more.
 
     Takes ``doc_id`` and ``text`` and returns a row per input row: ``doc_id``, ``n_shingles``,
-    ``component_id`` (the smallest ``doc_id`` that links reach) and ``representative`` (true for
-    one row of each component).  Null and empty texts have no shingles and stay alone.  Repeated
+    ``component_id`` (the smallest ``doc_id`` that links reach), ``row`` (the row's number in the
+    scan of ``docs``) and ``representative`` (true for one row of each component).  Null and empty texts have no shingles and stay alone.  Repeated
     rows are linked; a component whose ids are all null has a null id."""
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.col("text").cast("binary").alias("text"))
     known = stored(rows.mapInArrow(_nodes, "doc_id long, row long, n long, node long"), "sets")
@@ -256,9 +256,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rooted = known.join(components(links), "node", "left").select("doc_id", "row", "n", F.coalesce("root", "node").alias("root"), alone.alias("alone"))
     smallest = rooted.groupBy("root", F.col("alone").alias("_alone")).agg(F.min("doc_id").alias("component_id"), F.min(F.struct("doc_id", "row")).alias("first"))
     return rooted.join(smallest.withColumnRenamed("root", "_root"), (F.col("root") == F.col("_root")) & F.col("alone").eqNullSafe(F.col("_alone"))) \
-        .select("doc_id", F.col("n").alias("n_shingles"), "component_id", (F.col("row") == F.col("first.row")).alias("representative"))
+        .select("doc_id", F.col("n").alias("n_shingles"), "component_id", "row", (F.col("row") == F.col("first.row")).alias("representative"))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The component of near copies of every document."""
-    return similar_documents(read_table(spark, tables_dir, "documents")).drop("representative")
+    return similar_documents(read_table(spark, tables_dir, "documents")).drop("row", "representative")
