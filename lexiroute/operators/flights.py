@@ -3,8 +3,9 @@
 Deliveries repeat and correct each other: the current version of a flight is its row with
 the greatest ``loaded_at`` (rows equal in ``flight_id`` and ``loaded_at`` are copies).
 :func:`current_flights` computes it with one grouped aggregate whose map-side partial
-step already collapses copies.  Filters on airport codes apply after that step, because a
-correction may in principle change any column.
+step already collapses copies.  A correction may change any column, so a question about a
+few airports (:func:`current_flights_where`) filters the deliveries in the scan and then keeps
+those that are still the latest of their flight.
 """
 
 from __future__ import annotations
@@ -14,16 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiroute.functions.joins import bounded_broadcast
 from lexiroute.functions.ranking import top_k_per_group
 from lexiroute.functions.timecols import MICROS_PER_MINUTE, minutes_between, utc_day, utc_month
 
 FLIGHT_COLS = ["flight_id", "carrier", "src", "source", "dst", "dest", "dep_delay",
                "dep_delay_new", "dep_del15", "dep_time", "loaded_at"]
 
-# Leg sides small enough to ship to every task when pairing flights.
-PAIR_BROADCAST_ROWS = 2_000_000
-
 
 def current_flights(flights: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``flight_id``: its latest delivery.
@@ -37,6 +34,18 @@ def current_flights(flights: DataFrame, columns: Sequence[str] | None = None) ->
     return latest.select("flight_id", *[F.col(f"_r.{c}").alias(c) for c in out if c != "flight_id"]).select(*out)
 
 
+def current_flights_where(flights: DataFrame, condition: Column, columns: Sequence[str] | None = None) -> DataFrame:
+    """The current flights that meet ``condition``, like filtering :func:`current_flights`.
+
+    The condition reaches the scan.  Only for the flights it finds, a second scan of two columns
+    looks for later deliveries."""
+    wanted = {"flight_id", "loaded_at", *(columns or FLIGHT_COLS)}
+    matching = flights.where(condition).select(*[c for c in FLIGHT_COLS if c in wanted])
+    latest = (flights.select("flight_id", "loaded_at").join(matching.select("flight_id"), "flight_id", "left_semi")
+                     .groupBy("flight_id").agg(F.max("loaded_at").alias("loaded_at")))
+    return matching.join(latest, ["flight_id", "loaded_at"], "left_semi").distinct().select(matching.columns)
+
+
 def departures_by_delay(current: DataFrame, origin: str) -> DataFrame:
     """Flights leaving ``origin``, most delayed first, null delays last, then by id."""
     return (current.where(F.col("source") == F.lit(origin))
@@ -77,8 +86,8 @@ def destinations(flights: DataFrame, origin: str) -> DataFrame:
 def two_hop_paths(current: DataFrame, origin: str, via: str, dest: str) -> DataFrame:
     """Every pair of a flight origin->via and a flight via->dest, matched by code.
 
-    All pairs share the one via code, so the second-leg side is broadcast when its size
-    is within bound; otherwise adaptive execution splits the single hot join partition.
+    All pairs share the one via code, so the result has as many rows as the product of both
+    legs' flights; adaptive execution splits the single hot join partition.
     """
     first = current.where((F.col("source") == F.lit(origin)) & (F.col("dest") == F.lit(via))).select(
         F.col("flight_id").alias("first_flight_id"), F.col("dep_delay").alias("first_delay"),
@@ -86,7 +95,7 @@ def two_hop_paths(current: DataFrame, origin: str, via: str, dest: str) -> DataF
     second = current.where((F.col("source") == F.lit(via)) & (F.col("dest") == F.lit(dest))).select(
         F.col("flight_id").alias("second_flight_id"), F.col("dep_delay").alias("second_delay"),
         F.col("dep_time").alias("second_dep_time"), F.col("source").alias("_via"))
-    pairs = first.join(bounded_broadcast(second, PAIR_BROADCAST_ROWS), "_via", "inner")
+    pairs = first.join(second, "_via", "inner")
     return pairs.select("first_flight_id", "second_flight_id", "first_delay", "second_delay",
                         "first_dep_time", "second_dep_time")
 
@@ -184,7 +193,7 @@ def unknown_flight_codes(airports: DataFrame, flights: DataFrame) -> DataFrame:
         F.sum("e.s").cast("bigint").alias("n_as_source"), F.sum("e.d").cast("bigint").alias("n_as_dest"))
     known = (airports.select(F.explode(F.array("iata", "icao")).alias("code"))
                      .where(F.col("code").isNotNull()).distinct())
-    return counts.where(F.col("code").isNotNull()).join(bounded_broadcast(known), "code", "left_anti")
+    return counts.where(F.col("code").isNotNull()).join(known, "code", "left_anti")
 
 
 def flight_delay_report(flights: DataFrame, origin: str, stops: Sequence[str], delayed_origin: str,

@@ -16,14 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiroute.functions.joins import bounded_broadcast
 
 ROUTE_COLS = ["airline", "airline_id", "source_airport", "src", "destination_airport", "dst",
               "codeshare", "stops", "equipment"]
 
-# Per-vertex tables (ids, degrees) are shipped whole to every task below this size.
-VERTEX_BROADCAST_ROWS = 2_000_000
-
 
 @dataclass(frozen=True)
 class PropertyGraph:
@@ -98,7 +94,7 @@ def graph_size(g: PropertyGraph) -> DataFrame:
 
 def simple_edges(g: PropertyGraph) -> DataFrame:
     """Distinct undirected edges ``(a, b)`` with ``a < b`` between known vertices."""
-    ids = bounded_broadcast(vertex_ids(g), VERTEX_BROADCAST_ROWS)
+    ids = vertex_ids(g)
     e = (g.edges.select("src", "dst")
                .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))))
     e = (e.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
@@ -132,7 +128,7 @@ def triangles(edges_ab: DataFrame) -> DataFrame:
     out-edges sharing a tail are wedges; a wedge closed by an edge is a triangle.  The
     total work is O(m^1.5) for m edges (Suri and Vassilvitskii, WWW 2011).
     """
-    deg = bounded_broadcast(simple_degrees(edges_ab), VERTEX_BROADCAST_ROWS)
+    deg = simple_degrees(edges_ab)
     da = deg.select(F.col("id").alias("a"), F.col("deg").alias("da"))
     db = deg.select(F.col("id").alias("b"), F.col("deg").alias("db"))
     e = edges_ab.join(da, "a").join(db, "b")
@@ -220,7 +216,7 @@ def route_quality_report(g: PropertyGraph, cols=ROUTE_COLS) -> DataFrame:
 
     Rows are first collapsed to distinct rows with a copy count (one shuffle); every
     figure is then a weighted sum over the distinct rows."""
-    ids = bounded_broadcast(vertex_ids(g).withColumn("_k", F.lit(1)), VERTEX_BROADCAST_ROWS)
+    ids = vertex_ids(g).withColumn("_k", F.lit(1))
     distinct_rows = route_dedup(g.edges, cols)
     s = distinct_rows.join(ids.select(F.col("id").alias("src"), F.col("_k").alias("_ks")), "src", "left") \
                      .join(ids.select(F.col("id").alias("dst"), F.col("_k").alias("_kd")), "dst", "left")

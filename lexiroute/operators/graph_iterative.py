@@ -15,8 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiroute.functions.joins import bounded_broadcast
-from lexiroute.operators.graph import VERTEX_BROADCAST_ROWS, PropertyGraph, simple_edges, triangles, vertex_ids
+from lexiroute.operators.graph import PropertyGraph, simple_edges, triangles, vertex_ids
 from lexiroute.session import checkpoint_root
 
 CHECKPOINT_EVERY = 5
@@ -54,7 +53,7 @@ class _State:
 
 def known_directed_edges(g: PropertyGraph) -> DataFrame:
     """Distinct directed pairs ``(src, dst)`` with both ends in the vertex table."""
-    ids = bounded_broadcast(vertex_ids(g), VERTEX_BROADCAST_ROWS)
+    ids = vertex_ids(g)
     e = g.edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     return (e.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
              .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
@@ -198,7 +197,7 @@ def pagerank(g: PropertyGraph, reset_probability: float = 0.15, relative_toleran
     n = ids.count()
     if n == 0:
         return ids.select("id", F.lit(0.0).alias("pagerank"))
-    known = bounded_broadcast(ids, VERTEX_BROADCAST_ROWS)
+    known = ids
     e = (g.edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
                .join(known.withColumnRenamed("id", "src"), "src", "left_semi")
                .join(known.withColumnRenamed("id", "dst"), "dst", "left_semi")

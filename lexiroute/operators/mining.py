@@ -62,50 +62,34 @@ def _fit(group_baskets: DataFrame, min_support: float, min_confidence: float = 0
 def frequent_itemsets(basket_df: DataFrame, min_support: float, group_cols: Sequence[str] = ("collection",)) -> DataFrame:
     """Every non-empty word set in at least ``ceil(min_support * N)`` baskets of its group."""
     check_parameters(min_support)
-    basket_df = _materialize(basket_df.select(*group_cols, "items"))
+    keyed = basket_df.select(*group_cols, "items")
+    basket_df = _materialize(_cut_to(keyed, _frequent_words(keyed, group_cols, min_support), group_cols))
 
     def mine(group_baskets, lits):
         model = _fit(group_baskets, min_support)
         return model.freqItemsets.select(*lits, F.array_sort("items").alias("items"),
                                          F.col("freq").cast("bigint").alias("freq"))
-    mine.min_support = min_support
 
     return _mine_groups(basket_df, group_cols, mine, [("items", "array<string>"), ("freq", "bigint")], "itemsets")
 
 
-# Largest number of frequent single words a group may have.  All subsets of words that
-# occur together in nearly every basket are frequent, so a group with F such words can
-# have up to 2^F frequent sets; beyond this bound the output cannot be enumerated.
-MAX_FREQUENT_ITEMS = 25
-
+def _need(n, min_support: float):
+    return F.ceil(n.cast("double") * F.lit(float(min_support)))
 
-class ItemsetExplosion(ValueError):
-    """The requested frequent sets are too many to enumerate."""
 
-
-def min_support_of(mine) -> float:
-    return mine.min_support
+def _frequent_words(basket_df: DataFrame, group_cols, min_support: float) -> DataFrame:
+    """Single words in enough baskets of their group, with ``freq`` and the group's size ``_n``."""
+    n = basket_df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    return (basket_df.select(*group_cols, F.explode("items").alias("item"))
+                     .groupBy(*group_cols, "item").agg(F.count(F.lit(1)).alias("freq"))
+                     .join(n, list(group_cols)).where(F.col("freq") >= _need(F.col("_n"), min_support)))
 
 
-def _check_feasible(basket_df: DataFrame, group_cols, min_support: float,
-                    max_items: int = MAX_FREQUENT_ITEMS) -> list[tuple]:
-    """Count each group's frequent single words; refuse when a group has more than
-    ``max_items`` of them, else return the keys of the groups that have any (a group
-    without a frequent word has no frequent set and needs no fit)."""
-    n = basket_df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    singles = (basket_df.select(*group_cols, F.explode("items").alias("w"))
-                        .groupBy(*group_cols, "w").agg(F.count(F.lit(1)).alias("_c"))
-                        .join(n, list(group_cols))
-                        .where(F.col("_c") >= F.ceil(F.col("_n").cast("double") * F.lit(float(min_support))))
-                        .groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_f")))
-    # One row per group: the group keys and their frequent-single counts.
-    rows = singles.orderBy(*group_cols).collect()
-    worst = max(rows, key=lambda r: r["_f"], default=None)
-    if worst is not None and worst["_f"] > max_items:
-        raise ItemsetExplosion(
-            f"group {[worst[c] for c in group_cols]} has {worst['_f']} frequent single words at support "
-            f"{min_support}; its frequent sets may number 2^{worst['_f']}. Raise the support or mine larger groups.")
-    return [tuple(r[c] for c in group_cols) for r in rows]
+def _cut_to(basket_df: DataFrame, words: DataFrame, group_cols) -> DataFrame:
+    """Baskets with only the given words of their group; emptied baskets stay, so N does too."""
+    keep = words.groupBy(*group_cols).agg(F.collect_list("item").alias("_keep"))
+    return basket_df.join(keep, list(group_cols), "left").select(*group_cols, F.array_sort(F.array_intersect(
+        "items", F.coalesce("_keep", F.array().cast("array<string>")))).alias("items"))
 
 
 def _mine_groups(basket_df: DataFrame, group_cols, mine, extra, purpose: str) -> DataFrame:
@@ -118,7 +102,8 @@ def _mine_groups(basket_df: DataFrame, group_cols, mine, extra, purpose: str) ->
     from lexiroute.session import scratch_path
 
     spark = basket_df.sparkSession
-    keys = _check_feasible(basket_df, group_cols, min_support_of(mine))
+    # One row per group with a frequent word; the others have no frequent set.
+    keys = [tuple(r) for r in basket_df.where(F.size("items") > 0).select(*group_cols).distinct().orderBy(*group_cols).collect()]
     out = scratch_path(spark, purpose)
     schema = ", ".join([f"{c} {basket_df.schema[c].dataType.simpleString()}" for c in group_cols] +
                        [f"{c} {t}" for c, t in extra])
@@ -129,10 +114,12 @@ def _mine_groups(basket_df: DataFrame, group_cols, mine, extra, purpose: str) ->
         lits = [F.lit(v).cast(basket_df.schema[c].dataType).alias(c) for c, v in zip(group_cols, key)]
         mine(basket_df.where(_group_filter(group_cols, key)), lits).write.mode("overwrite").parquet(f"{out}/group-{i:06d}")
 
-    with ThreadPoolExecutor(max_workers=max(1, min(MAX_CONCURRENT_FITS, len(keys)))) as pool:
-        list(pool.map(run, enumerate(keys)))
-    # The result is read back from its own files, so the cached baskets can go.
-    basket_df.unpersist()
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(MAX_CONCURRENT_FITS, len(keys)))) as pool:
+            list(pool.map(run, enumerate(keys)))
+    finally:
+        # The result is read back from its own files, so the cached baskets can go.
+        basket_df.unpersist()
     return spark.read.schema(schema).parquet(f"{out}/group-*")
 
 
@@ -153,43 +140,52 @@ def association_rules(basket_df: DataFrame, min_support: float, min_confidence:
                       group_cols: Sequence[str] = ("collection",)) -> DataFrame:
     """Rules X => y with confidence >= min_confidence between frequent sets of each group."""
     check_parameters(min_support, min_confidence)
-    basket_df = _materialize(basket_df.select(*group_cols, "items"))
+    keyed = basket_df.select(*group_cols, "items")
+    basket_df = _materialize(_cut_to(keyed, _frequent_words(keyed, group_cols, min_support), group_cols))
 
     def mine(group_baskets, lits):
         model = _fit(group_baskets, min_support, min_confidence)
         return model.associationRules.select(
             *lits, F.array_sort("antecedent").alias("antecedent"), F.col("consequent"),
             F.col("confidence").cast("double"), F.col("lift").cast("double"), F.col("support").cast("double"))
-    mine.min_support = min_support
 
     return _mine_groups(basket_df, group_cols, mine,
                         [("antecedent", "array<string>"), ("consequent", "array<string>"),
                          ("confidence", "double"), ("lift", "double"), ("support", "double")], "rules")
 
 
-def top_itemsets_pruned(basket_df: DataFrame, min_support: float, k: int,
-                        group_cols: Sequence[str] = ("collection",)) -> DataFrame:
-    """The first k frequent sets per group, mining only the k best single words.
+def top_frequent_itemsets(basket_df: DataFrame, min_support: float, k: int,
+                          group_cols: Sequence[str] = ("collection",)) -> DataFrame:
+    """The first k frequent sets per group, found level by level.
+
+    In the top-k order (freq descending, size ascending, then items) every subset of a set
+    ranks ahead of it.  So sets of n + 1 words need only be built from sets of n words that
+    are still among the best k: at most about k * k / 2 candidates per group and level, and
+    at most log2(k + 1) levels, however many frequent sets there are."""
+    from lexiroute.session import checkpoint_root
 
-    In the top-k order (freq descending, size ascending, then items) every subset of a
-    set ranks ahead of it, so each single word of a top-k set is itself among the k best
-    single words.  Baskets are cut down to those words (emptied baskets stay, so N is
-    unchanged) and mined; the result equals the top k of a full mining, while the mining
-    never sees more than k words per group."""
     check_parameters(min_support, None, k)
-    keyed = basket_df.select(*group_cols, "items")
-    n = keyed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    singles = (keyed.select(*group_cols, F.explode("items").alias("item"))
-                    .groupBy(*group_cols, "item").agg(F.count(F.lit(1)).alias("freq"))
-                    .join(n, list(group_cols))
-                    .where(F.col("freq") >= F.ceil(F.col("_n").cast("double") * F.lit(float(min_support)))))
-    best = top_k_per_group(singles, group_cols, [F.col("freq").desc(), F.col("item").asc()], k)
-    keep = best.groupBy(*group_cols).agg(F.collect_list("item").alias("_keep"))
-    # At most k words per group: a small table.
-    pruned = (keyed.join(F.broadcast(keep), list(group_cols), "left")
-                   .select(*group_cols, F.array_sort(F.array_intersect(
-                       "items", F.coalesce("_keep", F.array().cast("array<string>")))).alias("items")))
-    return top_itemsets(frequent_itemsets(pruned, min_support, group_cols), k, group_cols)
+    checkpoint_root(basket_df.sparkSession)
+    group, order = list(group_cols), [F.col("freq").desc(), F.size("items").asc(), F.col("items").asc()]
+    keyed = basket_df.select(*group, "items")
+    singles = top_k_per_group(_frequent_words(keyed, group, min_support).withColumn("items", F.array("item")), group, order, k)
+    singles = singles.checkpoint(eager=True)
+    cut = _cut_to(keyed, singles, group).checkpoint(eager=True)
+    need = singles.groupBy(*group).agg(_need(F.max("_n"), min_support).alias("_need"))
+    best, size = singles.select(*group, "items", "freq"), 1
+    while True:
+        last = best.where(F.size("items") == size)
+        words = singles.select(*group, "item")
+        wider = (last.join(words, group).where(F.col("item") > F.element_at("items", -1))
+                     .groupBy(*group).agg(F.collect_list(F.concat("items", F.array("item"))).alias("_sets")))
+        found = (cut.join(wider, group).select(*group, F.explode(F.filter(
+                        "_sets", lambda s: F.size(F.array_intersect(s, F.col("items"))) == size + 1)).alias("items"))
+                    .groupBy(*group, "items").agg(F.count(F.lit(1)).alias("freq"))
+                    .join(need, group).where(F.col("freq") >= F.col("_need")).drop("_need"))
+        best = top_k_per_group(best.unionByName(found), group, order, k).drop("rank").checkpoint(eager=True)
+        size += 1
+        if best.where(F.size("items") == size).isEmpty():
+            return top_itemsets(best, k, group)
 
 
 def maximal_itemsets(itemsets: DataFrame, group_cols: Sequence[str] = ("collection",)) -> DataFrame:
@@ -240,27 +236,18 @@ def cooccurring_pairs(basket_df: DataFrame, min_share: float, group_cols: Sequen
                       (F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))).alias("jaccard"))
 
 
-def required_sample_size(error: float, failure_probability: float) -> int:
-    """Baskets needed so that one itemset's sampled support is within ``error`` of its
-    true support except with ``failure_probability`` (Hoeffding)."""
-    return math.ceil(math.log(2.0 / failure_probability) / (2.0 * error * error))
-
+def sampled_top_itemsets(basket_df: DataFrame, min_support: float, k: int, fraction: float = 0.2,
+                         failure_probability: float = 0.01, seed: int = 17,
+                         group_cols: Sequence[str] = ("collection",)) -> DataFrame:
+    """The top k sets of a sample of each group's baskets, with their estimated support.
 
-def sampled_frequent_itemsets(basket_df: DataFrame, min_support: float, fraction: float = 0.2,
-                              error: float = 0.025, failure_probability: float = 1e-4, seed: int = 17,
-                              group_cols: Sequence[str] = ("collection",)) -> DataFrame:
-    """Frequent sets estimated from a Bernoulli sample of each group's baskets.
+    ``error_bound`` is how far a set's support in the whole group may be from the estimate,
+    except with ``failure_probability`` (Hoeffding); it shrinks with the number of baskets."""
+    from lexiroute.session import checkpoint_root
 
-    A group whose expected sample is smaller than the Hoeffding size for ``error`` is
-    mined whole instead, so the stated support error holds for every group; large groups
-    mine only the sample and report its support as the estimate."""
-    check_parameters(min_support)
-    need = required_sample_size(error, failure_probability)
-    sizes = basket_df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    frac = F.when(F.col("_n") * F.lit(fraction) >= F.lit(need), F.lit(fraction)).otherwise(F.lit(1.0))
-    tagged = basket_df.join(sizes, list(group_cols)).withColumn("_frac", frac)
-    sampled = tagged.where(F.rand(seed) < F.col("_frac")).select(*group_cols, "items")
-    sets = frequent_itemsets(sampled, min_support, group_cols)
-    n_sample = sampled.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_m"))
-    return (sets.join(n_sample, list(group_cols))
-                .select(*group_cols, "items", (F.col("freq") / F.col("_m")).alias("est_support")))
+    checkpoint_root(basket_df.sparkSession)
+    sample = basket_df.select(*group_cols, "items").where(F.rand(seed) < fraction).checkpoint(eager=True)
+    m = sample.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n_sample"))
+    return (top_frequent_itemsets(sample, min_support, k, group_cols).join(m, list(group_cols))
+            .select(*group_cols, "rank", "items", (F.col("freq") / F.col("n_sample")).alias("est_support"), "n_sample",
+                    F.sqrt(F.lit(math.log(2.0 / failure_probability) / 2) / F.col("n_sample")).alias("error_bound")))

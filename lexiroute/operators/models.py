@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,14 +55,12 @@ def score_delay_risk(model: PipelineModel, current: DataFrame, split_at: dt.date
     return scored.select("flight_id", vector_to_array("probability")[1].alias("probability"))
 
 
-def topic_model(doc_words: DataFrame, k: int = 8, vocab_size: int = 5000, max_iter: int = 20, seed: int = 11):
-    """Topics of documents given as ``(file_id, words array)``: counts over the
-    ``vocab_size`` most frequent words, then online LDA.  Returns the per-document
-    topic mixtures and the fitted models."""
-    cv = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocab_size, minDF=2.0)
-    cv_model = cv.fit(doc_words)
-    counted = cv_model.transform(doc_words)
+def topic_model(doc_words: DataFrame, k: int = 8, slots: int = 1 << 18, max_iter: int = 20, seed: int = 11):
+    """Topics of documents given as ``(file_id, words array)``: counts of all
+    words, hashed to ``slots`` features, then online LDA.  Returns the per-document topic
+    mixtures and the fitted model."""
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=slots).transform(doc_words)
     lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="counts", topicDistributionCol="mixture",
               optimizer="online")
     lda_model = lda.fit(counted)
-    return lda_model.transform(counted), cv_model, lda_model
+    return lda_model.transform(counted), lda_model

@@ -13,13 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiroute.functions.joins import bounded_broadcast
 from lexiroute.functions.letters import LETTERS, word_pattern, yields_empty_token
 from lexiroute.functions.ranking import dense_rank_rows, top_k_per_group
 
-# Stop lists are small by nature; broadcast them only below this many entries.
-STOPLIST_BROADCAST_ROWS = 1_000_000
-
 
 def tokenize(lines: DataFrame, letters: str = LETTERS, keep: Sequence[str] = ("file_id", "collection", "line_no")) -> DataFrame:
     """One row per word occurrence: a maximal run of ``letters``, lower-cased after
@@ -35,7 +31,7 @@ def remove_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Drop rows whose ``word`` equals a stop-list entry byte for byte (a left anti join
     against the broadcast stop list; repeated entries act once)."""
     stop = stopwords.select("word").where(F.col("word").isNotNull()).distinct()
-    return tokens.join(bounded_broadcast(stop, STOPLIST_BROADCAST_ROWS), "word", "left_anti")
+    return tokens.join(stop, "word", "left_anti")
 
 
 def word_counts(tokens: DataFrame, group_cols: Sequence[str] = ("collection",)) -> DataFrame:
@@ -94,7 +90,7 @@ def stopword_share(counts: DataFrame, stopwords: DataFrame) -> DataFrame:
     Works on the aggregated word counts, so the stop list meets one row per distinct
     word rather than every token."""
     stop = stopwords.select("word").where(F.col("word").isNotNull()).distinct().withColumn("_stop", F.lit(1))
-    flagged = counts.join(bounded_broadcast(stop, STOPLIST_BROADCAST_ROWS), "word", "left")
+    flagged = counts.join(stop, "word", "left")
     agg = flagged.groupBy("collection").agg(
         F.sum("count").cast("bigint").alias("n_tokens"),
         F.sum(F.when(F.col("_stop") == 1, F.col("count")).otherwise(0)).cast("bigint").alias("n_stop_tokens"))
@@ -242,7 +238,7 @@ def word_report(counts: DataFrame, stopwords: DataFrame, k: int = 10,
     whether it equals a stop-list entry byte for byte, and ``top_rank`` 1..k for the k
     first non-stop words in the same order (null otherwise)."""
     stop = stopwords.select("word").where(F.col("word").isNotNull()).distinct().withColumn("_stop", F.lit(True))
-    flagged = (counts.join(bounded_broadcast(stop, STOPLIST_BROADCAST_ROWS), "word", "left")
+    flagged = (counts.join(stop, "word", "left")
                      .withColumn("is_stopword", F.coalesce("_stop", F.lit(False))).drop("_stop"))
     order = [F.col("count").desc(), F.col("word").asc()]
     ranked = dense_rank_rows(flagged, group_cols, order, "rank")

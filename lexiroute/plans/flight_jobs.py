@@ -7,6 +7,7 @@ KZD as the origin of the delayed-departure question; every job takes them as arg
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexiroute.operators import flights as fl
 from lexiroute.sources.tables import read_table
@@ -24,25 +25,29 @@ def _current(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
     return fl.current_flights(_flights(spark, tables_dir), columns)
 
 
+def _leaving(spark: SparkSession, tables_dir: str, origin: str, columns=None) -> DataFrame:
+    return fl.current_flights_where(_flights(spark, tables_dir), F.col("source") == origin, columns)
+
+
 def departures_by_delay(spark: SparkSession, tables_dir: str, origin: str = HUB) -> DataFrame:
     """Current flights leaving the origin, most delayed first."""
-    return fl.departures_by_delay(_current(spark, tables_dir), origin)
+    return fl.departures_by_delay(_leaving(spark, tables_dir, origin), origin)
 
 
 def delayed_departures(spark: SparkSession, tables_dir: str, origin: str = DELAYED_ORIGIN,
                        above: float = 10.0) -> DataFrame:
     """Current flights leaving the origin more than ``above`` minutes late."""
-    return fl.delayed_departures(_current(spark, tables_dir, ["source", "dest", "dep_delay"]), origin, above)
+    return fl.delayed_departures(_leaving(spark, tables_dir, origin, ["source", "dest", "dep_delay"]), origin, above)
 
 
 def itinerary_legs(spark: SparkSession, tables_dir: str, stops=ITINERARY) -> DataFrame:
     """Current flights on either leg of the itinerary, legs not paired."""
-    return fl.itinerary_legs(_current(spark, tables_dir), stops)
+    return fl.current_flights_where(_flights(spark, tables_dir), fl.legs_predicate(stops))
 
 
 def early_legs(spark: SparkSession, tables_dir: str, stops=ITINERARY, below: float = -5.0) -> DataFrame:
     """Itinerary leg flights that left more than five minutes early."""
-    return fl.early_legs(fl.itinerary_legs(_current(spark, tables_dir), stops), below)
+    return fl.early_legs(itinerary_legs(spark, tables_dir, stops), below)
 
 
 def destinations(spark: SparkSession, tables_dir: str, origin: str = HUB) -> DataFrame:
@@ -53,13 +58,16 @@ def destinations(spark: SparkSession, tables_dir: str, origin: str = HUB) -> Dat
 def two_hop_paths(spark: SparkSession, tables_dir: str, stops=ITINERARY) -> DataFrame:
     """Every pair of a first-leg and a second-leg current flight, no time check."""
     a, b, c = stops
-    return fl.two_hop_paths(_current(spark, tables_dir, ["source", "dest", "dep_delay", "dep_time"]), a, b, c)
+    return fl.two_hop_paths(fl.current_flights_where(
+        _flights(spark, tables_dir), fl.legs_predicate(stops), ["source", "dest", "dep_delay", "dep_time"]), a, b, c)
 
 
 def feasible_connections(spark: SparkSession, tables_dir: str, origin: str = HUB,
                          destination: str = "KZD") -> DataFrame:
     """Same-carrier connections origin -> any via -> destination, 45 min to 3 h apart."""
-    return fl.feasible_connections(_current(spark, tables_dir, ["carrier", "source", "dest", "dep_time"]), origin, destination)
+    ends = (F.col("source") == origin) | (F.col("dest") == destination)
+    return fl.feasible_connections(fl.current_flights_where(
+        _flights(spark, tables_dir), ends, ["carrier", "source", "dest", "dep_time"]), origin, destination)
 
 
 def delay_stats_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:

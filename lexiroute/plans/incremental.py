@@ -2,14 +2,15 @@
 exactly-once load of corpus files in landing order.
 
 Both keep their state in plain Parquet folders: the target data, plus (for the corpus
-load) a progress table of committed batches.  A batch is written with dynamic partition
-overwrite under its own partition value, so a batch that was interrupted and is run again
-replaces its partial output instead of adding to it.
+load) the planned batches and those committed.  The upsert only ever adds partitions.  A
+batch of the corpus load is written with dynamic partition overwrite under its own partition
+value, so one that was interrupted and is run again replaces its partial output.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
     return current_flights(spark.read.parquet(target).select(*FLIGHT_COLS))
 
 
-def merge_flights(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> int:
+def merge_flights(spark: SparkSession, target: str, batch: DataFrame) -> int:
     """Merge one delivery batch into the target; returns the number of rows added.
 
     The target is an append-only log of flight versions in which every stored row is
@@ -47,10 +48,10 @@ def merge_flights(spark: SparkSession, target: str, batch: DataFrame, batch_id:
                        .drop("_stored"))
     else:
         fresh = newest
-    (fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
+    merge_id = uuid.uuid4().hex
+    fresh.withColumn("merge_id", F.lit(merge_id)).write.mode("append").partitionBy("merge_id").parquet(target)
     # Counted from the written partition (footer metadata), not by recomputing the batch.
-    return spark.read.parquet(target).where(F.col("batch_id") == batch_id).count()
+    return spark.read.parquet(target).where(F.col("merge_id") == merge_id).count()
 
 
 def upsert_in_arrival_batches(spark: SparkSession, flights: DataFrame, target: str, n_batches: int = 4) -> DataFrame:
@@ -62,43 +63,51 @@ def upsert_in_arrival_batches(spark: SparkSession, flights: DataFrame, target: s
     probs = [i / n_batches for i in range(1, n_batches)]
     # n_batches - 1 cut points of the arrival time: a handful of values.
     cuts = flights.select(F.unix_micros("loaded_at").alias("t")).approxQuantile("t", probs, 0.001) if probs else []
+    # Compared as timestamps, so that row groups outside the range are skipped.
+    cuts = [F.timestamp_micros(F.lit(int(c))) for c in cuts]
     edges = [None, *cuts, None]
     for i in range(n_batches):
         cond = F.lit(True)
         if edges[i] is not None:
-            cond = cond & (F.unix_micros("loaded_at") > F.lit(int(edges[i])))
+            cond = cond & (F.col("loaded_at") > edges[i])
         if edges[i + 1] is not None:
-            cond = cond & (F.unix_micros("loaded_at") <= F.lit(int(edges[i + 1])))
-        merge_flights(spark, target, flights.where(cond), i)
+            cond = cond & (F.col("loaded_at") <= edges[i + 1])
+        merge_flights(spark, target, flights.where(cond))
     return read_current(spark, target)
 
 
 # ---------------------------------------------------------------- resumable corpus load
 
 
-def plan_batches(files: DataFrame, files_per_batch: int) -> DataFrame:
-    """Assign each file a batch number in landing order (received_at, then file_id)."""
+def plan_batches(files: DataFrame, n_batches: int, first: int = 0) -> DataFrame:
+    """Deal files in landing order (received_at, then file_id) into batches numbered from ``first``."""
+    size = max(1, -(-files.count() // n_batches))
     ranked = dense_rank_rows(files.withColumn("_all", F.lit(0)), ["_all"],
                              [F.col("received_at").asc(), F.col("file_id").asc()], "_pos")
-    return ranked.select(*files.columns, ((F.col("_pos") - 1) / F.lit(files_per_batch)).cast("bigint").alias("batch_id"))
+    return ranked.select(*files.columns, (F.floor((F.col("_pos") - 1) / F.lit(size)) + first).cast("bigint").alias("batch_id"))
 
 
 def load_corpus_resumable(spark: SparkSession, exam_files: DataFrame, exam_lines: DataFrame, target: str,
-                          files_per_batch: int = 500, stop_after: int | None = None) -> DataFrame:
+                          n_batches: int = 4, stop_after: int | None = None) -> DataFrame:
     """Load corpus lines into ``target/lines`` batch by batch in landing order.
 
     Progress is a table ``target/progress`` with one row per committed batch, written
     after the batch's lines.  A restart skips committed batches and rewrites (never
     appends to) a batch that was interrupted, so each line is stored exactly once.
-    ``stop_after`` ends the run after that many batches, as an operator stop would.
+    Each run plans the files that no earlier run has planned, in ``n_batches`` batches, so the
+    number of scans does not grow with the data.  ``stop_after`` ends the run after that many batches, as an operator stop would.
     Returns the loaded table.
     """
     from lexiroute.session import checkpoint_root
 
     checkpoint_root(spark)
     lines_path, progress_path, plan_path = (os.path.join(target, p) for p in ("lines", "progress", "plan"))
-    if not path_exists(spark, plan_path):
-        plan_batches(exam_files, files_per_batch).write.mode("overwrite").parquet(plan_path)
+    new, first = exam_files, 0
+    if path_exists(spark, plan_path):
+        planned = spark.read.parquet(plan_path)
+        new = exam_files.join(planned.select("file_id"), "file_id", "left_anti").select(*exam_files.columns)
+        first = (planned.agg(F.max("batch_id")).first()[0] or 0) + 1
+    plan_batches(new, n_batches, first).write.mode("append").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     done = set()
     if path_exists(spark, progress_path):

@@ -34,7 +34,7 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float =
 def top_itemsets(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT, k: int = TOP_K) -> DataFrame:
     """The k most frequent itemsets per collection in a total order."""
     mining.check_parameters(min_support, None, k)
-    return mining.top_itemsets_pruned(_baskets(spark, tables_dir), min_support, k)
+    return mining.top_frequent_itemsets(_baskets(spark, tables_dir), min_support, k)
 
 
 def association_rules(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT,
@@ -53,20 +53,20 @@ def cooccurring_word_pairs(spark: SparkSession, tables_dir: str, min_share: floa
     return mining.cooccurring_pairs(_baskets(spark, tables_dir), min_share)
 
 
-def frequent_itemsets_by_year(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """Frequent word sets mined separately per collection and exam year."""
-    return mining.frequent_itemsets(_baskets(spark, tables_dir), min_support, ("collection", "year"))
+def top_itemsets_by_year(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT, k: int = TOP_K) -> DataFrame:
+    """The k most frequent word sets per collection and exam year."""
+    return mining.top_frequent_itemsets(_baskets(spark, tables_dir), min_support, k, ("collection", "year"))
 
 
-def sampled_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT,
-                              fraction: float = 0.2) -> DataFrame:
-    """Frequent word sets estimated from a sample of baskets, support error <= 0.05."""
-    return mining.sampled_frequent_itemsets(_baskets(spark, tables_dir), min_support, fraction)
+def sampled_top_itemsets(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT, k: int = TOP_K,
+                         fraction: float = 0.2) -> DataFrame:
+    """The k most frequent word sets of a fifth of the files, with estimated support and its error bound."""
+    return mining.sampled_top_itemsets(_baskets(spark, tables_dir), min_support, k, fraction)
 
 
 def corpus_itemset_report(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT,
                           min_confidence: float = MIN_CONFIDENCE, k: int = TOP_K) -> DataFrame:
     """The whole itemset job: validate, build baskets, mine per collection, top k."""
     mining.check_parameters(min_support, min_confidence, k)
-    top = mining.top_itemsets_pruned(_baskets(spark, tables_dir), min_support, k)
+    top = mining.top_frequent_itemsets(_baskets(spark, tables_dir), min_support, k)
     return top.select("collection", "rank", "items", F.col("freq").cast("bigint"))

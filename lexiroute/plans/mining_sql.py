@@ -38,9 +38,6 @@ SELECT file_id, collection, items FROM b"""
 FREQUENT_ITEMSETS_SQL = f"""WITH RECURSIVE {_mining_cte('collection', 0.9)}
 SELECT collection, items, freq FROM fi"""
 
-FREQUENT_ITEMSETS_BY_YEAR_SQL = f"""WITH RECURSIVE {_mining_cte('collection, year', 0.9)}
-SELECT collection, year, items, freq FROM fi"""
-
 TOP_ITEMSETS_SQL = f"""WITH RECURSIVE {_mining_cte('collection', 0.9)}
 SELECT * FROM (SELECT collection,
   CAST(row_number() OVER (PARTITION BY collection ORDER BY freq DESC, len(items), items) AS INT) AS rank,

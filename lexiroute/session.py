@@ -43,9 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming state write below it, so on a cluster it must
-    be on storage every executor can reach, and a cluster session without it is refused.
-    Only a local session (tests, a laptop) that names none gets a fresh folder under the
-    system temp directory.
+    be on storage every executor can reach.  A session that names none uses a folder below
+    its SQL warehouse.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or \
         spark.conf.get("spark.checkpoint.dir", None)
@@ -56,13 +55,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return conf_dir.rstrip("/")
     if current.isDefined():
         return current.get().rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; jobs checkpoint and "
-                           "keep state below it")
-    import tempfile
-
-    local = tempfile.mkdtemp(prefix="lexiroute-ckpt-")
-    spark.sparkContext.setCheckpointDir(local)
+    spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
     return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 

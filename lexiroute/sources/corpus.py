@@ -15,12 +15,12 @@ FILE_COLS = ["file_id", "path", "collection", "year"]
 
 
 def distinct_lines(exam_lines: DataFrame) -> DataFrame:
-    """One row per ``(file_id, line_no)``; full-row repeats collapse.
+    """One row per ``(file_id, line_no)``, which determines the text; repeated rows collapse.
 
     Planned as a hash aggregate with a map-side partial step, so repeats that land in
     the same task never reach the shuffle.
     """
-    return exam_lines.select("file_id", "line_no", "text").dropDuplicates(["file_id", "line_no"])
+    return exam_lines.select("file_id", "line_no", "text").distinct()
 
 
 def corpus_lines(exam_files: DataFrame, exam_lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lexiroute.operators.flights import current_flights
 from lexiroute.plans import corpus_sql
-from lexiroute.plans.incremental import load_corpus_resumable, merge_flights, read_current
+from lexiroute.plans.incremental import load_corpus_resumable, merge_flights, read_current, upsert_in_arrival_batches
 from lexiroute.sources.tables import read_table
 from tests.conftest import data_root
 from tests.oracle import assert_same, rows_of_spark
@@ -19,11 +19,11 @@ def test_merge_is_idempotent_and_ignores_older(spark, tmp_path):
     cut = flights.agg(F.expr("percentile_approx(unix_micros(loaded_at), 0.5)")).first()[0]
     early = flights.where(F.unix_micros("loaded_at") <= cut)
     late = flights.where(F.unix_micros("loaded_at") > cut)
-    merge_flights(spark, target, early, 0)
-    merge_flights(spark, target, late, 1)
+    merge_flights(spark, target, early)
+    merge_flights(spark, target, late)
     before = rows_of_spark(read_current(spark, target))
-    assert merge_flights(spark, target, late, 2) == 0
-    assert merge_flights(spark, target, early, 3) == 0
+    assert merge_flights(spark, target, late) == 0
+    assert merge_flights(spark, target, early) == 0
     assert rows_of_spark(read_current(spark, target)) == before
     assert before == rows_of_spark(current_flights(flights))
 
@@ -32,7 +32,18 @@ def test_resumable_load_after_stops(spark, tmp_path):
     d = os.path.join(data_root(), "odd")
     files, lines = read_table(spark, d, "exam_files"), read_table(spark, d, "exam_lines")
     target = str(tmp_path / "load")
-    load_corpus_resumable(spark, files, lines, target, files_per_batch=40, stop_after=1)
-    load_corpus_resumable(spark, files, lines, target, files_per_batch=40, stop_after=1)
-    out = load_corpus_resumable(spark, files, lines, target, files_per_batch=40)
+    load_corpus_resumable(spark, files, lines, target, n_batches=3, stop_after=1)
+    load_corpus_resumable(spark, files, lines, target, n_batches=3, stop_after=1)
+    out = load_corpus_resumable(spark, files, lines, target, n_batches=3)
     assert_same(out, d, corpus_sql.READ_CORPUS_LINES_SQL)
+
+
+def test_files_and_flights_that_arrive_later_are_added(spark, sf_small, tmp_path):
+    files, lines = read_table(spark, sf_small, "exam_files"), read_table(spark, sf_small, "exam_lines")
+    for part in (files.where("file_id % 2 = 0"), files, files):
+        out = load_corpus_resumable(spark, part, lines, str(tmp_path / "load"))
+    assert_same(out, sf_small, corpus_sql.READ_CORPUS_LINES_SQL)
+    flights = read_table(spark, sf_small, "flights")
+    for part in (flights.where("flight_id % 2 = 0"), flights, flights):
+        current = upsert_in_arrival_batches(spark, part, str(tmp_path / "flights"))
+    assert rows_of_spark(current) == rows_of_spark(current_flights(flights))

@@ -1,21 +1,31 @@
-"""Itemsets per collection and exam year: exact where enumerable, refused where the
-frequent sets would number 2^F for hundreds of words."""
+"""The best itemsets of small groups, in which nearly every set of words is frequent."""
 
-import os
+from collections import Counter
+from itertools import combinations
+from math import ceil
 
 import pytest
 
-from lexiroute.operators.mining import ItemsetExplosion
-from lexiroute.plans import mining_jobs, mining_sql
-from tests.conftest import data_root
-from tests.oracle import assert_same
+from lexiroute.operators.mining import top_frequent_itemsets
+from lexiroute.plans import mining_jobs
 
 
-def test_by_year_matches_statement(spark):
-    tables = os.path.join(data_root(), "sf0.1")
-    assert_same(mining_jobs.frequent_itemsets_by_year(spark, tables), tables, mining_sql.FREQUENT_ITEMSETS_BY_YEAR_SQL)
+def brute_force(baskets, min_support, k):
+    freq = Counter(c for b in baskets for n in range(1, len(b) + 1) for c in combinations(sorted(b), n))
+    need = ceil(min_support * len(baskets))
+    kept = sorted((-f, len(i), i) for i, f in freq.items() if f >= need)[:k]
+    return [(rank, list(i), -f) for rank, (f, _, i) in enumerate(kept, 1)]
 
 
-def test_by_year_refuses_unenumerable_groups(spark):
-    with pytest.raises(ItemsetExplosion):
-        mining_jobs.frequent_itemsets_by_year(spark, os.path.join(data_root(), "sf0.01"))
+@pytest.mark.parametrize("min_support, k", [(0.5, 40), (0.2, 7), (1.0, 20), (0.0, 3)])
+def test_top_itemsets_match_a_full_count(spark, min_support, k):
+    groups = {"x": ["abcdefgh", "abcdefg", "abcde", "abxyz", ""], "y": ["abcdefghij"], "z": [""]}
+    df = spark.createDataFrame([(g, sorted(b)) for g, bs in groups.items() for b in bs], "collection string, items array<string>")
+    rows = top_frequent_itemsets(df, min_support, k).collect()
+    for g, baskets in groups.items():
+        assert sorted((r.rank, r["items"], r.freq) for r in rows if r.collection == g) == brute_force(baskets, min_support, k)
+
+
+def test_every_year_is_answered(spark, sf_check):
+    rows = mining_jobs.top_itemsets_by_year(spark, sf_check).collect()
+    assert len({(r.collection, r.year) for r in rows}) > 20 and max(r.rank for r in rows) == 20

@@ -43,4 +43,4 @@ def test_topic_mixtures(spark):
     d = os.path.join(data_root(), "sf0.01")
     rows = model_jobs.exam_topic_model(spark, d).collect()
     assert rows and all(abs(sum(r.topic_mixture) - 1.0) < 1e-6 for r in rows)
-    assert len({r.file_id for r in rows}) == len(rows)
+    assert sorted(r.file_id for r in rows) == sorted(r.file_id for r in read_table(spark, d, "exam_files").collect())

@@ -42,3 +42,12 @@ def test_scan_prunes_columns(spark, tables):
 def test_flight_report_shares_one_shuffle(spark, tables):
     plan = flight_jobs.flight_delay_report(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") <= 2
+
+
+def test_airport_filters_reach_the_scan(spark, sf_small):
+    plan = flight_jobs.departures_by_delay(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(source,VQX)" in plan and "SortAggregate" not in plan
+
+
+def test_repeated_lines_are_hashed(spark, sf_small):
+    assert "SortAggregate" not in corpus_jobs.read_corpus_lines(spark, sf_small)._jdf.queryExecution().executedPlan().toString()

@@ -15,19 +15,14 @@ def test_sampled_itemsets_meet_the_support_bounds(spark):
     probs = {"a": 0.99, "b": 0.97, "c": 0.93, "d": 0.88, "e": 0.5}
     baskets = [sorted(w for w, p in probs.items() if rnd.random() < p) for _ in range(60_000)]
     df = spark.createDataFrame([("c", b) for b in baskets], "collection string, items array<string>")
-    got = {tuple(r.items): r.est_support for r in mining.sampled_frequent_itemsets(df, 0.9).collect()}
+    rows = mining.sampled_top_itemsets(df, 0.5, 12).collect()
     n = len(baskets)
     true = {}
     for size in range(1, 6):
         for combo in itertools.combinations(sorted(probs), size):
             true[combo] = sum(1 for b in baskets if set(combo) <= set(b)) / n
-    for items, support in true.items():
-        if support >= 0.95:
-            assert items in got
-        if support < 0.85:
-            assert items not in got
-    for items, est in got.items():
-        assert abs(est - true[items]) <= 0.05
+    assert [r.rank for r in rows] == list(range(1, 13)) and all(11_000 < r.n_sample < 13_000 for r in rows)
+    assert all(abs(r.est_support - true[tuple(r["items"])]) <= r.error_bound < 0.02 for r in rows)
 
 
 def test_edge_sampled_triangle_estimate(spark):
