@@ -34,7 +34,7 @@ basket_lists = st.lists(st.sets(st.sampled_from("abcdefg"), max_size=6), min_siz
 def test_pruned_top_k_equals_full_mining(spark, baskets, k):
     df = spark.createDataFrame([("c", sorted(b)) for b in baskets], "collection string, items array<string>")
     full = mining.top_itemsets(mining.frequent_itemsets(df, 0.3), k).orderBy("rank").collect()
-    pruned = mining.top_itemsets_pruned(df, 0.3, k).orderBy("rank").collect()
+    pruned = mining.top_frequent_itemsets(df, 0.3, k).orderBy("rank").collect()
     assert [(r.items, r.freq) for r in full] == [(r.items, r.freq) for r in pruned]
     # brute force over all subsets
     need = -(-0.3 * len(baskets) // 1)
