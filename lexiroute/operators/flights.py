@@ -100,6 +100,31 @@ def two_hop_paths(current: DataFrame, origin: str, via: str, dest: str) -> DataF
                         "first_dep_time", "second_dep_time")
 
 
+def next_onward_flight(first: DataFrame, onward: DataFrame, min_wait_minutes: int = 45) -> DataFrame:
+    """For each flight of ``first``, the earliest of ``onward`` that leaves at least
+    ``min_wait_minutes`` later; the smallest id on ties, nulls if there is none.
+
+    Both sides meet in one task per hour, where a running value carries the next onward flight
+    back in time.  A flight whose hour has none left takes the earliest of the next hour that has
+    any, from a table with one row per hour."""
+    ready = F.unix_micros("dep_time") + F.lit(min_wait_minutes * MICROS_PER_MINUTE)
+    nothing = F.lit(None).cast("struct<dep_time:timestamp,flight_id:bigint>")
+    events = first.select(ready.alias("_at"), "flight_id", "dep_time", nothing.alias("_onward")).unionByName(
+        onward.where(F.col("dep_time").isNotNull()).select(
+            F.unix_micros("dep_time").alias("_at"), "flight_id", "dep_time", F.struct("dep_time", "flight_id").alias("_onward")))
+    events = events.withColumn("_hour", F.floor(F.col("_at") / F.lit(60 * MICROS_PER_MINUTE)))
+    backwards = Window.partitionBy("_hour").orderBy(F.desc("_at"), F.desc_nulls_last("_onward"))
+    same_hour = F.last("_onward", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    later = Window.orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = (events.where(F.col("_hour").isNotNull()).groupBy("_hour").agg(F.min("_onward").alias("_earliest"))
+                   .select("_hour", F.last("_earliest", ignorenulls=True).over(later).alias("_later")))
+    found = (events.withColumn("_same", same_hour).where(F.col("_onward").isNull()).join(hours, "_hour", "left")
+                   .withColumn("_next", F.coalesce("_same", "_later")))
+    return found.select(F.col("flight_id").alias("first_flight_id"), F.col("dep_time").alias("first_dep_time"),
+                        F.col("_next.flight_id").alias("onward_flight_id"), F.col("_next.dep_time").alias("onward_dep_time"),
+                        minutes_between("dep_time", "_next.dep_time").alias("wait_minutes"))
+
+
 def feasible_connections(current: DataFrame, origin: str, destination: str,
                          min_wait_minutes: int = 45, max_wait_minutes: int = 180) -> DataFrame:
     """Same-carrier pairs origin->via->destination whose second departure is

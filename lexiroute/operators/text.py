@@ -8,6 +8,7 @@ a map-side partial step, so frequent words never concentrate raw tokens in one t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -171,50 +172,19 @@ def approx_distinct_words(tokens_with_year: DataFrame, rsd: float = 0.01) -> Dat
 
 
 def approx_frequent_words(tokens: DataFrame, share: float = 0.001, slack: float = 0.0001,
-                          counters: int = 120_000, group_cols: Sequence[str] = ("collection",)) -> DataFrame:
+                          relative_error: float = 0.01, group_cols: Sequence[str] = ("collection",)) -> DataFrame:
     """Heavy-hitter words per group in one pass with bounded memory per task.
 
-    Every task keeps a Misra-Gries summary of at most ``counters`` words per group
-    (Misra and Gries 1982; summaries are mergeable, Agarwal et al. 2012): when the summary
-    overflows, the (counters+1)-th largest count is subtracted from all counts and words
-    at or below it are dropped.  A task's estimates fall short of the true counts by at
-    most n_task / (counters + 1), so merged estimates fall short by at most N / (counters
-    + 1) for N tokens of the group.  Reported: words whose estimate reaches
-    (share - slack) * N; with the default 120,000 counters every word at or above
-    ``share`` of the tokens is reported, none below ``share - slack``, and each estimate
-    is within 1% of the exact count.
-    """
-    import pandas as pd
-    from pyspark.sql import types as T
-
-    cols = list(group_cols)
-    out_schema = T.StructType([*[tokens.schema[c] for c in cols],
-                               T.StructField("word", T.StringType()), T.StructField("est", T.LongType())])
-
-    def summarize(batches):
-        summaries: dict = {}
-        totals: dict = {}
-        for pdf in batches:
-            for key, part in pdf.groupby(cols, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                totals[key] = totals.get(key, 0) + len(part)
-                counts = summaries.setdefault(key, {})
-                for w, c in part["word"].value_counts().items():
-                    counts[w] = counts.get(w, 0) + int(c)
-                if len(counts) > counters:
-                    cut = sorted(counts.values(), reverse=True)[counters]
-                    summaries[key] = {w: c - cut for w, c in counts.items() if c > cut}
-        rows = [(*key, w, c) for key, counts in summaries.items() for w, c in counts.items()]
-        # One row per group with a null word carries the task's token total.
-        rows += [(*key, None, n) for key, n in totals.items()]
-        yield pd.DataFrame(rows, columns=[*cols, "word", "est"])
-
-    partial = tokens.select(*cols, "word").mapInPandas(summarize, out_schema)
-    merged = partial.groupBy(*cols, "word").agg(F.sum("est").alias("approx_count"))
-    n = merged.where(F.col("word").isNull()).select(*cols, F.col("approx_count").alias("_n"))
-    return (merged.where(F.col("word").isNotNull()).join(n, cols)
-                  .where(F.col("approx_count") >= F.lit(share - slack) * F.col("_n"))
-                  .select(*cols, "word", F.col("approx_count").cast("double").alias("approx_count")))
+    Every word with at least ``share`` of its group's tokens is reported, none below
+    ``share - slack``, and counts are within ``relative_error``.  A frequent-items sketch that
+    tracks m words is off by at most 3.5 / m of the tokens, which sets m; at most
+    1 / (share - slack) words can reach the lower bound, so no more are asked for."""
+    least = share - slack
+    sketch = f"approx_top_k(word, {math.ceil(1 / least)}, {math.ceil(3.5 / min(relative_error * least, slack / 2))})"
+    found = tokens.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.expr(sketch).alias("_top"))
+    return (found.select(*group_cols, "_n", F.inline("_top").alias("word", "approx_count"))
+                 .where(F.col("approx_count") >= F.lit(share - slack / 2) * F.col("_n"))
+                 .select(*group_cols, "word", F.col("approx_count").cast("double").alias("approx_count")))
 
 
 def bigram_counts(lines: DataFrame, letters: str = LETTERS, group_cols: Sequence[str] = ("collection",)) -> DataFrame:

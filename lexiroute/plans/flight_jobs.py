@@ -62,6 +62,13 @@ def two_hop_paths(spark: SparkSession, tables_dir: str, stops=ITINERARY) -> Data
         _flights(spark, tables_dir), fl.legs_predicate(stops), ["source", "dest", "dep_delay", "dep_time"]), a, b, c)
 
 
+def next_onward_flight(spark: SparkSession, tables_dir: str, stops=ITINERARY, min_wait_minutes: int = 45) -> DataFrame:
+    """For each first-leg flight of the itinerary, the earliest second-leg flight after the wait."""
+    first, onward = [fl.current_flights_where(_flights(spark, tables_dir), fl.legs_predicate(leg), ["dep_time"])
+                     for leg in (stops[:2], stops[1:])]
+    return fl.next_onward_flight(first, onward, min_wait_minutes)
+
+
 def feasible_connections(spark: SparkSession, tables_dir: str, origin: str = HUB,
                          destination: str = "KZD") -> DataFrame:
     """Same-carrier connections origin -> any via -> destination, 45 min to 3 h apart."""

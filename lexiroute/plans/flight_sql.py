@@ -78,3 +78,13 @@ CARRIER_DELAY_SUMMARY_SQL = f"""WITH {CURRENT_CTE}
 , s AS (SELECT carrier, count(*) AS n_flights, count(dep_del15) AS n_known, avg(dep_del15) AS share_del15,
                avg(dep_delay) AS avg_delay FROM cur GROUP BY carrier)
 SELECT *, CAST(row_number() OVER (ORDER BY share_del15 ASC NULLS LAST, carrier) AS INT) AS punctuality_rank FROM s"""
+
+NEXT_ONWARD_FLIGHT_SQL = f"""WITH {CURRENT_CTE}
+, pairs AS (
+  SELECT a.flight_id AS first_flight_id, a.dep_time AS first_dep_time, b.flight_id AS onward_flight_id, b.dep_time AS onward_dep_time,
+         row_number() OVER (PARTITION BY a.flight_id ORDER BY b.dep_time, b.flight_id) AS rn
+  FROM (SELECT * FROM cur WHERE source = 'VQX' AND dest = 'JRB') a
+  LEFT JOIN (SELECT * FROM cur WHERE source = 'JRB' AND dest = 'KZD') b ON b.dep_time >= a.dep_time + INTERVAL 45 MINUTE)
+SELECT first_flight_id, first_dep_time, onward_flight_id, onward_dep_time,
+       CAST(floor((epoch_us(onward_dep_time) - epoch_us(first_dep_time)) / 60000000.0) AS BIGINT) AS wait_minutes
+FROM pairs WHERE rn = 1"""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexiroute.functions.timecols import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_hour_start
 from lexiroute.operators.flights import FLIGHT_COLS
-from lexiroute.streaming.common import (latest_snapshot, latest_versions, previous_snapshot, run_available,
+from lexiroute.session import path_exists
+from lexiroute.streaming.common import (latest_snapshot, previous_snapshot, run_available,
                                          write_batch_version)
 
 FLIGHT_STRUCT = T.StructType([
@@ -20,10 +22,9 @@ FLIGHT_STRUCT = T.StructType([
 ])
 
 
-def flight_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Flight records from Parquet files as they land, oldest file first."""
-    return (spark.readStream.schema(FLIGHT_STRUCT).option("maxFilesPerTrigger", files_per_trigger)
-                 .parquet(landing))
+def flight_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """Flight records from Parquet files as they land; all that have landed form one micro-batch."""
+    return spark.readStream.schema(FLIGHT_STRUCT).parquet(landing)
 
 
 # ------------------------------------------------------------------ first delivery only
@@ -61,27 +62,63 @@ def dedup_first_delivery(spark: SparkSession, landing: str, target: str, checkpo
 # ------------------------------------------------------------------ departures per hour
 
 
+def _on_time(rows: DataFrame, greatest: int | None, lateness: int) -> DataFrame:
+    """Rows (``dep``, ``loaded`` in microseconds) that depart at most ``lateness`` before the
+    greatest departure among rows loaded strictly earlier; ``greatest`` is that of earlier batches.
+
+    Each moment of loading becomes one row.  A running maximum within each minute and one over
+    the minutes together cover all earlier moments."""
+    moments = rows.groupBy("loaded").agg(F.max("dep").alias("dep")).withColumn("minute", F.floor(F.col("loaded") / MICROS_PER_MINUTE))
+    earlier = (Window.unboundedPreceding, -1)
+    minutes = moments.groupBy("minute").agg(F.max("dep").alias("dep")).select(
+        "minute", F.max("dep").over(Window.orderBy("minute").rowsBetween(*earlier)).alias("_minutes_before"))
+    seen = moments.withColumn("_moments_before", F.max("dep").over(Window.partitionBy("minute").orderBy("loaded").rowsBetween(*earlier)))
+    seen = seen.join(minutes, "minute").select(
+        "loaded", F.greatest("_moments_before", "_minutes_before", F.lit(greatest).cast("long")).alias("_seen"))
+    return rows.join(seen, "loaded").where(F.col("_seen").isNull() | (F.col("dep") >= F.col("_seen") - lateness)).select(rows.columns)
+
+
 def departures_per_hour(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                        lateness: str = "6 hours") -> DataFrame:
-    """Distinct departing flights per origin and UTC hour of scheduled departure, with
-    records later than the watermark (greatest departure seen minus ``lateness``)
-    dropped.  Counts of open windows are upserted per micro-batch, closed ones become
-    final; the result holds every window's latest count.
-
-    Spark checks lateness against the watermark of the previous micro-batch (the one in
-    force when the batch started stateful processing), so a late record is dropped once
-    the watermark that makes it late has been committed."""
-    stream = flight_stream(spark, landing).withWatermark("dep_time", lateness)
-    windowed = stream.select("source", "flight_id", "dep_time", F.window("dep_time", "1 hour").alias("w"))
-    once = windowed.dropDuplicates(["source", "w", "flight_id"])
-    counts = once.groupBy("source", "w").agg(F.count(F.lit(1)).alias("n_departures"))
-    rows = counts.select("source", F.col("w.start").alias("window_start"), "n_departures")
+                        lateness_hours: int = 6) -> DataFrame:
+    """Distinct departing flights per origin and UTC hour of scheduled departure.
 
-    def sink(df, batch_id):
-        write_batch_version(df, batch_id, target)
+    A record is late, and ignored, if it departs more than ``lateness_hours`` before the greatest
+    departure among records loaded strictly earlier.  The result doesn't depend on how the
+    stream is cut into micro-batches, as long as they follow ``loaded_at``.
+
+    A micro-batch keeps the flights of windows that can still grow and appends the counts of
+    windows that no later record can reach.  The result has those and the counts so far of open
+    windows.  Records without a departure or loading time are ignored."""
+    flights, closed, progress = f"{target}/flights", f"{target}/closed", f"{target}/progress"
+    lateness, keys = lateness_hours * MICROS_PER_HOUR, ["source", "window_start"]
 
-    run_available(rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("update"))
-    return latest_versions(spark, target, ["source", "window_start"], ["n_departures"])
+    def still_open(greatest: int) -> Column:
+        return F.unix_micros("window_start") + MICROS_PER_HOUR > greatest - lateness
+
+    def counts(of: DataFrame) -> DataFrame:
+        return of.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_departures"))
+
+    def sink(batch, batch_id):
+        s = batch.sparkSession
+        rows = batch.select("source", "flight_id", utc_hour_start(F.col("dep_time")).alias("window_start"),
+                            F.unix_micros("dep_time").alias("dep"), F.unix_micros("loaded_at").alias("loaded")).dropna(subset=["dep", "loaded"])
+        before, kept = previous_snapshot(s, progress, batch_id), previous_snapshot(s, flights, batch_id)
+        greatest = before.first()["greatest"] if before else None
+        fresh = _on_time(rows, greatest, lateness).select(*keys, "flight_id")
+        if kept:
+            fresh = fresh.unionByName(kept.where(still_open(greatest)))
+        write_batch_version(fresh.distinct(), batch_id, flights)
+        newest = rows.agg(F.greatest(F.max("dep"), F.lit(greatest).cast("long")).alias("greatest")).where("greatest is not null")
+        write_batch_version(newest, batch_id, progress)
+        now = newest.first()
+        if now:
+            seen = s.read.parquet(flights).where(F.col("batch_id") == batch_id)
+            write_batch_version(counts(seen.where(~still_open(now["greatest"]))), batch_id, closed)
+
+    run_available(flight_stream(spark, landing).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
+    seen = latest_snapshot(spark, flights)
+    result = counts(seen.where(still_open(latest_snapshot(spark, progress).first()["greatest"])))
+    return result.unionByName(spark.read.parquet(closed).select(result.columns)) if path_exists(spark, closed) else result
 
 
 # ------------------------------------------------------------------ per-origin delay state

@@ -21,7 +21,7 @@ def stream_word_counts(spark: SparkSession, landing: str, target: str, checkpoin
     line seen, so a re-delivered line counts once even in a later micro-batch.  Counts
     are running aggregates in the state store; each micro-batch's changed counts are
     written under its batch number, and the table keeps each word's latest count."""
-    lines = (spark.readStream.schema(LINE_STRUCT).option("maxFilesPerTrigger", 1).parquet(landing)
+    lines = (spark.readStream.schema(LINE_STRUCT).parquet(landing)
                   .dropDuplicates(["file_id", "line_no"]))
     counts = word_counts(tokenize(lines))
 

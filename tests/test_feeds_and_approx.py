@@ -147,18 +147,17 @@ def test_approx_frequent_words_bounds(spark):
     assert all(abs(v - exact[k]) <= 0.01 * exact[k] for k, v in got.items())
 
 
-def test_misra_gries_with_few_counters(spark):
-    # Few counters force the summary to shrink; the bounds then hold with the N/(k+1) slack.
+def test_frequent_words_with_few_counters(spark):
+    # A loose error bound leaves fewer counters than there are words.
     from pyspark.sql import functions as F
 
     from lexiroute.operators import text
 
     words = [("c", "a")] * 500 + [("c", "b")] * 300 + [("c", f"w{i}") for i in range(200)]
     tokens = spark.createDataFrame(words, "collection string, word string").repartition(3)
-    got = {r.word: r.approx_count for r in text.approx_frequent_words(tokens, share=0.2, slack=0.05, counters=10).collect()}
-    n = len(words)
+    got = {r.word: r.approx_count for r in text.approx_frequent_words(tokens, share=0.2, slack=0.05, relative_error=0.25).collect()}
     assert set(got) == {"a", "b"}
-    assert all(0 <= {"a": 500, "b": 300}[w] - c <= n / 11 for w, c in got.items())
+    assert abs(got["a"] - 500) <= 125 and abs(got["b"] - 300) <= 75
     assert tokens.where(F.col("word") == "a").count() == 500
 
 

@@ -15,7 +15,7 @@ CORPUS = ["read_corpus_lines", "read_corpus_documents", "read_stopwords", "token
           "vocabulary_growth_by_year", "collection_vocabulary_difference", "repeated_lines_across_files",
           "bigram_counts", "corpus_word_report"]
 FLIGHTS = ["departures_by_delay", "delayed_departures", "itinerary_legs", "early_legs", "destinations",
-           "two_hop_paths", "feasible_connections", "delay_stats_by_origin", "on_time_by_carrier_month",
+           "two_hop_paths", "next_onward_flight", "feasible_connections", "delay_stats_by_origin", "on_time_by_carrier_month",
            "busiest_airport_pairs", "worst_delays_per_origin_day", "unknown_flight_codes", "flight_delay_report",
            "carrier_delay_summary"]
 NETWORK = ["property_graph", "degrees", "in_degrees", "out_degrees", "in_out_degrees", "transfer_ratios",

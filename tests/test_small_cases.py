@@ -160,3 +160,14 @@ def test_two_hop_motif_small_graph(spark, small_graph):
     rows = gr.two_hop_motif(small_graph, "AAA", "BBB", "CCC").collect()
     assert sorted((r.e1.dep_delay, r.e2.dep_delay) for r in rows) == [(-6.0, -5.0), (30.0, -5.0)]
     assert all(r.a.iata == "AAA" and r.b.iata == "BBB" and r.c.iata == "CCC" for r in rows)
+
+
+def test_next_onward_flight(spark):
+    # Made-up flights: minutes of departure, and none for a flight without a time.
+    schema = "flight_id long, minute long"
+    def flights(*rows):
+        return spark.createDataFrame(rows, schema).selectExpr("flight_id", "timestamp_seconds(minute * 60) as dep_time")
+    first = flights((1, 0), (2, 10), (3, 16), (4, 900), (5, None))
+    onward = flights((21, 44), (22, 45), (20, 45), (23, 60), (24, 700), (25, None))
+    got = {r.first_flight_id: (r.onward_flight_id, r.wait_minutes) for r in fl.next_onward_flight(first, onward).collect()}
+    assert got == {1: (20, 45), 2: (23, 50), 3: (24, 684), 4: (None, None), 5: (None, None)}

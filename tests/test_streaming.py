@@ -2,9 +2,13 @@
 checkpoint, first deliveries and retractions of replaced versions."""
 
 import datetime as dt
+import itertools
 import os
 import time
 
+import pytest
+from pyspark.sql import functions as F
+
 from lexiroute.operators.flights import current_flights, delay_stats_by_origin
 from lexiroute.streaming import flight_stream, word_counts
 from lexiroute.streaming.flight_stream import FLIGHT_STRUCT
@@ -45,6 +49,28 @@ def test_departures_per_hour_drops_late_records(spark, tmp_path):
     assert got == {("AAA", dt.datetime(2026, 3, 1, h)): n for h, n in ((12, 2), (15, 1), (20, 1), (21, 1))}
 
 
+@pytest.mark.parametrize("cuts", [[], [0.3, 0.7]])
+def test_departures_per_hour_follow_the_loading_order(spark, sf_small, tmp_path, cuts):
+    flights = spark.read.parquet(os.path.join(sf_small, "flights.parquet"))
+    rows = sorted(flights.select("loaded_at", "dep_time", "source", "flight_id").collect(), key=lambda r: r.loaded_at)
+    want, seen = {}, None
+    for _, together in itertools.groupby(rows, key=lambda r: r.loaded_at):
+        together = [r for r in together if r.dep_time]
+        for r in together:
+            if seen is None or r.dep_time >= seen - dt.timedelta(hours=6):
+                want.setdefault((r.source, r.dep_time.replace(minute=0, second=0, microsecond=0)), set()).add(r.flight_id)
+        seen = max([r.dep_time for r in together] + ([seen] if seen else []), default=None)
+    marks = [None, *[rows[int(c * len(rows))].loaded_at for c in cuts], None]
+    landing, target, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for i, (low, high) in enumerate(zip(marks, marks[1:])):
+        part = flights if low is None else flights.where(F.col("loaded_at") > low)
+        (part if high is None else part.where(F.col("loaded_at") <= high)).write.parquet(f"{landing}/{i}")
+        got = flight_stream.departures_per_hour(spark, f"{landing}/*/*.parquet", target, ckpt)
+    got = got.collect()
+    assert len(got) == len(want)
+    assert {(r.source, r.window_start): r.n_departures for r in got} == {k: len(v) for k, v in want.items()}
+
+
 def test_first_delivery_and_restart(spark, tmp_path):
     landing, target, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     glob = f"{landing}/*/*.parquet"
