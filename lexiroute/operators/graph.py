@@ -120,6 +120,18 @@ def simple_degrees(edges_ab: DataFrame) -> DataFrame:
                     .groupBy("id").agg(F.count(F.lit(1)).alias("deg")))
 
 
+def oriented_edges(edges_ab: DataFrame) -> DataFrame:
+    """Each undirected edge once as ``(u, v)``, from the end with fewer neighbours (ties: the
+    smaller id), so no vertex starts more than the square root of twice the edges."""
+    deg = simple_degrees(edges_ab)
+    da = deg.select(F.col("id").alias("a"), F.col("deg").alias("da"))
+    db = deg.select(F.col("id").alias("b"), F.col("deg").alias("db"))
+    e = edges_ab.join(da, "a").join(db, "b")
+    a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
+    return e.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
+                    F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"))
+
+
 def triangles(edges_ab: DataFrame) -> DataFrame:
     """Every triangle once, as ``(x, y, z)``.
 
@@ -128,13 +140,7 @@ def triangles(edges_ab: DataFrame) -> DataFrame:
     out-edges sharing a tail are wedges; a wedge closed by an edge is a triangle.  The
     total work is O(m^1.5) for m edges (Suri and Vassilvitskii, WWW 2011).
     """
-    deg = simple_degrees(edges_ab)
-    da = deg.select(F.col("id").alias("a"), F.col("deg").alias("da"))
-    db = deg.select(F.col("id").alias("b"), F.col("deg").alias("db"))
-    e = edges_ab.join(da, "a").join(db, "b")
-    a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
-    oriented = e.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
-                        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("v"))
+    oriented = oriented_edges(edges_ab)
     o2 = oriented.select("u", F.col("v").alias("w"))
     wedges = oriented.join(o2, "u").where(F.col("v") < F.col("w"))
     closing = edges_ab.select(F.col("a").alias("_a"), F.col("b").alias("_b"))

@@ -11,15 +11,15 @@ on convergence (no change, or a proven error bound), not on a fixed guess.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiroute.operators.graph import PropertyGraph, simple_edges, triangles, vertex_ids
+from lexiroute.operators.graph import PropertyGraph, materialized_simple_edges, oriented_edges, simple_edges, vertex_ids
 from lexiroute.session import checkpoint_root
 
 CHECKPOINT_EVERY = 5
-MAX_ROUNDS = 10_000
 
 
 class _State:
@@ -67,7 +67,7 @@ def _min_label_propagation(labels: DataFrame, edges: DataFrame) -> DataFrame:
     among the vertices that reach it (itself included)."""
     state = _State(labels)
     edges = edges.select(F.col("src").alias("id"), F.col("dst").alias("_to")).cache()
-    for _ in range(MAX_ROUNDS):
+    while True:
         cur = state.df
         offers = (cur.join(edges, "id")
                      .select(F.col("_to").alias("id"), F.col("label").alias("offer"))
@@ -106,7 +106,7 @@ def strongly_connected_components(g: PropertyGraph) -> DataFrame:
     edges = known_directed_edges(g).checkpoint(eager=True)
     remaining = vertex_ids(g).checkpoint(eager=True)
     done = None
-    for _ in range(MAX_ROUNDS):
+    while True:
         if remaining.limit(1).count() == 0:
             break
         live = (edges.join(remaining.withColumnRenamed("id", "src"), "src", "left_semi")
@@ -134,7 +134,7 @@ def _reach(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     edges = edges.select(F.col("src").alias("id"), F.col("dst").alias("_to"))
     reached = seeds.checkpoint(eager=True)
     frontier = reached
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = (frontier.join(edges, "id")
                        .select(F.col("_to").alias("id"), "component")
                        .groupBy("id").agg(F.min("component").alias("component"))
@@ -152,7 +152,7 @@ def hops_from(g: PropertyGraph, start_ids: DataFrame) -> DataFrame:
     edges = known_directed_edges(g).select(F.col("src").alias("id"), F.col("dst").alias("_to")).checkpoint(eager=True)
     seen = start_ids.select("id").distinct().withColumn("hops", F.lit(0)).checkpoint(eager=True)
     frontier = seen
-    for level in range(1, MAX_ROUNDS):
+    for level in count(1):
         nxt = (frontier.join(edges, "id").select(F.col("_to").alias("id"))
                        .distinct().join(seen, "id", "left_anti")
                        .withColumn("hops", F.lit(level))).checkpoint(eager=True)
@@ -171,7 +171,7 @@ def hops_to_targets(g: PropertyGraph, targets: DataFrame) -> DataFrame:
     rev = known_directed_edges(g).select(F.col("dst").alias("id"), F.col("src").alias("_to")).checkpoint(eager=True)
     seen = targets.select("id", "landmark").distinct().withColumn("hops", F.lit(0)).checkpoint(eager=True)
     frontier = seen
-    for level in range(1, MAX_ROUNDS):
+    for level in count(1):
         nxt = (frontier.join(rev, "id")
                        .select(F.col("_to").alias("id"), "landmark").distinct()
                        .join(seen, ["id", "landmark"], "left_anti")
@@ -211,7 +211,7 @@ def pagerank(g: PropertyGraph, reset_probability: float = 0.15, relative_toleran
     state = _State(base.withColumn("pagerank", F.lit(1.0 / n)))
     bound = relative_tolerance * reset_probability / n * (1.0 - d) / d
     dangling = state.df.where(~F.col("_has_out")).agg(F.coalesce(F.sum("pagerank"), F.lit(0.0))).first()[0]
-    for _ in range(MAX_ROUNDS):
+    while True:
         cur = state.df
         contrib = (cur.join(weighted, "id")
                       .select(F.col("_to").alias("id"), (F.col("pagerank") * F.col("p")).alias("c"))
@@ -257,19 +257,23 @@ def label_propagation(g: PropertyGraph, max_rounds: int = 5) -> DataFrame:
     return state.df
 
 
-def approx_triangle_count(g: PropertyGraph, edge_budget: int = 5_000_000, seed: int = 7) -> DataFrame:
-    """Estimated number of triangles by edge sampling (DOULION, Tsourakakis et al. 2009):
-    keep each undirected edge with probability p, count the triangles among the kept
-    edges exactly and divide by p^3.  p is 1 (an exact count) while the graph has at
-    most ``edge_budget`` edges and shrinks in proportion beyond it, which keeps the
-    expected number of sampled edges at the budget."""
-    from lexiroute.operators.graph import materialized_simple_edges
+def approx_triangle_count(g: PropertyGraph, samples: int = 1_000_000, seed: int = 7) -> DataFrame:
+    """Estimated number of triangles from about ``samples`` wedges (pairs of edges that share an end).
 
+    Edges start at the end with fewer neighbours, so each triangle closes exactly one wedge, and
+    the estimate is the number of wedges times the share of sampled ones that are closed.  With
+    a share p its relative standard error is about 1 / sqrt(p * samples), whatever the graph's size."""
     e = materialized_simple_edges(g)
-    m = e.count()
-    p = 1.0 if m <= edge_budget else edge_budget / float(m)
-    kept = e if p >= 1.0 else e.where(F.rand(seed) < F.lit(p))
-    return triangles(kept).agg((F.count(F.lit(1)) / F.lit(p ** 3)).cast("double").alias("est_triangles"))
+    spokes = (oriented_edges(e).withColumn("nth", F.row_number().over(Window.partitionBy("u").orderBy("v")) - 1)
+                               .checkpoint(eager=True))
+    # The nth edge of a vertex forms n wedges with those before it (counted from 0).
+    wedges = spokes.agg(F.coalesce(F.sum("nth"), F.lit(0))).first()[0]
+    draws = F.floor(F.col("nth") * F.lit(samples / max(wedges, 1)) + F.rand(seed)).cast("int")
+    drawn = (spokes.select("u", F.col("v").alias("w"), "nth", F.explode(F.array_repeat(F.lit(1), draws)))
+                   .select("u", "w", F.floor(F.rand(seed + 1) * F.col("nth")).cast("int").alias("nth")))
+    pairs = drawn.join(spokes, ["u", "nth"]).select(F.least("v", "w").alias("a"), F.greatest("v", "w").alias("b"))
+    closed = pairs.join(e.select("a", "b", F.lit(1.0).alias("closed")), ["a", "b"], "left")
+    return closed.agg((F.coalesce(F.avg(F.coalesce("closed", F.lit(0.0))), F.lit(0.0)) * F.lit(float(wedges))).alias("est_triangles"))
 
 
 def landmark_targets(vertices: DataFrame, codes: Sequence[str]) -> DataFrame:

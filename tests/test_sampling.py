@@ -25,7 +25,7 @@ def test_sampled_itemsets_meet_the_support_bounds(spark):
     assert all(abs(r.est_support - true[tuple(r["items"])]) <= r.error_bound < 0.02 for r in rows)
 
 
-def test_edge_sampled_triangle_estimate(spark):
+def test_wedge_sampled_triangle_estimate(spark):
     rnd = random.Random(9)
     n = 300
     pairs = {(a, b) for a in range(n) for b in range(a + 1, n) if rnd.random() < 0.15}
@@ -33,8 +33,10 @@ def test_edge_sampled_triangle_estimate(spark):
     e = spark.createDataFrame(sorted(pairs), "src long, dst long")
     g = gr.PropertyGraph(v, e)
     exact = gr.global_triangle_count(g).first().n_triangles
-    est = gi.approx_triangle_count(g, edge_budget=len(pairs) // 2).first().est_triangles
-    assert abs(est - exact) <= 0.1 * exact
-    assert gi.approx_triangle_count(g).first().est_triangles == float(exact)
+    for samples in (20_000, 1_000_000):
+        assert abs(gi.approx_triangle_count(g, samples).first().est_triangles - exact) <= 0.1 * exact
+    # A star has wedges but no triangle.
+    star = gr.PropertyGraph(v, spark.range(1, n).selectExpr("0L as src", "id as dst"))
+    assert gi.approx_triangle_count(star).first().est_triangles == 0.0
     empty = gr.PropertyGraph(v, e.where(F.col("src") < 0))
-    assert gi.approx_triangle_count(empty, edge_budget=1).first().est_triangles == 0.0
+    assert gi.approx_triangle_count(empty).first().est_triangles == 0.0
