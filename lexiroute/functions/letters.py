@@ -26,7 +26,7 @@ def empty_token_pattern(letters: str = LETTERS) -> str:
     """Lines that yield an empty token under a split on single non-letters: an empty
     line, a letter after two consecutive non-letters, or a letter after exactly one
     non-letter at the line start."""
-    return f"^$|[^{letters}]{{2}}[{letters}]|^[^{letters}][{letters}]"
+    return rf"^\z|[^{letters}]{{2}}[{letters}]|^[^{letters}][{letters}]"
 
 
 EMPTY_TOKEN_PATTERN = empty_token_pattern()

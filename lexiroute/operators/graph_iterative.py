@@ -231,30 +231,37 @@ def pagerank(g: PropertyGraph, reset_probability: float = 0.15, relative_toleran
     return state.df.select("id", "pagerank")
 
 
-def label_propagation(g: PropertyGraph, max_rounds: int = 5) -> DataFrame:
-    """Communities by synchronous label propagation over the undirected simple graph:
-    each round every vertex adopts the label most common among its neighbours (ties to
-    the smallest label), stopping early when no label changes."""
+def label_propagation(g: PropertyGraph) -> DataFrame:
+    """Communities by label propagation over the undirected simple graph: in the result, no
+    vertex has more neighbours in another community than in its own.
+
+    In each round, vertices move to the community that most of their neighbours are in (ties to
+    the smallest label) if that is more than in their own.  Two neighbours would spoil each
+    other's gain only if one moves to the community that the other leaves; then one of them waits.
+    So every round raises the number of edges inside communities, and the rounds come to an end."""
+    checkpoint_root(g.vertices.sparkSession)
     e = simple_edges(g)
     both = e.select(F.col("a").alias("id"), F.col("b").alias("_to")).unionByName(
-        e.select(F.col("b").alias("id"), F.col("a").alias("_to"))).cache()
-    state = _State(vertex_ids(g).select("id", F.col("id").alias("community")))
-    for _ in range(max_rounds):
-        cur = state.df
+        e.select(F.col("b").alias("id"), F.col("a").alias("_to"))).checkpoint(eager=True)
+    cur = vertex_ids(g).select("id", F.col("id").alias("community")).checkpoint(eager=True)
+    for number in count(1):
         votes = (cur.join(both, "id")
                     .groupBy(F.col("_to").alias("id"), F.col("community").alias("label")).agg(F.count(F.lit(1)).alias("n")))
-        best = votes.groupBy("id").agg(F.min(F.struct((-F.col("n")).alias("neg"), "label")).alias("b"))
-        new = (cur.join(best, "id", "left")
-                  .select("id", F.coalesce(F.col("b.label"), F.col("community")).alias("community"),
-                          (F.coalesce(F.col("b.label"), F.col("community")) != F.col("community")).alias("_changed")))
-        old = state.advance(new)
-        changed = state.df.where(F.col("_changed")).limit(1).count()
-        state.df = state.df.drop("_changed")
-        state.release(old)
-        if changed == 0:
+        best = votes.join(cur, "id").groupBy("id", "community").agg(
+            F.min(F.struct((-F.col("n")).alias("neg"), "label")).alias("b"),
+            F.sum(F.when(F.col("label") == F.col("community"), F.col("n")).otherwise(0)).alias("here"))
+        moves = (best.where(-F.col("b.neg") > F.col("here"))
+                     .select("id", F.col("community").alias("left"), F.col("b.label").alias("joined"),
+                             F.struct(F.xxhash64("id", F.lit(number)), "id").alias("order")).checkpoint(eager=True))
+        if moves.isEmpty():
             break
-    both.unpersist()
-    return state.df
+        others = moves.join(both, "id").select(F.col("_to").alias("id"), F.struct("left", "joined", "order").alias("other"))
+        waiting = moves.join(others, "id").where(
+            (F.col("other.order") > F.col("order"))
+            & ((F.col("other.left") == F.col("joined")) | (F.col("other.joined") == F.col("left")))).select("id")
+        going = moves.join(waiting, "id", "left_anti").select("id", "joined")
+        cur = cur.join(going, "id", "left").select("id", F.coalesce("joined", "community").alias("community")).checkpoint(eager=True)
+    return cur
 
 
 def approx_triangle_count(g: PropertyGraph, samples: int = 1_000_000, seed: int = 7) -> DataFrame:

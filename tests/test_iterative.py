@@ -1,7 +1,7 @@
 """Iterative graph jobs against brute-force computations on the odd tables."""
 
 import os
-from collections import deque
+from collections import Counter, deque
 
 import numpy as np
 import pytest
@@ -113,26 +113,24 @@ def test_triangle_estimate_of_the_network(network):
     assert abs(gi.approx_triangle_count(g).first().est_triangles - exact) <= 0.1 * exact
 
 
-def test_label_propagation_matches_synchronous_rounds(network):
+def test_label_propagation_settles(network):
     g, ids, edges, _ = network
     nbrs = {i: set() for i in ids}
     for a, b in edges:
         if a != b:
             nbrs[a].add(b)
             nbrs[b].add(a)
-    label = {i: i for i in ids}
-    for _ in range(5):
-        new = {}
-        for v in ids:
-            if not nbrs[v]:
-                new[v] = label[v]
-                continue
-            counts = {}
-            for u in nbrs[v]:
-                counts[label[u]] = counts.get(label[u], 0) + 1
-            new[v] = min(counts, key=lambda lab: (-counts[lab], lab))
-        changed = new != label
-        label = new
-        if not changed:
-            break
-    assert {r.id: r.community for r in gi.label_propagation(g).collect()} == label
+    label = {r.id: r.community for r in gi.label_propagation(g).collect()}
+    for v in ids:
+        near = Counter(label[u] for u in nbrs[v])
+        assert near[label[v]] == max(near.values(), default=0)
+    assert len(set(label.values())) < len(ids)
+
+
+def test_label_propagation_separates_groups(spark):
+    # Two groups of four, all linked within, with one edge between them.
+    pairs = [(a + s, b + s) for s in (0, 10) for a in range(4) for b in range(a)] + [(0, 10)]
+    g = gr.PropertyGraph(spark.createDataFrame([(i + s,) for s in (0, 10) for i in range(4)], "id long"),
+                         spark.createDataFrame(pairs, "src long, dst long"))
+    label = {r.id: r.community for r in gi.label_propagation(g).collect()}
+    assert len({label[i] for i in range(4)}) == len({label[i + 10] for i in range(4)}) == 1
