@@ -18,12 +18,13 @@ def ingest_flight_files(spark: SparkSession, landing: str, target: str, checkpoi
     (line 1) and empty lines give no row and malformed fields become null.  The file
     sink's commit log and the source's file log in ``checkpoint`` make each file count
     exactly once across restarts.  ``file_name`` is the last ``name_depth`` components of
-    the file's path.
+    the file's path, or what the folder says if files land in folders ``file_name=...``.
     """
     raw = (spark.readStream.format("text").option("wholetext", True).option("maxFilesPerTrigger", 1)
                 .load(landing))
     parts = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
-    name = F.regexp_extract(F.col("_metadata.file_path"), "((?:[^/]+/){%d}[^/]+)$" % (name_depth - 1), 1)
+    path_end = F.regexp_extract(F.col("_metadata.file_path"), "((?:[^/]+/){%d}[^/]+)$" % (name_depth - 1), 1)
+    name = F.col("file_name") if "file_name" in raw.columns else path_end
     lines = (raw.select(name.alias("file_name"), F.posexplode(parts).alias("pos", "line"))
                 .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
                 .where((F.col("line_no") != 1) & (F.col("line") != "")))
