@@ -24,6 +24,22 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
               .where(F.col(rank_col) <= k))
 
 
+def greatest_before(df: DataFrame, group_cols: Sequence[str], position: str, value: Column, name: str,
+                    block: int = 10_000) -> DataFrame:
+    """Add the greatest ``value`` among earlier rows of the group, by the integer ``position``.
+
+    Rows meet in one task per ``block`` positions, not per group; what earlier blocks held comes from a
+    table with one row per block."""
+    keys, number = list(group_cols), F.floor(F.col(position) / F.lit(block))
+    earlier = (Window.unboundedPreceding, -1)
+    rows = df.withColumn("_block", number).withColumn("_value", value)
+    blocks = rows.groupBy(*keys, "_block").agg(F.max("_value").alias("_most")).select(
+        *keys, "_block", F.max("_most").over(Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)).alias("_carried"))
+    here = F.max("_value").over(Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(*earlier))
+    return (rows.withColumn("_here", here).join(blocks, [*keys, "_block"])
+                .select(*df.columns, F.greatest("_here", "_carried").alias(name)))
+
+
 def dense_rank_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                     rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
     """Add a 1-based position of each row within its group in the given total order.

@@ -25,6 +25,11 @@ def utc_hour_start(ts: Column) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
 
 
+def utc_hour_of_day(ts: Column) -> Column:
+    """The UTC hour of a timestamp, 0 to 23."""
+    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Whole minutes from ``start`` to ``end``, rounded down."""
     return F.floor((F.unix_micros(end) - F.unix_micros(start)) / F.lit(MICROS_PER_MINUTE)).cast("bigint")

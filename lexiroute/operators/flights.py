@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiroute.functions.ranking import top_k_per_group
-from lexiroute.functions.timecols import MICROS_PER_MINUTE, minutes_between, utc_day, utc_month
+from lexiroute.functions.timecols import MICROS_PER_MINUTE, minutes_between, utc_day, utc_hour_of_day, utc_month
 
 FLIGHT_COLS = ["flight_id", "carrier", "src", "source", "dst", "dest", "dep_delay",
                "dep_delay_new", "dep_del15", "dep_time", "loaded_at"]
@@ -268,3 +268,33 @@ def carrier_delay_summary(current: DataFrame) -> DataFrame:
     # One row per carrier: a small table, ranked in one task.
     w = Window.orderBy(F.col("share_del15").asc_nulls_last(), F.col("carrier").asc())
     return stats.withColumn("punctuality_rank", F.row_number().over(w))
+
+
+def departures_by_carrier_hour(current: DataFrame) -> DataFrame:
+    """Per carrier and UTC hour of day: flights, the share that left 15 or more minutes late, and
+    the carrier's rank by that share within the hour (equal shares share a rank).
+
+    ``hour_flights`` is the hour's total over all carriers; its greatest values mark the peak hours."""
+    stats = current.groupBy("carrier", utc_hour_of_day(F.col("dep_time")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_flights"), F.count("dep_del15").alias("n_known"),
+        F.avg((F.col("dep_del15") == 1).cast("double")).alias("delayed_share"))
+    # One row per carrier and hour by now.
+    rank = F.rank().over(Window.partitionBy("hour").orderBy(F.col("delayed_share").asc_nulls_last()))
+    return stats.select("carrier", "hour", "n_flights", "n_known", "delayed_share",
+                        F.when(F.col("delayed_share").isNotNull(), rank).alias("punctuality_rank"),
+                        F.sum("n_flights").over(Window.partitionBy("hour")).alias("hour_flights"))
+
+
+def delay_against_trend(current: DataFrame, trend_days: int = 28) -> DataFrame:
+    """Per origin and UTC day, the mean departure delay next to that of the ``trend_days`` days before.
+
+    Flights are summed per day first, so the window holds one row per origin and day; every
+    flight of the trend weighs the same."""
+    days = (current.where(F.col("dep_delay").isNotNull()).groupBy("source", utc_day(F.col("dep_time")).alias("day"))
+                   .agg(F.count(F.lit(1)).alias("n_flights"), F.sum("dep_delay").alias("_sum")))
+    before = Window.partitionBy("source").orderBy(F.unix_date("day")).rangeBetween(-trend_days, -1)
+    return (days.withColumn("n_trend", F.coalesce(F.sum("n_flights").over(before), F.lit(0)))
+                .withColumn("avg_delay", F.col("_sum") / F.col("n_flights"))
+                .withColumn("trend_delay", F.sum("_sum").over(before) / F.sum("n_flights").over(before))
+                .select("source", "day", "n_flights", "avg_delay", "n_trend", "trend_delay",
+                        (F.col("avg_delay") - F.col("trend_delay")).alias("excess_delay")))

@@ -218,3 +218,21 @@ def word_report(counts: DataFrame, stopwords: DataFrame, k: int = 10,
     return (ranked.join(F.broadcast(top), [*group_cols, "word"], "left")
                   .select(*group_cols, "word", F.col("count").cast("bigint").alias("count"), "rank",
                           "is_stopword", F.col("top_rank").cast("int").alias("top_rank")))
+
+
+def collection_keywords(counts: DataFrame, one: str = "cf", other: str = "cp") -> DataFrame:
+    """How strongly each word sets two collections apart: the log-likelihood of its counts in them
+    against those expected if both used it equally often."""
+    a, b = F.col(f"count_{one}"), F.col(f"count_{other}")
+    words = counts.where(F.col("collection").isin(one, other)).groupBy("word").agg(*[
+        F.sum(F.when(F.col("collection") == c, F.col("count")).otherwise(0)).alias(f"count_{c}") for c in (one, other)])
+    c, d = [words.agg(F.coalesce(F.sum(n), F.lit(0))).scalar() for n in (a, b)]
+
+    def term(count: Column, total: Column) -> Column:
+        expected = total * (a + b).cast("double") / (c + d)
+        return F.when(count > 0, count * F.ln(count / expected)).otherwise(0.0)
+
+    # Compared as decimals: the products exceed 64 bits in a large corpus.
+    here, there = a.cast("decimal(19,0)") * d.cast("decimal(19,0)"), b.cast("decimal(19,0)") * c.cast("decimal(19,0)")
+    return words.select("word", a, b, (2 * (term(a, c) + term(b, d))).alias("log_likelihood"),
+                        F.when(here > there, one).when(here < there, other).alias("keyword_of"))

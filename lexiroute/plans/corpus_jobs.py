@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiroute.operators import text
+from lexiroute.operators.questions import question_bank
+from lexiroute.session import scratch_path
 from lexiroute.sources import corpus
 from lexiroute.sources.tables import read_table
 
@@ -180,3 +182,15 @@ def corpus_word_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from lexiroute.session import scratch_path
 
     return run_corpus_word_job(spark, tables_dir, scratch_path(spark, "word-report"))
+
+
+def collection_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each word sets the collections cf and cp apart."""
+    return text.collection_keywords(text.word_counts(_tokens(spark, tables_dir)))
+
+
+def exam_question_bank(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Every question of the exam papers with its number and case text, written as a table."""
+    target = target or scratch_path(spark, "question-bank")
+    question_bank(_lines(spark, tables_dir)).write.parquet(target)
+    return spark.read.parquet(target)

@@ -136,3 +136,25 @@ SELECT f.collection, f.word, f.count,
        CAST(row_number() OVER (PARTITION BY f.collection ORDER BY f.count DESC, f.word) AS INT) AS rank,
        f.is_stopword, CAST(CASE WHEN t.top_rank <= 10 THEN t.top_rank END AS INT) AS top_rank
 FROM f LEFT JOIN t ON t.collection = f.collection AND t.word = f.word"""
+
+COLLECTION_KEYWORDS_SQL = f"""WITH {CORPUS_TOKENS_CTE}
+, w AS (SELECT word, CAST(count(*) FILTER (collection = 'cf') AS BIGINT) AS a, CAST(count(*) FILTER (collection = 'cp') AS BIGINT) AS b
+        FROM tokens WHERE collection IN ('cf', 'cp') GROUP BY word)
+, t AS (SELECT sum(a) AS c, sum(b) AS d FROM w)
+SELECT word, a AS count_cf, b AS count_cp,
+       2 * (CASE WHEN a > 0 THEN a * ln(a / (c * (a + b) / (c + d))) ELSE 0 END
+            + CASE WHEN b > 0 THEN b * ln(b / (d * (a + b) / (c + d))) ELSE 0 END) AS log_likelihood,
+       CASE WHEN a * d > b * c THEN 'cf' WHEN a * d < b * c THEN 'cp' END AS keyword_of FROM w, t"""
+
+_SPACE = r"\t\n\x0B\f\r\x{85}\p{Z}"
+EXAM_QUESTION_BANK_SQL = f"""WITH {CORPUS_TOKENS_CTE}
+, s AS (SELECT *, regexp_replace(text, '^[{_SPACE}\\x{{FEFF}}]+|[{_SPACE}\\x{{FEFF}}]+$', '', 'g') AS t FROM lines)
+, k AS (SELECT *, regexp_extract(t, '^([0-9]+)°[{_SPACE}]', 1) AS number FROM s)
+, q AS (SELECT *, t <> '' AND (t LIKE '%?' OR number <> '') AS question, t <> '' AND NOT (t LIKE '%?' OR number <> '') AS in_case FROM k)
+, r AS (SELECT *, count(*) FILTER (NOT in_case) OVER (PARTITION BY file_id ORDER BY line_no) AS run FROM q)
+, n AS (SELECT *, max(CASE WHEN in_case THEN run END) OVER (PARTITION BY file_id ORDER BY line_no) AS nearest FROM r)
+, c AS (SELECT file_id, run, string_agg(t, chr(10) ORDER BY line_no) AS case_text FROM r WHERE in_case GROUP BY ALL)
+SELECT n.file_id, n.collection, n.year, n.line_no, nullif(n.number, '') AS number,
+       regexp_replace(CASE WHEN n.number <> '' THEN substr(n.t, length(n.number) + 2) ELSE n.t END,
+                      '^[{_SPACE}\\x{{FEFF}}]+|[{_SPACE}\\x{{FEFF}}]+$', '', 'g') AS question, c.case_text
+FROM n LEFT JOIN c ON c.file_id = n.file_id AND c.run = n.nearest WHERE n.question"""

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiroute.operators import airports as ap
 from lexiroute.operators import flights as fl
+from lexiroute.session import scratch_path
 from lexiroute.sources.tables import read_table
 
 HUB = "VQX"
@@ -123,7 +125,6 @@ def flights_current_upsert(spark: SparkSession, tables_dir: str, target: str | N
     """Merge the flight deliveries batch by batch, in arrival order, into an idempotent
     upsert table and return its current rows (one per flight)."""
     from lexiroute.plans.incremental import upsert_in_arrival_batches
-    from lexiroute.session import scratch_path
 
     return upsert_in_arrival_batches(spark, _flights(spark, tables_dir), target or scratch_path(spark, "flights-current"),
                                      n_batches)
@@ -132,3 +133,50 @@ def flights_current_upsert(spark: SparkSession, tables_dir: str, target: str | N
 def carrier_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per carrier: current flights, share delayed 15+ minutes, mean delay, punctuality rank."""
     return fl.carrier_delay_summary(_current(spark, tables_dir, ["carrier", "dep_delay", "dep_del15"]))
+
+
+def flight_history(spark: SparkSession, tables_dir: str, target: str | None = None, n_batches: int = 4) -> DataFrame:
+    """Merge the flight deliveries into a history table: every version of each flight and the
+    time span in which it was the latest known, so that past reports can be repeated."""
+    from lexiroute.plans.incremental import history_in_arrival_batches
+
+    return history_in_arrival_batches(spark, _flights(spark, tables_dir), target or scratch_path(spark, "flight-history"), n_batches)
+
+
+def departures_by_carrier_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carrier and UTC hour of departure, the share of delayed flights and the carrier's rank."""
+    return fl.departures_by_carrier_hour(_current(spark, tables_dir, ["carrier", "dep_del15", "dep_time"]))
+
+
+def delay_against_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per origin and day, the mean delay next to that of the 28 days before."""
+    return fl.delay_against_trend(_current(spark, tables_dir, ["source", "dep_delay", "dep_time"]))
+
+
+def run_scorecard_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write each airport's scorecard to ``out_dir/scorecard``, and to ``out_dir/flights_without_airport``
+    how many flights have an end that is no airport's code.  Returns the scorecard."""
+    airports = read_table(spark, tables_dir, "airports")
+    ap.flights_by_pair(_current(spark, tables_dir, ["source", "dest", "dep_delay", "dep_del15"])).write.parquet(f"{out_dir}/pairs")
+    pairs = spark.read.parquet(f"{out_dir}/pairs")
+    ap.flights_without_airport(airports, pairs).write.parquet(f"{out_dir}/flights_without_airport")
+    ap.airport_scorecard(airports, read_table(spark, tables_dir, "routes"), pairs).write.parquet(f"{out_dir}/scorecard")
+    return spark.read.parquet(f"{out_dir}/scorecard")
+
+
+def airport_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each airport's place in the route network next to its flights and delays."""
+    return run_scorecard_job(spark, tables_dir, scratch_path(spark, "airport-scorecard"))
+
+
+def schedule_reconciliation(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Listed routes never flown, and flights without a listed route, written as a table."""
+    target = target or scratch_path(spark, "schedule-reconciliation")
+    ap.schedule_reconciliation(read_table(spark, tables_dir, "routes"),
+                               _current(spark, tables_dir, ["carrier", "source", "dest"])).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def alternate_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each airport, the three nearest other airports."""
+    return ap.alternate_airports(read_table(spark, tables_dir, "airports"))

@@ -1,8 +1,8 @@
-"""Incremental loads: an idempotent upsert of flight deliveries and a resumable,
-exactly-once load of corpus files in landing order.
+"""Incremental loads: an idempotent upsert of flight deliveries, a history of their versions, and
+a resumable, exactly-once load of corpus files in landing order.
 
-Both keep their state in plain Parquet folders: the target data, plus (for the corpus
-load) the planned batches and those committed.  The upsert only ever adds partitions.  A
+All keep their state in plain Parquet folders: the target data, plus (for the corpus
+load) the planned batches and those committed.  Upsert and history only ever add partitions.  A
 batch of the corpus load is written with dynamic partition overwrite under its own partition
 value, so one that was interrupted and is run again replaces its partial output.
 """
@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiroute.functions.ranking import dense_rank_rows
@@ -54,28 +55,83 @@ def merge_flights(spark: SparkSession, target: str, batch: DataFrame) -> int:
     return spark.read.parquet(target).where(F.col("merge_id") == merge_id).count()
 
 
-def upsert_in_arrival_batches(spark: SparkSession, flights: DataFrame, target: str, n_batches: int = 4) -> DataFrame:
-    """Merge the deliveries of ``flights`` in ``loaded_at`` order, cut into ``n_batches``
-    consecutive arrival ranges, and return the current table."""
-    from lexiroute.session import checkpoint_root
-
-    checkpoint_root(spark)
+def arrival_batches(flights: DataFrame, n_batches: int) -> Iterator[DataFrame]:
+    """The deliveries of ``flights`` in ``loaded_at`` order, cut into consecutive arrival ranges."""
     probs = [i / n_batches for i in range(1, n_batches)]
     # n_batches - 1 cut points of the arrival time: a handful of values.
     cuts = flights.select(F.unix_micros("loaded_at").alias("t")).approxQuantile("t", probs, 0.001) if probs else []
     # Compared as timestamps, so that row groups outside the range are skipped.
     cuts = [F.timestamp_micros(F.lit(int(c))) for c in cuts]
     edges = [None, *cuts, None]
-    for i in range(n_batches):
+    for after, until in zip(edges, edges[1:]):
         cond = F.lit(True)
-        if edges[i] is not None:
-            cond = cond & (F.col("loaded_at") > edges[i])
-        if edges[i + 1] is not None:
-            cond = cond & (F.col("loaded_at") <= edges[i + 1])
-        merge_flights(spark, target, flights.where(cond))
+        if after is not None:
+            cond = cond & (F.col("loaded_at") > after)
+        if until is not None:
+            cond = cond & (F.col("loaded_at") <= until)
+        yield flights.where(cond)
+
+
+def upsert_in_arrival_batches(spark: SparkSession, flights: DataFrame, target: str, n_batches: int = 4) -> DataFrame:
+    """Merge the deliveries of ``flights`` batch by batch in arrival order and return the current table."""
+    for batch in arrival_batches(flights, n_batches):
+        merge_flights(spark, target, batch)
     return read_current(spark, target)
 
 
+# ---------------------------------------------------------------- flight history
+
+
+VERSION_COLS = [c for c in FLIGHT_COLS if c not in ("flight_id", "loaded_at")]
+
+
+def read_history(spark: SparkSession, target: str) -> DataFrame:
+    """Every version of every flight with the time span in which it was the latest known."""
+    newest = F.max("merge_no").over(Window.partitionBy("flight_id"))
+    return (spark.read.parquet(target).withColumn("_newest", newest).where((F.col("merge_no") == F.col("_newest")) & F.col("version").isNotNull())
+            .select("flight_id", "version", *VERSION_COLS, F.col("loaded_at").alias("valid_from"), "valid_to"))
+
+
+def versions(deliveries: DataFrame) -> DataFrame:
+    """Number the versions of each flight and close each with the start of the next.
+
+    A delivery that repeats the one before it in all but ``loaded_at`` is no version: its
+    ``version`` is null."""
+    in_order = Window.partitionBy("flight_id").orderBy("loaded_at")
+    content = F.struct(*VERSION_COLS)
+    is_new = ~F.lag(content).over(in_order).eqNullSafe(content)
+    start = F.when(F.col("_new"), F.col("loaded_at"))
+    following = in_order.rowsBetween(1, Window.unboundedFollowing)
+    return (deliveries.withColumn("_new", is_new)
+            .withColumn("version", F.when(F.col("_new"), F.count(F.when(F.col("_new"), 1)).over(in_order).cast("int")))
+            .withColumn("valid_to", F.when(F.col("_new"), F.min(start).over(following))).drop("_new"))
+
+
+def merge_history(spark: SparkSession, target: str, batch: DataFrame) -> None:
+    """Merge one delivery batch into the history.
+
+    A flight with a delivery that the target lacks is written anew, with all its deliveries, under the
+    number of this merge; readers take each flight from its last merge.  So a late delivery
+    may fall between stored ones, and the order and size of batches don't matter.  Merges of one
+    target must run one after another."""
+    new = batch.select(*FLIGHT_COLS).distinct()
+    merge_no = 0
+    if path_exists(spark, target):
+        stored = spark.read.parquet(target)
+        merge_no = (stored.agg(F.max("merge_no")).first()[0] or 0) + 1
+        new = new.join(stored.select("flight_id", "loaded_at"), ["flight_id", "loaded_at"], "left_anti").select(*FLIGHT_COLS)
+        known = stored.select(*FLIGHT_COLS).join(new.select("flight_id"), "flight_id", "left_semi")
+        new = new.unionByName(known.select(*FLIGHT_COLS)).distinct()
+    (versions(new).withColumn("merge_no", F.lit(merge_no)).write.mode("append").partitionBy("merge_no").parquet(target))
+
+
+def history_in_arrival_batches(spark: SparkSession, flights: DataFrame, target: str, n_batches: int = 4) -> DataFrame:
+    """Merge the deliveries of ``flights`` batch by batch in arrival order and return the history."""
+    for batch in arrival_batches(flights, n_batches):
+        merge_history(spark, target, batch)
+    return read_history(spark, target)
+
+
 # ---------------------------------------------------------------- resumable corpus load
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from lexiroute.operators.flights import current_flights
 from lexiroute.plans import corpus_sql
-from lexiroute.plans.incremental import load_corpus_resumable, merge_flights, read_current, upsert_in_arrival_batches
+from lexiroute.plans.incremental import (load_corpus_resumable, merge_flights, merge_history, read_current, read_history,
+                                         upsert_in_arrival_batches)
 from lexiroute.sources.tables import read_table
 from tests.conftest import data_root
 from tests.oracle import assert_same, rows_of_spark
@@ -47,3 +48,17 @@ def test_files_and_flights_that_arrive_later_are_added(spark, sf_small, tmp_path
     for part in (flights.where("flight_id % 2 = 0"), flights, flights):
         current = upsert_in_arrival_batches(spark, part, str(tmp_path / "flights"))
     assert rows_of_spark(current) == rows_of_spark(current_flights(flights))
+
+
+def test_history_is_the_same_in_any_order(spark, tmp_path):
+    # Made-up deliveries of two flights: delays at each time of loading, one of them repeated, one changed back.
+    delays = [(1, 1, 5.0), (1, 2, 5.0), (1, 3, 9.0), (1, 4, 5.0), (1, 4, 5.0), (2, 2, None), (2, 5, None), (2, 6, 1.0)]
+    rows = spark.createDataFrame(delays, "flight_id long, hour long, dep_delay double").selectExpr(
+        "flight_id", "'XX' carrier", "1L src", "'AAA' source", "2L dst", "'BBB' dest", "dep_delay", "dep_delay dep_delay_new",
+        "0D dep_del15", "timestamp_seconds(0) dep_time", "timestamp_seconds(hour * 3600) loaded_at")
+    for name, order in (("forwards", [1, 2, 3, 4, 5, 6]), ("mixed", [4, 1, 6, 3, 3, 2, 5, 1])):
+        for hour in order:
+            merge_history(spark, str(tmp_path / name), rows.where(F.hour("loaded_at") == hour))
+        got = read_history(spark, str(tmp_path / name)).select("flight_id", "version", "dep_delay", F.hour("valid_from"), F.hour("valid_to"))
+        assert sorted(map(tuple, got.collect())) == [(1, 1, 5.0, 1, 3), (1, 2, 9.0, 3, 4), (1, 3, 5.0, 4, None),
+                                                     (2, 1, None, 2, 6), (2, 2, 1.0, 6, None)]

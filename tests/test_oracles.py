@@ -13,11 +13,12 @@ CORPUS = ["read_corpus_lines", "read_corpus_documents", "read_stopwords", "token
           "word_counts", "word_counts_by_year", "vocabulary_size", "total_words", "rank_words", "top_words",
           "document_frequency", "stopword_share", "top_words_per_file", "tfidf_top_terms",
           "vocabulary_growth_by_year", "collection_vocabulary_difference", "repeated_lines_across_files",
-          "bigram_counts", "corpus_word_report"]
+          "bigram_counts", "corpus_word_report", "collection_keywords", "exam_question_bank"]
 FLIGHTS = ["departures_by_delay", "delayed_departures", "itinerary_legs", "early_legs", "destinations",
            "two_hop_paths", "next_onward_flight", "feasible_connections", "delay_stats_by_origin", "on_time_by_carrier_month",
            "busiest_airport_pairs", "worst_delays_per_origin_day", "unknown_flight_codes", "flight_delay_report",
-           "carrier_delay_summary"]
+           "carrier_delay_summary", "departures_by_carrier_hour", "delay_against_trend", "airport_scorecard",
+           "schedule_reconciliation", "flight_history", "alternate_airports"]
 NETWORK = ["property_graph", "degrees", "in_degrees", "out_degrees", "in_out_degrees", "transfer_ratios",
            "graph_size", "triangle_counts", "global_triangle_count", "clustering_coefficient",
            "degree_distribution", "airline_network_summary", "reciprocal_routes", "route_dedup",
