@@ -17,7 +17,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiroute.functions.ranking import top_k_per_group
+from lexiroute.functions.ranking import dense_rank_rows, top_k_per_group
 
 
 def check_parameters(min_support: float, min_confidence: float | None = None, k: int | None = None) -> None:
@@ -201,6 +201,44 @@ def maximal_itemsets(itemsets: DataFrame, group_cols: Sequence[str] = ("collecti
     return itemsets.join(subsets, [*group_cols, "items"], "left_anti")
 
 
+def closed_itemsets(basket_df: DataFrame, min_support: float, group_cols: Sequence[str] = ("collection",)) -> DataFrame:
+    """Frequent sets to which no word can be added without losing baskets.
+
+    They stand for all frequent sets: each is part of a closed one, with its ``freq`` the greatest among
+    those.  A group of one basket has one closed set, however many words it holds.
+
+    Starts from the words that all baskets of a group share.  Each round adds every possible word to the
+    newest sets, and with it all words that then occur in the same baskets.  Baskets are cut to frequent
+    words and equal ones counted together before."""
+    from lexiroute.session import checkpoint_root
+
+    check_parameters(min_support)
+    checkpoint_root(basket_df.sparkSession)
+    group, keyed = list(group_cols), basket_df.select(*group_cols, "items")
+    words = _frequent_words(keyed, group, min_support).checkpoint(eager=True)
+    patterns = _cut_to(keyed, words, group).groupBy(*group, F.col("items").alias("_basket")).agg(
+        F.count(F.lit(1)).alias("_times")).checkpoint(eager=True)
+    need = words.groupBy(*group).agg(_need(F.max("_n"), min_support).alias("_need"))
+    newest = words.groupBy(*group).agg(F.array_sort(F.collect_list(F.when(F.col("freq") == F.col("_n"), F.col("item")))).alias("items"),
+                                       F.max("_n").alias("freq")).checkpoint(eager=True)
+    found = newest
+    while not newest.isEmpty():
+        more = F.array_except("_basket", "items")
+        held = (newest.drop("freq").join(patterns, group).where(F.size(F.array_except("items", "_basket")) == 0)
+                      .select(*group, "items", "_times", more.alias("_more"), F.explode(more).alias("_added")))
+        together = held.select(*group, "items", "_added", "_times", F.explode("_more").alias("_word")).groupBy(
+            *group, "items", "_added", "_word").agg(F.sum("_times").alias("_times"))
+        wider = together.groupBy(*group, "items", "_added").agg(
+            F.max("_times").alias("freq"), F.collect_list(F.struct("_times", "_word")).alias("_words"))
+        always = F.transform(F.filter("_words", lambda w: w["_times"] == F.col("freq")), lambda w: w["_word"])
+        newest = (wider.join(need, group).where(F.col("freq") >= F.col("_need"))
+                       .select(*group, F.array_sort(F.concat("items", always)).alias("items"), "freq").distinct()
+                       .join(found.select(*group, "items"), [*group, "items"], "left_anti")
+                       .select(*group, "items", "freq").checkpoint(eager=True))
+        found = found.unionByName(newest)
+    return found.where(F.size("items") > 0)
+
+
 def cooccurring_pairs(basket_df: DataFrame, min_share: float, group_cols: Sequence[str] = ("collection",)) -> DataFrame:
     """Word pairs found together in at least ``ceil(min_share * N)`` baskets of a group,
     with joint and single basket counts and their Jaccard index.
@@ -251,3 +289,19 @@ def sampled_top_itemsets(basket_df: DataFrame, min_support: float, k: int, fract
     return (top_frequent_itemsets(sample, min_support, k, group_cols).join(m, list(group_cols))
             .select(*group_cols, "rank", "items", (F.col("freq") / F.col("n_sample")).alias("est_support"), "n_sample",
                     F.sqrt(F.lit(math.log(2.0 / failure_probability) / 2) / F.col("n_sample")).alias("error_bound")))
+
+
+def sampled_closed_itemsets(basket_df: DataFrame, min_support: float, one_in: int = 5, failure_probability: float = 0.01,
+                            group_cols: Sequence[str] = ("collection",)) -> DataFrame:
+    """The closed frequent sets of a random sample of each group's baskets, with their estimated support.
+
+    The sample has exactly one in ``one_in`` baskets, rounded up.  ``max_error`` bounds how far the
+    support of a set chosen before the draw may be from the estimate, except with
+    ``failure_probability`` (Hoeffding)."""
+    group = list(group_cols)
+    dealt = dense_rank_rows(basket_df.select(*group, "items").withColumn("_draw", F.rand()), group, [F.col("_draw").asc()], "_place")
+    sizes = dealt.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / F.lit(one_in)).alias("n_sampled"))
+    sample = dealt.join(sizes, group).where(F.col("_place") <= F.col("n_sampled"))
+    return closed_itemsets(sample, min_support, group).join(sizes, group).select(
+        *group, "items", (F.col("freq") / F.col("n_sampled")).alias("est_support"), "n_sampled",
+        F.sqrt(F.lit(math.log(2.0 / failure_probability) / 2) / F.col("n_sampled")).alias("max_error"))

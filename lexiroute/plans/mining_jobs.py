@@ -70,3 +70,14 @@ def corpus_itemset_report(spark: SparkSession, tables_dir: str, min_support: flo
     mining.check_parameters(min_support, min_confidence, k)
     top = mining.top_frequent_itemsets(_baskets(spark, tables_dir), min_support, k)
     return top.select("collection", "rank", "items", F.col("freq").cast("bigint"))
+
+
+def frequent_itemsets_by_year(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Frequent word sets per collection and exam year, condensed to those that no further word
+    joins without losing files: a year with one file would otherwise list every subset of its words."""
+    return mining.closed_itemsets(_baskets(spark, tables_dir), min_support, ("collection", "year"))
+
+
+def sampled_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Closed frequent word sets of a fifth of each collection's files, with a bound on their error."""
+    return mining.sampled_closed_itemsets(_baskets(spark, tables_dir), min_support)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexiroute.functions.timecols import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_hour_start
-from lexiroute.operators.flights import FLIGHT_COLS
-from lexiroute.session import path_exists
+from lexiroute.operators.flights import FLIGHT_COLS, current_flights
+from lexiroute.session import checkpoint_root, path_exists
 from lexiroute.streaming.common import (latest_snapshot, previous_snapshot, run_available,
                                          write_batch_version)
 
@@ -128,37 +128,39 @@ def origin_delay_state(spark: SparkSession, landing: str, target: str, checkpoin
     """Per-origin delay statistics over the current version of every flight, kept up to
     date as records and corrections stream in.
 
-    The state store keeps each flight's versions with their arrival times.  For the
-    flights touched by a micro-batch, the current version is the newest of all versions
-    and the replaced one the newest that arrived earlier; a change yields a retraction of
-    the replaced version and an insertion of the current one.  The statistics are sums of
+    ``target/versions`` holds one row each time a flight changes.  A micro-batch takes the newest record
+    of each of its flights and looks up the version known before; a newer record retracts that
+    version and counts instead.  The statistics are sums of
     these signed rows, and the maximum delay comes from a signed multiset of
     (origin, delay) counts, so retractions are exact.  Each micro-batch adds its deltas to
     the previous batch's totals and writes the new full totals (one row per origin, and
     per origin and delay value) under its batch number, so a batch reads one snapshot
     whatever the number of batches before it."""
-    stream = _tag_arrival(flight_stream(spark, landing))
-    versions = stream.groupBy("flight_id").agg(
-        F.collect_list(F.struct("loaded_at", ARRIVED, "source", "dep_delay", "dep_del15")).alias("v"),
-        F.max(ARRIVED).alias("_now"))
-    sums_path, delays_path = f"{target}/sums", f"{target}/delays"
-
-    def deltas_of(df):
-        cur = F.array_max("v")
-        prev = F.array_max(F.filter("v", lambda x: x[ARRIVED] < F.col("_now")))
-        changed = df.select(cur.alias("cur"), prev.alias("prev")).where(
-            F.col("prev").isNull() | (F.col("cur.loaded_at") > F.col("prev.loaded_at")))
-        signed = F.array(
-            F.when(F.col("prev").isNotNull(), F.struct(F.col("prev.source").alias("source"), F.lit(-1).alias("sign"),
-                                                        F.col("prev.dep_delay").alias("dep_delay"),
-                                                        F.col("prev.dep_del15").alias("dep_del15"))),
-            F.struct(F.col("cur.source").alias("source"), F.lit(1).alias("sign"),
-                     F.col("cur.dep_delay").alias("dep_delay"), F.col("cur.dep_del15").alias("dep_del15")))
-        return changed.select(F.explode(F.filter(signed, lambda x: x.isNotNull())).alias("d")).select("d.*")
+    versions_path, sums_path, delays_path = f"{target}/versions", f"{target}/sums", f"{target}/delays"
+    counted = ["source", "dep_delay", "dep_del15"]
+    checkpoint_root(spark)
+
+    def deltas_of(batch, batch_id):
+        s = batch.sparkSession
+        changed = current_flights(batch, counted)
+        if path_exists(s, versions_path):
+            before = s.read.schema(changed.schema.add("batch_id", "long")).parquet(versions_path).where(F.col("batch_id") < batch_id)
+            before = before.join(changed.select("flight_id"), "flight_id", "left_semi").groupBy("flight_id").agg(
+                F.max(F.struct("loaded_at", *counted)).alias("_before"))
+            changed = changed.join(before, "flight_id", "left").where(
+                F.col("_before").isNull() | (F.col("loaded_at") > F.col("_before.loaded_at")))
+        else:
+            changed = changed.withColumn("_before", F.lit(None).cast(
+                "struct<loaded_at:timestamp,source:string,dep_delay:double,dep_del15:double>"))
+        changed = changed.checkpoint(eager=True)
+        write_batch_version(changed.drop("_before"), batch_id, versions_path)
+        added = changed.select(F.lit(1).alias("sign"), *counted)
+        return added.unionByName(changed.where(F.col("_before").isNotNull()).select(
+            F.lit(-1).alias("sign"), *[F.col(f"_before.{c}").alias(c) for c in counted]))
 
     def sink(batch, batch_id):
         s = batch.sparkSession
-        df = deltas_of(batch)
+        df = deltas_of(batch, batch_id)
         known = F.col("dep_delay").isNotNull()
         sums = df.groupBy("source").agg(
             F.sum("sign").alias("n"), F.sum(F.when(known, F.col("sign")).otherwise(0)).alias("n_delay"),
@@ -175,7 +177,7 @@ def origin_delay_state(spark: SparkSession, landing: str, target: str, checkpoin
                 merged = merged.where(F.col("n") != 0)
             write_batch_version(merged, batch_id, path)
 
-    run_available(versions.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("update"))
+    run_available(flight_stream(spark, landing).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
     sums = latest_snapshot(spark, sums_path)
     delays = latest_snapshot(spark, delays_path)
     max_delay = delays.where(F.col("n") > 0).groupBy("source").agg(F.max("dep_delay").alias("max_delay"))

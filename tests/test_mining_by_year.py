@@ -6,7 +6,7 @@ from math import ceil
 
 import pytest
 
-from lexiroute.operators.mining import top_frequent_itemsets
+from lexiroute.operators.mining import closed_itemsets, sampled_closed_itemsets, top_frequent_itemsets
 from lexiroute.plans import mining_jobs
 
 
@@ -29,3 +29,33 @@ def test_top_itemsets_match_a_full_count(spark, min_support, k):
 def test_every_year_is_answered(spark, sf_check):
     rows = mining_jobs.top_itemsets_by_year(spark, sf_check).collect()
     assert len({(r.collection, r.year) for r in rows}) > 20 and max(r.rank for r in rows) == 20
+
+
+def closed_by_brute_force(baskets, min_support):
+    """All intersections of enough baskets, with the number of baskets that contain them."""
+    sets = [frozenset(b) for b in baskets]
+    shared = {frozenset.intersection(*some) for n in range(max(1, ceil(min_support * len(sets))), len(sets) + 1)
+              for some in combinations(sets, n)}
+    return sorted((sorted(x), sum(x <= b for b in sets)) for x in shared if x)
+
+
+@pytest.mark.parametrize("min_support", [0.0, 0.4, 0.7, 1.0])
+def test_closed_itemsets_match_all_intersections(spark, min_support):
+    groups = {"x": ["abcdefgh", "abcdefg", "abcde", "abxyz", "abcdefgh"], "y": ["abcdefghij"], "z": [""], "e": ["abc", "", "bcd", "cde", "ace", "abcde"]}
+    df = spark.createDataFrame([(g, sorted(b)) for g, bs in groups.items() for b in bs], "collection string, items array<string>")
+    rows = closed_itemsets(df, min_support).collect()
+    for g, baskets in groups.items():
+        assert sorted((r["items"], r.freq) for r in rows if r.collection == g) == closed_by_brute_force(baskets, min_support)
+
+
+def test_sampled_closed_itemsets(spark):
+    baskets = [["a", "b"] if i % 50 else ["a"] for i in range(2001)]
+    df = spark.createDataFrame([("x", b) for b in baskets], "collection string, items array<string>")
+    rows = {tuple(r["items"]): r for r in sampled_closed_itemsets(df, 0.9).collect()}
+    assert set(rows) == {("a",), ("a", "b")} and {r.n_sampled for r in rows.values()} == {401}
+    assert rows["a",].est_support == 1.0 and abs(rows["a", "b"].est_support - 0.98) < rows["a", "b"].max_error < 0.09
+
+
+def test_a_year_with_one_file_has_one_closed_set(spark, sf_check):
+    rows = mining_jobs.frequent_itemsets_by_year(spark, sf_check).collect()
+    assert len({(r.collection, r.year) for r in rows}) > 20 and max(len(r["items"]) for r in rows) > 100
