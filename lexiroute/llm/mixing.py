@@ -39,8 +39,7 @@ def mixing_exponent(sources: DataFrame, repetition_limit: float | None = None,
     for _ in range(ROUNDS):
         width = (high - low) / parts
         grid = F.explode(F.sequence(F.lit(0), F.lit(parts)))
-        largest = sources.agg(F.max("tokens").alias("largest"))
-        tried = (sources.crossJoin(F.broadcast(largest)).select((F.col("tokens") / F.col("largest")).alias("n"), grid.alias("i"))
+        tried = (sources.select((F.col("tokens") / sources.agg(F.max("tokens")).scalar()).alias("n"), grid.alias("i"))
                         .withColumn("e", F.lit(low) + F.col("i") * F.lit(width))
                         .withColumn("w", F.pow("n", "e"))
                         .groupBy("i").agg(F.sum("w").alias("w"), F.sum(F.col("w") * F.log("w")).alias("wlogw"),
@@ -66,12 +65,12 @@ def block_passes(counted: DataFrame, repetition_limit: float | None = None,
     blocks = stored(counted.groupBy("source", "block").agg(F.sum("n_tokens").alias("tokens")), "blocks")
     sources = stored(blocks.groupBy("source").agg(F.sum("tokens").alias("tokens")), "sources")
     exponent = mixing_exponent(sources.where("tokens > 0"), repetition_limit, target_entropy)
-    total = sources.agg(F.max("tokens").alias("largest"),
-                        F.sum(F.when(F.col("tokens") > 0, F.pow("tokens", F.lit(exponent)))).alias("all_weights"))
-    budgets = sources.crossJoin(F.broadcast(total)).select(
+    largest = sources.agg(F.max("tokens")).scalar()
+    all_weights = sources.agg(F.sum(F.when(F.col("tokens") > 0, F.pow("tokens", F.lit(exponent))))).scalar()
+    budgets = sources.select(
         F.col("source").alias("_source"), F.col("tokens").alias("source_tokens"),
-        F.when(F.col("tokens") > 0, F.pow("tokens", F.lit(exponent)) / F.col("all_weights")).otherwise(0.0).alias("weight"),
-        F.when(F.col("tokens") > 0, F.pow(F.col("tokens") / F.col("largest"), F.lit(exponent - 1))).otherwise(1.0).alias("repeat"))
+        F.when(F.col("tokens") > 0, F.pow("tokens", F.lit(exponent)) / all_weights).otherwise(0.0).alias("weight"),
+        F.when(F.col("tokens") > 0, F.pow(F.col("tokens") / largest, F.lit(exponent - 1))).otherwise(1.0).alias("repeat"))
     rounds = F.explode(F.sequence(F.lit(0), F.ceil(F.col("repeat") - 1e-9).cast("int") - 1)).alias("pass")
     dealt = blocks.join(budgets, F.col("source").eqNullSafe(F.col("_source"))).select("*", rounds)
     order = Window.partitionBy("source", "pass").orderBy(F.xxhash64("source", "pass", "block"), "block")
