@@ -173,3 +173,10 @@ def approx_triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     from lexiroute.operators import graph_iterative as gi
 
     return gi.approx_triangle_count(route_graph(spark, tables_dir))
+
+
+def airline_critical_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airline, the airports whose closure would split its route network."""
+    from lexiroute.operators.resilience import critical_airports
+
+    return critical_airports(route_graph(spark, tables_dir))
