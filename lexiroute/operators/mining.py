@@ -241,7 +241,7 @@ def closed_itemsets(basket_df: DataFrame, min_support: float, group_cols: Sequen
 
 def cooccurring_pairs(basket_df: DataFrame, min_share: float, group_cols: Sequence[str] = ("collection",)) -> DataFrame:
     """Word pairs found together in at least ``ceil(min_share * N)`` baskets of a group,
-    with joint and single basket counts and their Jaccard index.
+    with joint and single basket counts, the group's size and their Jaccard index.
 
     Counted level-wise rather than by full itemset mining (which at a low share would
     enumerate every frequent set of any size): words below the threshold cannot be in a
@@ -266,11 +266,11 @@ def cooccurring_pairs(basket_df: DataFrame, min_share: float, group_cols: Sequen
     right = frequent.select(*group_cols, "file_id", F.col("w").alias("word_b"))
     pairs = left.join(right, [*group_cols, "file_id"]).where(F.col("word_a") < F.col("word_b"))
     counted = (pairs.groupBy(*group_cols, "word_a", "word_b").agg(F.count(F.lit(1)).alias("n_both"))
-                    .join(n, list(group_cols)).where(F.col("n_both") >= need).drop("_n"))
+                    .join(n, list(group_cols)).where(F.col("n_both") >= need))
     a = singles.select(*group_cols, F.col("w").alias("word_a"), F.col("n_w").alias("n_a"))
     b = singles.select(*group_cols, F.col("w").alias("word_b"), F.col("n_w").alias("n_b"))
     out = counted.join(a, [*group_cols, "word_a"]).join(b, [*group_cols, "word_b"])
-    return out.select(*group_cols, "word_a", "word_b", "n_both", "n_a", "n_b",
+    return out.select(*group_cols, "word_a", "word_b", "n_both", "n_a", "n_b", F.col("_n").alias("n_files"),
                       (F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))).alias("jaccard"))
 
 

@@ -50,7 +50,12 @@ def maximal_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support:
 
 def cooccurring_word_pairs(spark: SparkSession, tables_dir: str, min_share: float = 0.2) -> DataFrame:
     """Word pairs occurring together in at least ``min_share`` of a collection's files."""
-    return mining.cooccurring_pairs(_baskets(spark, tables_dir), min_share)
+    return mining.cooccurring_pairs(_baskets(spark, tables_dir), min_share).drop("n_files")
+
+
+def word_cooccurrence_by_year(spark: SparkSession, tables_dir: str, min_share: float = 0.2) -> DataFrame:
+    """Word pairs occurring together in at least ``min_share`` of the files of a collection and exam year."""
+    return mining.cooccurring_pairs(_baskets(spark, tables_dir), min_share, ("collection", "year"))
 
 
 def top_itemsets_by_year(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT, k: int = TOP_K) -> DataFrame:

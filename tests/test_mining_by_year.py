@@ -6,7 +6,7 @@ from math import ceil
 
 import pytest
 
-from lexiroute.operators.mining import closed_itemsets, sampled_closed_itemsets, top_frequent_itemsets
+from lexiroute.operators.mining import closed_itemsets, cooccurring_pairs, sampled_closed_itemsets, top_frequent_itemsets
 from lexiroute.plans import mining_jobs
 
 
@@ -59,3 +59,16 @@ def test_sampled_closed_itemsets(spark):
 def test_a_year_with_one_file_has_one_closed_set(spark, sf_check):
     rows = mining_jobs.frequent_itemsets_by_year(spark, sf_check).collect()
     assert len({(r.collection, r.year) for r in rows}) > 20 and max(len(r["items"]) for r in rows) > 100
+
+
+def test_pairs_of_each_year_match_a_full_count(spark):
+    groups = {2020: ["abc", "abd", "", "b", "acd", "cd"], 2021: ["xyz"], 2022: [""]}
+    df = spark.createDataFrame([("c", year, 10 * year + i, sorted(b)) for year, bs in groups.items() for i, b in enumerate(bs)],
+                               "collection string, year int, file_id long, items array<string>")
+    expected = []
+    for year, baskets in groups.items():
+        words = Counter(w for b in baskets for w in b)
+        for (a, b), both in Counter(p for x in baskets for p in combinations(sorted(x), 2)).items():
+            if both >= ceil(0.2 * len(baskets)):
+                expected.append(("c", year, a, b, both, words[a], words[b], len(baskets), both / (words[a] + words[b] - both)))
+    assert sorted(map(tuple, cooccurring_pairs(df, 0.2, ("collection", "year")).collect())) == sorted(expected)

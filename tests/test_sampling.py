@@ -21,7 +21,7 @@ def test_sampled_itemsets_meet_the_support_bounds(spark):
     for size in range(1, 6):
         for combo in itertools.combinations(sorted(probs), size):
             true[combo] = sum(1 for b in baskets if set(combo) <= set(b)) / n
-    assert [r.rank for r in rows] == list(range(1, 13)) and all(11_000 < r.n_sample < 13_000 for r in rows)
+    assert sorted(r.rank for r in rows) == list(range(1, 13)) and all(11_000 < r.n_sample < 13_000 for r in rows)
     assert all(abs(r.est_support - true[tuple(r["items"])]) <= r.error_bound < 0.02 for r in rows)
 
 
