@@ -1,15 +1,18 @@
-"""A hierarchical Pitman-Yor language model of words and their spelling.
-
-Words are dishes of one restaurant.  A word that opens a new table there is drawn from its
-parent, which spells it byte by byte: a restaurant for every pair of preceding bytes, whose
-parent is the restaurant of the last byte, whose parent is that of all bytes.  Customers are
-seated by Gibbs sampling, and predictive probabilities are averaged over the samples.  As in
-word frequencies with one class for the unknown, a word that training has not seen scores as
-"some new word": the chance of a new table times what the parent leaves to unseen words.
-
-The spelling model has at most 256 ** 3 entries, however large the corpus is.  Word counts
-grow with the corpus and stay distributed; only the most frequent words, whose number is
-bounded by ``FREQUENT_WORDS``, are broadcast."""
+"""A hierarchical Pitman-Yor language model of words in context and their spelling.
+
+Every word has a restaurant for the words that follow it; a text's end precedes the next
+text's first word.  A word that opens a new table there is drawn from the parent, one restaurant
+of all words.  A new table there is drawn from the next parent, which spells the word byte by
+byte: a restaurant for every pair of preceding bytes, whose parent is the restaurant of the last
+byte, whose parent is that of all bytes.  Customers are seated by Gibbs sampling; numbers of
+tables are averaged over the samples.  How much a preceding word counts depends on the texts: the
+restaurants of words share the strength that best predicts each token from the others.  As in word frequencies with one class for the unknown, a
+word that training has not seen scores as "some new word": the chance of new tables times what
+spelling leaves to unseen words.
+
+The spelling model has at most 256 ** 3 entries, however large the corpus is.  Counts of words
+and pairs grow with the corpus and stay distributed; only the most frequent ones, whose number
+is bounded by ``FREQUENT``, are broadcast."""
 
 from __future__ import annotations
 
@@ -18,16 +21,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lexiroute.llm.bytewords import gathered, split_words, text_blocks, word_hashes
 from lexiroute.llm.tables import stored
 from lexiroute.sources.tables import read_table
 
-FREQUENT_WORDS = 1 << 19
+FREQUENT = 1 << 19
 DISCOUNT, STRENGTH = 0.6, 1.0
 SAMPLES, BURN_IN = 6, 4
+MOST_SWEEPS = 10  # over the restaurants of words, which mostly settle after two or three
+STRENGTHS = [4.0 ** k for k in range(-1, 10)]  # to choose from for words in context
 END = b"\n"  # no word has this byte
 
 
@@ -151,107 +157,197 @@ def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(code, pa.int64()), pa.array(n, pa.int64())], ["code", "n"])
 
 
+def _neighbours(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of each token's preceding token and of itself, and its text.  Ends are 0."""
+    words = split_words(texts)
+    is_end = np.ones(len(words.text) + len(texts), bool)
+    is_end[np.arange(len(words.text)) + words.text] = False
+    token = np.zeros(len(is_end), np.int64)
+    token[~is_end] = word_hashes(words).view(np.int64)
+    return np.concatenate([[0], token[:-1]]), token, np.cumsum(is_end) - is_end
+
+
+def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One 64-bit key of two hashes; ``_pair_key`` does the same for columns."""
+    word = word.view(np.uint64)
+    return context ^ (word << np.uint64(1) | word >> np.uint64(63)).view(np.int64)
+
+
+def _pair_key() -> Column:
+    return F.col("context").bitwiseXOR(F.shiftleft("word", 1).bitwiseOR(F.shiftrightunsigned("word", 63)))
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in text_blocks(batches):
+        context, word, _ = _neighbours(piece.column("text").to_pylist())
+        _, first, n = np.unique(pair_keys(context, word), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_pydict({"context": context[first], "word": word[first], "n": n})
+
+
 class LanguageModel(NamedTuple):
-    """``vocabulary`` has the ``key``, count ``c`` and mean number of ``tables`` of each word;
-    ``n_tables`` sums them up, ``spelled`` is the parent's probability of all known words, and
-    ``discount`` comes from how many words occur once and twice."""
+    """``vocabulary`` has the ``key`` and count ``c`` of each word, log10 of its probability
+    among all words (``log10_word``) and of what its own restaurant leaves to that parent
+    (``log10_left``).  ``pairs`` has the ``key`` and count ``c`` of each pair of neighbours, and
+    log10 of how much likelier the second is than by the parent alone (``gain``)."""
 
     vocabulary: DataFrame
-    spelling: Spelling
+    pairs: DataFrame
     n_tokens: int
     n_words: int
-    n_tables: float
-    spelled: float
-    discount: float
+    log10_new: float  # of the probability of some new word
+
 
-    def weight(self, c, tables, log10_spelled):
-        """Probability weight of a known word, for columns as for arrays."""
-        return c - self.discount * tables + (STRENGTH + self.discount * self.n_tables) * 10.0 ** log10_spelled
+def _discount(rows: DataFrame, customers: str) -> float:
+    """The discount of a restaurant, from how many dishes have one customer and two."""
+    once, twice = rows.agg(F.count_if(F.col(customers) == 1), F.count_if(F.col(customers) == 2)).first()
+    return min(max(once / max(once + 2 * twice, 1), 0.01), 0.95)
 
-    @property
-    def log10_new(self) -> float:
-        """log10 of the probability of some new word."""
-        return float(np.log10((STRENGTH + self.discount * self.n_tables) * max(1 - self.spelled, 1e-9) / (STRENGTH + self.n_tokens)))
+
+def _with_tables(rows: DataFrame, discount: float) -> DataFrame:
+    """Seat the ``customers`` of each row given the weight of a ``new_table``; adds ``tables``."""
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                customers, weight = (batch.column(c).to_numpy().astype(float) for c in ("customers", "new_table"))
+                rng = np.random.default_rng(int(np.bitwise_xor.reduce(batch.column("key").to_numpy().view(np.uint64))))
+                mean = sum(seated(customers, weight, rng, discount) for _ in range(SAMPLES)) / SAMPLES
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(mean)], [*batch.schema.names, "tables"])
+
+    return rows.mapInArrow(seat, StructType([*rows.schema.fields, StructField("tables", DoubleType())]))
+
+
+def _all_words(known: DataFrame, pairs: DataFrame) -> tuple[DataFrame, float]:
+    """Seat one customer in the restaurant of all words for each of the ``tables`` of ``pairs``.
+
+    Returns each word's ``key``, ``c``, probability ``p`` and the number of tables ``opened`` in
+    its own restaurant; and log10 of the probability of a new word."""
+    sent = pairs.groupBy(F.col("word").alias("key")).agg(F.round(F.sum("tables")).alias("customers"))
+    opened = pairs.groupBy(F.col("context").alias("key")).agg(F.sum("tables").alias("opened"))
+    waiting = stored(known.join(sent, "key").join(opened, "key"), "customers")
+    own = _discount(waiting, "customers")
+    customers, tables = waiting.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.count(F.lit(1))).first()
+    for _ in range(2):
+        seats = stored(_with_tables(waiting.withColumn("new_table", (STRENGTH + own * tables) * F.col("spelled")), own), "seats")
+        tables, spelled = seats.agg(F.coalesce(F.sum("tables"), F.lit(0.0)), F.coalesce(F.sum("spelled"), F.lit(0.0))).first()
+    new, total = STRENGTH + own * tables, STRENGTH + customers
+    p = (F.col("customers") - own * F.col("tables") + new * F.col("spelled")) / total
+    return seats.select("key", "c", p.alias("p"), "opened"), float(np.log10(new * max(1 - spelled, 1e-9) / total))
+
+
+def _beside(pairs: DataFrame, side: str, words: DataFrame, often: Column, *values: str) -> DataFrame:
+    """Add ``values`` of the word on one ``side`` of each pair.  Frequent words are broadcast, so
+    no task has to gather all pairs of one."""
+    frequent, rare = (words.where(w).select(F.col("key").alias(side), *values) for w in (often, ~often))
+    return pairs.join(F.broadcast(frequent), side).unionByName(
+        pairs.join(F.broadcast(frequent.select(side)), side, "left_anti").join(rare, side))
+
+
+def _strength(pairs: DataFrame, discount: float) -> float:
+    """The strength under which each token is likeliest, given all others of its context."""
+    customers, tables = F.col("customers"), F.col("tables")
+
+    def likelihood(strength: float) -> Column:
+        alone = (strength + discount * (F.col("opened") - 1)) * F.col("p")
+        others = customers - 1 - discount * F.least(tables, customers - 1) + (strength + discount * F.col("opened")) * F.col("p")
+        return F.sum(customers * F.log(F.when(customers == 1, alone).otherwise(others) / (strength + F.col("c") - 1)))
+
+    found = pairs.agg(*[likelihood(x).alias(str(k)) for k, x in enumerate(STRENGTHS)]).first()
+    return STRENGTH if found[0] is None else STRENGTHS[int(np.argmax(found))]
 
 
 def train(docs: DataFrame) -> LanguageModel:
     """Fit the model to the texts of ``docs``.  Without documents every word is unknown."""
-    spark = docs.sparkSession
-    counted = stored(docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(_word_counts, "word binary, n long")
+    texts = docs.select(F.col("text").cast("binary").alias("text"))
+    counted = stored(texts.mapInArrow(_word_counts, "word binary, n long")
                      .groupBy(F.col("word").alias("text")).agg(F.sum("n").alias("c")), "word-counts")
     triples = counted.select("text").mapInArrow(_triples, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
     triples = triples.sort_values("code")
-    spelling = spelling_model(triples["code"].to_numpy(np.int64), triples["n"].to_numpy(np.float64))
-    n_tokens, n_words, once, twice = counted.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1)),
-                                                 F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).first()
-    discount = min(max(once / max(once + 2 * twice, 1), 0.01), 0.95)
-    model = spark.sparkContext.broadcast(spelling)
+    spelling = docs.sparkSession.sparkContext.broadcast(
+        spelling_model(triples["code"].to_numpy(np.int64), triples["n"].to_numpy(np.float64)))
 
-    def seat(batches: Iterator[pa.RecordBatch], tables: float) -> Iterator[pa.RecordBatch]:
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_blocks(batches):
             data, start, end, hashes = _words_of(piece)
-            c = piece.column("c").to_numpy().astype(float)
-            spelled = 10 ** spelling_log10(model.value, data, start, end)
-            weight = (STRENGTH + discount * tables) * spelled
-            rng = np.random.default_rng(int(np.bitwise_xor.reduce(hashes)))
-            mean = sum(seated(c, weight, rng, discount) for _ in range(SAMPLES)) / SAMPLES
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), piece.column("c"), pa.array(mean),
-                                              pa.array(spelled)], ["key", "c", "tables", "spelled"])
-
-    schema, tables = "key long, c long, tables double, spelled double", float(n_words)
-    tables = counted.mapInArrow(lambda b: seat(b, tables), schema).agg(F.sum("tables")).first()[0] or 0.0
-    vocabulary = stored(counted.mapInArrow(lambda b, t=tables: seat(b, t), schema), "vocabulary")
-    tables, known = vocabulary.agg(F.coalesce(F.sum("tables"), F.lit(0.0)), F.coalesce(F.sum("spelled"), F.lit(0.0))).first()
-    return LanguageModel(vocabulary.drop("spelled"), spelling, int(n_tokens), int(n_words), tables, known, discount)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), piece.column("c"), pa.array(
+                10 ** spelling_log10(spelling.value, data, start, end))], ["key", "c", "spelled"])
+
+    known = stored(counted.mapInArrow(spell, "key long, c long, spelled double"), "spelled")
+    n_tokens, n_words = known.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
+    often = F.col("c") > n_tokens / FREQUENT
+
+    pairs = stored(texts.mapInArrow(_pair_counts, "context long, word long, n long")
+                   .groupBy("context", "word").agg(F.sum("n").alias("customers")), "pair-counts")
+    discount = _discount(pairs, "customers")
+    seats = pairs.withColumn("tables", F.lit(1.0))
+    single = seats.where("customers = 1")
+    words, log10_new = _all_words(known, seats)
+    strength = None
+    for _ in range(MOST_SWEEPS):
+        beside = _beside(_beside(seats, "context", words, often, "opened", "c"), "word", words, often, "p")
+        before, strength = strength, _strength(beside, discount)
+        room = strength + discount * F.col("opened")
+        waiting = beside.where("customers > 1").select("context", "word", "customers", _pair_key().alias("key"), (room * F.col("p")).alias("new_table"))
+        seats = single.unionByName(stored(_with_tables(waiting, discount).select(single.columns), "pair-seats"))
+        words, log10_new = _all_words(known, seats)
+        if strength == before:
+            break
+    room = strength + discount * F.col("opened")
+    gain = F.log10(1 + (F.col("customers") - discount * F.col("tables")) / (room * F.col("p")))
+    gains = _beside(_beside(seats, "context", words, often, "opened"), "word", words, often, "p") \
+        .select(_pair_key().alias("key"), F.col("customers").alias("c"), gain.alias("gain"))
+    vocabulary = words.select("key", "c", F.log10("p").alias("log10_word"), F.log10(room / (strength + F.col("c"))).alias("log10_left"))
+    return LanguageModel(vocabulary, stored(gains, "pairs"), int(n_tokens), int(n_words), log10_new)
 
 
 def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add to each row's ``doc_id``: ``n_tokens``, ``n_known``, ``base_score`` (log10 of the text
     under add-one word frequencies) and ``score`` (log10 under the model).
 
+    Each token of a text precedes one other, the end the first.  So a text's score is the sum of
+    ``log10_word`` and ``log10_left`` over its tokens and of ``gain`` over its pairs.
     A null or empty text has one token, the end.  Repeated rows are scored each."""
-    spark = docs.sparkSession
-    often = model.vocabulary.where(F.col("c") > model.n_tokens / FREQUENT_WORDS).toPandas().sort_values("key")
-    model_only = model._replace(vocabulary=None)
-    shared = spark.sparkContext.broadcast((model_only, often["key"].to_numpy(np.int64), often["c"].to_numpy(np.float64),
-                                           often["tables"].to_numpy(np.float64)))
-    size, customers = float(model.n_tokens + model.n_words + 1), STRENGTH + model.n_tokens
+    size = float(model.n_tokens + model.n_words + 1)
+    # Kind 1 are words, kind 2 pairs; kind 0 has a text's id as key and the sums over frequent ones.
+    values = model.vocabulary.select(F.lit(1).alias("kind"), "key", "c", (F.col("log10_word") + F.col("log10_left")).alias("value")) \
+        .unionByName(model.pairs.select(F.lit(2).alias("kind"), "key", "c", F.col("gain").alias("value")))
+    often = values.where(F.col("c") > model.n_tokens / FREQUENT).toPandas().sort_values("key")
+    shared = docs.sparkSession.sparkContext.broadcast([
+        (k, x["key"].to_numpy(np.int64), np.log10((x["c"].to_numpy(np.float64) + 1) / size), x["value"].to_numpy(np.float64))
+        for k in (1, 2) for x in [often[often["kind"] == k]]])
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with the sums over its frequent words, and one for each other word."""
-        model, keys, counts, tables = shared.value
+        """A row for each text with the sums over what is frequent, and one for each other word and pair."""
         for piece in text_blocks(batches):
-            texts = piece.column("text").to_pylist()
-            words = split_words(texts)
-            hashes, first, which = np.unique(word_hashes(words).view(np.int64), return_index=True, return_inverse=True)
-            spelled = spelling_log10(model.spelling, words.joined, words.start[first], words.end[first])
-            hashes, text = np.append(hashes, 0), np.append(words.text, np.arange(len(texts)))  # with the ends
-            which = np.append(which, np.full(len(texts), len(first)))
-            spelled = np.append(spelled, spelling_log10(model.spelling, words.joined, np.zeros(1, np.int64), np.zeros(1, np.int64)))
-            at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
-            known = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-            c, t = (np.where(known, x[at], 0.0) if len(keys) else np.zeros(len(hashes)) for x in (counts, tables))
-            base = np.log10((c + 1) / size)
-            score = np.log10(model.weight(c, t, spelled) / customers)
-            local = known[which]
-            total = [np.bincount(text[local], x[which[local]], len(texts)) for x in (np.ones(len(c)), base, score)]
-            rest, n = np.unique(text[~local] * len(hashes) + which[~local], return_counts=True)
-            row, word = piece.column("row").to_numpy(), rest % len(hashes)
-            yield pa.RecordBatch.from_pydict({
-                "row": np.append(row, row[rest // len(hashes)]), "is_word": np.arange(len(row) + len(rest)) >= len(row),
-                "key": np.append(row, hashes[word]), "n": np.append(total[0].astype(np.int64), n),
-                "base": np.append(total[1], np.zeros(len(rest))), "score": np.append(total[2], spelled[word])})
+            row = piece.column("row").to_numpy()
+            context, word, text = _neighbours(piece.column("text").to_pylist())
+            n, base, score = np.zeros(len(row), np.int64), np.zeros(len(row)), np.zeros(len(row))
+            for kind, keys, log10_base, value in shared.value:
+                own, which = np.unique(word if kind == 1 else pair_keys(context, word), return_inverse=True)
+                at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
+                local = (keys[at] == own if len(keys) else np.zeros(len(own), bool))[which]
+                if local.any():
+                    found, of = at[which[local]], text[local]
+                    score += np.bincount(of, value[found], len(row))
+                    if kind == 1:
+                        n += np.bincount(of, minlength=len(row))
+                        base += np.bincount(of, log10_base[found], len(row))
+                rest, times = np.unique(text[~local] * len(own) + which[~local], return_counts=True)
+                none = np.zeros(len(rest))
+                yield pa.RecordBatch.from_pydict({"row": row[rest // len(own)], "kind": np.full(len(rest), kind, np.int32),
+                                                  "key": own[rest % len(own)], "n": times, "base": none, "score": none})
+            yield pa.RecordBatch.from_pydict({"row": row, "kind": np.zeros(len(row), np.int32), "key": piece.column("doc_id"), "n": n, "base": base, "score": score})
 
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.col("text").cast("binary").alias("text"))
-    parts = rows.select("row", "text").mapInArrow(sums, "row long, is_word boolean, key long, n long, base double, score double")
-    found = parts.join(model.vocabulary.withColumn("is_word", F.lit(True)), ["key", "is_word"], "left")
-    word, c = F.col("is_word"), F.coalesce("c", F.lit(0))
-    of_word = F.coalesce(F.log10(model.weight(F.col("c"), F.col("tables"), F.col("score")) / customers), F.lit(model.log10_new))
-    total = found.groupBy("row").agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.when(word & F.col("c").isNull(), 0).otherwise(F.col("n"))).alias("n_known"),
-        F.sum(F.when(word, F.col("n") * F.log10((c + 1) / size)).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(word, F.col("n") * of_word).otherwise(F.col("score"))).alias("score"))
-    return rows.select("doc_id", "row").join(total, "row").drop("row")
+    parts = rows.mapInArrow(sums, "row long, kind int, key long, n long, base double, score double")
+    found = parts.join(values, ["key", "kind"], "left")
+    word, pair, n = F.col("kind") == 1, F.col("kind") == 2, F.col("n")
+    return found.groupBy("row").agg(
+        F.max(F.when(F.col("kind") == 0, F.col("key"))).alias("doc_id"),
+        F.sum(F.when(pair, 0).otherwise(n)).alias("n_tokens"),
+        F.sum(F.when(pair | (word & F.col("c").isNull()), 0).otherwise(n)).alias("n_known"),
+        F.sum(F.when(word, n * F.log10((F.coalesce("c", F.lit(0)) + 1) / size)).otherwise(F.col("base"))).alias("base_score"),
+        F.sum(F.when(word, n * F.coalesce("value", F.lit(model.log10_new))).when(pair, n * F.coalesce("value", F.lit(0.0)))
+              .otherwise(F.col("score"))).alias("score")).drop("row")
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

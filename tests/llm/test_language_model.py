@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 
-from lexiroute.llm.language_model import scored, spelling_log10, spelling_model, train
+from lexiroute.llm.language_model import pair_keys, scored, spelling_log10, spelling_model, train
 from tests.llm.rows import ODD_TEXTS, documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -43,6 +43,29 @@ def test_model_beats_add_one_frequencies_on_new_texts(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_preceding_words_count(spark):
+    rng = np.random.default_rng(5)
+    words = made_up_texts(1, 6)[0].split()[:20]
+    texts = [" ".join(words[(k + i) % len(words)] for i in range(30)) for k in rng.integers(0, len(words), 60)]
+    shuffled = [" ".join(rng.permutation(t.split())) for t in texts[50:]]
+    model = train(documents(spark, texts[:50]))
+    score = {r.doc_id: r.score for r in scored(documents(spark, texts[50:] + shuffled), model).collect()}
+    assert all(score[i] > score[i + 10] + 5 for i in range(10))
+
+
+def test_probabilities_after_each_word_sum_to_one(spark):
+    texts = made_up_texts(20, 7) + [None]
+    model = train(documents(spark, texts))
+    words = {r.key: r for r in model.vocabulary.collect()}
+    gain = {r.key: r.gain for r in model.pairs.collect()}
+    keys = np.array(list(words), np.int64)
+    p = np.array([10 ** words[k].log10_word for k in keys.tolist()])
+    assert math.isclose(p.sum() + 10 ** model.log10_new, 1, rel_tol=1e-6)
+    for context in keys.tolist():
+        likelier = [10 ** gain.get(k, 0.0) for k in pair_keys(np.full(len(keys), context), keys).tolist()]
+        assert math.isclose(10 ** words[context].log10_left * (p @ likelier + 10 ** model.log10_new), 1, rel_tol=1e-6)
+
+
 def test_spelling_probabilities_sum_to_one():
     codes = np.unique(np.random.default_rng(4).integers(97, 123, (500, 3)) @ [65536, 256, 1])
     model = spelling_model(codes, np.arange(1.0, len(codes) + 1) ** 2)
