@@ -14,13 +14,17 @@ from lexiroute.sources.tables import read_table
 
 ASSIGN = (r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
           r"([A-Za-z0-9+/_.=-]+)")
+#: A private key: up to its end line, or else its header fields and lines of base64.  Line ends may
+#: be written as escapes.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:[^-]*+(?:-[^-]++){0,12}-----END [A-Z ]{0,40}PRIVATE KEY-----"
+               r"|(?:\s*+[A-Z][A-Za-z-]{2,20}: [^\n]*+){0,5}(?:(?:\s|\\[nr]){0,8}[A-Za-z0-9+/=]{16,}+){0,400})")
 #: Kinds in the order in which spans with the same start are listed.  The first three are the
 #: base kinds; the others are the fixed shapes of private keys, platform tokens and signed tokens.
 PATTERNS = {
     "assign": ASSIGN,
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
-    "private": r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----",
+    "private": PRIVATE_KEY,
     "platform": r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}",
     "signed": r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}",
 }
@@ -62,7 +66,8 @@ def secret_spans(docs: DataFrame, owner: str, repository: str) -> DataFrame:
         F.col(repository).alias("repository"),
         F.array_sort(F.concat(*[find_spans(text_or_empty(), k) for k in PATTERNS])).alias("found")), "secrets")
     each = found.where(F.size("found") > 0).select("row", "owner", "repository", F.explode("found").alias("s")) \
-        .withColumn("digest", F.sha2("s.value", 256))
+        .withColumn("digest", F.sha2(F.when(F.col("s.kind") == "private", F.regexp_replace("s.value", r"\s|\\[nr]", ""))
+                                     .otherwise(F.col("s.value")), 256))
     holders = each.groupBy("digest", "owner", "repository").agg(F.lit(1).alias("one"))
     by_owner = holders.groupBy("digest", "owner").agg(F.count(F.lit(1)).alias("repositories"))
     spread = by_owner.groupBy("digest").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
