@@ -4,7 +4,7 @@ The items are indexed by their words with BM25 weights, scaled so that an item s
 itself.  Every passage of every document is a query: block-max WAND retrieves all items above
 the threshold and skips those whose best possible score is lower.  Passages whose long words
 already rule out every item are skipped together, as arrays.  A retrieved item counts
-when the passage also repeats enough of its word pairs, in the question as in the answer."""
+when the passage also repeats enough of its word pairs, so a question without its answer counts too."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from lexiroute.sources.tables import read_table
 
 THRESHOLD = 0.6
 LEAST_OVERLAP = 0.5
-ANSWER_SHARE = 4  # the last quarter of an item is its answer
+ANSWER_SHARE = 4  # the last quarter of an item, where an answer would stand, is reported apart
 ITEMS_PER_INDEX = 20_000
 BLOCK_ITEMS = 32
 K1, B = 1.2, 0.75
@@ -158,8 +158,9 @@ class ItemIndex:
             near = self.retrieve(np.unique(part).tolist())
             pairs = frozenset(_pairs(part).tolist()) | frozenset(part.tolist()) if near else frozenset()
             for i, score in near:
-                question, answer = (len(s & pairs) / len(s) if s else 1.0 for s in (self.question[i], self.answer[i]))
-                if min(question, answer) >= LEAST_OVERLAP:
+                question, answer, whole = (len(s & pairs) / len(s) if s else 1.0 for s in (
+                    self.question[i], self.answer[i], self.question[i] | self.answer[i]))
+                if whole >= LEAST_OVERLAP:
                     key = text, self.ids[i]
                     out[key] = max(out.get(key, (0.0, 0.0, 0.0)), (score, question, answer))
         return out

@@ -26,6 +26,15 @@ def test_retrieval_matches_scoring_all_items():
             assert got.keys() == {i for i, w in want.items() if w >= threshold - 1e-9}
 
 
+def test_items_without_their_last_quarter_are_found(spark):
+    items, text, _ = made_up(40, 5)
+    texts = [f"{text(50)} {' '.join(i.split()[: -(len(i.split()) // 4)])} {text(50)}" for i in items]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = benchmark_matches(documents(spark, texts), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(i, i) for i in range(40)}
+    assert all(r.question_overlap > 0.9 and r.answer_overlap < 0.5 for r in rows)
+
+
 def test_copies_are_found_wherever_they_start(spark):
     items, text, rng = made_up(60, 3)
     texts, planted = [], set()
