@@ -17,9 +17,13 @@ from lexiroute.session import scratch_path
 from lexiroute.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """``docs`` less some rows of its scan.  Only the numbers of those rows are moved."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored number ``_row``, which stays the same however later scans are split."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """Numbered documents less some rows.  Only the numbers of those rows are moved."""
     return numbered.join(stored(rows.select(F.col("row").alias("_row")).distinct(), "dropped"), "_row", "left_anti").drop("_row")
 
 
@@ -31,12 +35,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each component of near copies."""
-    return _without(docs, similarity_join.similar_documents(docs).where("not representative"))
+    docs = _numbered(docs)
+    return _without(docs, similarity_join.similar_documents(docs, F.col("_row")).where("not representative"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that repeat a benchmark item."""
-    return _without(docs, decontamination.benchmark_matches(docs, read_table(spark, tables_dir, "benchmark")))
+    docs = _numbered(docs)
+    return _without(docs, decontamination.benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"), F.col("_row")))
 
 
 def repeat_small_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

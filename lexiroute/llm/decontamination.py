@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiroute.llm.bytewords import gathered, split_words, text_blocks, word_hashes
@@ -166,14 +166,14 @@ class ItemIndex:
         return out
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The benchmark items that each document repeats: ``doc_id``, ``row`` (the document's row
-    in the scan of ``docs``), ``item_id``, ``score``, ``question_overlap``, ``answer_overlap``.
+def benchmark_matches(docs: DataFrame, items: DataFrame, row: Column | None = None) -> DataFrame:
+    """The benchmark items that each document repeats: ``doc_id``, ``row`` (the given number
+    of the document's row, or else its number in the scan), ``item_id``, ``score``, ``question_overlap``, ``answer_overlap``.
 
     Takes ``doc_id``, ``text`` and ``item_id``, ``text``.  Null and empty texts match nothing.
     Items are indexed ``ITEMS_PER_INDEX`` at a time, so an index has a bounded size."""
     spark = docs.sparkSession
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.col("text").cast("binary").alias("text"))
+    rows = docs.select("doc_id", (F.monotonically_increasing_id() if row is None else row).alias("row"), F.col("text").cast("binary").alias("text"))
     items = items.where("item_id is not null and text is not null").select("item_id", F.col("text").cast("binary").alias("text"))
     schema = "doc_id long, row long, item_id long, score double, question_overlap double, answer_overlap double"
 

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiroute.llm.bytewords import mixed, split_words, text_blocks, word_hashes
@@ -225,14 +225,14 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
+def similar_documents(docs: DataFrame, row: Column | None = None) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of 0.8 or more.
 
     Takes ``doc_id`` and ``text`` and returns a row per input row: ``doc_id``, ``n_shingles``,
-    ``component_id`` (the smallest ``doc_id`` that links reach), ``row`` (the row's number in the
-    scan of ``docs``) and ``representative`` (true for one row of each component).  Null and empty texts have no shingles and stay alone.  Repeated
+    ``component_id`` (the smallest ``doc_id`` that links reach), ``row`` (the given number of
+    the row, or else its number in the scan) and ``representative`` (true for one row of each component).  Null and empty texts have no shingles and stay alone.  Repeated
     rows are linked; a component whose ids are all null has a null id."""
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.col("text").cast("binary").alias("text"))
+    rows = docs.select("doc_id", (F.monotonically_increasing_id() if row is None else row).alias("row"), F.col("text").cast("binary").alias("text"))
     known = stored(rows.mapInArrow(_nodes, "doc_id long, row long, n long, node long"), "sets")
     total = known.agg(F.sum("n")).first()[0] or 0
     bits = min(15, int(total // LISTED_PER_TASK).bit_length())

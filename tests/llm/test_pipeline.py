@@ -24,6 +24,20 @@ def test_stages_keep_columns_and_take_effect(spark, sf_small):
     assert last.count() == len(rows)
 
 
+def test_rows_are_dropped_however_later_scans_are_split(spark, sf_small):
+    texts = [" ".join(f"w{k}x{i}" for i in range(30)) for k in range(8)]
+    docs = stored(documents(spark, texts * 2).repartition(4), "copies")
+    single = corpus_pipeline.keep_one_of_similar(spark, docs, sf_small)
+    one_split = {"spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    try:
+        for name, value in one_split.items():
+            spark.conf.set(name, value)
+        assert sorted(r.doc_id for r in single.collect()) == list(range(8))
+    finally:
+        for name in one_split:
+            spark.conf.unset(name)
+
+
 def test_odd_documents_pass_through(spark, sf_small):
     docs = stored(documents(spark, ODD_TEXTS + ["one more text with some words"], ["a", None]), "odd")
     for _, stage in corpus_pipeline.STAGES[1:]:
