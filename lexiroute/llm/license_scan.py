@@ -1,6 +1,7 @@
-"""Licences named in documents, found by ordered signature rules.
+"""Licences in documents, found by ordered signature rules.
 
-Each rule is a regular expression for one way of naming one licence.  Only the rules whose key
+Each rule is a regular expression for one way of naming one licence, for its standard notice or for
+a passage of its text.  Only the rules whose key
 word occurs in a text are tried on it.  Where detections overlap, one that lies within another
 of the same or a higher priority is dropped."""
 
@@ -55,8 +56,38 @@ NAMES = {
 #: Ways of naming a licence as patterns over words, the surest first, with the confidence each gives.
 GRANT = "(?:licensed|released|distributed|available|published|covered) (?:under|by) (?:the )?(?:terms of )?(?:the )?"
 WAYS = [("spdx license identifier {name}", 1.0), (GRANT + "{name}(?: licen[sc]e)?", 0.9), ("{name} licen[sc]e|licen[sc]e (?:is )?(?:the )?{name}", 0.7)]
-#: Without one of these no way of naming a licence can match.
-ANCHORS = (b"licen", b"released", b"distributed", b"available", b"published", b"covered")
+#: Names that say by themselves that a licence is meant.
+FULL_NAME = re.compile("licen[sc]e|^creative commons ")
+#: Without one of these no rule can match.
+ANCHORS = (b"licen", b"released", b"distributed", b"available", b"published", b"covered", b"commons", b"redistribution", b"hereby", b"plainly")
+
+_BSD = "redistribution and use in source and binary forms with or without modification are permitted"
+_LATER = "(?s:(?!redistribution and use in ).){0,3000}?"  # further on in the same licence
+_FSF = "general public license as published by the free software foundation (?:either )?(?:version |v |v)"
+#: Passages of licences and their notices: label, key word, confidence and words.
+PASSAGES = [
+    ("bsd-4-clause", "advertising", 1.0, _BSD + _LATER + "all advertising materials mentioning features" + _LATER + "be used to endorse or promote products"),
+    ("apache-1.1", "apache", 1.0, _BSD + _LATER + "apache software foundation must not be used to endorse or promote products"),
+    ("bsd-3-clause", "endorse", 0.95, _BSD + _LATER + "may (?:not )?be used to endorse or promote products"),
+    ("bsd-2-clause", "redistribution", 0.95, _BSD + _LATER + "provided with the distribution this software is provided"),
+    ("bsd", "redistribution", 0.8, _BSD),
+    ("mit", "substantial", 0.95, "permission is hereby granted free of charge to any person obtaining a copy(?s:.){0,700}?"
+     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mit-0", "furnished", 0.95, "to permit persons to whom the software is furnished to do so the software is provided as is"),
+    ("isc", "hereby", 0.95, "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("0bsd", "hereby", 0.95, "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted the software is"),
+    ("zlib", "plainly", 0.95, "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("gpl-2.0", "foundation", 0.95, "gnu " + _FSF + "2"), ("gpl-3.0", "foundation", 0.95, "gnu " + _FSF + "3"),
+    ("lgpl-2.1", "lesser", 0.95, "gnu lesser " + _FSF + "2 1"), ("lgpl-3.0", "lesser", 0.95, "gnu lesser " + _FSF + "3"),
+    ("agpl-3.0", "affero", 0.95, "gnu affero " + _FSF + "3"),
+    ("gpl-2.0", "freedom", 0.95, "the licenses for most software are designed to take away your freedom to share and change it "
+     "by contrast the gnu general public license is intended"),
+    ("gpl-3.0", "copyleft", 0.95, "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("agpl-3.0", "copyleft", 0.95, "the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    ("mpl-2.0", "exhibit", 0.95, "covered software means source code form to which the initial contributor has attached the notice in exhibit a"),
+    ("apache-2.0", "reproduction", 0.95, "license shall mean the terms and conditions for use reproduction and distribution as defined by sections 1 through 9 of this document"),
+    ("apache-2.0", "apache", 0.9, "apache org licenses license 2 0"),
+]
 
 _WORD, _GAP = rb"[0-9a-z\x80-\xff]", rb"[^0-9a-z\x80-\xff]+"
 
@@ -73,8 +104,15 @@ class Rule(NamedTuple):
     pattern: re.Pattern
 
 
-RULES = [Rule(label, max(name.split(), key=len).encode(), confidence, phrase_pattern(way.format(name=name)))
-         for way, confidence in WAYS for label, names in NAMES.items() for name in names]
+def _named(way: str, name: str) -> re.Pattern:
+    """A way of naming a licence, with "version" also written as "v"."""
+    return phrase_pattern(way.replace("{name}", name.replace("version ", "(?:version |v |v)")))
+
+
+RULES = [Rule(label, max(name.replace("version", "").split(), key=len).encode(), confidence, _named(way, name))
+         for way, confidence in [*WAYS, ("{name}", 0.7)] for label, names in NAMES.items() for name in names
+         if way != "{name}" or FULL_NAME.search(name)]
+RULES += [Rule(label, key.encode(), confidence, phrase_pattern(words)) for label, key, confidence, words in PASSAGES]
 BASE_RULES = [(label, phrase_pattern(phrase)) for phrase, label in BASE_PHRASES.items()]
 
 

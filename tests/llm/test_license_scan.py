@@ -22,6 +22,29 @@ def test_words_and_base_places_match_a_plain_scan(spark):
     assert license_mentions(docs.limit(0)).count() == 0
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ * 1. Redistributions of source code must retain the above copyright notice.
+ * 2. Redistributions in binary form must reproduce the above copyright notice in the
+ * documentation and/or other materials provided with the distribution.\n"""
+ADVERTISING = "3. All advertising materials mentioning features or use of this software must display this.\n"
+ENDORSE = "Neither the name of X nor the names of its contributors may be used to endorse or promote products.\n"
+AS_IS = "THIS SOFTWARE IS PROVIDED BY X"
+
+
+def test_texts_and_notices_are_found_without_a_name():
+    labels = lambda t: [d[2] for d in detections(t.lower().encode())]
+    assert labels(BSD + AS_IS) == ["bsd-2-clause"] and labels(BSD + ENDORSE + AS_IS) == ["bsd-3-clause"]
+    assert labels(BSD + ADVERTISING + ENDORSE + AS_IS) == ["bsd-4-clause"]
+    assert labels(BSD + AS_IS + "\n" + BSD + ENDORSE) == ["bsd-2-clause", "bsd-3-clause"]
+    assert labels("subject to the terms of the Mozilla Public License, v. 2.0.") == ["mpl-2.0"]
+    assert labels("the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1") == ["lgpl-2.1"]
+    assert labels("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+                  "is hereby granted, provided that the above") == ["isc"]
+    assert labels("Permission is hereby granted, free of charge, to any person obtaining a copy of this software. The above copyright notice and "
+                  "this permission notice shall be included in all copies or substantial portions of the Software.") == ["mit"]
+
+
 def test_the_most_specific_rule_wins():
     assert len(RULES) > 200
     labels = lambda t: [d[2] for d in detections(t.lower().encode())]
