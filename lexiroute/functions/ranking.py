@@ -11,7 +11,7 @@ numbers its own rows, and per-task offsets come from a small table of row counts
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,20 +24,32 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
               .where(F.col(rank_col) <= k))
 
 
-def greatest_before(df: DataFrame, group_cols: Sequence[str], position: str, value: Column, name: str,
-                    block: int = 10_000) -> DataFrame:
-    """Add the greatest ``value`` among earlier rows of the group, by the integer ``position``.
+def _before(df: DataFrame, group_cols: Sequence[str], position: str, value: Column, combine: Callable, block: int) -> DataFrame:
+    """Add ``_here`` and ``_carried``: the combined ``value`` of earlier rows in the same block of positions and
+    in earlier blocks.
 
     Rows meet in one task per ``block`` positions, not per group; what earlier blocks held comes from a
     table with one row per block."""
     keys, number = list(group_cols), F.floor(F.col(position) / F.lit(block))
     earlier = (Window.unboundedPreceding, -1)
     rows = df.withColumn("_block", number).withColumn("_value", value)
-    blocks = rows.groupBy(*keys, "_block").agg(F.max("_value").alias("_most")).select(
-        *keys, "_block", F.max("_most").over(Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)).alias("_carried"))
-    here = F.max("_value").over(Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(*earlier))
-    return (rows.withColumn("_here", here).join(blocks, [*keys, "_block"])
-                .select(*df.columns, F.greatest("_here", "_carried").alias(name)))
+    blocks = rows.groupBy(*keys, "_block").agg(combine("_value").alias("_all")).select(
+        *keys, "_block", combine("_all").over(Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)).alias("_carried"))
+    here = combine("_value").over(Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(*earlier))
+    return rows.withColumn("_here", here).join(blocks, [*keys, "_block"])
+
+
+def greatest_before(df: DataFrame, group_cols: Sequence[str], position: str, value: Column, name: str,
+                    block: int = 10_000) -> DataFrame:
+    """Add the greatest ``value`` among earlier rows of the group, by the integer ``position``."""
+    return _before(df, group_cols, position, value, F.max, block).select(*df.columns, F.greatest("_here", "_carried").alias(name))
+
+
+def sum_before(df: DataFrame, group_cols: Sequence[str], position: str, value: Column, name: str,
+               block: int = 10_000) -> DataFrame:
+    """Add the sum of ``value`` over earlier rows of the group, by the integer ``position``; 0 for the first."""
+    total = sum(F.coalesce(c, F.lit(0)) for c in ("_here", "_carried"))
+    return _before(df, group_cols, position, value, F.sum, block).select(*df.columns, total.alias(name))
 
 
 def dense_rank_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiroute.operators import text
+from lexiroute.operators.passages import shared_passages
 from lexiroute.operators.questions import question_bank
 from lexiroute.session import scratch_path
 from lexiroute.sources import corpus
@@ -194,3 +195,8 @@ def exam_question_bank(spark: SparkSession, tables_dir: str, target: str | None
     target = target or scratch_path(spark, "question-bank")
     question_bank(_lines(spark, tables_dir)).write.parquet(target)
     return spark.read.parquet(target)
+
+
+def copied_exam_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 20 or more words that stand in several exam papers, each with all its places."""
+    return shared_passages(_lines(spark, tables_dir))
