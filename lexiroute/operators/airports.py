@@ -69,20 +69,24 @@ def schedule_reconciliation(routes: DataFrame, current: DataFrame) -> DataFrame:
     return both.select(*keys, status.alias("status"), "n_flights", "codeshare_only")
 
 
-def _position(prefix: str) -> list:
+def position(prefix: str) -> list:
     """A point on the unit sphere."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     return [(F.cos(lat) * F.cos(lon)).alias(f"{prefix}x"), (F.cos(lat) * F.sin(lon)).alias(f"{prefix}y"), F.sin(lat).alias(f"{prefix}z")]
 
 
+def usable_coordinates(airports: DataFrame) -> DataFrame:
+    return airports.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+
+
 def alternate_airports(airports: DataFrame, k: int = 3) -> DataFrame:
     """For each airport, the ``k`` nearest other ones by great-circle distance, ties by id.
 
     Space is cut into cubes.  An airport looks into its own cube and the 26 around it, which hold
     everything closer than a cube's edge.  Those with fewer than ``k`` others that close look again
     with cubes twice as wide, until one cube's edge spans the sphere."""
-    usable = airports.where((F.col("type") == "airport") & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
-    points = usable.select("id", *_position("")).cache()
+    usable = usable_coordinates(airports).where(F.col("type") == "airport")
+    points = usable.select("id", *position("")).cache()
     waiting, edge, found = points, 1 / 16, None
     while True:
         cell = [F.floor(F.col(c) / edge).alias(f"c{c}") for c in "xyz"]

@@ -6,11 +6,14 @@ KZD as the origin of the delayed-departure question; every job takes them as arg
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiroute.operators import airports as ap
 from lexiroute.operators import flights as fl
+from lexiroute.operators import itineraries as it
 from lexiroute.session import scratch_path
 from lexiroute.sources.tables import read_table
 
@@ -180,3 +183,10 @@ def schedule_reconciliation(spark: SparkSession, tables_dir: str, target: str |
 def alternate_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each airport, the three nearest other airports."""
     return ap.alternate_airports(read_table(spark, tables_dir, "airports"))
+
+
+def earliest_itineraries(spark: SparkSession, tables_dir: str, origin: str = HUB, start: datetime = datetime(2026, 7, 1),
+                         wait_minutes: int = 45) -> DataFrame:
+    """For every airport, the earliest way to get there from the origin after ``start`` (UTC), with any
+    number of flights and time to change."""
+    return it.earliest_itineraries(_current(spark, tables_dir, ["source", "dest", "dep_time"]), origin, start, wait_minutes)

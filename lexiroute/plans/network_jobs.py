@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiroute.operators import backbone
 from lexiroute.operators import graph as gr
 from lexiroute.session import scratch_path
 from lexiroute.sources.tables import read_table
@@ -180,3 +181,18 @@ def airline_critical_airports(spark: SparkSession, tables_dir: str) -> DataFrame
     from lexiroute.operators.resilience import critical_airports
 
     return critical_airports(route_graph(spark, tables_dir))
+
+
+def airport_betweenness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the shortest connections between all pairs of airports run through each airport."""
+    return backbone.betweenness(route_graph(spark, tables_dir))
+
+
+def airport_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each airport lies in the densely connected core of the network."""
+    return backbone.core_numbers(route_graph(spark, tables_dir))
+
+
+def shortest_connecting_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shortest airport links that keep every connected part of the network connected."""
+    return backbone.shortest_connecting_links(route_graph(spark, tables_dir))
