@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lexiroute.operators.airports import EARTH_RADIUS_KM, position, usable_coordinates
 from lexiroute.operators.graph import PropertyGraph, materialized_simple_edges, simple_degrees, vertex_ids
 from lexiroute.operators.graph_iterative import known_directed_edges
-from lexiroute.session import checkpoint_root
+from lexiroute.sources.tables import stored
 
 
 def betweenness(g: PropertyGraph) -> DataFrame:
@@ -21,21 +21,20 @@ def betweenness(g: PropertyGraph) -> DataFrame:
     A breadth-first search runs from all vertices at once and counts shortest paths level by level.
     Going back from the last level, each vertex then collects what depends on it.  The state has one row for each
     pair of vertices that are connected; the work grows with vertices times edges."""
-    checkpoint_root(g.vertices.sparkSession)
-    edges = known_directed_edges(g).where("src <> dst").checkpoint(eager=True)
-    levels = [edges.select("src").distinct().select(F.col("src").alias("start"), F.col("src").alias("id"), F.lit(1.0).alias("paths")).checkpoint(eager=True)]
+    edges = stored(known_directed_edges(g).where("src <> dst"), "backbone")
+    levels = [stored(edges.select("src").distinct().select(F.col("src").alias("start"), F.col("src").alias("id"), F.lit(1.0).alias("paths")), "backbone")]
     seen = levels[0].select("start", "id")
     while not levels[-1].isEmpty():
-        onward = (levels[-1].join(edges, F.col("id") == F.col("src")).groupBy("start", F.col("dst").alias("id"))
-                            .agg(F.sum("paths").alias("paths")).join(seen, ["start", "id"], "left_anti").checkpoint(eager=True))
+        onward = stored(levels[-1].join(edges, F.col("id") == F.col("src")).groupBy("start", F.col("dst").alias("id"))
+                            .agg(F.sum("paths").alias("paths")).join(seen, ["start", "id"], "left_anti"), "backbone")
         levels.append(onward)
         seen = seen.unionByName(onward.select("start", "id"))
     later, totals = levels[-1].withColumn("depends", F.lit(0.0)), None
     for level in reversed(levels[1:-1]):
         owed = (later.join(edges, F.col("id") == F.col("dst")).groupBy("start", F.col("src").alias("id"))
                      .agg(F.sum((1 + F.col("depends")) / F.col("paths")).alias("_owed")))
-        later = (level.join(owed, ["start", "id"], "left")
-                      .withColumn("depends", F.col("paths") * F.coalesce("_owed", F.lit(0.0))).drop("_owed").checkpoint(eager=True))
+        later = stored(level.join(owed, ["start", "id"], "left")
+                      .withColumn("depends", F.col("paths") * F.coalesce("_owed", F.lit(0.0))).drop("_owed"), "backbone")
         part = later.groupBy("id").agg(F.sum("depends").alias("depends"))
         totals = part if totals is None else totals.unionByName(part)
     ids = vertex_ids(g)
@@ -52,16 +51,16 @@ def core_numbers(g: PropertyGraph) -> DataFrame:
     neighbours still hold k or more; when no value falls any more, these are the core numbers.  Neighbours are
     counted by value, so the neighbours of a hub never meet in one group."""
     edges = materialized_simple_edges(g)
-    both = edges.select(F.col("a").alias("id"), F.col("b").alias("_of")).unionByName(
-        edges.select(F.col("b").alias("id"), F.col("a").alias("_of"))).checkpoint(eager=True)
-    cores = simple_degrees(edges).select("id", F.col("deg").cast("int").alias("core")).checkpoint(eager=True)
+    both = stored(edges.select(F.col("a").alias("id"), F.col("b").alias("_of")).unionByName(
+        edges.select(F.col("b").alias("id"), F.col("a").alias("_of"))), "backbone")
+    cores = stored(simple_degrees(edges).select("id", F.col("deg").cast("int").alias("core")), "backbone")
     while True:
         values = (both.join(cores.select("id", F.col("core").alias("_theirs")), "id")
                       .join(cores.select(F.col("id").alias("_of"), "core"), "_of")
                       .groupBy(F.col("_of").alias("id"), "core", F.least("_theirs", "core").alias("value")).agg(F.count(F.lit(1)).alias("n")))
         holding = F.sum("n").over(Window.partitionBy("id").orderBy(F.col("value").desc()))
-        new = (values.withColumn("_holding", holding).groupBy("id", "core")
-                     .agg(F.max(F.least("value", "_holding")).cast("int").alias("_new")).checkpoint(eager=True))
+        new = stored(values.withColumn("_holding", holding).groupBy("id", "core")
+                     .agg(F.max(F.least("value", "_holding")).cast("int").alias("_new")), "backbone")
         cores = new.select("id", F.col("_new").alias("core"))
         if new.where("_new < core").isEmpty():
             return vertex_ids(g).join(cores, "id", "left").select("id", F.coalesce("core", F.lit(0)).alias("core"))
@@ -71,7 +70,7 @@ def _settled_roots(up: DataFrame) -> DataFrame:
     """Follow ``up`` from each ``id`` to the end of its chain, in steps that double."""
     while True:
         onward = up.select(F.col("id").alias("up"), F.col("up").alias("_next"))
-        up = up.join(onward, "up").select("id", F.col("_next").alias("up"), (F.col("up") != F.col("_next")).alias("_moved")).checkpoint(eager=True)
+        up = stored(up.join(onward, "up").select("id", F.col("_next").alias("up"), (F.col("up") != F.col("_next")).alias("_moved")), "backbone")
         if up.where("_moved").isEmpty():
             return up.select("id", "up")
         up = up.select("id", "up")
@@ -87,22 +86,22 @@ def shortest_connecting_links(g: PropertyGraph) -> DataFrame:
     pairs = materialized_simple_edges(PropertyGraph(places, g.edges))
     a, b = (places.select(F.col("id").alias(end), *position(end)) for end in ("a", "b"))
     links = pairs.join(a, "a").join(b, "b").select("a", "b", _metres("a", "b").alias("length_m"))
-    links = links.select("*", F.col("a").alias("_a"), F.col("b").alias("_b")).checkpoint(eager=True)
-    groups = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("group", F.col("id")).checkpoint(eager=True)
+    links = stored(links.select("*", F.col("a").alias("_a"), F.col("b").alias("_b")), "backbone")
+    groups = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("group", F.col("id")), "backbone")
     chosen = links.limit(0)
     while not links.isEmpty():
         ends = links.select(F.explode(F.array(F.struct(F.col("_a").alias("id"), F.col("_b").alias("up")),
                                               F.struct(F.col("_b").alias("id"), F.col("_a").alias("up")))).alias("e"), "length_m", "a", "b")
-        best = ends.groupBy("e.id").agg(F.min(F.struct("length_m", "a", "b", "e.up")).alias("r")).select("id", "r.*").checkpoint(eager=True)
+        best = stored(ends.groupBy("e.id").agg(F.min(F.struct("length_m", "a", "b", "e.up")).alias("r")).select("id", "r.*"), "backbone")
         chosen = chosen.select("a", "b", "length_m").unionByName(best.select("a", "b", "length_m").distinct())
         # Two groups that choose each other would go round in a circle: the smaller one stays.
         back = best.select(F.col("id").alias("up"), F.col("up").alias("_back"))
         up = best.join(back, "up").select("id", F.when((F.col("_back") == F.col("id")) & (F.col("id") < F.col("up")), F.col("id")).otherwise(F.col("up")).alias("up"))
         roots = _settled_roots(up)
-        groups = _renamed(groups, "group", roots).checkpoint(eager=True)
-        links = _renamed(_renamed(links, "_a", roots), "_b", roots).where("_a <> _b").checkpoint(eager=True)
+        groups = stored(_renamed(groups, "group", roots), "backbone")
+        links = stored(_renamed(_renamed(links, "_a", roots), "_b", roots).where("_a <> _b"), "backbone")
     named = groups.join(groups.groupBy("group").agg(F.min("id").alias("component")), "group").select(F.col("id").alias("a"), "component")
-    found = chosen.select("a", "b", "length_m").join(named, "a").checkpoint(eager=True)
+    found = stored(chosen.select("a", "b", "length_m").join(named, "a"), "backbone")
     return found.join(found.groupBy("component").agg(F.sum("length_m").alias("component_length_m")), "component").select(
         "a", "b", "length_m", "component", "component_length_m")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lexiroute.functions.letters import LETTERS, word_pattern
 from lexiroute.functions.ranking import dense_rank_rows, sum_before
-from lexiroute.session import checkpoint_root
+from lexiroute.sources.tables import stored
 
 BLOCK_WORDS = 2000
 
@@ -53,10 +53,9 @@ def shared_passages(lines: DataFrame, least: int = 20, letters: str = LETTERS, b
     A passage begins where a shared window has different words before it and ends where one has different
     words after it.  So the candidates are the pairs of such places within one unbroken run of shared windows;
     each place yields one row, and equal texts are counted together."""
-    checkpoint_root(lines.sparkSession)
-    blocks = _window_names(_word_blocks(lines, least, letters, block), least).checkpoint(eager=True)
+    blocks = stored(_window_names(_word_blocks(lines, least, letters, block), least), "passages")
     named = blocks.select("file_id", "block", F.explode(F.array_distinct("names")).alias("name"))
-    shared = named.groupBy("name").agg((F.min("file_id") < F.max("file_id")).alias("_shared")).where("_shared").select("name").checkpoint(eager=True)
+    shared = stored(named.groupBy("name").agg((F.min("file_id") < F.max("file_id")).alias("_shared")).where("_shared").select("name"), "passages")
     copied = blocks.join(named.join(shared, "name", "left_semi").select("file_id", "block").distinct(), ["file_id", "block"], "left_semi")
 
     # Windows that start within the block itself, with the words next to them.
@@ -66,8 +65,8 @@ def shared_passages(lines: DataFrame, least: int = 20, letters: str = LETTERS, b
         (F.col("start") + j - 1).alias("at"), F.get("names", j - 1).alias("name"), F.get("words", j - 1).alias("word"),
         F.xxhash64(F.slice("codes", j, least)).alias("window"),
         F.get("codes", j - 2).alias("before"), F.get("codes", j - 1 + least).alias("after")))
-    windows = (copied.where(first <= last).select("file_id", F.inline(window)).join(shared, "name", "left_semi")
-                     .select("file_id", "at", "word.line_no", "word.pos", "window", "before", "after").checkpoint(eager=True))
+    windows = stored(copied.where(first <= last).select("file_id", F.inline(window)).join(shared, "name", "left_semi")
+                     .select("file_id", "at", "word.line_no", "word.pos", "window", "before", "after"), "passages")
     edges = windows.groupBy("window").agg((F.min("file_id") < F.max("file_id")).alias("_shared"),
                                           _differs("before").alias("opens"), _differs("after").alias("closes")).where("_shared")
     numbered = dense_rank_rows(windows.join(edges, "window").drop("window", "_shared"), ["file_id"], [F.col("at").asc()])
@@ -83,7 +82,7 @@ def shared_passages(lines: DataFrame, least: int = 20, letters: str = LETTERS, b
     texts = (crossed.join(blocks, ["file_id", "block"]).groupBy("file_id", "run")
                     .agg(F.sort_array(F.collect_list(F.struct("block", piece.alias("words")))).alias("parts"))
                     .select("file_id", "run", F.flatten(F.transform("parts", lambda p: p["words"])).alias("words")))
-    runs = runs.join(texts, ["file_id", "run"]).checkpoint(eager=True)
+    runs = stored(runs.join(texts, ["file_id", "run"]), "passages")
 
     def passage(opening: Column, closing: Column) -> Column:
         at, n = (opening["at"] - F.col("low") + 1).cast("int"), (closing["at"] - opening["at"] + least).cast("int")
