@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiroute.operators import text
+from lexiroute.operators.measurements import measurements
 from lexiroute.operators.passages import shared_passages
 from lexiroute.operators.questions import question_bank
+from lexiroute.operators.spelling import likely_misspellings
 from lexiroute.session import scratch_path
 from lexiroute.sources import corpus
-from lexiroute.sources.tables import read_table
+from lexiroute.sources.tables import read_table, stored
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,3 +202,15 @@ def exam_question_bank(spark: SparkSession, tables_dir: str, target: str | None
 def copied_exam_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 20 or more words that stand in several exam papers, each with all its places."""
     return shared_passages(_lines(spark, tables_dir))
+
+
+def exam_measurements(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Every clinical value with its unit in the exam papers, written as a table."""
+    target = target or scratch_path(spark, "measurements")
+    measurements(_lines(spark, tables_dir)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def misspelt_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rare words one letter away from a word at least 20 times as frequent, as likely misspellings."""
+    return likely_misspellings(stored(text.word_counts(_tokens(spark, tables_dir), []), "words"))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from lexiroute.operators import airports as ap
 from lexiroute.operators import flights as fl
 from lexiroute.operators import itineraries as it
+from lexiroute.operators import punctuality as pn
+from lexiroute.operators.linking import link_flights
 from lexiroute.session import scratch_path
 from lexiroute.sources.tables import read_table
 
@@ -190,3 +192,28 @@ def earliest_itineraries(spark: SparkSession, tables_dir: str, origin: str = HUB
     """For every airport, the earliest way to get there from the origin after ``start`` (UTC), with any
     number of flights and time to change."""
     return it.earliest_itineraries(_current(spark, tables_dir, ["source", "dest", "dep_time"]), origin, start, wait_minutes)
+
+
+def flights_on_network(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Every current flight with the ids of its airports, found by code.
+
+    Written as a table with two partitions: flights with both ids (``part=edges``) fit the airports as
+    vertices; the others (``part=unmatched``) keep their codes for a closer look."""
+    target = target or scratch_path(spark, "flights-on-network")
+    current = _current(spark, tables_dir, ["carrier", "source", "dest", "dep_time", "dep_delay"])
+    linked = link_flights(current, read_table(spark, tables_dir, "airports"))
+    columns = ["flight_id", "carrier", "src", "dst", "n_src", "n_dst", "dep_time", "dep_delay"]
+    linked = linked.select(*columns, "source", "dest", F.when(F.isnull("src") | F.isnull("dst"), "unmatched").otherwise("edges").alias("part"))
+    linked.write.partitionBy("part").parquet(target)
+    return spark.read.schema(linked.schema).parquet(target).select(*columns)
+
+
+def punctuality_cube(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Flights, delays and destinations at every level of carrier, origin and month.
+
+    The totals behind it are a table with a partition per month, so a new month is added without
+    reading earlier flights."""
+    target = target or scratch_path(spark, "punctuality")
+    totals = pn.monthly_totals(_current(spark, tables_dir, ["carrier", "source", "dest", "dep_time", "dep_delay", "dep_del15"]))
+    totals.write.partitionBy("month").parquet(target)
+    return pn.punctuality_cube(spark.read.schema(totals.schema).parquet(target))
