@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 21
+#: Words are hashed in pieces of this size, so that the tables of powers stay small.
+HASH_BYTES = 1 << 17
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: Everything below 128 but digits and lower-case letters.
 NOT_ALPHANUMERIC = bytes(b for b in range(128) if not (48 <= b <= 57 or 97 <= b <= 122))
@@ -72,11 +74,11 @@ def mixed(h: np.ndarray) -> np.ndarray:
 def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of every word, from running sums of byte values times powers."""
     out = np.empty(len(words.start), np.uint64)
-    piece = words.end // BLOCK_BYTES
+    piece = words.end // HASH_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(out)] if len(out) else [0]
     for a, b in zip(cuts, cuts[1:]):
         first, last = words.start[a], words.end[b - 1]
-        power, inverse = _powers(1 << max(22, int(last - first).bit_length()))
+        power, inverse = _powers(1 << max(18, int(last - first).bit_length()))
         total = np.zeros(last - first + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[words.joined[first:last]] * power[: last - first], out=total[1:])
         start, end = words.start[a:b] - first, words.end[a:b] - first
