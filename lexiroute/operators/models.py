@@ -61,6 +61,6 @@ def topic_model(doc_words: DataFrame, k: int = 8, slots: int = 1 << 18, max_iter
     mixtures and the fitted model."""
     counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=slots).transform(doc_words)
     lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="counts", topicDistributionCol="mixture",
-              optimizer="online")
+              optimizer="online", subsamplingRate=1.0)
     lda_model = lda.fit(counted)
     return lda_model.transform(counted), lda_model

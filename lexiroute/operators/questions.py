@@ -18,6 +18,11 @@ def trimmed(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A[{SPACE}]+|[{SPACE}]+\z", "")
 
 
+def is_question(text: Column) -> Column:
+    """Whether a line ends with '?' or starts with a number mark, white space around it aside."""
+    return trimmed(text).endswith("?") | trimmed(text).rlike(NUMBER_MARK)
+
+
 def question_bank(lines: DataFrame) -> DataFrame:
     """One row per question line of each file, with its number and its case.
 

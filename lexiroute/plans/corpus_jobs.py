@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lexiroute.operators import text
 from lexiroute.operators.measurements import measurements
 from lexiroute.operators.passages import shared_passages
-from lexiroute.operators.questions import question_bank
+from lexiroute.operators.questions import is_question, question_bank
+from lexiroute.operators.sequences import closed_sequences
 from lexiroute.operators.spelling import likely_misspellings
 from lexiroute.session import scratch_path
 from lexiroute.sources import corpus
@@ -141,14 +142,14 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_ingest_resumable(spark: SparkSession, tables_dir: str, target: str | None = None,
-                            files_per_batch: int = 500) -> DataFrame:
+                            n_batches: int = 4) -> DataFrame:
     """Load the corpus into a line table in landing order, exactly once per line,
     resuming after the last committed batch when run again on the same target."""
     from lexiroute.plans.incremental import load_corpus_resumable
     from lexiroute.session import scratch_path
 
     return load_corpus_resumable(spark, _files(spark, tables_dir), read_table(spark, tables_dir, "exam_lines"),
-                                 target or scratch_path(spark, "corpus-load"), files_per_batch)
+                                 target or scratch_path(spark, "corpus-load"), n_batches)
 
 
 def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,3 +215,13 @@ def exam_measurements(spark: SparkSession, tables_dir: str, target: str | None =
 def misspelt_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rare words one letter away from a word at least 20 times as frequent, as likely misspellings."""
     return likely_misspellings(stored(text.word_counts(_tokens(spark, tables_dir), []), "words"))
+
+
+def question_word_sequences(spark: SparkSession, tables_dir: str, min_support: float = 0.05) -> DataFrame:
+    """Words that follow each other in many exam questions, per collection, as closed sequences."""
+    keys = ["file_id", "collection", "line_no"]
+    questions = stored(_lines(spark, tables_dir).where(is_question(F.col("text"))).select(*keys, "text"), "questions")
+    tokens = text.remove_stopwords(text.tokenize(questions), _stop(spark, tables_dir)).groupBy(*keys).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("pos", "word"))), lambda t: t["word"]).alias("words"))
+    worded = questions.join(tokens, keys, "left").select("collection", F.coalesce("words", F.array().cast("array<string>")).alias("words"))
+    return closed_sequences(worded, min_support)

@@ -21,12 +21,17 @@ from lexiroute.operators.flights import FLIGHT_COLS, current_flights
 from lexiroute.session import path_exists
 from lexiroute.sources import corpus
 
+FLIGHT_SCHEMA = ("flight_id bigint, carrier string, src bigint, source string, dst bigint, dest string, dep_delay double, "
+                 "dep_delay_new double, dep_del15 double, dep_time timestamp, loaded_at timestamp")
+UPSERT_SCHEMA = f"{FLIGHT_SCHEMA}, merge_id string"
+HISTORY_SCHEMA = f"{FLIGHT_SCHEMA}, version int, valid_to timestamp, merge_no int"
+
 # ---------------------------------------------------------------- flight upsert
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
     """The upsert target as a table: the latest version of every flight."""
-    return current_flights(spark.read.parquet(target).select(*FLIGHT_COLS))
+    return current_flights(spark.read.schema(UPSERT_SCHEMA).parquet(target).select(*FLIGHT_COLS))
 
 
 def merge_flights(spark: SparkSession, target: str, batch: DataFrame) -> int:
@@ -41,7 +46,7 @@ def merge_flights(spark: SparkSession, target: str, batch: DataFrame) -> int:
     """
     newest = current_flights(batch.select(*FLIGHT_COLS))
     if path_exists(spark, target):
-        stored = (spark.read.parquet(target).select("flight_id", "loaded_at")
+        stored = (spark.read.schema(UPSERT_SCHEMA).parquet(target).select("flight_id", "loaded_at")
                        .join(newest.select("flight_id"), "flight_id", "left_semi")
                        .groupBy("flight_id").agg(F.max("loaded_at").alias("_stored")))
         fresh = (newest.join(stored, "flight_id", "left")
@@ -52,7 +57,7 @@ def merge_flights(spark: SparkSession, target: str, batch: DataFrame) -> int:
     merge_id = uuid.uuid4().hex
     fresh.withColumn("merge_id", F.lit(merge_id)).write.mode("append").partitionBy("merge_id").parquet(target)
     # Counted from the written partition (footer metadata), not by recomputing the batch.
-    return spark.read.parquet(target).where(F.col("merge_id") == merge_id).count()
+    return spark.read.schema(UPSERT_SCHEMA).parquet(target).where(F.col("merge_id") == merge_id).count()
 
 
 def arrival_batches(flights: DataFrame, n_batches: int) -> Iterator[DataFrame]:
@@ -88,7 +93,7 @@ VERSION_COLS = [c for c in FLIGHT_COLS if c not in ("flight_id", "loaded_at")]
 def read_history(spark: SparkSession, target: str) -> DataFrame:
     """Every version of every flight with the time span in which it was the latest known."""
     newest = F.max("merge_no").over(Window.partitionBy("flight_id"))
-    return (spark.read.parquet(target).withColumn("_newest", newest).where((F.col("merge_no") == F.col("_newest")) & F.col("version").isNotNull())
+    return (spark.read.schema(HISTORY_SCHEMA).parquet(target).withColumn("_newest", newest).where((F.col("merge_no") == F.col("_newest")) & F.col("version").isNotNull())
             .select("flight_id", "version", *VERSION_COLS, F.col("loaded_at").alias("valid_from"), "valid_to"))
 
 
@@ -117,7 +122,7 @@ def merge_history(spark: SparkSession, target: str, batch: DataFrame) -> None:
     new = batch.select(*FLIGHT_COLS).distinct()
     merge_no = 0
     if path_exists(spark, target):
-        stored = spark.read.parquet(target)
+        stored = spark.read.schema(HISTORY_SCHEMA).parquet(target)
         merge_no = (stored.agg(F.max("merge_no")).first()[0] or 0) + 1
         new = new.join(stored.select("flight_id", "loaded_at"), ["flight_id", "loaded_at"], "left_anti").select(*FLIGHT_COLS)
         known = stored.select(*FLIGHT_COLS).join(new.select("flight_id"), "flight_id", "left_semi")

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from lexiroute.operators.flights import current_flights
-from lexiroute.plans import corpus_sql
+from lexiroute.plans import corpus_jobs, corpus_sql
 from lexiroute.plans.incremental import (load_corpus_resumable, merge_flights, merge_history, read_current, read_history,
                                          upsert_in_arrival_batches)
 from lexiroute.sources.tables import read_table
@@ -62,3 +62,19 @@ def test_history_is_the_same_in_any_order(spark, tmp_path):
         got = read_history(spark, str(tmp_path / name)).select("flight_id", "version", "dep_delay", F.hour("valid_from"), F.hour("valid_to"))
         assert sorted(map(tuple, got.collect())) == [(1, 1, 5.0, 1, 3), (1, 2, 9.0, 3, 4), (1, 3, 5.0, 4, None),
                                                      (2, 1, None, 2, 6), (2, 2, 1.0, 6, None)]
+
+
+def test_empty_deliveries(spark, sf_small, tmp_path):
+    flights = read_table(spark, sf_small, "flights")
+    for part in (flights.limit(0), flights, flights.limit(0)):
+        merge_flights(spark, str(tmp_path / "current"), part)
+        merge_history(spark, str(tmp_path / "history"), part)
+        n = part.select("flight_id").distinct().count()
+        assert n == 0 or read_current(spark, str(tmp_path / "current")).count() == n
+    assert rows_of_spark(read_current(spark, str(tmp_path / "current"))) == rows_of_spark(current_flights(flights))
+    assert read_history(spark, str(tmp_path / "history")).where("valid_to is null").count() == read_current(spark, str(tmp_path / "current")).count()
+
+
+def test_corpus_loads_in_few_batches(spark, sf_small, tmp_path):
+    corpus_jobs.corpus_ingest_resumable(spark, sf_small, str(tmp_path / "load"))
+    assert spark.read.parquet(str(tmp_path / "load/progress")).count() <= 4
