@@ -9,7 +9,7 @@ and the documents that end in it.  Shards follow each other in ascending ``doc_i
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +25,7 @@ from lexiroute.session import scratch_path
 from lexiroute.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+SHARD_BYTES = 1 << 24
 BLOCK_IDS = 1 << 16
 END_ID = 1
 REMEMBERED_WORDS = 1 << 21
@@ -96,12 +97,13 @@ def from_planes(planes: list[bytes], n_ids: int) -> np.ndarray:
     return np.ascontiguousarray(raw.T).reshape(-1).view("<u4")
 
 
-def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, bits: bool = False) -> DataFrame:
+def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, bits: bool = False,
+                      order: Sequence[str] = ("doc_id", "text")) -> DataFrame:
     """Encode all texts of ``docs`` (``doc_id``, ``text``), an end id after each, and write them
     to a store at ``path``; returns the store's rows.
 
-    Documents are in ascending ``doc_id``, nulls first; rows with the same id are ordered by
-    text.  A null text counts as empty and has just the end id."""
+    Documents are sorted by the columns ``order``, nulls first.  Shards hold about ``SHARD_BYTES`` of text, however
+    large the table is.  A null text counts as empty and has just the end id."""
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
@@ -131,9 +133,12 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, bits: boo
         if len(ids):
             yield cut(len(ids))[0]
 
-    (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-         .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-         .mapInArrow(blocks, STORE_SCHEMA).write.parquet(path))
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    keys = [F.col(c).alias(f"_{i}") for i, c in enumerate(order)]
+    placed = docs.select("doc_id", F.col("text").cast("binary").alias("text"), *keys)
+    sort = [f"_{i}" for i in range(len(order))]
+    (placed.repartitionByRange(size // SHARD_BYTES + 1, *sort[:-1] or sort).sortWithinPartitions(*sort).select("doc_id", "text")
+           .mapInArrow(blocks, STORE_SCHEMA).write.parquet(path))
     return docs.sparkSession.read.schema(STORE_SCHEMA).parquet(path)
 
 

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from lexiroute.llm.tables import stored
 from lexiroute.sources.tables import read_table
@@ -38,6 +40,26 @@ def test_rows_are_dropped_however_later_scans_are_split(spark, sf_small):
             spark.conf.unset(name)
 
 
+def test_columns_of_any_name_pass_through(spark, sf_small):
+    names = ["_row", "mix_tokens", "mix_place", "quality_score", "document", "row"]
+    docs = read_table(spark, sf_small, "documents").withColumns({n: F.concat(F.lit(n), F.col("doc_id")) for n in names})
+    docs, columns = stored(docs, "named"), docs.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, sf_small), "test")
+        assert docs.columns == columns
+    assert docs.count() and all(r[n] == f"{n}{r.doc_id}" for r in docs.collect() for n in names)
+
+
+def test_store_keeps_the_order_of_the_mixture(spark, sf_small):
+    """Copies of a document don't stand side by side."""
+    texts = [f"text {i} of some words" for i in range(60)]
+    docs = stored(documents(spark, texts, ["a"] * 9 + ["b"]), "small")
+    mixed = stored(corpus_pipeline.repeat_small_sources(spark, docs, sf_small), "test")
+    rows = corpus_pipeline.encode_tokens(spark, mixed, sf_small).orderBy("start").collect()
+    ids = [r.doc_id for r in rows]
+    assert len(ids) > len(set(ids)) and all(a != b for a, b in zip(ids, ids[1:]))
+
+
 def test_odd_documents_pass_through(spark, sf_small):
     docs = stored(documents(spark, ODD_TEXTS + ["one more text with some words"], ["a", None]), "odd")
     for _, stage in corpus_pipeline.STAGES[1:]:
