@@ -17,43 +17,60 @@ from lexiroute.session import scratch_path
 from lexiroute.sources.tables import read_table
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored number ``_row``, which stays the same however later scans are split."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage uses, and all columns but the text in one, so that none can clash with its own."""
+    return docs.select(*used, F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
 
 
-def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
+    return packed.select(*[F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in columns])
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a stored row number, which stays the same however later scans are split, and its column."""
+    name = "_row"
+    while name in [c.lower() for c in docs.columns]:
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+
+
+def _without(numbered: DataFrame, name: str, rows: DataFrame) -> DataFrame:
     """Numbered documents less some rows.  Only the numbers of those rows are moved."""
-    return numbered.join(stored(rows.select(F.col("row").alias("_row")).distinct(), "dropped"), "_row", "left_anti").drop("_row")
+    return numbered.join(stored(rows.select(F.col("row").alias(name)).distinct(), "dropped"), name, "left_anti").drop(name)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that the quality network rejects."""
+    """Drop the documents that the quality network rejects; null texts are judged as empty."""
     net = quality_network.train(docs, read_table(spark, tables_dir, "labels"))
-    return quality_network.scored(docs, net).where(F.col("quality_score") >= quality_network.ACCEPT).select(docs.columns)
+    scored = quality_network.scored(_packed(docs, "text"), net)
+    return _unpacked(scored.where(F.col("quality_score") >= quality_network.ACCEPT), docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each component of near copies."""
-    docs = _numbered(docs)
-    return _without(docs, similarity_join.similar_documents(docs, F.col("_row")).where("not representative"))
+    """Keep the document with the smallest id of each component of near copies; texts without words all stay."""
+    numbered, name = _numbered(docs)
+    return _without(numbered, name, similarity_join.similar_documents(numbered, F.col(name)).where("not representative"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that repeat a benchmark item."""
-    docs = _numbered(docs)
-    return _without(docs, decontamination.benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"), F.col("_row")))
+    """Drop the documents that repeat a benchmark item; null and empty texts repeat none."""
+    numbered, name = _numbered(docs)
+    return _without(numbered, name, decontamination.benchmark_matches(numbered, read_table(spark, tables_dir, "benchmark"), F.col(name)))
 
 
 def repeat_small_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat documents of small sources until the mixture meets its target weights."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    """Repeat documents of small sources until the mixture meets its target weights.
+
+    The rows are in the order of the mixture, and so are the files that they are written to."""
+    mixed = mixing.mix_sources(_packed(docs, "doc_id", "source", "text"))
+    return _unpacked(mixed.orderBy("mix_place", "doc_id"), docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the token store and report what it holds."""
+    """Write the token store, documents in the order of the files they are read from, and report what it holds."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], token_store.TOKENIZER_FILE)
-    return token_store.token_digests(token_store.write_token_store(docs, scratch_path(spark, "tokens"), tokenizer))
+    placed = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return token_store.token_digests(token_store.write_token_store(placed, scratch_path(spark, "tokens"), tokenizer, order=["file", "row"]))
 
 
 STAGES = [
