@@ -9,6 +9,7 @@ when the passage also repeats enough of its word pairs, so a question without it
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiroute.llm.bytewords import gathered, split_words, text_blocks, word_hashes
+from lexiroute.llm.tables import stored
 from lexiroute.sources.tables import read_table
 
 THRESHOLD = 0.6
@@ -26,6 +28,15 @@ BLOCK_ITEMS = 32
 K1, B = 1.2, 0.75
 
 
+class Statistics(NamedTuple):
+    """Of all items with words: their number, mean and largest length, and how many hold each word."""
+
+    items: int
+    mean: float
+    longest: int
+    holding: dict[int, int]
+
+
 class Postings:
     """The items of one word in ascending order, their weights and the largest one by block."""
 
@@ -41,9 +52,12 @@ def _pairs(h: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """An inverted index of items: ``ids`` and their texts."""
+    """An inverted index of items: ``ids`` and their texts.
 
-    def __init__(self, ids: list[int], texts: list[bytes]):
+    Where these are only a part of the items, ``known`` has the statistics of all, so that an item
+    weighs the same in every part."""
+
+    def __init__(self, ids: list[int], texts: list[bytes], known: Statistics | None = None):
         words = split_words(texts)
         h = word_hashes(words)
         own = np.split(h, np.searchsorted(words.text, np.arange(1, len(texts)))) if len(texts) else []
@@ -55,7 +69,7 @@ class ItemIndex:
             t, n = np.unique(x, return_counts=True)
             terms.append(t), item.append(np.full(len(t), i)), tf.append(n)
         self.postings: dict[int, Postings] = {}
-        self.passage = int(size.max()) if len(own) else 1
+        self.passage = known.longest if known else int(size.max()) if len(own) else 1
         self.long = np.zeros(0, np.uint64)
         pairs = [_pairs(x) for x in own]
         cut = [len(p) - max(1, len(p) // ANSWER_SHARE) for p in pairs]
@@ -64,11 +78,13 @@ class ItemIndex:
         if not own:
             return
         term, item, tf = np.concatenate(terms), np.concatenate(item), np.concatenate(tf)
-        distinct, at, df = np.unique(term, return_inverse=True, return_counts=True)
-        idf = np.log(1 + (len(own) - df + 0.5) / (df + 0.5))
-        weight = idf[at] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * size[item] / size.mean()))
+        distinct, at, n = np.unique(term, return_inverse=True, return_counts=True)
+        known = known or Statistics(len(own), size.mean(), self.passage, dict(zip(distinct.tolist(), n.tolist())))
+        df = np.array([known.holding[t] for t in distinct.tolist()])
+        idf = np.log(1 + (known.items - df + 0.5) / (df + 0.5))
+        weight = idf[at] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * size[item] / known.mean))
         weight /= np.bincount(item, weight)[item]
-        for k, rows in enumerate(np.split(np.argsort(at, kind="stable"), np.cumsum(df)[:-1])):
+        for k, rows in enumerate(np.split(np.argsort(at, kind="stable"), np.cumsum(n)[:-1])):
             self.postings[int(distinct[k])] = Postings(item[rows], weight[rows])
         # The shortest words of an item that together weigh half the threshold at most are left
         # out at first: a passage above the threshold reaches the rest with the longer words.
@@ -166,12 +182,37 @@ class ItemIndex:
         return out
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different words of each item as one list of hashes, and its length."""
+    for piece in text_blocks(batches):
+        words = split_words(piece.column("text").to_pylist())
+        own = np.split(word_hashes(words), np.searchsorted(words.text, np.arange(1, piece.num_rows)))
+        yield pa.record_batch({"part": piece.column("part"), "size": pa.array([len(x) for x in own], pa.int64()),
+                               "words": pa.array([np.unique(x).view(np.int64) for x in own], pa.list_(pa.int64()))})
+
+
+def item_indexes(items: DataFrame) -> Iterator[ItemIndex]:
+    """Indexes of ``ITEMS_PER_INDEX`` items each on average, weighted by the statistics of all items."""
+    parts = max(1, -(-items.count() // ITEMS_PER_INDEX))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(parts)))
+    words = stored(items.select("part", "text").mapInArrow(_item_words, "part long, size long, words array<long>").where("size > 0"), "items")
+    n, mean, longest = words.agg(F.count(F.lit(1)), F.avg("size"), F.max("size")).first()
+    each = words.select("part", F.explode("words").alias("word"))
+    holding = stored(each.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.collect_set("part").alias("parts")), "words")
+    for part in range(parts):
+        own = items.where(F.col("part") == part).select("item_id", "text").toArrow().sort_by("item_id")
+        known = holding.where(F.array_contains("parts", F.lit(part).cast("long"))).select("word", "n").toArrow()
+        counts = dict(zip(known.column("word").to_numpy().view(np.uint64).tolist(), known.column("n").to_pylist()))
+        yield ItemIndex(own.column("item_id").to_pylist(), own.column("text").to_pylist(), Statistics(n, mean or 1.0, longest or 1, counts))
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, row: Column | None = None) -> DataFrame:
     """The benchmark items that each document repeats: ``doc_id``, ``row`` (the given number
     of the document's row, or else its number in the scan), ``item_id``, ``score``, ``question_overlap``, ``answer_overlap``.
 
-    Takes ``doc_id``, ``text`` and ``item_id``, ``text``.  Null and empty texts match nothing.
-    Items are indexed ``ITEMS_PER_INDEX`` at a time, so an index has a bounded size."""
+    Takes ``doc_id``, ``text`` and ``item_id``, ``text``.  Null and empty texts and items without an id match nothing.
+    Items are indexed ``ITEMS_PER_INDEX`` at a time, so an index has a bounded size; scores don't depend on that number.
+    The documents are read once for each index."""
     spark = docs.sparkSession
     rows = docs.select("doc_id", (F.monotonically_increasing_id() if row is None else row).alias("row"), F.col("text").cast("binary").alias("text"))
     items = items.where("item_id is not null and text is not null").select("item_id", F.col("text").cast("binary").alias("text"))
@@ -188,11 +229,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, row: Column | None = No
 
     out = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("item_id", pa.int64()),
                      *[(c, pa.float64()) for c in ("score", "question_overlap", "answer_overlap")]])
-    parts = max(1, -(-items.count() // ITEMS_PER_INDEX))
     found = None
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).toArrow().sort_by("item_id")
-        index = spark.sparkContext.broadcast(ItemIndex(own.column("item_id").to_pylist(), own.column("text").to_pylist()))
+    for part in item_indexes(items):
+        index = spark.sparkContext.broadcast(part)
         more = rows.mapInArrow(lambda b, index=index: search(b, index), schema)
         found = more if found is None else found.unionByName(more)
     return found

@@ -41,7 +41,7 @@ def chunks_of(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     n = np.array([max(1, -(-(len(t or b"") - WIDTH + 1) // STEP)) for t in texts])
     data = np.frombuffer(b"".join((t or b"").ljust(k * STEP + WIDTH - 1) for t, k in zip(texts, n.tolist())), np.uint8)
     first = np.repeat(np.arange(len(n)) * (WIDTH - 1), n) + np.arange(n.sum()) * STEP
-    return data[first[:, None] + np.arange(CHUNK)], n
+    return np.lib.stride_tricks.sliding_window_view(data, CHUNK)[first], n
 
 
 def responses(filters: np.ndarray, chunks: np.ndarray, places: bool = False) -> tuple[np.ndarray, np.ndarray | None]:

@@ -1,5 +1,6 @@
 import numpy as np
 
+from lexiroute.llm import decontamination
 from lexiroute.llm.bytewords import split_words, word_hashes
 from lexiroute.llm.decontamination import THRESHOLD, ItemIndex, benchmark_matches
 from tests.llm.rows import ODD_TEXTS, documents
@@ -51,3 +52,31 @@ def test_copies_are_found_wherever_they_start(spark):
     assert all(r.question_overlap >= 0.5 and r.answer_overlap >= 0.5 for r in rows)
     assert benchmark_matches(documents(spark, texts), bench.limit(0)).count() == 0
     assert benchmark_matches(documents(spark, texts).limit(0), bench).count() == 0
+
+
+def test_scores_do_not_depend_on_the_size_of_an_index(spark, monkeypatch):
+    items, text, _ = made_up(60, 7)
+    texts = [f"{text(40)} {item} {text(i)}" for i, item in enumerate(items)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    scores = []
+    for size in (1000, 10):
+        monkeypatch.setattr(decontamination, "ITEMS_PER_INDEX", size)
+        rows = benchmark_matches(documents(spark, texts), bench).collect()
+        scores.append({(r.doc_id, r.item_id): (round(r.score, 9), r.question_overlap, r.answer_overlap) for r in rows})
+    assert scores[0] == scores[1] and len(scores[0]) >= 60
+
+
+def test_prefilter_keeps_every_passage_with_an_item():
+    """Against scoring all pairs of neighbouring stretches of each text."""
+    items, text, rng = made_up(80, 9)
+    index = ItemIndex(list(range(len(items))), [t.encode() for t in items])
+    texts = [" ".join([text(int(rng.integers(0, 90))), items[i], text(int(rng.integers(0, 90)))]) for i in range(80)] + [text(200)]
+    words = split_words([t.encode() for t in texts])
+    h, first = word_hashes(words), np.searchsorted(words.text, np.arange(len(texts) + 1))
+    want = set()
+    for i, (a, b) in enumerate(zip(first, first[1:])):
+        for k in range((b - a) // index.passage + 1):
+            part = h[a + k * index.passage: min(a + (k + 2) * index.passage, b)]
+            if index.retrieve(np.unique(part).tolist()):
+                want.add((i, k))
+    assert want and want <= set(zip(*(x.tolist() for x in index.passages(h, first))))
