@@ -4,7 +4,7 @@ Ids are cut into blocks of a fixed size.  A block is transposed into planes - al
 all second bytes and so on, or all lowest bits and so on - and each plane is compressed by
 itself; small ids leave the upper planes almost empty.  A store is a Parquet folder with one
 row per block.  The columns beside the planes are its index: the shard and place of the block
-and the documents that end in it.  Shards follow each other in ascending ``doc_id``."""
+and the documents that end in it.  Shards hold about ``SHARD_IDS`` ids, so that one task can restore them."""
 
 from __future__ import annotations
 
@@ -25,11 +25,12 @@ from lexiroute.session import scratch_path
 from lexiroute.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 24  # of text that one task sorts
+SHARD_IDS = 1 << 22
 BLOCK_IDS = 1 << 16
 END_ID = 1
 REMEMBERED_WORDS = 1 << 21
-STORE_SCHEMA = ("shard int, block int, first long, n_ids int, doc_ids array<long>, doc_ends array<long>, "
+STORE_SCHEMA = ("shard long, block int, first long, n_ids int, doc_ids array<long>, doc_ends array<long>, "
                 "planes array<binary>")
 
 
@@ -102,20 +103,20 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, bits: boo
     """Encode all texts of ``docs`` (``doc_id``, ``text``), an end id after each, and write them
     to a store at ``path``; returns the store's rows.
 
-    Documents are sorted by the columns ``order``, nulls first.  Shards hold about ``SHARD_BYTES`` of text, however
-    large the table is.  A null text counts as empty and has just the end id."""
+    Documents are sorted by the columns ``order``, nulls first.  Without any, they are not moved: they stay in
+    the order of each file they are read from.  A null text counts as empty and has just the end id."""
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, block, first = TaskContext.get().partitionId(), 0, 0
+        shard, block, first = TaskContext.get().partitionId() << 32, 0, 0
         encoder = _encoder(definition.value)
         ids, doc_ids, ends = np.empty(0, np.uint32), [], np.empty(0, np.int64)
 
         def cut(n: int) -> pa.RecordBatch:
             done = int(np.searchsorted(ends, first + n, "right"))
             return pa.RecordBatch.from_pydict({
-                "shard": pa.array([shard], pa.int32()), "block": pa.array([block], pa.int32()),
+                "shard": pa.array([shard], pa.int64()), "block": pa.array([block], pa.int32()),
                 "first": pa.array([first], pa.int64()), "n_ids": pa.array([n], pa.int32()),
                 "doc_ids": pa.array([doc_ids[:done]], pa.list_(pa.int64())),
                 "doc_ends": pa.array([ends[:done]], pa.list_(pa.int64())),
@@ -130,15 +131,21 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, bits: boo
                 yield row
                 ids, doc_ids, ends = ids[BLOCK_IDS:], doc_ids[done:], ends[done:]
                 block, first = block + 1, first + BLOCK_IDS
+            if first >= SHARD_IDS:
+                if len(ids):
+                    yield cut(len(ids))[0]
+                shard, block, first = shard + 1, 0, 0
+                ids, doc_ids, ends = np.empty(0, np.uint32), [], np.empty(0, np.int64)
         if len(ids):
             yield cut(len(ids))[0]
 
-    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     keys = [F.col(c).alias(f"_{i}") for i, c in enumerate(order)]
     placed = docs.select("doc_id", F.col("text").cast("binary").alias("text"), *keys)
-    sort = [f"_{i}" for i in range(len(order))]
-    (placed.repartitionByRange(size // SHARD_BYTES + 1, *sort[:-1] or sort).sortWithinPartitions(*sort).select("doc_id", "text")
-           .mapInArrow(blocks, STORE_SCHEMA).write.parquet(path))
+    if order:
+        size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+        sort = [f"_{i}" for i in range(len(order))]
+        placed = placed.repartitionByRange(size // SHARD_BYTES + 1, *sort[:-1] or sort).sortWithinPartitions(*sort)
+    placed.select("doc_id", "text").mapInArrow(blocks, STORE_SCHEMA).write.parquet(path)
     return docs.sparkSession.read.schema(STORE_SCHEMA).parquet(path)
 
 
@@ -150,7 +157,7 @@ def _documents_of_shard(blocks: pa.Table) -> pa.Table:
     start = np.concatenate([[0], ends[:-1]])
     data = pa.Array.from_buffers(pa.large_binary(), len(ends), [
         None, pa.py_buffer(np.append(start, ends[-1:]) * 4), pa.py_buffer(ids)])
-    return pa.table({"shard": pa.array([rows[0]["shard"]] * len(ends), pa.int32()),
+    return pa.table({"shard": pa.array([rows[0]["shard"]] * len(ends), pa.int64()),
                      "doc_id": pa.array([d for r in rows for d in r["doc_ids"]], pa.int64()),
                      "start": pa.array(start, pa.int64()), "ids": data.cast(pa.binary())})
 
@@ -161,7 +168,7 @@ def read_token_store(store: DataFrame) -> DataFrame:
     sizes = store.groupBy("shard").agg(F.max(F.col("first") + F.col("n_ids")).alias("size"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
-    docs = store.groupBy("shard").applyInArrow(_documents_of_shard, "shard int, doc_id long, start long, ids binary")
+    docs = store.groupBy("shard").applyInArrow(_documents_of_shard, "shard long, doc_id long, start long, ids binary")
     return docs.join(F.broadcast(offsets), "shard").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
 
 
