@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiroute.llm import decontamination, mixing, quality_network, similarity_join, token_store
@@ -26,17 +26,18 @@ def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
     return packed.select(*[F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in columns])
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a stored row number, which stays the same however later scans are split, and its column."""
-    name = "_row"
-    while name in [c.lower() for c in docs.columns]:
-        name += "_"
-    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+def _place(docs: DataFrame) -> Column:
+    """A number for each row of a stored table, which stays the same however scans are split."""
+    file = docs.metadataColumn("_metadata")
+    return F.xxhash64(file["file_name"], file["row_index"])
 
 
-def _without(numbered: DataFrame, name: str, rows: DataFrame) -> DataFrame:
-    """Numbered documents less some rows.  Only the numbers of those rows are moved."""
-    return numbered.join(stored(rows.select(F.col("row").alias(name)).distinct(), "dropped"), name, "left_anti").drop(name)
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stored documents less some rows, given by place and id.  Only the places and ids of those rows are moved."""
+    dropped = stored(rows.select(F.col("row").alias("_place"), F.col("doc_id").alias("_id")).distinct(), "dropped")
+    packed = _packed(docs, "doc_id", "text").withColumn("place", _place(docs))
+    same = (F.col("place") == F.col("_place")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    return _unpacked(packed.join(dropped, same, "left_anti"), docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,20 +49,20 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each component of near copies; texts without words all stay."""
-    numbered, name = _numbered(docs)
-    return _without(numbered, name, similarity_join.similar_documents(numbered, F.col(name)).where("not representative"))
+    return _without(docs, similarity_join.similar_documents(docs, _place(docs)).where("not representative"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that repeat a benchmark item; null and empty texts repeat none."""
-    numbered, name = _numbered(docs)
-    return _without(numbered, name, decontamination.benchmark_matches(numbered, read_table(spark, tables_dir, "benchmark"), F.col(name)))
+    return _without(docs, decontamination.benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"), _place(docs)))
 
 
 def repeat_small_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents of small sources until the mixture meets its target weights.
 
-    The rows are in the order of the mixture, and so are the files that they are written to."""
+    The rows are in the order of the mixture, and so are the files that they are written to.  Sorting moves every
+    copy of every text, so shuffle files are deleted as soon as a table is written."""
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
     mixed = mixing.mix_sources(_packed(docs, "doc_id", "source", "text"))
     return _unpacked(mixed.orderBy("mix_place", "doc_id"), docs.columns)
 
@@ -69,8 +70,7 @@ def repeat_small_sources(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Write the token store, documents in the order of the files they are read from, and report what it holds."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], token_store.TOKENIZER_FILE)
-    placed = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
-    return token_store.token_digests(token_store.write_token_store(placed, scratch_path(spark, "tokens"), tokenizer, order=["file", "row"]))
+    return token_store.token_digests(token_store.write_token_store(docs, scratch_path(spark, "tokens"), tokenizer, order=()))
 
 
 STAGES = [
