@@ -31,27 +31,45 @@ PATTERNS = {
 BASE = ["assign", "access", "hex"]
 SHORTEST_ASSIGNED = 6
 COPIED_BY_OWNERS = 2
+BLOCK = 64  # numbers that are summed up together
 
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 
 
+def _sums(values: Column, first: Column) -> Column:
+    """``first`` and its sums with all values up to each."""
+    return F.aggregate(values, F.array(first), lambda sums, v: F.concat(sums, F.array(F.element_at(sums, -1) + v)))
+
+
+def running_totals(values: Column) -> Column:
+    """The sum of a non-empty array of integers up to each element.
+
+    Appending copies an array, so blocks are summed first, then the elements of each block."""
+    def totals(v: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.size(v) - 1, F.lit(BLOCK)), lambda i: F.slice(v, i + 1, BLOCK))
+        before = _sums(F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda x, y: x + y)), F.lit(0))
+        return F.flatten(F.zip_with(blocks, before, lambda b, x: F.slice(_sums(F.coalesce(b, F.array().cast("array<int>")), x), 2, BLOCK)))
+
+    # Within a lambda, its variable is computed once; any other expression anew for each element.
+    return F.transform(F.array(values), totals)[0]
+
+
 def find_spans(text: Column, kind: str) -> Column:
     """The matches of one kind as an array of (start, rank, end, kind, value), in code points.
 
     Splitting at the matches gives the lengths between them, which sum up to positions."""
-    pattern, rank = F.lit(PATTERNS[kind]), list(PATTERNS).index(kind)
-    hits = F.regexp_extract_all(text, pattern, F.lit(0))
-    pairs = F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("gap"), hits.alias("hit"))
-    start = F.aggregate(
-        pairs, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans")),
-        lambda acc, p: F.struct(
-            (acc.at + F.length(p.gap) + F.coalesce(F.length(p.hit), F.lit(0))).alias("at"),
-            F.when(p.hit.isNull(), acc.spans).otherwise(F.concat(acc.spans, F.array(F.struct(
-                (acc.at + F.length(p.gap)).alias("start"), F.lit(rank).alias("rank"),
-                (acc.at + F.length(p.gap) + F.length(p.hit)).alias("end"), F.lit(kind).alias("kind"),
-                (F.regexp_extract(p.hit, ASSIGN, 1) if kind == "assign" else p.hit).alias("value"))))).alias("spans"))).spans
-    found = F.when(text.rlike(PATTERNS[kind]), start).otherwise(F.array().cast(f"array<{_SPAN}>"))
-    return F.filter(found, lambda s: F.length(s.value) >= SHORTEST_ASSIGNED) if kind == "assign" else found
+    rank = list(PATTERNS).index(kind)
+    pairs = F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("gap"), F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)).alias("hit"))
+
+    def located(p: Column) -> Column:
+        ends = running_totals(F.transform(p, lambda x: F.length(x.gap) + F.coalesce(F.length(x.hit), F.lit(0))))
+        return F.zip_with(p, ends, lambda x, end: F.when(x.hit.isNotNull(), F.struct(
+            (end - F.length(x.hit)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
+            (F.regexp_extract(x.hit, ASSIGN, 1) if kind == "assign" else x.hit).alias("value"))))
+
+    shortest = SHORTEST_ASSIGNED if kind == "assign" else 1
+    spans = F.filter(F.transform(F.array(pairs), located)[0], lambda s: F.length(s.value) >= shortest)
+    return F.when(text.rlike(PATTERNS[kind]), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def secret_spans(docs: DataFrame, owner: str, repository: str) -> DataFrame:
