@@ -1,13 +1,14 @@
 """Licences in documents, found by ordered signature rules.
 
 Each rule is a regular expression for one way of naming one licence, for its standard notice or for
-a passage of its text.  Only the rules whose key
-word occurs in a text are tried on it.  Where detections overlap, one that lies within another
-of the same or a higher priority is dropped."""
+a passage of its text.  Licences that begin alike are told apart by the passages that follow, however
+far apart these are.  Only the rules whose key word occurs in a text are tried on it.  Where
+detections overlap, one that lies within another of the same or a higher priority is dropped."""
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -53,29 +54,22 @@ NAMES = {
     "elastic-2.0": ["elastic 2 0"], "ecl-2.0": ["ecl 2 0", "educational community 2 0"], "upl-1.0": ["upl 1 0", "universal permissive 1 0"],
 }
 
+#: Names that also mean a product or an organisation.  They count only next to the word licence.
+ALSO_OTHERWISE = {"mit", "expat", "isc", "zlib", "freebsd", "psf", "python 2 0", "postgresql", "openssl", "php 3 01", "ruby", "vim", "ncsa", "elastic 2 0", "ms pl", "ms rl"}
+
 #: Ways of naming a licence as patterns over words, the surest first, with the confidence each gives.
-GRANT = "(?:licensed|released|distributed|available|published|covered) (?:under|by) (?:the )?(?:terms of )?(?:the )?"
-WAYS = [("spdx license identifier {name}", 1.0), (GRANT + "{name}(?: licen[sc]e)?", 0.9), ("{name} licen[sc]e|licen[sc]e (?:is )?(?:the )?{name}", 0.7)]
+GRANT = "(?:(?:licensed|released|distributed|available|published) under|(?:licensed|covered|governed) by) (?:the )?(?:terms of )?(?:the )?"
+LICENSE = "licen[sc]e(?! (?:server|key|keys|manager|fee|fees|number|plate|file)(?![0-9a-z]))"
+WAYS = [("spdx license identifier {name}", 1.0), (GRANT + "{name} " + LICENSE, 0.9), (GRANT + "{name}", 0.9),
+        ("{name} " + LICENSE + "|licen[sc]e (?:is )?(?:the )?{name}", 0.7), ("{name}", 0.7)]
 #: Names that say by themselves that a licence is meant.
 FULL_NAME = re.compile("licen[sc]e|^creative commons ")
-#: Without one of these no rule can match.
-ANCHORS = (b"licen", b"released", b"distributed", b"available", b"published", b"covered", b"commons", b"redistribution", b"hereby", b"plainly")
 
-_BSD = "redistribution and use in source and binary forms with or without modification are permitted"
-_LATER = "(?s:(?!redistribution and use in ).){0,3000}?"  # further on in the same licence
 _FSF = "general public license as published by the free software foundation (?:either )?(?:version |v |v)"
-#: Passages of licences and their notices: label, key word, confidence and words.
+_ISC = "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted "
+#: Passages that only one licence or its notice has: label, key word, confidence and words.
 PASSAGES = [
-    ("bsd-4-clause", "advertising", 1.0, _BSD + _LATER + "all advertising materials mentioning features" + _LATER + "be used to endorse or promote products"),
-    ("apache-1.1", "apache", 1.0, _BSD + _LATER + "apache software foundation must not be used to endorse or promote products"),
-    ("bsd-3-clause", "endorse", 0.95, _BSD + _LATER + "may (?:not )?be used to endorse or promote products"),
-    ("bsd-2-clause", "redistribution", 0.95, _BSD + _LATER + "provided with the distribution this software is provided"),
-    ("bsd", "redistribution", 0.8, _BSD),
-    ("mit", "substantial", 0.95, "permission is hereby granted free of charge to any person obtaining a copy(?s:.){0,700}?"
-     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
-    ("mit-0", "furnished", 0.95, "to permit persons to whom the software is furnished to do so the software is provided as is"),
-    ("isc", "hereby", 0.95, "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided that"),
-    ("0bsd", "hereby", 0.95, "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted the software is"),
+    ("isc", "hereby", 0.95, _ISC + "provided that"), ("0bsd", "hereby", 0.95, _ISC + "the software is"),
     ("zlib", "plainly", 0.95, "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
     ("gpl-2.0", "foundation", 0.95, "gnu " + _FSF + "2"), ("gpl-3.0", "foundation", 0.95, "gnu " + _FSF + "3"),
     ("lgpl-2.1", "lesser", 0.95, "gnu lesser " + _FSF + "2 1"), ("lgpl-3.0", "lesser", 0.95, "gnu lesser " + _FSF + "3"),
@@ -84,9 +78,48 @@ PASSAGES = [
      "by contrast the gnu general public license is intended"),
     ("gpl-3.0", "copyleft", 0.95, "the gnu general public license is a free copyleft license for software and other kinds of works"),
     ("agpl-3.0", "copyleft", 0.95, "the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    ("lgpl-2.1", "designated", 0.95, "the lesser general public license applies to some specially designated software packages"),
+    ("lgpl-3.0", "incorporates", 0.95, "this version of the gnu lesser general public license incorporates the terms and conditions of version 3"),
     ("mpl-2.0", "exhibit", 0.95, "covered software means source code form to which the initial contributor has attached the notice in exhibit a"),
     ("apache-2.0", "reproduction", 0.95, "license shall mean the terms and conditions for use reproduction and distribution as defined by sections 1 through 9 of this document"),
     ("apache-2.0", "apache", 0.9, "apache org licenses license 2 0"),
+    ("unlicense", "unencumbered", 0.95, "free and unencumbered software released into the public domain"),
+    ("bsl-1.0", "organization", 0.95, "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("cc0-1.0", "affirmer", 0.95, "affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("artistic-1.0", "semblance", 0.95, "the copyright holder maintains some semblance of artistic control"),
+    ("artistic-2.0", "establishes", 0.95, "this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed"),
+    ("postgresql", "agreement", 0.95, "permission to use copy modify and distribute this software and its documentation for any purpose without fee "
+     "and without a written agreement is hereby granted"),
+    ("openssl", "toolkit", 0.9, "includes software developed by the openssl project for use in the openssl toolkit"),
+    ("python-2.0", "psf", 0.95, "this license agreement is between the python software foundation psf and the individual or organization"),
+    ("ofl-1.1", "stimulate", 0.95, "the goals of the open font license ofl are to stimulate worldwide development of collaborative font projects"),
+    ("wtfpl", "fuck", 0.95, "you just do what the fuck you want to"),
+    ("json", "evil", 0.95, "the software shall be used for good not evil"),
+]
+
+
+class Family(NamedTuple):
+    """Licences with the same ``opening``.  Each has a label, a confidence and the passages that must
+    follow in this order before the next opening; the first that fits is taken."""
+
+    key: str
+    opening: str
+    members: list[tuple[str, float, list[str]]]
+
+
+_ENDORSE = "be used to endorse or promote products"
+FAMILIES = [
+    Family("redistribution", "redistribution and use in source and binary forms with or without modification are permitted", [
+        ("bsd-4-clause", 1.0, ["all advertising materials mentioning features", _ENDORSE]),
+        ("apache-1.1", 1.0, ["apache software foundation must not " + _ENDORSE]),
+        ("bsd-3-clause", 0.95, [_ENDORSE]), ("bsd-2-clause", 0.95, ["provided with the distribution this software is provided"]), ("bsd", 0.8, [])]),
+    Family("hereby", "permission is hereby granted free of charge to any person obtaining a copy", [
+        ("ncsa", 0.95, ["to deal with the software without restriction"]),
+        ("mit", 0.95, ["the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"]),
+        ("mit-0", 0.95, ["to permit persons to whom the software is furnished to do so the software is provided as is"])]),
+    Family("eclipse", "provided under the terms of this eclipse public license", [
+        ("epl-2.0", 0.95, ["form of secondary licenses notice"]),
+        ("epl-1.0", 0.95, ["this agreement is governed by the laws of the state of new york"]), ("epl", 0.8, [])]),
 ]
 
 _WORD, _GAP = rb"[0-9a-z\x80-\xff]", rb"[^0-9a-z\x80-\xff]+"
@@ -106,27 +139,77 @@ class Rule(NamedTuple):
 
 def _named(way: str, name: str) -> re.Pattern:
     """A way of naming a licence, with "version" also written as "v"."""
-    return phrase_pattern(way.replace("{name}", name.replace("version ", "(?:version |v |v)")))
+    return phrase_pattern(way.replace("{name}", name.replace("version ", "(?:version |v |v)?")))
+
+
+def _fits(way: str, name: str) -> bool:
+    return way.startswith("spdx") or (FULL_NAME.search(name) if way == "{name}" else name not in ALSO_OTHERWISE or "licen[sc]e" in way)
 
 
 RULES = [Rule(label, max(name.replace("version", "").split(), key=len).encode(), confidence, _named(way, name))
-         for way, confidence in [*WAYS, ("{name}", 0.7)] for label, names in NAMES.items() for name in names
-         if way != "{name}" or FULL_NAME.search(name)]
+         for way, confidence in WAYS for label, names in NAMES.items() for name in names if _fits(way, name)]
 RULES += [Rule(label, key.encode(), confidence, phrase_pattern(words)) for label, key, confidence, words in PASSAGES]
 BASE_RULES = [(label, phrase_pattern(phrase)) for phrase, label in BASE_PHRASES.items()]
+_FAMILY_PATTERNS = {words: phrase_pattern(words) for f in FAMILIES for words in [f.opening, *(w for m in f.members for w in m[2])]}
+_KEYS = {r.key for r in RULES} | {f.key.encode() for f in FAMILIES}
+#: Without one of these no rule can match.
+ANCHORS = sorted({b"licen", b"released", b"distributed", b"available", b"published", b"covered", b"governed", b"commons"}
+                 | {key.encode() for _, key, _, _ in PASSAGES} | {f.key.encode() for f in FAMILIES})
+
+Detection = tuple[int, int, str, float]
+
+
+def _family_members(text: bytes, family: Family) -> Iterator[Detection]:
+    places = {words: [m.span() for m in _FAMILY_PATTERNS[words].finditer(text)]
+              for words in {family.opening, *(w for m in family.members for w in m[2])}}
+    openings = places[family.opening]
+    for (start, opened), (limit, _) in zip(openings, [*openings[1:], (len(text), 0)]):
+        for label, confidence, passages in family.members:
+            end = opened
+            for words in passages:
+                k = bisect_left(places[words], (end, 0))
+                end = places[words][k][1] if k < len(places[words]) else len(text) + 1
+                if end > limit:
+                    break
+            else:
+                yield start, end, label, confidence
+                break
+
+
+def matches(text: bytes, gated: bool = True) -> Iterator[Detection]:
+    """All matches of all rules in a lower-case text: start, end, label and confidence.
+
+    The gate leaves out rules whose key word is missing, which cannot match."""
+    if gated and not any(a in text for a in ANCHORS):
+        return
+    present = {key: not gated or key in text for key in _KEYS}
+    for rule in RULES:
+        if present[rule.key]:
+            for m in rule.pattern.finditer(text):
+                yield *m.span(), rule.label, rule.confidence
+    for family in FAMILIES:
+        if present[family.key.encode()]:
+            yield from _family_members(text, family)
+
+
+def without_contained(found: list[Detection]) -> list[Detection]:
+    """Drop each detection within another of the same or a higher confidence; of equal spans one stays."""
+    kept: list[Detection] = []
+    starts: list[int] = []  # of kept spans that lie in no other kept one, and their ends; both ascend
+    ends: list[int] = []
+    for d in sorted(found, key=lambda d: (-d[3], d[0] - d[1], d)):
+        start, end = d[:2]
+        before = bisect_right(starts, start)
+        if not before or ends[before - 1] < end:
+            kept.append(d)
+            inside = slice(bisect_left(starts, start), bisect_right(ends, end))
+            starts[inside], ends[inside] = [start], [end]
+    return sorted(kept)
 
 
-def detections(text: bytes) -> list[tuple[int, int, str, float]]:
+def detections(text: bytes) -> list[Detection]:
     """Start, end, label and confidence of the licences named in a lower-case text."""
-    if not any(a in text for a in ANCHORS):
-        return []
-    present = {key: key in text for key in {r.key for r in RULES}}
-    found = [(-r.confidence, m.start(), -m.end(), r.label) for r in RULES if present[r.key] for m in r.pattern.finditer(text)]
-    kept: list[tuple[int, int, str, float]] = []
-    for c, a, b, label in sorted(found, key=lambda f: (f[0], f[1] + f[2], f)):
-        if not any(x <= a and -b <= y and (x, y, label) != (a, -b, z) for x, y, z, _ in kept):
-            kept.append((a, -b, label, -c))
-    return sorted(kept)
+    return without_contained(list(matches(text)))
 
 
 _SPAN = pa.struct([("label", pa.string()), ("word", pa.int64()), ("confidence", pa.float64())])
