@@ -24,6 +24,13 @@ def write_batch_version(df: DataFrame, batch_id: int, target: str) -> None:
        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
 
 
+def write_snapshot(df: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store a micro-batch's full table, which may be empty, and read it back; a retried batch overwrites its own."""
+    own = f"{path}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(own)
+    return df.sparkSession.read.schema(df.schema).parquet(own)
+
+
 def latest_versions(spark: SparkSession, target: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """For every key, the values written by the latest batch that changed it."""
     stored = spark.read.parquet(target)

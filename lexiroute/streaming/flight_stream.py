@@ -62,7 +62,7 @@ def dedup_first_delivery(spark: SparkSession, landing: str, target: str, checkpo
 # ------------------------------------------------------------------ departures per hour
 
 
-def _on_time(rows: DataFrame, greatest: int | None, lateness: int) -> DataFrame:
+def on_time(rows: DataFrame, greatest: int | None, lateness: int) -> DataFrame:
     """Rows (``dep``, ``loaded`` in microseconds) that depart at most ``lateness`` before the
     greatest departure among rows loaded strictly earlier; ``greatest`` is that of earlier batches.
 
@@ -104,7 +104,7 @@ def departures_per_hour(spark: SparkSession, landing: str, target: str, checkpoi
                             F.unix_micros("dep_time").alias("dep"), F.unix_micros("loaded_at").alias("loaded")).dropna(subset=["dep", "loaded"])
         before, kept = previous_snapshot(s, progress, batch_id), previous_snapshot(s, flights, batch_id)
         greatest = before.first()["greatest"] if before else None
-        fresh = _on_time(rows, greatest, lateness).select(*keys, "flight_id")
+        fresh = on_time(rows, greatest, lateness).select(*keys, "flight_id")
         if kept:
             fresh = fresh.unionByName(kept.where(still_open(greatest)))
         write_batch_version(fresh.distinct(), batch_id, flights)
