@@ -12,7 +12,9 @@ spelling leaves to unseen words.
 
 The spelling model has at most 256 ** 3 entries, however large the corpus is.  Counts of words
 and pairs grow with the corpus and stay distributed; only the most frequent ones, whose number
-is bounded by ``FREQUENT``, are broadcast."""
+is bounded by ``FREQUENT``, are broadcast.  Frequent words have short numbers as keys, so that pairs of
+them take little room.  Pairs seen once always have one table: they are summed up once, and only the
+others move while tables are sampled."""
 
 from __future__ import annotations
 
@@ -32,7 +34,6 @@ from lexiroute.sources.tables import read_table
 FREQUENT = 1 << 19
 DISCOUNT, STRENGTH = 0.6, 1.0
 SAMPLES, BURN_IN = 6, 4
-MOST_SWEEPS = 10  # over the restaurants of words, which mostly settle after two or three
 STRENGTHS = [4.0 ** k for k in range(-1, 10)]  # to choose from for words in context
 END = b"\n"  # no word has this byte
 
@@ -157,44 +158,59 @@ def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(code, pa.int64()), pa.array(n, pa.int64())], ["code", "n"])
 
 
-def _neighbours(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of each token's preceding token and of itself, and its text.  Ends are 0."""
+def word_keys(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The place of each frequent word among all of them, from 1, and the hash of any other."""
+    if not len(frequent):
+        return hashes
+    at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+    return np.where(frequent[at] == hashes, at + 1, hashes)
+
+
+def _neighbours(texts: list[bytes | None], frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of each token's preceding token and of itself, and its text.  The hash of ends is 0."""
     words = split_words(texts)
     is_end = np.ones(len(words.text) + len(texts), bool)
     is_end[np.arange(len(words.text)) + words.text] = False
     token = np.zeros(len(is_end), np.int64)
     token[~is_end] = word_hashes(words).view(np.int64)
-    return np.concatenate([[0], token[:-1]]), token, np.cumsum(is_end) - is_end
+    token = word_keys(token, frequent)
+    return np.concatenate([word_keys(np.zeros(1, np.int64), frequent), token[:-1]]), token, np.cumsum(is_end) - is_end
 
 
 def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One 64-bit key of two hashes; ``_pair_key`` does the same for columns."""
+    """One 64-bit key of two words' keys, short if both are; ``_pair_key`` does the same for columns."""
     word = word.view(np.uint64)
-    return context ^ (word << np.uint64(1) | word >> np.uint64(63)).view(np.int64)
+    return context ^ (word << np.uint64(20) | word >> np.uint64(44)).view(np.int64)
 
 
 def _pair_key() -> Column:
-    return F.col("context").bitwiseXOR(F.shiftleft("word", 1).bitwiseOR(F.shiftrightunsigned("word", 63)))
+    return F.col("context").bitwiseXOR(F.shiftleft("word", 20).bitwiseOR(F.shiftrightunsigned("word", 44)))
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in text_blocks(batches):
-        context, word, _ = _neighbours(piece.column("text").to_pylist())
-        _, first, n = np.unique(pair_keys(context, word), return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_pydict({"context": context[first], "word": word[first], "n": n})
+def _most_of_rare(rows: DataFrame, count: str = "c") -> int:
+    """The least of some counts that at most ``FREQUENT`` rows exceed, from sizes of groups of similar counts."""
+    groups = rows.groupBy(F.floor(F.log2(count) * 8)).agg(F.max(count), F.count(F.lit(1))).collect()
+    more = 0
+    for _, most, n in sorted(groups, reverse=True):
+        more += n
+        if more > FREQUENT:
+            return most
+    return 0
 
 
 class LanguageModel(NamedTuple):
     """``vocabulary`` has the ``key`` and count ``c`` of each word, log10 of its probability
     among all words (``log10_word``) and of what its own restaurant leaves to that parent
     (``log10_left``).  ``pairs`` has the ``key`` and count ``c`` of each pair of neighbours, and
-    log10 of how much likelier the second is than by the parent alone (``gain``)."""
+    log10 of how much likelier the second is than by the parent alone (``gain``).  ``frequent`` has the
+    sorted hashes of the words with short keys."""
 
     vocabulary: DataFrame
     pairs: DataFrame
     n_tokens: int
     n_words: int
     log10_new: float  # of the probability of some new word
+    frequent: np.ndarray
 
 
 def _discount(rows: DataFrame, customers: str) -> float:
@@ -217,13 +233,16 @@ def _with_tables(rows: DataFrame, discount: float) -> DataFrame:
 
 
 def _all_words(known: DataFrame, pairs: DataFrame) -> tuple[DataFrame, float]:
-    """Seat one customer in the restaurant of all words for each of the ``tables`` of ``pairs``.
+    """Seat one customer in the restaurant of all words for each table of words in context: those of ``pairs``, and
+    one for each pair seen once, of which ``known`` has the numbers by word (``sent``) and by context (``once``).
 
-    Returns each word's ``key``, ``c``, probability ``p`` and the number of tables ``opened`` in
+    Returns each word's ``key``, ``c``, ``once``, probability ``p`` and the number of tables ``opened`` in
     its own restaurant; and log10 of the probability of a new word."""
-    sent = pairs.groupBy(F.col("word").alias("key")).agg(F.round(F.sum("tables")).alias("customers"))
-    opened = pairs.groupBy(F.col("context").alias("key")).agg(F.sum("tables").alias("opened"))
-    waiting = stored(known.join(sent, "key").join(opened, "key"), "customers")
+    to_word = pairs.groupBy(F.col("word").alias("key")).agg(F.sum("tables").alias("_to"))
+    at_context = pairs.groupBy(F.col("context").alias("key")).agg(F.sum("tables").alias("_at"))
+    both = known.join(to_word, "key", "left").join(at_context, "key", "left")
+    waiting = stored(both.select("key", "c", "spelled", "once", F.round(F.col("sent") + F.coalesce("_to", F.lit(0.0))).alias("customers"),
+                                 (F.col("once") + F.coalesce("_at", F.lit(0.0))).alias("opened")), "customers")
     own = _discount(waiting, "customers")
     customers, tables = waiting.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.count(F.lit(1))).first()
     for _ in range(2):
@@ -231,7 +250,7 @@ def _all_words(known: DataFrame, pairs: DataFrame) -> tuple[DataFrame, float]:
         tables, spelled = seats.agg(F.coalesce(F.sum("tables"), F.lit(0.0)), F.coalesce(F.sum("spelled"), F.lit(0.0))).first()
     new, total = STRENGTH + own * tables, STRENGTH + customers
     p = (F.col("customers") - own * F.col("tables") + new * F.col("spelled")) / total
-    return seats.select("key", "c", p.alias("p"), "opened"), float(np.log10(new * max(1 - spelled, 1e-9) / total))
+    return seats.select("key", "c", "once", p.alias("p"), "opened"), float(np.log10(new * max(1 - spelled, 1e-9) / total))
 
 
 def _beside(pairs: DataFrame, side: str, words: DataFrame, often: Column, *values: str) -> DataFrame:
@@ -242,17 +261,22 @@ def _beside(pairs: DataFrame, side: str, words: DataFrame, often: Column, *value
         pairs.join(F.broadcast(frequent.select(side)), side, "left_anti").join(rare, side))
 
 
-def _strength(pairs: DataFrame, discount: float) -> float:
-    """The strength under which each token is likeliest, given all others of its context."""
-    customers, tables = F.col("customers"), F.col("tables")
+def _strength(pairs: DataFrame, words: DataFrame, discount: float) -> float:
+    """The strength under which each token is likeliest, given all others of its context.
 
-    def likelihood(strength: float) -> Column:
-        alone = (strength + discount * (F.col("opened") - 1)) * F.col("p")
-        others = customers - 1 - discount * F.least(tables, customers - 1) + (strength + discount * F.col("opened")) * F.col("p")
-        return F.sum(customers * F.log(F.when(customers == 1, alone).otherwise(others) / (strength + F.col("c") - 1)))
+    For pairs seen once it only depends on the context, whose row in ``words`` has their number."""
+    customers, tables, opened, c = (F.col(x) for x in ("customers", "tables", "opened", "c"))
 
-    found = pairs.agg(*[likelihood(x).alias(str(k)) for k, x in enumerate(STRENGTHS)]).first()
-    return STRENGTH if found[0] is None else STRENGTHS[int(np.argmax(found))]
+    def repeated(strength: float) -> Column:
+        others = customers - 1 - discount * F.least(tables, customers - 1) + (strength + discount * opened) * F.col("p")
+        return F.sum(customers * F.log(others / (strength + c - 1)))
+
+    def alone(strength: float) -> Column:
+        return F.sum(F.when(F.col("once") > 0, F.col("once") * F.log((strength + discount * (opened - 1)) / (strength + c - 1))))
+
+    found = [rows.agg(*[F.coalesce(of(x), F.lit(0.0)).alias(str(k)) for k, x in enumerate(STRENGTHS)]).first()
+             for rows, of in ((pairs, repeated), (words, alone))]
+    return STRENGTHS[int(np.argmax(np.sum(found, axis=0)))]
 
 
 def train(docs: DataFrame) -> LanguageModel:
@@ -264,39 +288,53 @@ def train(docs: DataFrame) -> LanguageModel:
     triples = triples.sort_values("code")
     spelling = docs.sparkSession.sparkContext.broadcast(
         spelling_model(triples["code"].to_numpy(np.int64), triples["n"].to_numpy(np.float64)))
+    rare = _most_of_rare(counted)
+    often = F.col("c") > rare
+
+    def hashes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_blocks(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(_words_of(piece)[3].view(np.int64))], ["key"])
+
+    frequent = np.sort(counted.where(often).select("text").mapInArrow(hashes_of, "key long").toPandas()["key"].to_numpy(np.int64))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_blocks(batches):
             data, start, end, hashes = _words_of(piece)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), piece.column("c"), pa.array(
+            yield pa.RecordBatch.from_arrays([pa.array(word_keys(hashes.view(np.int64), shared.value)), piece.column("c"), pa.array(
                 10 ** spelling_log10(spelling.value, data, start, end))], ["key", "c", "spelled"])
 
     known = stored(counted.mapInArrow(spell, "key long, c long, spelled double"), "spelled")
     n_tokens, n_words = known.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    often = F.col("c") > n_tokens / FREQUENT
 
-    pairs = stored(texts.mapInArrow(_pair_counts, "context long, word long, n long")
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_blocks(batches):
+            context, word, _ = _neighbours(piece.column("text").to_pylist(), shared.value)
+            _, first, n = np.unique(pair_keys(context, word), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"context": context[first], "word": word[first], "n": n})
+
+    pairs = stored(texts.mapInArrow(count_pairs, "context long, word long, n long")
                    .groupBy("context", "word").agg(F.sum("n").alias("customers")), "pair-counts")
     discount = _discount(pairs, "customers")
-    seats = pairs.withColumn("tables", F.lit(1.0))
-    single = seats.where("customers = 1")
+    single, seats = (pairs.where(w).withColumn("tables", F.lit(1.0)) for w in ("customers = 1", "customers > 1"))
+    sent, once = (single.groupBy(F.col(side).alias("key")).agg(F.count(F.lit(1)).alias(n)) for side, n in (("word", "sent"), ("context", "once")))
+    known = stored(known.join(sent, "key", "left").join(once, "key", "left").fillna(0, ["sent", "once"]), "words")
     words, log10_new = _all_words(known, seats)
-    strength = None
-    for _ in range(MOST_SWEEPS):
+    strength, tried = STRENGTH, set()
+    while strength not in tried:  # ends, as there are few to choose from
         beside = _beside(_beside(seats, "context", words, often, "opened", "c"), "word", words, often, "p")
-        before, strength = strength, _strength(beside, discount)
+        tried.add(strength)
+        strength = _strength(beside, words, discount)
         room = strength + discount * F.col("opened")
-        waiting = beside.where("customers > 1").select("context", "word", "customers", _pair_key().alias("key"), (room * F.col("p")).alias("new_table"))
-        seats = single.unionByName(stored(_with_tables(waiting, discount).select(single.columns), "pair-seats"))
+        waiting = beside.select("context", "word", "customers", _pair_key().alias("key"), (room * F.col("p")).alias("new_table"))
+        seats = stored(_with_tables(waiting, discount).select(single.columns), "pair-seats")
         words, log10_new = _all_words(known, seats)
-        if strength == before:
-            break
     room = strength + discount * F.col("opened")
     gain = F.log10(1 + (F.col("customers") - discount * F.col("tables")) / (room * F.col("p")))
-    gains = _beside(_beside(seats, "context", words, often, "opened"), "word", words, often, "p") \
-        .select(_pair_key().alias("key"), F.col("customers").alias("c"), gain.alias("gain"))
+    gains = _beside(_beside(single.unionByName(seats), "context", words, often, "opened"), "word", words, often, "p") \
+        .select(_pair_key().alias("key"), F.col("customers").alias("c"), gain.cast("float").alias("gain"))
     vocabulary = words.select("key", "c", F.log10("p").alias("log10_word"), F.log10(room / (strength + F.col("c"))).alias("log10_left"))
-    return LanguageModel(vocabulary, stored(gains, "pairs"), int(n_tokens), int(n_words), log10_new)
+    return LanguageModel(vocabulary, stored(gains, "pairs"), int(n_tokens), int(n_words), log10_new, frequent)
 
 
 def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -310,16 +348,18 @@ def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
     # Kind 1 are words, kind 2 pairs; kind 0 has a text's id as key and the sums over frequent ones.
     values = model.vocabulary.select(F.lit(1).alias("kind"), "key", "c", (F.col("log10_word") + F.col("log10_left")).alias("value")) \
         .unionByName(model.pairs.select(F.lit(2).alias("kind"), "key", "c", F.col("gain").alias("value")))
-    often = values.where(F.col("c") > model.n_tokens / FREQUENT).toPandas().sort_values("key")
+    often = F.col("c") > F.when(F.col("kind") == 1, _most_of_rare(model.vocabulary)).otherwise(_most_of_rare(model.pairs))
+    local, values = values.where(often).toPandas().sort_values("key"), values.where(~often)
+    frequent = docs.sparkSession.sparkContext.broadcast(model.frequent)
     shared = docs.sparkSession.sparkContext.broadcast([
         (k, x["key"].to_numpy(np.int64), np.log10((x["c"].to_numpy(np.float64) + 1) / size), x["value"].to_numpy(np.float64))
-        for k in (1, 2) for x in [often[often["kind"] == k]]])
+        for k in (1, 2) for x in [local[local["kind"] == k]]])
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text with the sums over what is frequent, and one for each other word and pair."""
         for piece in text_blocks(batches):
             row = piece.column("row").to_numpy()
-            context, word, text = _neighbours(piece.column("text").to_pylist())
+            context, word, text = _neighbours(piece.column("text").to_pylist(), frequent.value)
             n, base, score = np.zeros(len(row), np.int64), np.zeros(len(row)), np.zeros(len(row))
             for kind, keys, log10_base, value in shared.value:
                 own, which = np.unique(word if kind == 1 else pair_keys(context, word), return_inverse=True)
@@ -351,7 +391,10 @@ def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every document with a model that has seen six sevenths of them."""
+    """Score every document with a model that has seen six sevenths of them.
+
+    Shuffle files are deleted as soon as a table is written."""
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
     held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(7)) == 2
     docs = read_table(spark, tables_dir, "documents")
     model = train(docs.where(~held_out))
