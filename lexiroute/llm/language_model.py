@@ -31,7 +31,7 @@ from lexiroute.llm.bytewords import gathered, split_words, text_blocks, word_has
 from lexiroute.llm.tables import stored
 from lexiroute.sources.tables import read_table
 
-FREQUENT = 1 << 19
+FREQUENT = 1 << 18
 DISCOUNT, STRENGTH = 0.6, 1.0
 SAMPLES, BURN_IN = 6, 4
 STRENGTHS = [4.0 ** k for k in range(-1, 10)]  # to choose from for words in context
@@ -253,12 +253,12 @@ def _all_words(known: DataFrame, pairs: DataFrame) -> tuple[DataFrame, float]:
     return seats.select("key", "c", "once", p.alias("p"), "opened"), float(np.log10(new * max(1 - spelled, 1e-9) / total))
 
 
-def _beside(pairs: DataFrame, side: str, words: DataFrame, often: Column, *values: str) -> DataFrame:
-    """Add ``values`` of the word on one ``side`` of each pair.  Frequent words are broadcast, so
-    no task has to gather all pairs of one."""
-    frequent, rare = (words.where(w).select(F.col("key").alias(side), *values) for w in (often, ~often))
-    return pairs.join(F.broadcast(frequent), side).unionByName(
-        pairs.join(F.broadcast(frequent.select(side)), side, "left_anti").join(rare, side))
+def _beside(pairs: DataFrame, side: str, words: DataFrame, *values: str) -> DataFrame:
+    """Add ``values`` of the word on one ``side`` of each pair.  Frequent words, known by their short keys, are
+    broadcast, so no task has to gather all pairs of one."""
+    words = words.select(F.col("key").alias(side), *values)
+    short = F.col(side).between(1, FREQUENT)
+    return pairs.where(short).join(F.broadcast(words.where(short)), side).unionByName(pairs.where(~short).join(words.where(~short), side))
 
 
 def _strength(pairs: DataFrame, words: DataFrame, discount: float) -> float:
@@ -288,8 +288,7 @@ def train(docs: DataFrame) -> LanguageModel:
     triples = triples.sort_values("code")
     spelling = docs.sparkSession.sparkContext.broadcast(
         spelling_model(triples["code"].to_numpy(np.int64), triples["n"].to_numpy(np.float64)))
-    rare = _most_of_rare(counted)
-    often = F.col("c") > rare
+    often = F.col("c") > _most_of_rare(counted)
 
     def hashes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_blocks(batches):
@@ -317,12 +316,13 @@ def train(docs: DataFrame) -> LanguageModel:
                    .groupBy("context", "word").agg(F.sum("n").alias("customers")), "pair-counts")
     discount = _discount(pairs, "customers")
     single, seats = (pairs.where(w).withColumn("tables", F.lit(1.0)) for w in ("customers = 1", "customers > 1"))
+    seats = stored(seats, "pair-seats")
     sent, once = (single.groupBy(F.col(side).alias("key")).agg(F.count(F.lit(1)).alias(n)) for side, n in (("word", "sent"), ("context", "once")))
     known = stored(known.join(sent, "key", "left").join(once, "key", "left").fillna(0, ["sent", "once"]), "words")
     words, log10_new = _all_words(known, seats)
     strength, tried = STRENGTH, set()
     while strength not in tried:  # ends, as there are few to choose from
-        beside = _beside(_beside(seats, "context", words, often, "opened", "c"), "word", words, often, "p")
+        beside = _beside(_beside(seats, "context", words, "opened", "c"), "word", words, "p")
         tried.add(strength)
         strength = _strength(beside, words, discount)
         room = strength + discount * F.col("opened")
@@ -331,7 +331,7 @@ def train(docs: DataFrame) -> LanguageModel:
         words, log10_new = _all_words(known, seats)
     room = strength + discount * F.col("opened")
     gain = F.log10(1 + (F.col("customers") - discount * F.col("tables")) / (room * F.col("p")))
-    gains = _beside(_beside(single.unionByName(seats), "context", words, often, "opened"), "word", words, often, "p") \
+    gains = _beside(_beside(single.unionByName(seats), "context", words, "opened"), "word", words, "p") \
         .select(_pair_key().alias("key"), F.col("customers").alias("c"), gain.cast("float").alias("gain"))
     vocabulary = words.select("key", "c", F.log10("p").alias("log10_word"), F.log10(room / (strength + F.col("c"))).alias("log10_left"))
     return LanguageModel(vocabulary, stored(gains, "pairs"), int(n_tokens), int(n_words), log10_new, frequent)
