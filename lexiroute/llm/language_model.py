@@ -284,7 +284,7 @@ def train(docs: DataFrame) -> LanguageModel:
     texts = docs.select(F.col("text").cast("binary").alias("text"))
     counted = stored(texts.mapInArrow(_word_counts, "word binary, n long")
                      .groupBy(F.col("word").alias("text")).agg(F.sum("n").alias("c")), "word-counts")
-    triples = counted.select("text").mapInArrow(_triples, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
+    triples = counted.select("text").mapInArrow(_triples, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     triples = triples.sort_values("code")
     spelling = docs.sparkSession.sparkContext.broadcast(
         spelling_model(triples["code"].to_numpy(np.int64), triples["n"].to_numpy(np.float64)))
@@ -294,7 +294,7 @@ def train(docs: DataFrame) -> LanguageModel:
         for piece in text_blocks(batches):
             yield pa.RecordBatch.from_arrays([pa.array(_words_of(piece)[3].view(np.int64))], ["key"])
 
-    frequent = np.sort(counted.where(often).select("text").mapInArrow(hashes_of, "key long").toPandas()["key"].to_numpy(np.int64))
+    frequent = np.sort(counted.where(often).select("text").mapInArrow(hashes_of, "key long").toArrow().to_pandas()["key"].to_numpy(np.int64))
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -349,7 +349,7 @@ def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
     values = model.vocabulary.select(F.lit(1).alias("kind"), "key", "c", (F.col("log10_word") + F.col("log10_left")).alias("value")) \
         .unionByName(model.pairs.select(F.lit(2).alias("kind"), "key", "c", F.col("gain").alias("value")))
     often = F.col("c") > F.when(F.col("kind") == 1, _most_of_rare(model.vocabulary)).otherwise(_most_of_rare(model.pairs))
-    local, values = values.where(often).toPandas().sort_values("key"), values.where(~often)
+    local, values = values.where(often).toArrow().to_pandas().sort_values("key"), values.where(~often)
     frequent = docs.sparkSession.sparkContext.broadcast(model.frequent)
     shared = docs.sparkSession.sparkContext.broadcast([
         (k, x["key"].to_numpy(np.int64), np.log10((x["c"].to_numpy(np.float64) + 1) / size), x["value"].to_numpy(np.float64))
