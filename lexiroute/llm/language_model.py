@@ -245,8 +245,9 @@ def _all_words(known: DataFrame, pairs: DataFrame) -> tuple[DataFrame, float]:
                                  (F.col("once") + F.coalesce("_at", F.lit(0.0))).alias("opened")), "customers")
     own = _discount(waiting, "customers")
     customers, tables = waiting.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.count(F.lit(1))).first()
-    for _ in range(2):
-        seats = stored(_with_tables(waiting.withColumn("new_table", (STRENGTH + own * tables) * F.col("spelled")), own), "seats")
+    for again in (True, False):  # only the last seats are written
+        seats = _with_tables(waiting.withColumn("new_table", (STRENGTH + own * tables) * F.col("spelled")), own)
+        seats = seats if again else stored(seats, "seats")
         tables, spelled = seats.agg(F.coalesce(F.sum("tables"), F.lit(0.0)), F.coalesce(F.sum("spelled"), F.lit(0.0))).first()
     new, total = STRENGTH + own * tables, STRENGTH + customers
     p = (F.col("customers") - own * F.col("tables") + new * F.col("spelled")) / total
