@@ -16,7 +16,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiroute.operators.graph import PropertyGraph, materialized_simple_edges, oriented_edges, simple_edges, vertex_ids
+from lexiroute.operators.graph import PropertyGraph, materialized_simple_edges, oriented_edges, simple_edges, triangles, vertex_ids
 from lexiroute.session import checkpoint_root
 
 CHECKPOINT_EVERY = 5
@@ -264,23 +264,32 @@ def label_propagation(g: PropertyGraph) -> DataFrame:
     return cur
 
 
+ENOUGH_CLOSED = 2_500  # sampled triangles, for a standard error of about 2%
+
+
 def approx_triangle_count(g: PropertyGraph, samples: int = 1_000_000, seed: int = 7) -> DataFrame:
-    """Estimated number of triangles from about ``samples`` wedges (pairs of edges that share an end).
+    """Estimated number of triangles from a sample of wedges (pairs of edges that share an end).
 
     Edges start at the end with fewer neighbours, so each triangle closes exactly one wedge, and
-    the estimate is the number of wedges times the share of sampled ones that are closed.  With
-    a share p its relative standard error is about 1 / sqrt(p * samples), whatever the graph's size."""
+    the estimate is the number of wedges times the share of sampled ones that are closed.  About ``samples``
+    wedges are drawn first, then eight times as many, until ``ENOUGH_CLOSED`` are closed.  A graph with
+    fewer wedges than that takes is counted exactly."""
     e = materialized_simple_edges(g)
     spokes = (oriented_edges(e).withColumn("nth", F.row_number().over(Window.partitionBy("u").orderBy("v")) - 1)
                                .checkpoint(eager=True))
     # The nth edge of a vertex forms n wedges with those before it (counted from 0).
     wedges = spokes.agg(F.coalesce(F.sum("nth"), F.lit(0))).first()[0]
-    draws = F.floor(F.col("nth") * F.lit(samples / max(wedges, 1)) + F.rand(seed)).cast("int")
-    drawn = (spokes.select("u", F.col("v").alias("w"), "nth", F.explode(F.array_repeat(F.lit(1), draws)))
-                   .select("u", "w", F.floor(F.rand(seed + 1) * F.col("nth")).cast("int").alias("nth")))
-    pairs = drawn.join(spokes, ["u", "nth"]).select(F.least("v", "w").alias("a"), F.greatest("v", "w").alias("b"))
-    closed = pairs.join(e.select("a", "b", F.lit(1.0).alias("closed")), ["a", "b"], "left")
-    return closed.agg((F.coalesce(F.avg(F.coalesce("closed", F.lit(0.0))), F.lit(0.0)) * F.lit(float(wedges))).alias("est_triangles"))
+    while samples < wedges:
+        draws = F.floor(F.col("nth") * F.lit(samples / wedges) + F.rand(seed)).cast("int")
+        drawn = (spokes.select("u", F.col("v").alias("w"), "nth", F.explode(F.array_repeat(F.lit(1), draws)))
+                       .select("u", "w", F.floor(F.rand(seed + 1) * F.col("nth")).cast("int").alias("nth")))
+        pairs = drawn.join(spokes, ["u", "nth"]).select(F.least("v", "w").alias("a"), F.greatest("v", "w").alias("b"))
+        joined = pairs.join(e.select("a", "b", F.lit(1).alias("closed")), ["a", "b"], "left")
+        n, closed = joined.agg(F.count(F.lit(1)), F.count("closed")).first()
+        if closed >= ENOUGH_CLOSED:
+            return e.sparkSession.range(1).select(F.lit(wedges * closed / n).alias("est_triangles"))
+        samples, seed = samples * 8, seed + 2
+    return triangles(e).agg(F.count(F.lit(1)).cast("double").alias("est_triangles"))
 
 
 def landmark_targets(vertices: DataFrame, codes: Sequence[str]) -> DataFrame:

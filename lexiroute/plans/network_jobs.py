@@ -170,7 +170,7 @@ def route_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated number of triangles in the network (edge sampling beyond a budget)."""
+    """Estimated number of triangles in the network from as many sampled pairs of edges as it takes."""
     from lexiroute.operators import graph_iterative as gi
 
     return gi.approx_triangle_count(route_graph(spark, tables_dir))

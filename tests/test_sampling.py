@@ -40,3 +40,10 @@ def test_wedge_sampled_triangle_estimate(spark):
     assert gi.approx_triangle_count(star).first().est_triangles == 0.0
     empty = gr.PropertyGraph(v, e.where(F.col("src") < 0))
     assert gi.approx_triangle_count(empty).first().est_triangles == 0.0
+
+
+def test_few_triangles_in_a_large_graph_are_found(spark):
+    # Made-up network: four hubs with 400 neighbours each in common, of which only 30 pairs are linked.
+    edges = [(h, 100 + k) for h in range(4) for k in range(400)] + [(100 + 2 * k, 101 + 2 * k) for k in range(30)]
+    g = gr.PropertyGraph(spark.range(500), spark.createDataFrame(edges, "src long, dst long"))
+    assert abs(gi.approx_triangle_count(g, 50).first().est_triangles - 120) <= 12
