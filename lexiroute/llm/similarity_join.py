@@ -5,7 +5,8 @@ dropped first, with every document that keeps too few shingles to reach the simi
 is left is ordered by list length.  Two linked documents share one of their first shingles in
 that order; all documents of such a list meet under the smallest of them, where a T-occurrence
 search finds the links: it merges the short lists, and looks up in the long ones only the
-candidates that can still reach the required overlap (DivideSkip).
+candidates that can still reach the required overlap (DivideSkip).  In larger groups nearly all
+are candidates of each other, so there the long lists are looked up for all pairs at once.
 
 Documents with the same shingles are one node, named by a 64-bit digest of them.  Only components are asked for, so a search
 stops at the first link into a component instead of listing all pairs of near copies."""
@@ -28,6 +29,8 @@ PERCENT = 80
 LISTED_PER_TASK = 1 << 20
 DOCS_PER_SEARCH = 1024
 QUICK_LOOKS = 4
+ALL_PAIRS_FROM = 64
+LISTS_PER_PRODUCT = 1024
 _LOW48 = np.uint64((1 << 48) - 1)
 
 
@@ -158,8 +161,44 @@ def divide_skip(lists: list[np.ndarray], least: int) -> np.ndarray:
     return found[times >= least]
 
 
+def overlaps(postings: np.ndarray, bounds: np.ndarray, docs: int) -> np.ndarray:
+    """How many lists each two of ``docs`` documents share.  List i is ``postings[bounds[i]: bounds[i + 1]]``, sorted.
+
+    Short lists are counted pair by pair, long ones by matrix products."""
+    length, both = np.diff(bounds), np.zeros(docs * docs, np.float32)
+    short = max(docs // 64, 1)
+    for n in range(2, short + 1):
+        lists = postings[bounds[:-1][length == n][:, None] + np.arange(n)]
+        a, b = np.triu_indices(n, 1)
+        step = max((1 << 20) // len(a), 1)
+        for i in range(0, len(lists), step):
+            np.add.at(both, (lists[i: i + step, a] * docs + lists[i: i + step, b]).ravel(), np.float32(1))
+    both = both.reshape(docs, docs)
+    both = both + both.T
+    long = np.flatnonzero(length > short)
+    for i in range(0, len(long), LISTS_PER_PRODUCT):
+        some = long[i: i + LISTS_PER_PRODUCT]
+        has = np.zeros((docs, len(some)), np.float32)
+        has[np.concatenate([postings[bounds[j]: bounds[j + 1]] for j in some]), np.repeat(np.arange(len(some)), length[some])] = 1
+        both += has @ has.T
+    return both
+
+
+def _joined(both: np.ndarray, n: np.ndarray) -> list[tuple[int, int]]:
+    """Each document but the first of its component, with that first one."""
+    out, left = [], np.arange(len(n))
+    while len(left):
+        start, front, left = left[0], left[:1], left[1:]
+        while len(front) and len(left):
+            shared = both[np.ix_(front, left)].astype(np.int64)
+            near = (100 * shared >= PERCENT * (n[front][:, None] + n[left] - shared)).any(axis=0)
+            front, left = left[near], left[~near]
+            out += [(d, start) for d in front]
+    return out
+
+
 def _links(group: pa.Table) -> pa.Table:
-    """Search one group of documents; each is linked with an earlier one of its component."""
+    """Search one group of documents; each is joined with an earlier one of its component."""
     nodes, n = group.column("node").to_numpy(), group.column("n").to_numpy()
     order = np.argsort(nodes)
     sets = [group.column("shingles")[int(i)].values.to_numpy() for i in order]
@@ -169,6 +208,9 @@ def _links(group: pa.Table) -> pa.Table:
     values, which = np.unique(np.concatenate(sets), return_inverse=True)
     by_list = np.argsort(which, kind="stable")
     postings, bounds = owner[by_list], np.concatenate([[0], np.cumsum(np.bincount(which, minlength=len(values)))])
+    if len(sets) >= ALL_PAIRS_FROM:
+        pairs = nodes[np.array(_joined(overlaps(postings, bounds, len(sets)), n), int).reshape(-1, 2)]
+        return pa.table({"a": pa.array(pairs[:, 0], pa.int64()), "b": pa.array(pairs[:, 1], pa.int64())})
     lists_of = np.split(which, np.cumsum(size)[:-1])
     ranked = [np.sort(s) for s in sets]
     root = np.arange(len(sets))
@@ -197,8 +239,8 @@ def _links(group: pa.Table) -> pa.Table:
                 near = near[1:]
         near = near[root[near] != root[q]]
         if len(near):
-            rest = np.isin(divide_skip(lists, least), near)
-            for c in divide_skip(lists, least)[rest]:
+            found = divide_skip(lists, least)
+            for c in found[np.isin(found, near)]:
                 if root[c] != root[q] and linked(q, c):
                     join(q, c)
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})

@@ -1,7 +1,9 @@
 import re
+import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from lexiroute.llm import similarity_join
 from lexiroute.llm.similarity_join import components, divide_skip, similar_documents
@@ -66,6 +68,33 @@ def test_large_groups_are_searched_in_slices(spark, monkeypatch):
     assert {r.component_id for r in rows} == {r.component_id for r in rows if r.representative}
 
 
+def test_large_groups_are_searched_at_once(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "ALL_PAIRS_FROM", 2)
+    texts = made_up_texts(2)
+    rows = similar_documents(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in rows) == expected(texts)
+
+
+def test_overlaps_of_short_and_long_lists():
+    rng = np.random.default_rng(3)
+    has = rng.random((300, 500)) < np.linspace(0.001, 0.9, 500)
+    which, docs = np.nonzero(has.T)
+    both = similarity_join.overlaps(docs, np.searchsorted(which, np.arange(501)), 300)
+    want = has.astype(int) @ has.T.astype(int)
+    assert (both == want)[~np.eye(300, dtype=bool)].all()
+
+
+def test_a_group_of_edited_copies_takes_little_time():
+    """Copies that differ too much to be linked must all be compared, here two million pairs."""
+    rng = np.random.default_rng(4)
+    base = np.arange(400)
+    sets = [np.unique(np.where(rng.random(400) < 0.2, rng.integers(400, 1 << 40, 400), base)) for _ in range(2000)]
+    group = pa.table({"node": pa.array(range(2000), pa.int64()), "n": pa.array([len(s) for s in sets], pa.int64()), "shingles": pa.array(sets)})
+    began = time.process_time()
+    assert not similarity_join._links(group).num_rows
+    assert time.process_time() - began < 6
+
+
 def test_divide_skip_counts_occurrences():
     rng = np.random.default_rng(5)
     for least in (1, 2, 5, 9):
