@@ -1,10 +1,13 @@
 """What holds the airport network together: airports on shortest paths, its dense core, and the
 shortest links that keep it connected.
 
-All three work in rounds of joins and grouped aggregates over edge tables and end when nothing is left to do."""
+Core numbers and links are found in rounds of joins and grouped aggregates over edge tables, which end when nothing
+is left to do.  Shortest paths are searched from many airports side by side."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,34 +16,66 @@ from lexiroute.operators.graph import PropertyGraph, materialized_simple_edges,
 from lexiroute.operators.graph_iterative import known_directed_edges
 from lexiroute.sources.tables import stored
 
+STARTS_PER_BLOCK = 128
+STARTS_AT_ONCE = 32
+EDGES_PER_PIECE = 1 << 16
+EDGES_AT_ONCE = 1 << 14
+
+
+def _summed(values: np.ndarray, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """For every vertex, the values at the tails of its edges, summed; edges are sorted by head."""
+    out = np.zeros_like(values)
+    live = values.any(axis=1)[tails]
+    tails, heads = tails[live], heads[live]
+    for i in range(0, len(heads), EDGES_AT_ONCE):
+        at = heads[i: i + EDGES_AT_ONCE]
+        first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+        out[at[first]] += np.add.reduceat(values[tails[i: i + EDGES_AT_ONCE]], first, axis=0)
+    return out
+
+
+def path_shares(starts: np.ndarray, src: np.ndarray, dst: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` vertices, its share of the shortest paths from ``starts``, summed over all their ends."""
+    to_dst, to_src = np.argsort(dst, kind="stable"), np.argsort(src, kind="stable")
+    each, hops = np.arange(len(starts)), np.full((n, len(starts)), -1, np.int32)
+    paths, depends = np.zeros((2, n, len(starts)))
+    hops[starts, each], paths[starts, each], level = 0, 1, 0
+    while (hops == level).any():
+        onward = _summed(np.where(hops == level, paths, 0), src[to_dst], dst[to_dst])
+        new = (hops < 0) & (onward > 0)
+        level += 1
+        hops[new], paths[new] = level, onward[new]
+    for level in range(level - 1, 1, -1):
+        owed = _summed(np.divide(1 + depends, paths, out=np.zeros_like(paths), where=hops == level), dst[to_src], src[to_src])
+        depends += np.where(hops == level - 1, paths * owed, 0)
+    return depends.sum(axis=1)
+
+
+def _shares_of_block(block: pa.Table) -> pa.Table:
+    """Search from all starts of a block, a few at a time, over the edges that come with it."""
+    src, dst = (np.concatenate([x.values.to_numpy() for x in block.column(c)]) for c in ("srcs", "dsts"))
+    ids, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)
+    starts, total = np.searchsorted(ids, block.column("starts")[0].values.to_numpy()), np.zeros(len(ids))
+    for i in range(0, len(starts), STARTS_AT_ONCE):
+        total += path_shares(starts[i: i + STARTS_AT_ONCE], ends[:len(src)], ends[len(src):], len(ids))
+    return pa.table({"id": pa.array(ids, pa.int64()), "depends": pa.array(total)})
+
 
 def betweenness(g: PropertyGraph) -> DataFrame:
     """For every vertex, its share of the shortest directed paths between each pair of other vertices, summed
     over all pairs.
 
-    A breadth-first search runs from all vertices at once and counts shortest paths level by level.
-    Going back from the last level, each vertex then collects what depends on it.  The state has one row for each
-    pair of vertices that are connected; the work grows with vertices times edges."""
-    edges = stored(known_directed_edges(g).where("src <> dst"), "backbone")
-    levels = [stored(edges.select("src").distinct().select(F.col("src").alias("start"), F.col("src").alias("id"), F.lit(1.0).alias("paths")), "backbone")]
-    seen = levels[0].select("start", "id")
-    while not levels[-1].isEmpty():
-        onward = stored(levels[-1].join(edges, F.col("id") == F.col("src")).groupBy("start", F.col("dst").alias("id"))
-                            .agg(F.sum("paths").alias("paths")).join(seen, ["start", "id"], "left_anti"), "backbone")
-        levels.append(onward)
-        seen = seen.unionByName(onward.select("start", "id"))
-    later, totals = levels[-1].withColumn("depends", F.lit(0.0)), None
-    for level in reversed(levels[1:-1]):
-        owed = (later.join(edges, F.col("id") == F.col("dst")).groupBy("start", F.col("src").alias("id"))
-                     .agg(F.sum((1 + F.col("depends")) / F.col("paths")).alias("_owed")))
-        later = stored(level.join(owed, ["start", "id"], "left")
-                      .withColumn("depends", F.col("paths") * F.coalesce("_owed", F.lit(0.0))).drop("_owed"), "backbone")
-        part = later.groupBy("id").agg(F.sum("depends").alias("depends"))
-        totals = part if totals is None else totals.unionByName(part)
-    ids = vertex_ids(g)
-    if totals is None:
-        return ids.withColumn("betweenness", F.lit(0.0))
-    return ids.join(totals.groupBy("id").agg(F.sum("depends").alias("_sum")), "id", "left").select(
+    Starts are dealt into blocks.  For each block, a breadth-first search counts shortest paths level by level;
+    going back from the last level, each vertex then collects what depends on it.  The work grows with vertices times
+    edges.  A task holds the ends of all edges, and counts for a few starts only."""
+    edges = stored(known_directed_edges(g).where("src <> dst").select(F.col("src").cast("long"), F.col("dst").cast("long")), "backbone")
+    starts = edges.select(F.col("src").alias("id")).distinct()
+    blocks, pieces = (max(1, -(-df.count() // size)) for df, size in ((starts, STARTS_PER_BLOCK), (edges, EDGES_PER_PIECE)))
+    dealt = starts.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(F.collect_list("id").alias("starts"))
+    packed = edges.groupBy(F.pmod(F.xxhash64("src", "dst"), F.lit(pieces))).agg(
+        F.collect_list(F.struct("src", "dst")).alias("e")).select(F.col("e.src").alias("srcs"), F.col("e.dst").alias("dsts"))
+    shares = dealt.crossJoin(packed).repartition(blocks, "block").groupBy("block").applyInArrow(_shares_of_block, "id long, depends double")
+    return vertex_ids(g).join(shares.groupBy("id").agg(F.sum("depends").alias("_sum")), "id", "left").select(
         "id", F.coalesce("_sum", F.lit(0.0)).alias("betweenness"))
 
 

@@ -3,9 +3,11 @@
 import math
 import os
 import random
+import time
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexiroute.operators import backbone
 from lexiroute.operators.graph import PropertyGraph
@@ -51,6 +53,17 @@ def test_betweenness(network):
     assert got == pytest.approx(want)
 
 
+def test_betweenness_of_a_larger_network(spark):
+    """Two million pairs of airports; all routes lead through one hub, which lies on every path between two others."""
+    n = 1500
+    spokes = spark.range(1, n).select(F.col("id").alias("src"), F.lit(0).cast("bigint").alias("dst"))
+    routes = spokes.unionByName(spokes.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    began = time.monotonic()
+    got = {r.id: r.betweenness for r in backbone.betweenness(PropertyGraph(spark.range(n), routes)).collect()}
+    assert got == {i: 0.0 if i else (n - 1) * (n - 2) for i in range(n)}
+    assert time.monotonic() - began < 20
+
+
 def test_core_numbers(network):
     g, places, edges = network
     want, left, k = {}, {i for i, _, _ in places}, 0
