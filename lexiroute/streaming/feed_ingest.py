@@ -14,14 +14,14 @@ def ingest_flight_files(spark: SparkSession, landing: str, target: str, checkpoi
     """Parse every flight CSV file that lands under ``landing`` into typed rows appended to
     the Parquet table ``target``.
 
-    Files are read whole (one row per file) so that line numbers are exact; the header
+    All files that have landed since the last run are parsed together, so many small ones take few
+    micro-batches.  Files are read whole (one row per file) so that line numbers are exact; the header
     (line 1) and empty lines give no row and malformed fields become null.  The file
     sink's commit log and the source's file log in ``checkpoint`` make each file count
     exactly once across restarts.  ``file_name`` is the last ``name_depth`` components of
     the file's path, or what the folder says if files land in folders ``file_name=...``.
     """
-    raw = (spark.readStream.format("text").option("wholetext", True).option("maxFilesPerTrigger", 1)
-                .load(landing))
+    raw = spark.readStream.format("text").option("wholetext", True).load(landing)
     parts = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
     path_end = F.regexp_extract(F.col("_metadata.file_path"), "((?:[^/]+/){%d}[^/]+)$" % (name_depth - 1), 1)
     name = F.col("file_name") if "file_name" in raw.columns else path_end

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexiroute.operators.flights import current_flights, delay_stats_by_origin
-from lexiroute.streaming import flight_stream, word_counts
+from lexiroute.streaming import feed_ingest, flight_stream, word_counts
 from lexiroute.streaming.flight_stream import FLIGHT_STRUCT
 
 UTC = dt.timezone.utc
@@ -115,3 +115,17 @@ def test_word_counts_stream_counts_repeated_lines_once(spark, tmp_path):
     got = word_counts.stream_word_counts(spark, f"{landing}/*/*.parquet", target, ckpt).collect()
     assert sorted((r.collection, r.word, r["count"]) for r in got) == [
         ("cf", "du", 1), ("cf", "le", 1), ("cf", "patient", 2), ("cp", "examen", 1)]
+
+
+def test_flight_files_landed_together_take_one_micro_batch(spark, tmp_path):
+    landing, target, ckpt = tmp_path / "in", str(tmp_path / "out"), tmp_path / "ck"
+    batches = 0
+    for names in (["a", "b", "c", "d"], ["e", "f"]):
+        for name in names:  # made-up flight files for the test
+            (landing / f"file_name={name}").mkdir(parents=True)
+            (landing / f"file_name={name}" / "flights.csv").write_text("src,source,dst,dest,dep_delay,dep_delay_new,dep_del15\n1,AAA,2,BBB,3.0,3.0,0.0\n\nx\n")
+        rows = feed_ingest.ingest_flight_files(spark, str(landing), target, str(ckpt)).collect()
+        batches += 1
+        assert len([f for f in os.listdir(ckpt / "commits") if f.isdigit()]) == batches
+    assert sorted((r.file_name, r.line_no, r.source) for r in rows) == [
+        (name, line, source) for name in "abcdef" for line, source in ((2, "AAA"), (4, None))]
