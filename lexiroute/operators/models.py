@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiroute.functions.timecols import MICROS_PER_DAY, MICROS_PER_HOUR
+from lexiroute.sources.tables import stored
 
 SPLIT_AT = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 
@@ -58,8 +59,9 @@ def score_delay_risk(model: PipelineModel, current: DataFrame, split_at: dt.date
 def topic_model(doc_words: DataFrame, k: int = 8, slots: int = 1 << 18, max_iter: int = 20, seed: int = 11):
     """Topics of documents given as ``(file_id, words array)``: counts of all
     words, hashed to ``slots`` features, then online LDA.  Returns the per-document topic
-    mixtures and the fitted model."""
-    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=slots).transform(doc_words)
+    mixtures and the fitted model.  Each round of the fit reads all counts, so they are stored first."""
+    hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=slots).transform(doc_words)
+    counted = stored(hashed.drop("words"), "topic-counts")
     lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="counts", topicDistributionCol="mixture",
               optimizer="online", subsamplingRate=1.0)
     lda_model = lda.fit(counted)

@@ -5,7 +5,9 @@ import os
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import functions as F
 
+from lexiroute.operators import models
 from lexiroute.operators.flights import current_flights
 from lexiroute.operators.models import delay_risk_pipeline
 from lexiroute.plans import model_jobs
@@ -44,3 +46,17 @@ def test_topic_mixtures(spark):
     rows = model_jobs.exam_topic_model(spark, d).collect()
     assert rows and all(abs(sum(r.topic_mixture) - 1.0) < 1e-6 for r in rows)
     assert sorted(r.file_id for r in rows) == sorted(r.file_id for r in read_table(spark, d, "exam_files").collect())
+
+
+def test_topics_read_the_texts_once(spark):
+    """However many rounds the fit takes, each text is prepared once."""
+    prepared = spark.sparkContext.accumulator(0)
+
+    def words_of(text):
+        prepared.add(1)
+        return text.split()
+
+    texts = spark.createDataFrame([(i, f"fever cough w{i}") for i in range(12)], "file_id long, text string")
+    docs = texts.select("file_id", F.udf(words_of, "array<string>")("text").alias("words"))
+    mixtures, _ = models.topic_model(docs, k=2, slots=64, max_iter=3)
+    assert len(mixtures.collect()) == 12 and prepared.value == 12
