@@ -5,8 +5,10 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
+from lexiroute.operators import sequences
 from lexiroute.operators.sequences import closed_sequences
 
 
@@ -40,3 +42,18 @@ def test_long_repeated_texts(spark):
     texts = [("cf", [f"w{i}" for i in range(30)])] * 5
     rows = closed_sequences(spark.createDataFrame(texts, "collection string, words array<string>"), 0.5).collect()
     assert [(len(r.words), r.support) for r in rows] == [(30, 5)]
+
+
+@pytest.mark.parametrize("held", [0, 1 << 18])
+def test_tasks_add_up_texts(monkeypatch, held):
+    """What leaves a task depends on the number of sequences and words, not on that of texts."""
+    monkeypatch.setattr(sequences, "SUMS_HELD", held)
+    texts = [[1, 3, 2, 4], [1, 2, 5]] * 500
+    batch = pa.RecordBatch.from_pydict({"group": [0] * 1000, "found": pa.array([[1, 2]] * 1000, pa.list_(pa.int32())), "n": [2] * 1000,
+                                        "words": pa.array(texts, pa.list_(pa.int32())), "end": [3, 2] * 500})
+    out = [r for b in sequences._around(iter([batch, batch])) for r in b.to_pylist()]
+    sums = Counter()
+    for r in out:
+        sums[r["kind"], r["gap"], r["word"]] += r["n"]
+    assert sums == {(sequences.ITSELF, 0, 0): 4000, (sequences.AFTER, 0, 4): 2000, (sequences.AFTER, 0, 5): 2000}
+    assert len(out) == (3 if held else 6)
