@@ -23,12 +23,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lexiroute.llm.bytewords import gathered, split_words, text_blocks, word_hashes
-from lexiroute.llm.tables import stored
+from lexiroute.llm.tables import Intermediates
 from lexiroute.sources.tables import read_table
 
 FREQUENT = 1 << 18
@@ -232,7 +233,7 @@ def _with_tables(rows: DataFrame, discount: float) -> DataFrame:
     return rows.mapInArrow(seat, StructType([*rows.schema.fields, StructField("tables", DoubleType())]))
 
 
-def _all_words(known: DataFrame, pairs: DataFrame) -> tuple[DataFrame, float]:
+def _all_words(known: DataFrame, pairs: DataFrame, held: Intermediates) -> tuple[DataFrame, float]:
     """Seat one customer in the restaurant of all words for each table of words in context: those of ``pairs``, and
     one for each pair seen once, of which ``known`` has the numbers by word (``sent``) and by context (``once``).
 
@@ -241,14 +242,15 @@ def _all_words(known: DataFrame, pairs: DataFrame) -> tuple[DataFrame, float]:
     to_word = pairs.groupBy(F.col("word").alias("key")).agg(F.sum("tables").alias("_to"))
     at_context = pairs.groupBy(F.col("context").alias("key")).agg(F.sum("tables").alias("_at"))
     both = known.join(to_word, "key", "left").join(at_context, "key", "left")
-    waiting = stored(both.select("key", "c", "spelled", "once", F.round(F.col("sent") + F.coalesce("_to", F.lit(0.0))).alias("customers"),
-                                 (F.col("once") + F.coalesce("_at", F.lit(0.0))).alias("opened")), "customers")
+    waiting = held.stored(both.select("key", "c", "spelled", "once", F.round(F.col("sent") + F.coalesce("_to", F.lit(0.0))).alias("customers"),
+                                      (F.col("once") + F.coalesce("_at", F.lit(0.0))).alias("opened")), "customers")
     own = _discount(waiting, "customers")
     customers, tables = waiting.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.count(F.lit(1))).first()
     for again in (True, False):  # only the last seats are written
         seats = _with_tables(waiting.withColumn("new_table", (STRENGTH + own * tables) * F.col("spelled")), own)
-        seats = seats if again else stored(seats, "seats")
+        seats = seats if again else held.stored(seats, "seats")
         tables, spelled = seats.agg(F.coalesce(F.sum("tables"), F.lit(0.0)), F.coalesce(F.sum("spelled"), F.lit(0.0))).first()
+    held.drop(known.sparkSession, "customers")
     new, total = STRENGTH + own * tables, STRENGTH + customers
     p = (F.col("customers") - own * F.col("tables") + new * F.col("spelled")) / total
     return seats.select("key", "c", "once", p.alias("p"), "opened"), float(np.log10(new * max(1 - spelled, 1e-9) / total))
@@ -281,10 +283,13 @@ def _strength(pairs: DataFrame, words: DataFrame, discount: float) -> float:
 
 
 def train(docs: DataFrame) -> LanguageModel:
-    """Fit the model to the texts of ``docs``.  Without documents every word is unknown."""
+    """Fit the model to the texts of ``docs``.  Without documents every word is unknown.
+
+    Tables that only the fit reads are deleted as soon as it no longer does."""
+    held = Intermediates()
     texts = docs.select(F.col("text").cast("binary").alias("text"))
-    counted = stored(texts.mapInArrow(_word_counts, "word binary, n long")
-                     .groupBy(F.col("word").alias("text")).agg(F.sum("n").alias("c")), "word-counts")
+    counted = held.stored(texts.mapInArrow(_word_counts, "word binary, n long")
+                          .groupBy(F.col("word").alias("text")).agg(F.sum("n").alias("c")), "word-counts")
     triples = counted.select("text").mapInArrow(_triples, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     triples = triples.sort_values("code")
     spelling = docs.sparkSession.sparkContext.broadcast(
@@ -304,7 +309,7 @@ def train(docs: DataFrame) -> LanguageModel:
             yield pa.RecordBatch.from_arrays([pa.array(word_keys(hashes.view(np.int64), shared.value)), piece.column("c"), pa.array(
                 10 ** spelling_log10(spelling.value, data, start, end))], ["key", "c", "spelled"])
 
-    known = stored(counted.mapInArrow(spell, "key long, c long, spelled double"), "spelled")
+    known = held.stored(counted.mapInArrow(spell, "key long, c long, spelled double"), "spelled")
     n_tokens, n_words = known.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -313,29 +318,33 @@ def train(docs: DataFrame) -> LanguageModel:
             _, first, n = np.unique(pair_keys(context, word), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_pydict({"context": context[first], "word": word[first], "n": n})
 
-    pairs = stored(texts.mapInArrow(count_pairs, "context long, word long, n long")
-                   .groupBy("context", "word").agg(F.sum("n").alias("customers")), "pair-counts")
+    pairs = held.stored(texts.mapInArrow(count_pairs, "context long, word long, n long")
+                        .groupBy("context", "word").agg(F.sum("n").alias("customers")), "pair-counts")
     discount = _discount(pairs, "customers")
     single, seats = (pairs.where(w).withColumn("tables", F.lit(1.0)) for w in ("customers = 1", "customers > 1"))
-    seats = stored(seats, "pair-seats")
+    seats = held.stored(seats, "pair-seats")
     sent, once = (single.groupBy(F.col(side).alias("key")).agg(F.count(F.lit(1)).alias(n)) for side, n in (("word", "sent"), ("context", "once")))
-    known = stored(known.join(sent, "key", "left").join(once, "key", "left").fillna(0, ["sent", "once"]), "words")
-    words, log10_new = _all_words(known, seats)
+    known = held.stored(known.join(sent, "key", "left").join(once, "key", "left").fillna(0, ["sent", "once"]), "words")
+    held.drop(docs.sparkSession, "word-counts", "spelled")
+    words, log10_new = _all_words(known, seats, held)
     strength, tried = STRENGTH, set()
     while strength not in tried:  # ends, as there are few to choose from
-        beside = _beside(_beside(seats, "context", words, "opened", "c"), "word", words, "p")
+        beside = _beside(_beside(seats, "context", words, "opened", "c"), "word", words, "p").persist(StorageLevel.DISK_ONLY)
         tried.add(strength)
         strength = _strength(beside, words, discount)
         room = strength + discount * F.col("opened")
         waiting = beside.select("context", "word", "customers", _pair_key().alias("key"), (room * F.col("p")).alias("new_table"))
-        seats = stored(_with_tables(waiting, discount).select(single.columns), "pair-seats")
-        words, log10_new = _all_words(known, seats)
+        seats = held.stored(_with_tables(waiting, discount).select(single.columns), "pair-seats")
+        beside.unpersist()
+        words, log10_new = _all_words(known, seats, held)
     room = strength + discount * F.col("opened")
     gain = F.log10(1 + (F.col("customers") - discount * F.col("tables")) / (room * F.col("p")))
     gains = _beside(_beside(single.unionByName(seats), "context", words, "opened"), "word", words, "p") \
         .select(_pair_key().alias("key"), F.col("customers").alias("c"), gain.cast("float").alias("gain"))
     vocabulary = words.select("key", "c", F.log10("p").alias("log10_word"), F.log10(room / (strength + F.col("c"))).alias("log10_left"))
-    return LanguageModel(vocabulary, stored(gains, "pairs"), int(n_tokens), int(n_words), log10_new, frequent)
+    gains = held.stored(gains, "pairs")
+    held.drop(docs.sparkSession, "words", "pair-counts", "pair-seats")
+    return LanguageModel(vocabulary, gains, int(n_tokens), int(n_words), log10_new, frequent)
 
 
 def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:

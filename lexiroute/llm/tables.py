@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiroute.session import scratch_path
@@ -20,6 +20,28 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Intermediates:
+    """Stored tables of one run, one for each purpose.  A new one replaces the earlier one of its purpose, which is
+    deleted, so that disk space does not grow with the number of rounds."""
+
+    def __init__(self) -> None:
+        self._paths: dict[str, str] = {}
+
+    def stored(self, df: DataFrame, purpose: str) -> DataFrame:
+        spark, path = df.sparkSession, scratch_path(df.sparkSession, purpose)
+        df.write.parquet(path)
+        self.drop(spark, purpose)
+        self._paths[purpose] = path
+        return spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, spark: SparkSession, *purposes: str) -> None:
+        """Delete tables that this object has written and that nothing reads any more."""
+        for purpose in purposes:
+            if purpose in self._paths:
+                path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._paths.pop(purpose))
+                path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

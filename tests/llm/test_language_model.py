@@ -1,9 +1,11 @@
 import math
 import re
 from collections import Counter
+from itertools import count
 
 import numpy as np
 
+from lexiroute.llm import tables
 from lexiroute.llm.language_model import pair_keys, scored, spelling_log10, spelling_model, train
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -82,3 +84,13 @@ def test_empty_tables(spark):
     row = scored(docs, model).first()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0.0) and row.score <= 0
     assert scored(docs.limit(0), model).count() == 0
+
+
+def test_only_tables_of_the_model_stay(spark, tmp_path, monkeypatch):
+    number = count()
+    monkeypatch.setattr(tables, "scratch_path", lambda _, purpose: str(tmp_path / f"{purpose}-{next(number)}"))
+    (tmp_path / "other").mkdir()
+    docs = documents(spark, made_up_texts(30, 8))
+    model = train(docs)
+    assert {p.name.rsplit("-", 1)[0] for p in tmp_path.iterdir()} == {"other", "seats", "pairs"} and len(list(tmp_path.iterdir())) == 3
+    assert scored(docs, model).count() == 30
