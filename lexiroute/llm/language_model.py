@@ -12,23 +12,24 @@ spelling leaves to unseen words.
 
 The spelling model has at most 256 ** 3 entries, however large the corpus is.  Counts of words
 and pairs grow with the corpus and stay distributed; only the most frequent ones, whose number
-is bounded by ``FREQUENT``, are broadcast.  Frequent words have short numbers as keys, so that pairs of
-them take little room.  Pairs seen once always have one table: they are summed up once, and only the
-others move while tables are sampled."""
+is bounded by ``FREQUENT``, are broadcast.  Pairs are dealt into parts of bounded size, and a row of their
+tables has the pairs of a part as arrays.  A rare word's pairs meet in one part, those of two frequent words
+are spread evenly.  Frequent words have short numbers as keys, so that their pairs take little room.  Pairs seen
+once always have one table: they are summed up once, and only the others are read while tables are sampled."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
-from lexiroute.llm.bytewords import gathered, split_words, text_blocks, word_hashes
+from lexiroute.llm.bytewords import gathered, mixed, split_words, text_blocks, word_hashes
 from lexiroute.llm.tables import Intermediates
 from lexiroute.sources.tables import read_table
 
@@ -37,6 +38,7 @@ DISCOUNT, STRENGTH = 0.6, 1.0
 SAMPLES, BURN_IN = 6, 4
 STRENGTHS = [4.0 ** k for k in range(-1, 10)]  # to choose from for words in context
 END = b"\n"  # no word has this byte
+PART = 1 << 19  # tokens of training for each part of the pairs
 
 
 class Spelling(NamedTuple):
@@ -57,7 +59,10 @@ def seated(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generato
     while len(active):
         group = np.minimum(np.maximum(here[active] // 16, 1), customers[active] - here[active])
         chance = new_table[active] / (new_table[active] + here[active] - discount * tables[active])
-        tables[active] += rng.binomial(group.astype(np.int64), np.clip(chance, 0, 1))
+        opened = (rng.random(len(active)) < chance).astype(float)
+        several = group > 1
+        opened[several] = rng.binomial(group[several].astype(np.int64), np.clip(chance[several], 0, 1))
+        tables[active] += opened
         here[active] += group
         active = active[customers[active] > here[active]]
     return tables
@@ -179,18 +184,50 @@ def _neighbours(texts: list[bytes | None], frequent: np.ndarray) -> tuple[np.nda
 
 
 def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One 64-bit key of two words' keys, short if both are; ``_pair_key`` does the same for columns."""
+    """One 64-bit key of two words' keys, short if both are."""
     word = word.view(np.uint64)
     return context ^ (word << np.uint64(20) | word >> np.uint64(44)).view(np.int64)
 
 
-def _pair_key() -> Column:
-    return F.col("context").bitwiseXOR(F.shiftleft("word", 20).bitwiseOR(F.shiftrightunsigned("word", 44)))
+def _is_frequent(keys: np.ndarray) -> np.ndarray:
+    return (keys >= 1) & (keys <= FREQUENT)
 
 
-def _most_of_rare(rows: DataFrame, count: str = "c") -> int:
-    """The least of some counts that at most ``FREQUENT`` rows exceed, from sizes of groups of similar counts."""
-    groups = rows.groupBy(F.floor(F.log2(count) * 8)).agg(F.max(count), F.count(F.lit(1))).collect()
+def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    return (mixed(keys.view(np.uint64)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+
+
+def _part_of_pairs(context: np.ndarray, word: np.ndarray, parts: int) -> np.ndarray:
+    """The part of a pair is that of its rare word, if it has one."""
+    both = np.where(_is_frequent(context), pair_keys(context, word), context)
+    return _part_of(np.where(_is_frequent(word), both, word), parts)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on, which compress well for small numbers."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type = np.int64) -> np.ndarray:
+    """The values of all rows of a column of ``packed`` arrays."""
+    size = np.dtype(dtype).itemsize
+    rows = [np.frombuffer(x, np.uint8).reshape(size, -1).T for x in column.to_pylist()]
+    return np.concatenate([np.zeros((0, size), np.uint8), *rows]).view(dtype).ravel()
+
+
+def _dealt(part: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """A row for each part that occurs, with its values of every column in their order."""
+    order = np.argsort(part, kind="stable")
+    own, start = np.unique(part[order], return_index=True)
+    return {"part": pa.array(own.astype(np.int32))} | {
+        name: pa.array([packed(x) for x in np.split(values[order], start[1:])] if len(own) else [], pa.binary())
+        for name, values in columns.items()}
+
+
+def _most_of_rare(rows: DataFrame) -> int:
+    """The least count ``c`` that at most ``FREQUENT`` of the things counted exceed, of which each row stands
+    for ``n``; from sizes of groups of similar counts."""
+    groups = rows.groupBy(F.floor(F.log2("c") * 8)).agg(F.max("c"), F.sum("n")).collect()
     more = 0
     for _, most, n in sorted(groups, reverse=True):
         more += n
@@ -202,21 +239,37 @@ def _most_of_rare(rows: DataFrame, count: str = "c") -> int:
 class LanguageModel(NamedTuple):
     """``vocabulary`` has the ``key`` and count ``c`` of each word, log10 of its probability
     among all words (``log10_word``) and of what its own restaurant leaves to that parent
-    (``log10_left``).  ``pairs`` has the ``key`` and count ``c`` of each pair of neighbours, and
-    log10 of how much likelier the second is than by the parent alone (``gain``).  ``frequent`` has the
-    sorted hashes of the words with short keys."""
+    (``log10_left``).  ``pair_parts`` has rows of arrays with the ``key`` and count ``c`` of each pair of neighbours,
+    and log10 of how much likelier the second is than by the parent alone (``value``), dealt into ``parts``.
+    ``frequent`` has the sorted hashes of the words with short keys."""
 
     vocabulary: DataFrame
-    pairs: DataFrame
+    pair_parts: DataFrame
+    parts: int
     n_tokens: int
     n_words: int
     log10_new: float  # of the probability of some new word
     frequent: np.ndarray
 
+    def pairs_over(self, count: int) -> DataFrame:
+        """A row with ``key``, ``c`` and ``gain`` for each pair seen more than ``count`` times."""
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for k in range(batch.num_rows):
+                    row = batch.slice(k, 1)
+                    c = unpacked(row.column("c"))
+                    yield pa.RecordBatch.from_pydict({"key": unpacked(row.column("key"))[c > count], "c": c[c > count],
+                                                      "gain": unpacked(row.column("value"), np.float32)[c > count]})
+
+        return self.pair_parts.mapInArrow(rows, "key long, c long, gain float")
 
-def _discount(rows: DataFrame, customers: str) -> float:
+    @property
+    def pairs(self) -> DataFrame:
+        return self.pairs_over(0)
+
+
+def _discount(once: int, twice: int) -> float:
     """The discount of a restaurant, from how many dishes have one customer and two."""
-    once, twice = rows.agg(F.count_if(F.col(customers) == 1), F.count_if(F.col(customers) == 2)).first()
     return min(max(once / max(once + 2 * twice, 1), 0.01), 0.95)
 
 
@@ -233,19 +286,63 @@ def _with_tables(rows: DataFrame, discount: float) -> DataFrame:
     return rows.mapInArrow(seat, StructType([*rows.schema.fields, StructField("tables", DoubleType())]))
 
 
+PAIRS = "part int, context binary, word binary, customers binary"
+
+
+def _added(group: pa.Table) -> pa.Table:
+    """Add up the customers of equal pairs in a part.  Pairs seen once and others get a row each."""
+    context, word, n = (unpacked(group.column(c)) for c in ("context", "word", "customers"))
+    _, first, at = np.unique(pair_keys(context, word).view(np.uint64), return_index=True, return_inverse=True)
+    customers = np.bincount(at, n).astype(np.int64)
+    rows = [(first[keep], customers[keep]) for keep in (customers == 1, customers > 1)]
+    return pa.table({"part": pa.array([group.column("part")[0].as_py()] * 2, pa.int32()),
+                     "context": [packed(context[k]) for k, _ in rows], "word": [packed(word[k]) for k, _ in rows],
+                     "customers": [packed(n) for _, n in rows], "repeated": [False, True],
+                     "once": [len(rows[0][0]), 0], "twice": [0, int((customers == 2).sum())]})
+
+
+def _tables(row: pa.RecordBatch) -> np.ndarray:
+    """The tables of each pair in a row.  Pairs without them have one each."""
+    if row.column("tables").null_count:
+        return np.ones(len(unpacked(row.column("customers"))))
+    return unpacked(row.column("tables"), np.float64)
+
+
+def _tables_by_word(pairs: DataFrame) -> DataFrame:
+    """The number of tables that each word (``key``) has in all contexts (``sent``) and in its own restaurant (``own``).
+
+    A task adds up those of frequent words over all of its rows."""
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, FREQUENT + 1))
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1)
+                sides = [unpacked(row.column(c)) for c in ("word", "context")]
+                tables = _tables(row)
+                for side, keys in enumerate(sides):
+                    often = _is_frequent(keys)
+                    total[side] += np.bincount(keys[often], tables[often], FREQUENT + 1)
+                    rare, at = np.unique(keys[~often], return_inverse=True)
+                    n, none = np.bincount(at, tables[~often], len(rare)).astype(float), np.zeros(len(rare))
+                    yield pa.RecordBatch.from_pydict({"key": rare, "sent": none if side else n, "own": n if side else none})
+        used = np.flatnonzero(total.any(0))
+        yield pa.RecordBatch.from_pydict({"key": used, "sent": total[0, used], "own": total[1, used]})
+
+    return pairs.mapInArrow(sums, "key long, sent double, own double").groupBy("key").agg(F.sum("sent").alias("sent"), F.sum("own").alias("own"))
+
+
 def _all_words(known: DataFrame, pairs: DataFrame, held: Intermediates) -> tuple[DataFrame, float]:
     """Seat one customer in the restaurant of all words for each table of words in context: those of ``pairs``, and
     one for each pair seen once, of which ``known`` has the numbers by word (``sent``) and by context (``once``).
 
     Returns each word's ``key``, ``c``, ``once``, probability ``p`` and the number of tables ``opened`` in
     its own restaurant; and log10 of the probability of a new word."""
-    to_word = pairs.groupBy(F.col("word").alias("key")).agg(F.sum("tables").alias("_to"))
-    at_context = pairs.groupBy(F.col("context").alias("key")).agg(F.sum("tables").alias("_at"))
-    both = known.join(to_word, "key", "left").join(at_context, "key", "left")
+    both = known.join(_tables_by_word(pairs).select("key", F.col("sent").alias("_to"), F.col("own").alias("_at")), "key", "left")
     waiting = held.stored(both.select("key", "c", "spelled", "once", F.round(F.col("sent") + F.coalesce("_to", F.lit(0.0))).alias("customers"),
                                       (F.col("once") + F.coalesce("_at", F.lit(0.0))).alias("opened")), "customers")
-    own = _discount(waiting, "customers")
-    customers, tables = waiting.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.count(F.lit(1))).first()
+    customers, tables, *few = waiting.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.count(F.lit(1)),
+                                          F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
+    own = _discount(*few)
     for again in (True, False):  # only the last seats are written
         seats = _with_tables(waiting.withColumn("new_table", (STRENGTH + own * tables) * F.col("spelled")), own)
         seats = seats if again else held.stored(seats, "seats")
@@ -256,30 +353,76 @@ def _all_words(known: DataFrame, pairs: DataFrame, held: Intermediates) -> tuple
     return seats.select("key", "c", "once", p.alias("p"), "opened"), float(np.log10(new * max(1 - spelled, 1e-9) / total))
 
 
-def _beside(pairs: DataFrame, side: str, words: DataFrame, *values: str) -> DataFrame:
-    """Add ``values`` of the word on one ``side`` of each pair.  Frequent words, known by their short keys, are
-    broadcast, so no task has to gather all pairs of one."""
-    words = words.select(F.col("key").alias(side), *values)
-    short = F.col(side).between(1, FREQUENT)
-    return pairs.where(short).join(F.broadcast(words.where(short)), side).unionByName(pairs.where(~short).join(words.where(~short), side))
+def _beside(pairs: DataFrame, words: DataFrame, then: Callable[[pa.Table], pa.Table] | None = None, result: str = "") -> DataFrame:
+    """Add ``opened`` and ``c`` of each pair's context and ``p`` of its word, as arrays; or return the ``result`` (a
+    schema) that ``then`` makes of a part with them.
+
+    Frequent words are broadcast.  Rare ones are sent to the parts that have pairs with them."""
+    names = ["p", "opened", "c"]
+    words = words.select("key", *[F.col(x).cast("double").alias(x) for x in names])
+    short = F.col("key").between(1, FREQUENT)
+    often = words.where(short).toArrow()
+    values = np.zeros((len(names), FREQUENT + 1))
+    values[:, often.column("key").to_numpy()] = [often.column(x).to_numpy() for x in names]
+    shared = pairs.sparkSession.sparkContext.broadcast(values)
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1)
+                keys = np.concatenate([unpacked(row.column(x)) for x in ("context", "word")])
+                keys = np.unique(keys[~_is_frequent(keys)])
+                yield pa.RecordBatch.from_pydict({"part": np.full(len(keys), row.column("part")[0].as_py(), np.int32), "key": keys})
+
+    def add(group: pa.Table, found: pa.Table) -> pa.Table:
+        keys, first = np.unique(found.column("key").to_numpy(), return_index=True)
+        own = [found.column(x).to_numpy()[first] for x in names]
+
+        def of(side: str, name: int) -> pa.Array:
+            rows = []
+            for k in range(group.num_rows):
+                key = unpacked(group.column(side).slice(k, 1))
+                often = _is_frequent(key)
+                value = shared.value[name][np.where(often, key, 0)]
+                value[~often] = own[name][np.searchsorted(keys, key[~often])]
+                rows.append(packed(value))
+            return pa.array(rows, pa.binary())
+
+        group = group.append_column("opened", of("context", 1)).append_column("c", of("context", 2)).append_column("p", of("word", 0))
+        return then(group) if then else group
+
+    asked = pairs.mapInArrow(rare, "part int, key long").join(words.where(~short), "key").select("part", "key", *names)
+    schema = StructType([*pairs.schema.fields, *[StructField(x, BinaryType()) for x in ("opened", "c", "p")]])
+    return pairs.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(add, result or schema)
+
+
+def _numbers(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[tuple[pa.RecordBatch | pa.Table, list[np.ndarray]]]:
+    """Each row that ``_beside`` returns, with its ``customers``, ``tables``, ``opened``, ``c`` and ``p``."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row = batch.slice(k, 1)
+            yield row, [unpacked(row.column("customers")), _tables(row), *[unpacked(row.column(x), np.float64) for x in ("opened", "c", "p")]]
 
 
 def _strength(pairs: DataFrame, words: DataFrame, discount: float) -> float:
     """The strength under which each token is likeliest, given all others of its context.
 
     For pairs seen once it only depends on the context, whose row in ``words`` has their number."""
-    customers, tables, opened, c = (F.col(x) for x in ("customers", "tables", "opened", "c"))
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, (customers, tables, opened, c, p) in _numbers(batches):
+            others = customers - 1 - discount * np.minimum(tables, customers - 1)
+            fit = [float(customers @ np.log((others + (x + discount * opened) * p) / (x + c - 1))) for x in STRENGTHS]
+            yield pa.RecordBatch.from_pydict({"k": pa.array(range(len(fit)), pa.int32()), "fit": fit})
 
-    def repeated(strength: float) -> Column:
-        others = customers - 1 - discount * F.least(tables, customers - 1) + (strength + discount * opened) * F.col("p")
-        return F.sum(customers * F.log(others / (strength + c - 1)))
+    opened, c = F.col("opened"), F.col("c")
 
     def alone(strength: float) -> Column:
         return F.sum(F.when(F.col("once") > 0, F.col("once") * F.log((strength + discount * (opened - 1)) / (strength + c - 1))))
 
-    found = [rows.agg(*[F.coalesce(of(x), F.lit(0.0)).alias(str(k)) for k, x in enumerate(STRENGTHS)]).first()
-             for rows, of in ((pairs, repeated), (words, alone))]
-    return STRENGTHS[int(np.argmax(np.sum(found, axis=0)))]
+    fit = np.array(words.agg(*[F.coalesce(alone(x), F.lit(0.0)).alias(str(k)) for k, x in enumerate(STRENGTHS)]).first())
+    for k, more in pairs.mapInArrow(repeated, "k int, fit double").groupBy("k").agg(F.sum("fit")).collect():
+        fit[k] += more
+    return STRENGTHS[int(np.argmax(fit))]
 
 
 def train(docs: DataFrame) -> LanguageModel:
@@ -294,7 +437,7 @@ def train(docs: DataFrame) -> LanguageModel:
     triples = triples.sort_values("code")
     spelling = docs.sparkSession.sparkContext.broadcast(
         spelling_model(triples["code"].to_numpy(np.int64), triples["n"].to_numpy(np.float64)))
-    often = F.col("c") > _most_of_rare(counted)
+    often = F.col("c") > _most_of_rare(counted.withColumn("n", F.lit(1)))
 
     def hashes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_blocks(batches):
@@ -312,39 +455,54 @@ def train(docs: DataFrame) -> LanguageModel:
     known = held.stored(counted.mapInArrow(spell, "key long, c long, spelled double"), "spelled")
     n_tokens, n_words = known.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
 
+    parts = 1 + n_tokens // PART
+
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_blocks(batches):
             context, word, _ = _neighbours(piece.column("text").to_pylist(), shared.value)
-            _, first, n = np.unique(pair_keys(context, word), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"context": context[first], "word": word[first], "n": n})
-
-    pairs = held.stored(texts.mapInArrow(count_pairs, "context long, word long, n long")
-                        .groupBy("context", "word").agg(F.sum("n").alias("customers")), "pair-counts")
-    discount = _discount(pairs, "customers")
-    single, seats = (pairs.where(w).withColumn("tables", F.lit(1.0)) for w in ("customers = 1", "customers > 1"))
-    seats = held.stored(seats, "pair-seats")
-    sent, once = (single.groupBy(F.col(side).alias("key")).agg(F.count(F.lit(1)).alias(n)) for side, n in (("word", "sent"), ("context", "once")))
-    known = held.stored(known.join(sent, "key", "left").join(once, "key", "left").fillna(0, ["sent", "once"]), "words")
+            _, first, n = np.unique(pair_keys(context, word).view(np.uint64), return_index=True, return_counts=True)
+            context, word = context[first], word[first]
+            yield pa.RecordBatch.from_pydict(_dealt(_part_of_pairs(context, word, parts), context=context, word=word, customers=n))
+
+    pairs = held.stored(texts.mapInArrow(count_pairs, PAIRS).groupBy("part")
+                        .applyInArrow(_added, f"{PAIRS}, repeated boolean, once long, twice long"), "pair-counts")
+    discount = _discount(*pairs.agg(F.coalesce(F.sum("once"), F.lit(0)), F.coalesce(F.sum("twice"), F.lit(0))).first())
+    columns = ["part", "context", "word", "customers"]
+    single, seats = (pairs.where(w).select(*columns, F.lit(None).cast("binary").alias("tables")) for w in (~F.col("repeated"), F.col("repeated")))
+    once = _tables_by_word(single).withColumnRenamed("own", "once")
+    known = held.stored(known.join(once, "key", "left").fillna(0, ["sent", "once"]), "words")
     held.drop(docs.sparkSession, "word-counts", "spelled")
+
     words, log10_new = _all_words(known, seats, held)
     strength, tried = STRENGTH, set()
     while strength not in tried:  # ends, as there are few to choose from
-        beside = _beside(_beside(seats, "context", words, "opened", "c"), "word", words, "p").persist(StorageLevel.DISK_ONLY)
+        beside = held.stored(_beside(seats, words), "beside")
         tried.add(strength)
         strength = _strength(beside, words, discount)
-        room = strength + discount * F.col("opened")
-        waiting = beside.select("context", "word", "customers", _pair_key().alias("key"), (room * F.col("p")).alias("new_table"))
-        seats = held.stored(_with_tables(waiting, discount).select(single.columns), "pair-seats")
-        beside.unpersist()
+
+        def seat(batches: Iterator[pa.RecordBatch], strength: float = strength) -> Iterator[pa.RecordBatch]:
+            for row, (customers, _, opened, _, p) in _numbers(batches):
+                rng = np.random.default_rng(row.column("part")[0].as_py())
+                weight = (strength + discount * opened) * p
+                mean = sum(seated(customers, weight, rng, discount) for _ in range(SAMPLES)) / SAMPLES
+                yield pa.RecordBatch.from_arrays([*row.select(columns).columns, pa.array([packed(mean)], pa.binary())], [*columns, "tables"])
+
+        seats = held.stored(beside.mapInArrow(seat, f"{PAIRS}, tables binary"), "pair-seats")
+        held.drop(docs.sparkSession, "beside")
         words, log10_new = _all_words(known, seats, held)
+
+    def gains(group: pa.Table) -> pa.Table:
+        keys, values = [], []
+        for row, (customers, tables, opened, _, p) in _numbers([group]):
+            keys.append(packed(pair_keys(*(unpacked(row.column(x)) for x in ("context", "word")))))
+            values.append(packed(np.log10(1 + (customers - discount * tables) / ((strength + discount * opened) * p)).astype(np.float32)))
+        return pa.table({"part": group.column("part"), "key": pa.array(keys, pa.binary()), "c": group.column("customers"), "value": pa.array(values, pa.binary())})
+
+    found = held.stored(_beside(single.unionByName(seats), words, gains, "part int, key binary, c binary, value binary"), "pairs")
     room = strength + discount * F.col("opened")
-    gain = F.log10(1 + (F.col("customers") - discount * F.col("tables")) / (room * F.col("p")))
-    gains = _beside(_beside(single.unionByName(seats), "context", words, "opened"), "word", words, "p") \
-        .select(_pair_key().alias("key"), F.col("customers").alias("c"), gain.cast("float").alias("gain"))
     vocabulary = words.select("key", "c", F.log10("p").alias("log10_word"), F.log10(room / (strength + F.col("c"))).alias("log10_left"))
-    gains = held.stored(gains, "pairs")
     held.drop(docs.sparkSession, "words", "pair-counts", "pair-seats")
-    return LanguageModel(vocabulary, gains, int(n_tokens), int(n_words), log10_new, frequent)
+    return LanguageModel(vocabulary, found, parts, int(n_tokens), int(n_words), log10_new, frequent)
 
 
 def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -353,51 +511,105 @@ def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Each token of a text precedes one other, the end the first.  So a text's score is the sum of
     ``log10_word`` and ``log10_left`` over its tokens and of ``gain`` over its pairs.
-    A null or empty text has one token, the end.  Repeated rows are scored each."""
-    size = float(model.n_tokens + model.n_words + 1)
-    # Kind 1 are words, kind 2 pairs; kind 0 has a text's id as key and the sums over frequent ones.
-    values = model.vocabulary.select(F.lit(1).alias("kind"), "key", "c", (F.col("log10_word") + F.col("log10_left")).alias("value")) \
-        .unionByName(model.pairs.select(F.lit(2).alias("kind"), "key", "c", F.col("gain").alias("value")))
-    often = F.col("c") > F.when(F.col("kind") == 1, _most_of_rare(model.vocabulary)).otherwise(_most_of_rare(model.pairs))
-    local, values = values.where(often).toArrow().to_pandas().sort_values("key"), values.where(~often)
+    A null or empty text has one token, the end.  Repeated rows are scored each.
+
+    Frequent words and pairs are looked up where the texts are.  Others are sent, block by block of texts, to
+    the part of the model that has them, which returns sums for each text."""
+    size, parts, log10_new = float(model.n_tokens + model.n_words + 1), model.parts, model.log10_new
+    question = ["kind", "part", "key", "block", "text", "n", "base", "score", "doc_id", "size"]
+    words = model.vocabulary.select("key", "c", (F.col("log10_word") + F.col("log10_left")).alias("value"))
+
+    def numbers_of_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            c, n = np.unique(unpacked(batch.column("c")), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"c": c, "n": n})
+
+    over = _most_of_rare(model.pair_parts.select("c").mapInArrow(numbers_of_counts, "c long, n long"))
+    local = [words.where(F.col("c") > _most_of_rare(words.withColumn("n", F.lit(1)))), model.pairs_over(over).withColumnRenamed("gain", "value")]
     frequent = docs.sparkSession.sparkContext.broadcast(model.frequent)
     shared = docs.sparkSession.sparkContext.broadcast([
         (k, x["key"].to_numpy(np.int64), np.log10((x["c"].to_numpy(np.float64) + 1) / size), x["value"].to_numpy(np.float64))
-        for k in (1, 2) for x in [local[local["kind"] == k]]])
+        for k, rows in enumerate(local, 1) for x in [rows.toArrow().to_pandas().sort_values("key")]])
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with the sums over what is frequent, and one for each other word and pair."""
+    def word_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, c, value = (batch.column(x).to_numpy() for x in ("key", "c", "value"))
+            yield pa.RecordBatch.from_pydict(_dealt(_part_of(key, parts), key=key, c=c, value=value.astype(np.float64)))
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each block of texts a row (kind 0) with the sums over what is frequent, and one for each part of the
+        model with the other words (kind 1) or pairs (kind 2)."""
         for piece in text_blocks(batches):
-            row = piece.column("row").to_numpy()
+            block, rows = piece.column("row")[0].as_py(), piece.num_rows
             context, word, text = _neighbours(piece.column("text").to_pylist(), frequent.value)
-            n, base, score = np.zeros(len(row), np.int64), np.zeros(len(row)), np.zeros(len(row))
+            known, base, score = np.zeros(rows, np.int64), np.zeros(rows), np.zeros(rows)
             for kind, keys, log10_base, value in shared.value:
-                own, which = np.unique(word if kind == 1 else pair_keys(context, word), return_inverse=True)
+                own, first, which = np.unique((word if kind == 1 else pair_keys(context, word)).view(np.uint64), return_index=True, return_inverse=True)
+                own = own.view(np.int64)
                 at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
-                local = (keys[at] == own if len(keys) else np.zeros(len(own), bool))[which]
-                if local.any():
-                    found, of = at[which[local]], text[local]
-                    score += np.bincount(of, value[found], len(row))
+                here = (keys[at] == own if len(keys) else np.zeros(len(own), bool))[which]
+                if here.any():
+                    found, of = at[which[here]], text[here]
+                    score += np.bincount(of, value[found], rows)
                     if kind == 1:
-                        n += np.bincount(of, minlength=len(row))
-                        base += np.bincount(of, log10_base[found], len(row))
-                rest, times = np.unique(text[~local] * len(own) + which[~local], return_counts=True)
-                none = np.zeros(len(rest))
-                yield pa.RecordBatch.from_pydict({"row": row[rest // len(own)], "kind": np.full(len(rest), kind, np.int32),
-                                                  "key": own[rest % len(own)], "n": times, "base": none, "score": none})
-            yield pa.RecordBatch.from_pydict({"row": row, "kind": np.zeros(len(row), np.int32), "key": piece.column("doc_id"), "n": n, "base": base, "score": score})
-
+                        known += np.bincount(of, minlength=rows)
+                        base += np.bincount(of, log10_base[found], rows)
+                rest, times = np.unique(which[~here] * rows + text[~here], return_counts=True)
+                part = _part_of(own, parts) if kind == 1 else _part_of_pairs(context[first], word[first], parts)
+                dealt = _dealt(part[rest // rows], text=rest % rows, key=own[rest // rows], n=times)
+                n = len(dealt["part"])
+                none = pa.nulls(n, pa.binary())
+                yield pa.RecordBatch.from_pydict({"kind": np.full(n, kind, np.int32), "block": np.full(n, block), **dealt, "base": none, "score": none,
+                                                  "doc_id": pa.nulls(n, pa.list_(pa.int64())), "size": none}).select(question)
+            ids = pa.ListArray.from_arrays(pa.array([0, rows], pa.int32()), piece.column("doc_id").cast(pa.int64()))
+            yield pa.RecordBatch.from_pydict({
+                "kind": pa.array([0], pa.int32()), "block": [block], "part": pa.array([block % parts], pa.int32()), "text": [packed(np.arange(rows))],
+                "key": pa.nulls(1, pa.binary()), "n": [packed(known)], "base": [packed(base)], "score": [packed(score)],
+                "doc_id": ids, "size": [packed(np.bincount(text, minlength=rows))]}).select(question)
+
+    def answered(group: pa.Table, values: pa.Table) -> pa.Table:
+        kind = group.column("kind")[0].as_py() if group.num_rows else 0
+        if kind == 0:
+            return group.select(question[3:])
+        key, c = unpacked(values.column("key")), unpacked(values.column("c"))
+        value = unpacked(values.column("value"), np.float64 if kind == 1 else np.float32).astype(np.float64)
+        order = np.argsort(key)
+        key, c, value = key[order], np.append(c[order], 0), np.append(value[order], log10_new if kind == 1 else 0.0)
+        wanted, n = unpacked(group.column("key")), unpacked(group.column("n"))
+        at = np.searchsorted(key, wanted)
+        at[np.append(key, 0)[at] != wanted] = len(key)  # the place of what training has not seen
+        length = np.array([len(x) // 8 for x in group.column("n").to_pylist()])
+        row = np.repeat(np.arange(len(length)), length)
+        text = unpacked(group.column("text"))
+        most = int(text.max()) + 1
+        own, which = np.unique(row * most + text, return_inverse=True)
+        cuts = np.searchsorted(own, np.arange(1, len(length)) * most)
+        sums = {"text": own % most, "score": np.bincount(which, n * value[at]).astype(np.float32).astype(float)}  # as exact as gains; compresses better
+        if kind == 1:
+            sums |= {"n": np.bincount(which, n * (c[at] > 0)).astype(np.int64), "base": np.bincount(which, n * np.log10((c[at] + 1) / size))}
+        none = pa.nulls(len(length), pa.binary())
+        answer = {x: pa.array([packed(y) for y in np.split(sums[x], cuts)], pa.binary()) if x in sums else none for x in ("text", "n", "base", "score")}
+        return pa.table({"block": group.column("block"), **answer, "doc_id": group.column("doc_id"), "size": none})
+
+    def totals(group: pa.Table) -> pa.Table:
+        """Add up the sums for each text of a block."""
+        head = group.filter(pc.is_valid(group.column("size")))
+        tokens = unpacked(head.column("size"))
+
+        def total(name: str, dtype: type) -> np.ndarray:
+            some = group.filter(pc.is_valid(group.column(name)))
+            return np.bincount(unpacked(some.column("text")), unpacked(some.column(name), dtype), len(tokens))
+
+        return pa.table({"doc_id": pc.list_flatten(head.column("doc_id")), "n_tokens": tokens, "n_known": total("n", np.int64).astype(np.int64),
+                         "base_score": total("base", np.float64), "score": total("score", np.float64)})
+
+    answer = "block long, text binary, n binary, base binary, score binary, doc_id array<long>, size binary"
+    values = words.mapInArrow(word_parts, "part int, key binary, c binary, value binary").withColumn("kind", F.lit(1)) \
+        .unionByName(model.pair_parts.withColumn("kind", F.lit(2)))
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.col("text").cast("binary").alias("text"))
-    parts = rows.mapInArrow(sums, "row long, kind int, key long, n long, base double, score double")
-    found = parts.join(values, ["key", "kind"], "left")
-    word, pair, n = F.col("kind") == 1, F.col("kind") == 2, F.col("n")
-    return found.groupBy("row").agg(
-        F.max(F.when(F.col("kind") == 0, F.col("key"))).alias("doc_id"),
-        F.sum(F.when(pair, 0).otherwise(n)).alias("n_tokens"),
-        F.sum(F.when(pair | (word & F.col("c").isNull()), 0).otherwise(n)).alias("n_known"),
-        F.sum(F.when(word, n * F.log10((F.coalesce("c", F.lit(0)) + 1) / size)).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(word, n * F.coalesce("value", F.lit(model.log10_new))).when(pair, n * F.coalesce("value", F.lit(0.0)))
-              .otherwise(F.col("score"))).alias("score")).drop("row")
+    questions = rows.mapInArrow(asked, f"kind int, part int, key binary, {answer}")
+    return questions.groupBy("kind", "part").cogroup(values.groupBy("kind", "part")).applyInArrow(answered, answer) \
+        .groupBy("block").applyInArrow(totals, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import count
 
 import numpy as np
 
-from lexiroute.llm import tables
+from lexiroute.llm import language_model, tables
 from lexiroute.llm.language_model import pair_keys, scored, spelling_log10, spelling_model, train
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -68,6 +68,27 @@ def test_probabilities_after_each_word_sum_to_one(spark):
         assert math.isclose(10 ** words[context].log10_left * (p @ likelier + 10 ** model.log10_new), 1, rel_tol=1e-6)
 
 
+def test_pairs_of_rare_words_are_found_in_parts_of_the_model(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 40)
+    monkeypatch.setattr(language_model, "PART", 300)
+    texts = made_up_texts(20, 9) + [None]
+    model = train(documents(spark, texts))
+    words = {r.key: r for r in model.vocabulary.collect()}
+    gain = {r.key: r.gain for r in model.pairs.collect()}
+    assert 0 < len(model.frequent) <= 40 < len(words)
+    assert model.parts > 3 and model.pair_parts.count() <= 2 * model.parts < len(gain)
+    keys = np.array(list(words), np.int64)
+    p = np.array([10 ** words[k].log10_word for k in keys.tolist()])
+    for context in keys.tolist():
+        likelier = [10 ** gain.get(k, 0.0) for k in pair_keys(np.full(len(keys), context), keys).tolist()]
+        assert math.isclose(10 ** words[context].log10_left * (p @ likelier + 10 ** model.log10_new), 1, rel_tol=1e-6)
+    score = {r.doc_id: r.score for r in scored(documents(spark, texts), model).collect()}
+    for i, text in enumerate(texts):
+        context, word, _ = language_model._neighbours([text and text.encode()], model.frequent)
+        own = sum(words[k].log10_word + words[k].log10_left for k in word.tolist())
+        assert math.isclose(score[i], own + sum(gain[k] for k in pair_keys(context, word).tolist()), rel_tol=1e-5)
+
+
 def test_spelling_probabilities_sum_to_one():
     codes = np.unique(np.random.default_rng(4).integers(97, 123, (500, 3)) @ [65536, 256, 1])
     model = spelling_model(codes, np.arange(1.0, len(codes) + 1) ** 2)
