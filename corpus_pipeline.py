@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiroute.llm import decontamination, mixing, quality_network, similarity_join, token_store
-from lexiroute.llm.tables import stored
+from lexiroute.llm.tables import bound_batches, stored
 from lexiroute.session import scratch_path
 from lexiroute.sources.tables import read_table
 
@@ -41,7 +41,10 @@ def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that the quality network rejects; null texts are judged as empty."""
+    """Drop the documents that the quality network rejects; null texts are judged as empty.
+
+    Batches are bounded from the first stage on, since executors keep the memory that large ones once took."""
+    bound_batches(spark)
     net = quality_network.train(docs, read_table(spark, tables_dir, "labels"))
     scored = quality_network.scored(_packed(docs, "text"), net)
     return _unpacked(scored.where(F.col("quality_score") >= quality_network.ACCEPT), docs.columns)

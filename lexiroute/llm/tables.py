@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from lexiroute.session import scratch_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+BATCH_BYTES = 1 << 22
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """From now on, send rows to Python in batches of about ``BATCH_BYTES``.
+
+    By default a batch has 10,000 rows however long they are, and an executor holds several copies of each."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lexiroute.llm.bytewords import gathered, split_words, text_blocks, word_hashes
+from lexiroute.llm.tables import bound_batches
 from lexiroute.session import scratch_path
 from lexiroute.sources.tables import read_table
 
@@ -29,7 +30,7 @@ SHARD_BYTES = 1 << 24  # of text that one task sorts
 SHARD_IDS = 1 << 22
 BLOCK_IDS = 1 << 16
 END_ID = 1
-REMEMBERED_WORDS = 1 << 21
+REMEMBERED_WORDS = 1 << 19
 STORE_SCHEMA = ("shard long, block int, first long, n_ids int, doc_ids array<long>, doc_ends array<long>, "
                 "planes array<binary>")
 
@@ -105,6 +106,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, bits: boo
 
     Documents are sorted by the columns ``order``, nulls first.  Without any, they are not moved: they stay in
     the order of each file they are read from.  A null text counts as empty and has just the end id."""
+    bound_batches(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 

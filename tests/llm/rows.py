@@ -1,5 +1,7 @@
 """Small document tables for the tests.  All texts are made up, the credentials too."""
 
+from lexiroute.llm.tables import BATCH_BYTES
+
 DOC_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
@@ -11,3 +13,13 @@ def documents(spark, texts, sources=None, first_id=0):
 
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "A\x00b", "é" * 3000, "ab " * 20000, "x" * 30000, "<|end|>", "a", None]
+
+
+def bounded(blocks):
+    """``blocks``, but failing on a batch that is much larger than ``BATCH_BYTES``."""
+    def checked(batches):
+        for batch in batches:
+            assert batch.nbytes < 1.5 * BATCH_BYTES
+            yield from blocks([batch])
+
+    return checked

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from lexiroute.llm import token_store
 from lexiroute.llm.token_store import BLOCK_IDS, END_ID, from_planes, read_token_store, to_planes, token_digests, write_token_store
-from tests.llm.rows import DOC_SCHEMA, ODD_TEXTS, documents
+from tests.llm.rows import DOC_SCHEMA, ODD_TEXTS, bounded, documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], token_store.TOKENIZER_FILE)
 
@@ -42,6 +42,13 @@ def test_empty_table_null_and_repeated_ids(spark, tmp_path):
     assert read_token_store(write_token_store(docs.limit(0), str(tmp_path / "e"), TOKENIZER)).count() == 0
 
 
+def test_long_texts_are_encoded_in_bounded_batches(spark, tmp_path, monkeypatch):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    monkeypatch.setattr(token_store, "text_blocks", bounded(token_store.text_blocks))
+    store = write_token_store(documents(spark, ["word " * 100_000] * 24).coalesce(1), str(tmp_path / "s"), TOKENIZER, order=())
+    assert token_digests(store).where("n_tokens > 100000").count() == 24
+
+
 def test_encoder_starts_afresh_when_full(monkeypatch):
     monkeypatch.setattr(token_store, "REMEMBERED_WORDS", 4)
     with open(TOKENIZER, encoding="utf-8") as f:
