@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from lexiroute.llm.bytewords import gathered, mixed, split_words, text_blocks, word_hashes
-from lexiroute.llm.tables import Intermediates
+from lexiroute.llm.tables import Intermediates, bound_batches
 from lexiroute.sources.tables import read_table
 
 FREQUENT = 1 << 18
@@ -429,6 +429,7 @@ def train(docs: DataFrame) -> LanguageModel:
     """Fit the model to the texts of ``docs``.  Without documents every word is unknown.
 
     Tables that only the fit reads are deleted as soon as it no longer does."""
+    bound_batches(docs.sparkSession)
     held = Intermediates()
     texts = docs.select(F.col("text").cast("binary").alias("text"))
     counted = held.stored(texts.mapInArrow(_word_counts, "word binary, n long")

@@ -30,14 +30,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 class Intermediates:
     """Stored tables of one run, one for each purpose.  A new one replaces the earlier one of its purpose, which is
-    deleted, so that disk space does not grow with the number of rounds."""
+    deleted, so that disk space does not grow with the number of rounds.
+
+    Rows may have arrays of several MB.  So the size of a page is looked at after each row instead of each hundredth:
+    pages are compressed and restored as a whole, in memory outside the heap."""
 
     def __init__(self) -> None:
         self._paths: dict[str, str] = {}
 
     def stored(self, df: DataFrame, purpose: str) -> DataFrame:
         spark, path = df.sparkSession, scratch_path(df.sparkSession, purpose)
-        df.write.parquet(path)
+        df.write.option("parquet.page.size.row.check.min", 1).parquet(path)
         self.drop(spark, purpose)
         self._paths[purpose] = path
         return spark.read.schema(df.schema).parquet(path)

@@ -7,7 +7,7 @@ import numpy as np
 
 from lexiroute.llm import language_model, tables
 from lexiroute.llm.language_model import pair_keys, scored, spelling_log10, spelling_model, train
-from tests.llm.rows import ODD_TEXTS, documents
+from tests.llm.rows import ODD_TEXTS, bounded, documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -115,3 +115,9 @@ def test_only_tables_of_the_model_stay(spark, tmp_path, monkeypatch):
     model = train(docs)
     assert {p.name.rsplit("-", 1)[0] for p in tmp_path.iterdir()} == {"other", "seats", "pairs"} and len(list(tmp_path.iterdir())) == 3
     assert scored(docs, model).count() == 30
+
+
+def test_long_texts_are_counted_in_bounded_batches(spark, monkeypatch):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    monkeypatch.setattr(language_model, "text_blocks", bounded(language_model.text_blocks))
+    assert train(documents(spark, ["some words " * 50_000] * 24).coalesce(1)).n_tokens == 24 * 100_001
