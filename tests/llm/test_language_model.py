@@ -4,10 +4,11 @@ from collections import Counter
 from itertools import count
 
 import numpy as np
+import pytest
 
 from lexiroute.llm import language_model, tables
 from lexiroute.llm.language_model import pair_keys, scored, spelling_log10, spelling_model, train
-from tests.llm.rows import ODD_TEXTS, bounded, documents
+from tests.llm.rows import ODD_TEXTS, documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -118,6 +119,12 @@ def test_only_tables_of_the_model_stay(spark, tmp_path, monkeypatch):
 
 
 def test_long_texts_are_counted_in_bounded_batches(spark, monkeypatch):
+    limit = 1.5 * tables.BATCH_BYTES
+
+    def first_batch(batches):
+        raise ValueError("small" if next(iter(batches)).nbytes < limit else "large")
+
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
-    monkeypatch.setattr(language_model, "text_blocks", bounded(language_model.text_blocks))
-    assert train(documents(spark, ["some words " * 50_000] * 24).coalesce(1)).n_tokens == 24 * 100_001
+    monkeypatch.setattr(language_model, "_word_counts", first_batch)
+    with pytest.raises(Exception, match="ValueError: small"):
+        train(documents(spark, ["some words " * 50_000] * 24).coalesce(1))
